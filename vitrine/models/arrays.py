@@ -1,0 +1,85 @@
+"""A model as flat arrays, with which a task sends a whole Arrow batch down the trees at once."""
+
+from collections.abc import Iterable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+
+from vitrine.models.ensemble import Node, TreeEnsemble
+
+
+def to_matrix(columns: Sequence[pa.Array], rows: int) -> np.ndarray:
+    """Arrow columns as doubles, one matrix row per column, with NaN for null."""
+    matrix = np.empty((len(columns), rows))
+    for target, column in zip(matrix, columns):
+        target[:] = column.to_numpy(zero_copy_only=False)
+    return matrix
+
+
+class TreeArrays:
+    """Nodes by their position in ``model.nodes``. Values come as one matrix row per tested input.
+
+    Every test is stored as ``scaled < limit``, and a leaf leads back to itself.
+    """
+
+    def __init__(self, model: TreeEnsemble):
+        inputs, nodes = model.tested_inputs, model.nodes
+        input_no = {field.field_name: number for number, field in enumerate(inputs)}
+        position = {(node.tree, node.node): number for number, node in enumerate(nodes)}
+
+        def targets(node: Node) -> list[int]:
+            is_leaf = node.leaf is not None
+            ids = [node.node] * 3 if is_leaf else [node.yes_node, node.no_node, node.missing_node]
+            return [position[node.tree, target] for target in ids]
+
+        thresholds = np.array([node.threshold or 0.0 for node in nodes])
+        inclusive = np.array([node.op == "<=" for node in nodes], bool)
+        self.base_margin = model.base_margin
+        self.means = np.array([field.mean for field in inputs]).reshape(-1, 1)
+        self.scales = np.array([field.scale for field in inputs]).reshape(-1, 1)
+        self.input_no = np.array([input_no[n.feature] if n.leaf is None else 0 for n in nodes], int)
+        self.limit = np.where(inclusive, np.nextafter(thresholds, np.inf), thresholds)
+        self.targets = np.array([targets(node) for node in nodes], int).reshape(-1, 3)
+        self.leaf = np.array([node.leaf or 0.0 for node in nodes])
+        self.roots = [position[tree, 0] for tree in model.trees]
+        self.depths = [self._depth(root) for root in self.roots]
+
+    def _depth(self, root: int) -> int:
+        level = np.array([root])
+        for depth in range(len(self.targets)):
+            splits = level[self.targets[level, 0] != level]
+            if not splits.size:
+                return depth
+            level = np.unique(self.targets[splits])
+        raise ValueError("a tree of the model has a cycle")
+
+    def scale(self, raw: np.ndarray) -> np.ndarray:
+        """Apply the model's scaler."""
+        return (raw - self.means) / self.scales
+
+    def leaves(self, scaled: np.ndarray, trees: Iterable[int] | None = None) -> Iterator[np.ndarray]:
+        """For each tree, or each listed one, the position of the leaf that every row reaches."""
+        rows = scaled.shape[1]
+        values, row_no = scaled.ravel(), np.arange(rows)
+        first_value, targets = self.input_no * rows, self.targets.ravel()
+        for tree in range(len(self.roots)) if trees is None else trees:
+            at = np.full(rows, self.roots[tree])
+            for _ in range(self.depths[tree]):
+                value = values.take(first_value.take(at) + row_no)
+                branch = (value >= self.limit.take(at)) + np.isnan(value) * np.uint8(2)
+                at = targets.take(3 * at + branch)
+            yield at
+
+    def staged_margins(self, raw: np.ndarray) -> Iterator[np.ndarray]:
+        """Every row's margin before the first tree and after each one."""
+        margin = np.full(raw.shape[1], float(self.base_margin))
+        yield margin
+        for reached in self.leaves(self.scale(raw)):
+            margin = margin + self.leaf.take(reached)
+            yield margin
+
+    def margins(self, raw: np.ndarray) -> np.ndarray:
+        """Every row's margin under the whole model."""
+        for margin in self.staged_margins(raw):
+            last = margin
+        return last

@@ -1,0 +1,299 @@
+"""A/B tests: enrolling customers, totalling their spend and comparing the two arms.
+
+Joins on the customer feed a union or a regrouping, so nothing depends on their partitioning and
+adaptive execution is free to split a shared account's purchases over many tasks.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from vitrine.functions.stats import even_split_chi2, normal_quantile, required_size
+
+ARMS = ("control", "treatment")
+
+# The default design: one-sided significance, power, wanted uplift and assumed deviation of spend.
+SIGNIFICANCE = 0.05
+POWER = 0.8
+EFFECT_DOLLARS = 0.7
+SIGMA_DOLLARS = 15.0
+
+# The chi-squared value with one degree of freedom that is exceeded with probability 0.001.
+_CHI2_AT_1_PER_MILLE = 10.828
+
+
+def enrol_visitors(visits: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Enrol each visitor, at their first visit, in every experiment that is running.
+
+    The arm depends only on token and customer, so it is the same whenever it is computed.
+    """
+    days = experiments.selectExpr("*", "explode(sequence(date(starts_at), date(ends_at))) AS day")
+    arm = "if(md5(concat(token, ':', uuid)) < '8', 'treatment', 'control') AS arm"
+    return (
+        visits.selectExpr("uuid", "arrived_at", "date(arrived_at) AS day")
+        .join(days, "day")
+        .where("arrived_at >= starts_at AND arrived_at < ends_at")
+        .groupBy("experiment_id", "token", "uuid")
+        .agg(F.min("arrived_at").alias("enrolled_at"))
+        .selectExpr("experiment_id", "uuid", arm, "enrolled_at")
+    )
+
+
+def _enrolled(experiments: DataFrame, enrolments: DataFrame) -> DataFrame:
+    """One row per experiment and enrolled customer; ``arm`` is null unless it is unambiguous."""
+    entries = enrolments.groupBy("experiment_id", "uuid").agg(
+        *(F.expr(f"min(if(arm = '{arm}', enrolled_at, NULL)) AS {arm}") for arm in ARMS)
+    )
+    return entries.selectExpr(
+        "experiment_id",
+        "uuid",
+        "int(control IS NOT NULL) + int(treatment IS NOT NULL) AS n_arms",
+        "if(n_arms = 1, nvl2(control, 'control', 'treatment'), NULL) AS arm",
+        "coalesce(control, treatment) AS entered_at",
+    ).join(experiments.select("experiment_id", "token", "starts_at", "ends_at"), "experiment_id")
+
+
+def find_participants(experiments: DataFrame, enrolments: DataFrame) -> DataFrame:
+    """The customers enrolled in exactly one of an experiment's two arms, and since when."""
+    return _enrolled(experiments, enrolments).where("n_arms = 1").drop("n_arms")
+
+
+def purchases_during(participants: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Each participant's purchases from their entry until the experiment ends."""
+    matched = participants.join(purchases, "uuid")
+    return matched.where("purchased_at >= entered_at AND purchased_at < ends_at")
+
+
+def total_spend(participants: DataFrame, purchases: DataFrame, prior: bool = False) -> DataFrame:
+    """One row per participant with ``n_purchases`` and ``spend``, and on request ``prior_spend``."""
+    during = "purchased_at >= entered_at AND purchased_at < ends_at"
+    periods = {"spend": during} | ({"prior_spend": "purchased_at < starts_at"} if prior else {})
+    matched = participants.join(purchases, "uuid").where(" OR ".join(periods.values()))
+    totals = (
+        F.expr(f"coalesce(sum(if({period}, amount, NULL)), 0) AS {name}")
+        for name, period in periods.items()
+    )
+    return (
+        matched.unionByName(participants, allowMissingColumns=True)
+        .groupBy("experiment_id", "uuid", "arm", "entered_at")
+        .agg(F.expr(f"count_if({during}) AS n_purchases"), *totals)
+    )
+
+
+def _per_arm(**aggregates: str) -> list[Column]:
+    return [
+        F.expr(f"{aggregate} FILTER (WHERE arm = '{arm}') AS {name}_{arm}")
+        for name, aggregate in aggregates.items()
+        for arm in ARMS
+    ]
+
+
+def _z_test(moments: DataFrame, *keep: str) -> DataFrame:
+    """Welch's statistic from each arm's ``n``, ``mean`` and sample ``variance``."""
+    noise = " + ".join(f"try_divide(variance_{arm}, n_{arm})" for arm in ARMS)
+    return moments.selectExpr(
+        *keep,
+        "n_control",
+        "n_treatment",
+        "mean_treatment - mean_control AS uplift",
+        f"try_divide(mean_treatment - mean_control, sqrt({noise})) AS z",
+    )
+
+
+def compare_arms(outcomes: DataFrame, *by: str) -> DataFrame:
+    """Per group: both arms' sizes, the ``uplift`` in mean spend and its ``z``, null if undefined."""
+    moments = _per_arm(n="count(*)", mean="avg(double(spend))", variance="var_samp(spend)")
+    return _z_test(outcomes.groupBy(*by).agg(*moments), *by)
+
+
+def verdicts(experiments: DataFrame, outcomes: DataFrame, sigma: float = SIGMA_DOLLARS) -> DataFrame:
+    """Per experiment: the size that it needs and has, and whether the treatment succeeded."""
+    significance = F.col("significance")
+    needed = required_size(sigma, F.col("effect_size"), significance, F.col("target_power"))
+    succeeded = F.when(F.col("z") > normal_quantile(1 - significance), 1).otherwise(0)
+    tested = experiments.join(compare_arms(outcomes, "experiment_id"), "experiment_id", "left")
+    return tested.fillna(0, ["n_control", "n_treatment"]).select(
+        "experiment_id",
+        needed.alias("required_size"),
+        "n_control",
+        "n_treatment",
+        F.expr("least(n_control, n_treatment) >= planned_size AS size_reached"),
+        "uplift",
+        "z",
+        succeeded.alias("success"),
+    )
+
+
+def adjusted_comparison(outcomes: DataFrame) -> DataFrame:
+    """Compare the arms after removing ``theta`` times prior spend (CUPED, Deng et al. 2013).
+
+    Theta and the adjusted moments follow from the joint moments, so one pass is enough.
+    """
+    moments = outcomes.groupBy("experiment_id").agg(
+        F.expr("coalesce(regr_slope(spend, prior_spend), 0D) AS theta"),
+        *_per_arm(
+            n="count(*)",
+            now="avg(double(spend))",
+            prior="avg(double(prior_spend))",
+            var_now="var_samp(spend)",
+            var_prior="var_samp(prior_spend)",
+            covariance="covar_samp(spend, prior_spend)",
+        ),
+    )
+    for arm in ARMS:
+        # Where prior spend explains everything, what is left of the variance is rounding error.
+        moments = moments.selectExpr(
+            "*",
+            f"now_{arm} - theta * prior_{arm} AS mean_{arm}",
+            f"var_now_{arm} + theta * theta * var_prior_{arm} AS gross_{arm}",
+            f"gross_{arm} - 2 * theta * covariance_{arm} AS net_{arm}",
+            f"if(net_{arm} <= 1e-13 * gross_{arm}, 0D, net_{arm}) AS variance_{arm}",
+        )
+    return _z_test(moments, "experiment_id", "theta")
+
+
+def daily_comparison(
+    experiments: DataFrame, participants: DataFrame, purchases: DataFrame
+) -> DataFrame:
+    """Compare the arms as they stood at the end of each day of each experiment.
+
+    No row is repeated per day. Each day adds its change to the arm's size, sum of spend and sum of
+    squared spend. These are kept in whole cents, so the variance suffers no cancellation.
+    """
+    keys = ("experiment_id", "arm")
+    entries = participants.selectExpr(
+        *keys, "date(greatest(entered_at, starts_at)) AS as_of", "1 AS n"
+    )
+    spent_so_far = "sum(cents) OVER (PARTITION BY experiment_id, uuid ORDER BY as_of)"
+    spending = (
+        purchases_during(participants, purchases.where("amount IS NOT NULL"))
+        .groupBy(*keys, "uuid", F.expr("date(greatest(purchased_at, starts_at)) AS as_of"))
+        .agg(F.expr("sum(bigint(amount * 100)) AS cents"))
+        .selectExpr("*", f"cast(cents AS decimal(18)) * (2 * {spent_so_far} - cents) AS squares")
+    )
+    calendar = experiments.selectExpr(
+        "experiment_id", "explode(sequence(date(starts_at), date(ends_at) - 1)) AS as_of"
+    )
+    changes = (
+        calendar.unionByName(entries, allowMissingColumns=True)
+        .unionByName(spending, allowMissingColumns=True)
+        .groupBy("experiment_id", "as_of")
+        .agg(
+            F.expr("bool_or(arm IS NULL) AS running"),
+            *_per_arm(n="sum(n)", cents="sum(cents)", squares="sum(squares)"),
+        )
+        .where("running")
+    )
+    moments = changes.selectExpr(
+        "experiment_id",
+        "as_of",
+        *(
+            f"coalesce(sum({name}) OVER (PARTITION BY experiment_id ORDER BY as_of), 0) AS {name}"
+            for name in changes.drop("experiment_id", "as_of", "running").columns
+        ),
+    )
+    for arm in ARMS:
+        n, cents = f"n_{arm}", f"cents_{arm}"
+        whole, rest = f"cast({cents} DIV {n} AS decimal(18))", f"({cents} % {n})"
+        deviations = f"double(squares_{arm} - {whole} * ({cents} + {rest})) - pow({rest}, 2) / {n}"
+        moments = moments.selectExpr(
+            "*",
+            f"try_divide({cents}, 100 * {n}) AS mean_{arm}",
+            f"if({n} > 1, ({deviations}) / ({n} - 1) / 10000, NULL) AS variance_{arm}",
+        )
+    return _z_test(moments, "experiment_id", "as_of")
+
+
+def bootstrap_uplift(outcomes: DataFrame, resamples: int = 1000, seed: int = 42) -> DataFrame:
+    """The uplift per experiment with its resampled standard error and 95% interval.
+
+    Each participant is drawn a Poisson(1) number of times, so those with equal spend are drawn
+    together and no task needs to see a whole arm. Draws depend on the data alone, not on the task.
+    """
+
+    def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for batch in batches:
+            for experiment, arm, spend, people, key in zip(*batch.to_pydict().values()):
+                draws = np.random.default_rng(key % 2**64).poisson(people, resamples + 1)
+                draws[0] = people
+                total = sums.setdefault((experiment, arm), np.zeros((2, resamples + 1)))
+                total[0] += draws
+                total[1] += draws * spend
+        for (experiment, arm), (drawn, spent) in sums.items():
+            labels = [pa.repeat(experiment, len(drawn)), pa.repeat(arm, len(drawn))]
+            yield pa.record_batch(
+                [*labels, np.arange(len(drawn)), drawn, spent],
+                ["experiment_id", "arm", "resample", "drawn", "spent"],
+            )
+
+    resampled = "FILTER (WHERE resample > 0)"
+    return (
+        outcomes.groupBy("experiment_id", "arm", F.col("spend").cast("double"))
+        .count()
+        .withColumn("key", F.xxhash64(F.lit(seed), "experiment_id", "arm", "spend"))
+        .mapInArrow(
+            resample, "experiment_id bigint, arm string, resample bigint, drawn double, spent double"
+        )
+        .groupBy("experiment_id", "resample")
+        .agg(*_per_arm(drawn="sum(drawn)", spent="sum(spent)"))
+        .selectExpr(
+            "*",
+            "try_divide(spent_treatment, drawn_treatment)"
+            " - try_divide(spent_control, drawn_control) AS uplift",
+        )
+        .groupBy("experiment_id")
+        .agg(
+            F.expr("max(uplift) FILTER (WHERE resample = 0) AS uplift"),
+            F.expr(f"stddev_samp(uplift) {resampled} AS std_error"),
+            F.expr(f"percentile(uplift, 0.025) {resampled} AS low"),
+            F.expr(f"percentile(uplift, 0.975) {resampled} AS high"),
+        )
+        .where("uplift IS NOT NULL")
+    )
+
+
+def health(experiments: DataFrame, enrolments: DataFrame) -> DataFrame:
+    """Per experiment: the balance of its arms, unusable enrolments and shared participants."""
+    by_start = "OVER (PARTITION BY uuid, arm IS NULL ORDER BY starts_at, experiment_id"
+    overlaps = f"""max(ends_at) {by_start} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+        > starts_at OR lead(starts_at) {by_start}) < ends_at AS overlapping"""
+    counts = (
+        _enrolled(experiments, enrolments)
+        .selectExpr("*", overlaps)
+        .groupBy("experiment_id")
+        .agg(
+            *_per_arm(n="count(*)"),
+            F.expr("count_if(n_arms = 2) AS both_arms"),
+            F.expr("count_if(n_arms = 0) AS no_arm"),
+            F.expr("count_if(n_arms = 1 AND overlapping) AS shared"),
+        )
+    )
+    return (
+        experiments.select("experiment_id")
+        .join(counts, "experiment_id", "left")
+        .fillna(0)
+        .withColumn("chi2", even_split_chi2(F.col("n_treatment"), F.col("n_control")))
+        .withColumn("uneven", F.coalesce(F.col("chi2") > _CHI2_AT_1_PER_MILLE, F.lit(False)))
+    )
+
+
+def size_by_segment(customers: DataFrame, purchases: DataFrame, segment: str) -> DataFrame:
+    """Customers per arm under the default design, per segment and for 'all', from past spend."""
+    totals = purchases.groupBy("uuid").agg(F.sum("amount").cast("double").alias("spend"))
+    needed = required_size(F.col("sigma"), EFFECT_DOLLARS, SIGNIFICANCE, POWER)
+    return (
+        customers.join(totals, "uuid", "left")
+        .fillna(0, "spend")
+        .rollup(segment)
+        .agg(
+            F.count("*").alias("customers"),
+            F.avg("spend").alias("mean_spend"),
+            F.stddev_samp("spend").alias("sigma"),
+        )
+        .fillna("all", segment)
+        .withColumn("required_size", needed)
+    )

@@ -1,0 +1,85 @@
+"""Ordered work per key that stays parallel when one key holds most of the rows.
+
+A window partitioned by key alone sends all of that key's rows to one task. Here the order is first
+cut into segments of about equal size. Windows run per key and segment, and one summary row per
+segment carries the result across the cuts. Results are exact wherever the cuts fall.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from vitrine.workspace import shuffle_width
+
+SEGMENTS_PER_TASK = 4
+
+
+def equal_segments(rows: DataFrame, column: str, count: int | None = None) -> Column:
+    """An expression that numbers ascending ranges of ``column`` holding equal shares of ``rows``.
+
+    Finding the cuts scans that one column. The expression, a binary search among the cuts, applies
+    to any table that has the column.
+    """
+    count = count or SEGMENTS_PER_TASK * shuffle_width(rows.sparkSession)
+    if count == 1:
+        return F.lit(0)
+    levels = ", ".join(f"{number / count}D" for number in range(1, count))
+    quantiles = f"approx_percentile({column}, array({levels}), {max(100, 2 * count)})"
+    (listed,) = rows.selectExpr(f"array_join(cast({quantiles} AS array<string>), ',')").first()
+    if not listed:
+        return F.lit(0)
+    cuts = f"cast(split('{listed}', ',') AS array<{dict(rows.dtypes)[column]}>)"
+    steps = ", ".join(str(1 << bit) for bit in reversed(range((count - 1).bit_length())))
+    return F.expr(
+        f"""aggregate(array({steps}), 0, (passed, step) ->
+            if(get({cuts}, passed + step - 1) <= {column}, passed + step, passed))"""
+    )
+
+
+def running_sums(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Mapping[str, Column]
+) -> DataFrame:
+    """Add each amount's sum per key up to this row as NAME, and over all rows as NAME_total.
+
+    ``rows`` is read twice and needs a ``segment`` that never falls along ``order``.
+    """
+    whole = Window.partitionBy(*keys)
+    earlier = whole.orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(*keys, "segment").orderBy(*order)
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = (
+        rows.groupBy(*keys, "segment")
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .select(
+            *keys,
+            "segment",
+            F.struct(*(F.sum(name).over(earlier).alias(name) for name in amounts)).alias("offset"),
+            *(F.sum(name).over(whole).alias(f"{name}_total") for name in amounts),
+        )
+    )
+    sums = {
+        name: F.sum(amount).over(so_far) + F.coalesce(f"offset.{name}", F.lit(0))
+        for name, amount in amounts.items()
+    }
+    return rows.join(offsets, [*keys, "segment"]).withColumns(sums).drop("offset")
+
+
+def preceding_max(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
+) -> DataFrame:
+    """Add the greatest ``value`` among the key's earlier rows: the core of lags and as-of joins.
+
+    ``rows`` is read twice and needs a ``segment`` that never falls along ``order``.
+    """
+    frame = (Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy("segment").rowsBetween(*frame)
+    within = Window.partitionBy(*keys, "segment").orderBy(*order).rowsBetween(*frame)
+    carried = (
+        rows.groupBy(*keys, "segment")
+        .agg(F.max(value).alias(name))
+        .withColumn(name, F.max(name).over(earlier))
+        .where(F.col(name).isNotNull())
+    )
+    joined = rows.join(carried, [*keys, "segment"], "left")
+    return joined.withColumn(name, F.greatest(F.max(value).over(within), F.col(name)))

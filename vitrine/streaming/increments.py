@@ -1,0 +1,69 @@
+"""Pairing in increments, with the waiting messages in a table.
+
+This serves scheduled batch runs, which have no state store. It also serves streams whose messages
+expire: their table stays small, and every batch has to compare all of it with the clock anyway.
+"""
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from vitrine.functions.clock import moment
+from vitrine.operators.messages import message_schema
+from vitrine.operators.pairing import trace_waits
+from vitrine.operators.segments import equal_segments
+from vitrine.schemas import INPUT_TOPICS
+from vitrine.sources.tables import append_batch
+from vitrine.sources.upsert_table import UpsertTable, newest_wins
+from vitrine.streaming.intake import each_valid_batch
+from vitrine.workspace import materialize
+
+WAIT_OUTCOME = "topic string, seq bigint, uuid bigint, outcome string, partner_seq bigint"
+
+
+def waiting_table(spark: SparkSession, work_dir: str) -> UpsertTable:
+    """The messages that are waiting. Upserting one with ``waiting`` false deletes it."""
+    schema = f"{message_schema(*INPUT_TOPICS)}, waiting boolean"
+    newest = newest_wins("topic", "seq")
+    return UpsertTable(spark, f"{work_dir}/waiting", schema, lambda r: newest(r).where("waiting"))
+
+
+def pair_increment(
+    messages: DataFrame,
+    segment: Column,
+    waiting: UpsertTable,
+    batch_id: int,
+    max_wait: timedelta | None = None,
+) -> DataFrame:
+    """Continue the pairing with more valid messages, and return the waits that they end.
+
+    ``segment`` cuts their seq into ranges. Repeating an increment returns the same waits and leaves
+    the table as it is. With ``max_wait``, any customer's message moves the clock for all.
+    """
+    held = waiting.read(before=batch_id).withColumn("segment", F.lit(-1))
+    arriving = messages.withColumns({"waiting": F.lit(False), "segment": segment})
+    waits = trace_waits(arriving.unionByName(held), max_wait)
+    if max_wait is not None and (now := messages.agg(F.max("arrived_at")).first()[0]):
+        overdue = (F.col("outcome") == "pending") & (F.col("arrived_at") < moment(now - max_wait))
+        waits = waits.withColumn("outcome", F.when(overdue, "expired").otherwise(F.col("outcome")))
+    waits = materialize(waits)
+    changed = waits.where("waiting != (outcome = 'pending')")
+    waiting.upsert(changed.selectExpr(*messages.columns, "NOT waiting AS waiting"), batch_id)
+    return waits.where("outcome != 'pending'")
+
+
+def pair_with_expiry(stream: DataFrame, work_dir: str, max_wait: timedelta) -> DataStreamWriter:
+    """Pair both topics, and append each wait that ends in a pair or expires to ``outcomes``."""
+    waiting = waiting_table(stream.sparkSession, work_dir)
+
+    def pair(messages: DataFrame, batch_id: int) -> None:
+        segment = equal_segments(messages, "seq")
+        ended = pair_increment(messages, segment, waiting, batch_id, max_wait)
+        outcomes = ended.where("outcome != 'replaced'").selectExpr(
+            "topic", "seq", "uuid", "outcome", "if(outcome = 'paired', next_seq, NULL) AS partner_seq"
+        )
+        append_batch(outcomes, f"{work_dir}/outcomes", batch_id)
+
+    return each_valid_batch(stream, INPUT_TOPICS, work_dir, pair)
