@@ -106,7 +106,8 @@ def experiment_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def experiment_adjusted_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sharpen each experiment's test by removing the part of spend that earlier spend explains."""
-    return ab.adjusted_comparison(outcomes(spark, data_dir, prior=True))
+    adjusted = ab.adjusted_comparison(outcomes(spark, data_dir, prior=True))
+    return adjusted.select("experiment_id", "theta", "uplift", "z")
 
 
 def uplift_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:

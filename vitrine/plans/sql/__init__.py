@@ -1,7 +1,8 @@
 """What the jobs return, stated plainly in DuckDB SQL over views named after the tables.
 
-NAME.sql belongs to the job of that name, and the tests compare the two. A first line
-``-- uses: a, b`` names files in ``shared/``, which become common table expressions.
+NAME.sql belongs to the job of that name, and the tests compare the two. A first line such as
+``-- uses: pairs, champion AS model`` names files in ``shared/``, which become common table
+expressions under their own name or the one after AS.
 """
 
 import re
@@ -11,19 +12,21 @@ _FOLDER = Path(__file__).parent
 _USES = re.compile(r"\A-- uses: (.*)\n")
 
 
-def _resolve(text: str, definitions: dict[str, str]) -> str:
-    """Add what ``text`` uses to ``definitions``, dependencies first, and return its own SQL."""
+def _resolve(path: Path, definitions: dict[str, str]) -> str:
+    """Add what a file uses to ``definitions``, dependencies first, and return its own SQL."""
+    text = path.read_text(encoding="utf-8")
     if uses := _USES.match(text):
-        for name in uses[1].split(", "):
-            shared = (_FOLDER / "shared" / f"{name}.sql").read_text(encoding="utf-8")
-            definitions.setdefault(name, _resolve(shared, definitions))
+        for used in uses[1].split(", "):
+            name, _, alias = used.partition(" AS ")
+            sql = _resolve(_FOLDER / "shared" / f"{name}.sql", definitions)
+            definitions.setdefault(alias or name, sql)
     return _USES.sub("", text)
 
 
 def statement(name: str) -> str:
     """The self-contained statement of one job."""
     definitions: dict[str, str] = {}
-    body = _resolve((_FOLDER / f"{name}.sql").read_text(encoding="utf-8"), definitions)
+    body = _resolve(_FOLDER / f"{name}.sql", definitions)
     if not definitions:
         return body
     tables = ",\n".join(f"{table} AS (\n{sql})" for table, sql in definitions.items())
