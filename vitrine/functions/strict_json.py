@@ -1,15 +1,15 @@
-"""Strict JSON reading on top of ``from_json``, as Spark SQL expression text.
+"""Strict JSON reading on top of ``from_json``.
 
 On its own ``from_json`` ignores whatever follows the first value, reads ``1`` and ``"1"`` into the
-same string, and keeps both entries of a repeated map key. These expressions close those gaps
-without leaving the JVM.
+same string, and keeps both entries of a repeated map key. These helpers close those gaps without
+leaving the JVM. They take and return Spark SQL expressions as text.
 """
 
 import secrets
 from collections.abc import Iterable, Mapping
 
 # Member names of the envelope around a payload. They are random so that no payload can forge them.
-_BODY, _END, _ERROR = (f"m{secrets.token_hex(6)}" for _ in range(3))
+_BODY, _END, _ERROR = (f"m{secrets.token_hex(4)}" for _ in range(3))
 _OPTIONS = f"""map(
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
@@ -25,27 +25,26 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def typed_members(payload: str, types: Mapping[str, str]) -> str:
-    """A struct of the named members; null unless ``payload`` is one object that fits the types.
+def typed_members(json: str, types: Mapping[str, str]) -> str:
+    """A struct of the listed members; null unless ``json`` is one object that fits the types.
 
-    The payload is parsed as the only element of an array inside an envelope, which turns trailing
-    text into a syntax error.
+    The text is parsed inside an array, right before an end marker, so trailing text is an error.
     """
     members = ", ".join(f"{name}: {sql_type}" for name, sql_type in types.items())
     envelope = f"""from_json(
-        concat('{{"{_BODY}":[', {payload}, '],"{_END}":true}}'),
-        '{_BODY} array<struct<{members}>>, {_END} boolean, {_ERROR} string',
+        concat('{{"{_BODY}":[', {json}, ',{{"{_END}":true}}]}}'),
+        '{_BODY} array<struct<{members}, {_END}: boolean>>, {_ERROR} string',
         {_OPTIONS})"""
-    intact = f"envelope.{_END} AND envelope.{_ERROR} IS NULL AND size(envelope.{_BODY}) = 1"
+    intact = f"envelope.{_ERROR} IS NULL AND get(envelope.{_BODY}, 1).{_END}"
     return let("envelope", envelope, f"if({intact}, envelope.{_BODY}[0], NULL)")
 
 
-def member_texts(payload: str, names: Iterable[str]) -> str:
-    """A struct of the named members as text of any JSON type; null unless it is one object.
+def member_texts(json: str, names: Iterable[str]) -> str:
+    """A struct of the named members as text, whatever their type; null unless it is one object.
 
     String values carry a leading mark. Read the texts with the ``as_...`` functions.
     """
-    marked = f"""regexp_replace({payload}, r'{_NEXT_STRING_VALUE}', '$1"{_STRING_MARK}$2"')"""
+    marked = f"""regexp_replace({json}, r'{_NEXT_STRING_VALUE}', '$1"{_STRING_MARK}$2"')"""
     return typed_members(marked, dict.fromkeys(names, "string"))
 
 
@@ -59,11 +58,15 @@ def as_integer(text: str, sql_type: str = "int") -> str:
     return rf"if({text} RLIKE r'\A[+-]?[0-9]++\z', try_cast({text} AS {sql_type}), NULL)"
 
 
-def as_object(text: str) -> str:
-    """A member text that is a JSON object, as a map to texts. The last of a repeated name wins."""
+def as_integer_map(text: str) -> str:
+    """A member text that is a JSON object, as a map; else null. The last of a repeated name wins.
+
+    Values that are no integers become null.
+    """
     by_name = f"""sort_array(transform(
         map_entries(from_json({text}, 'map<string, string>')),
-        (entry, place) -> named_struct('name', entry.key, 'place', place, 'entry', entry)))"""
-    last_of_each = "filter(ordered, (item, i) -> NOT item.name <=> get(ordered, i + 1).name).entry"
-    entries = let("ordered", by_name, last_of_each)
-    return f"if(startswith({text}, '{{'), map_from_entries({entries}), NULL)"
+        (entry, place) -> (entry.key AS name, place AS place, entry AS entry)))"""
+    last_of_each = "filter(items, (item, i) -> NOT item.name <=> get(items, i + 1).name).entry"
+    texts = f"map_from_entries({let('items', by_name, last_of_each)})"
+    integers = f"transform_values({texts}, (name, digits) -> {as_integer('digits')})"
+    return f"if(startswith({text}, '{{'), {integers}, NULL)"

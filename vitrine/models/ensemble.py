@@ -84,6 +84,13 @@ class TreeEnsemble:
         """The tree numbers, in order."""
         return sorted({node.tree for node in self.nodes})
 
+    def nodes_by_tree(self) -> dict[int, dict[int, Node]]:
+        """The trees in order, each with its nodes by number."""
+        trees = {tree: {} for tree in self.trees}
+        for node in self.nodes:
+            trees[node.tree][node.node] = node
+        return trees
+
     def first_trees(self, count: int) -> "TreeEnsemble":
         """The model as it stood after its first ``count`` trees."""
         kept = set(self.trees[:count])

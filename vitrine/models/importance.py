@@ -13,60 +13,73 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.models.arrays import TreeArrays, to_matrix
 from vitrine.models.ensemble import TreeEnsemble
-from vitrine.models.scoring import FeatureSource, tested_values
+from vitrine.models.layouts import CUSTOMER_FEATURES, Layout
+from vitrine.models.walker import TreeWalker
 
 _COUNTS = ("interval", "inside", "correct", "examples", "baseline")
 
 
-def permutation_drops(examples: DataFrame, model: TreeEnsemble, features: FeatureSource) -> DataFrame:
-    """Per model input: the ``baseline`` accuracy, and its expected drop if the input is shuffled."""
-    arrays, tree_no = TreeArrays(model), {tree: n for n, tree in enumerate(model.trees)}
-    tests = {}
-    for field in model.tested_inputs:
-        splits = [n for n, node in enumerate(model.nodes) if node.feature == field.field_name]
-        trees = np.array([tree_no[model.nodes[split].tree] for split in splits])
-        tests[field.field_name] = (arrays.limit[splits], trees)
-    untested = [name for name in model.input_names if name not in tests]
+def _cuts(model: TreeEnsemble) -> dict[str, dict[float, set[int]]]:
+    """Per input: the scaled values at which some test stops holding, with the trees affected."""
+    cuts = {name: {} for name in model.input_names}
+    for tree_no, nodes in enumerate(model.nodes_by_tree().values()):
+        for node in nodes.values():
+            if node.leaf is None:
+                cut = node.threshold if node.op == "<" else np.nextafter(node.threshold, np.inf)
+                cuts[node.feature].setdefault(cut, set()).add(tree_no)
+    return {name: dict(sorted(trees.items())) for name, trees in cuts.items()}
 
-    def count_batch(labels: np.ndarray, scaled: np.ndarray) -> Iterator[tuple]:
-        def correct(leaves: list[np.ndarray]) -> int:
-            margins = sum(leaves, np.full(len(labels), arrays.base_margin))
-            return np.count_nonzero((margins > 0) == labels)
 
-        actual = [arrays.leaf[reached] for reached in arrays.leaves(scaled)]
-        whole = (len(labels), correct(actual))
-        for name in untested:
-            yield name, 0, *whole, *whole
-        for values, (name, (limits, trees)) in zip(scaled, tests.items()):
-            original, cuts, leaves = values.copy(), np.unique(limits), list(actual)
-            interval = np.searchsorted(cuts, original, "right") + np.isnan(original)
-            inside = np.bincount(interval, minlength=len(cuts) + 2)
-            for number, stand_in in enumerate([-np.inf, *cuts, np.nan]):
-                # Passing one threshold can only reroute the trees that test it.
-                moved = np.unique(trees[limits == stand_in] if np.isfinite(stand_in) else trees)
-                values[:] = stand_in
-                for tree, reached in zip(moved, arrays.leaves(scaled, moved)):
-                    leaves[tree] = arrays.leaf[reached]
-                yield name, number, inside[number], correct(leaves), *whole
-            values[:] = original
+def _count_intervals(
+    walker: TreeWalker, cuts: dict, labels: np.ndarray, scaled: np.ndarray
+) -> Iterator[tuple]:
+    """One batch's feature and ``_COUNTS`` for every interval. The last one stands for missing."""
+
+    def correct(leaves: list[np.ndarray]) -> int:
+        margins = sum(leaves, np.full(len(labels), walker.base_margin))
+        return np.count_nonzero((margins > 0) == labels)
+
+    actual = list(map(np.take, walker.leaf_values, walker.leaves(scaled)))
+    whole = (len(labels), correct(actual))
+    for name in cuts.keys() - walker.input_names:
+        yield name, 0, *whole, *whole
+    for name, values in zip(walker.input_names, scaled):
+        original, leaves = values.copy(), list(actual)
+        interval = np.searchsorted(list(cuts[name]), original, "right") + np.isnan(original)
+        inside = np.bincount(interval, minlength=len(cuts[name]) + 2)
+        testing = set().union(*cuts[name].values())
+        # Passing one cut can only reroute the trees that test it.
+        steps = [(-np.inf, testing), *cuts[name].items(), (np.nan, testing)]
+        for number, (stand_in, moved) in enumerate(steps):
+            values[:] = stand_in
+            for tree, reached in zip(moved, walker.leaves(scaled, moved)):
+                leaves[tree] = walker.leaf_values[tree].take(reached)
+            yield name, number, inside[number], correct(leaves), *whole
+        values[:] = original
+
+
+def permutation_drops(
+    examples: DataFrame, model: TreeEnsemble, layout: Layout = CUSTOMER_FEATURES
+) -> DataFrame:
+    """Per model input: the ``baseline`` accuracy and its expected drop if the input is shuffled."""
+    walker, cuts = TreeWalker(model), _cuts(model)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            matrix = to_matrix(batch.columns, batch.num_rows)
-            if rows := list(count_batch(matrix[0], arrays.scale(matrix[1:]))):
+            labels, *arrays = batch.columns
+            scaled = walker.scale(layout.matrix(walker.input_names, arrays))
+            if rows := list(_count_intervals(walker, cuts, labels.to_numpy(), scaled)):
                 yield pa.record_batch(list(zip(*rows)), ["feature", *_COUNTS])
 
-    values = (value.alias(f"input_{n}") for n, value in enumerate(tested_values(model, features)))
     intervals = (
-        examples.select("label", *values)
+        examples.select("label", *layout.columns)
         .mapInArrow(count, "feature string, " + ", ".join(f"{name} bigint" for name in _COUNTS))
         .groupBy("feature", "interval")
         .agg(*(F.sum(name).alias(name) for name in _COUNTS[1:]))
     )
     return intervals.groupBy("feature").agg(
-        F.col("feature").isin(*tests).alias("used"),
+        F.col("feature").isin(*walker.input_names).alias("used"),
         F.expr("max(baseline / examples) AS baseline"),
         F.expr("sum(inside / examples * (baseline - correct) / examples) AS accuracy_drop"),
     )

@@ -11,8 +11,8 @@ from xml.etree.ElementTree import Element, ParseError, SubElement, fromstring, t
 
 import numpy as np
 
-from vitrine.models.arrays import TreeArrays
 from vitrine.models.ensemble import Input, Node, TreeEnsemble
+from vitrine.models.walker import TreeWalker
 from vitrine.schemas import TARGET
 
 _OUTPUT = "predicted_label"
@@ -47,10 +47,10 @@ class ModelDocument(NamedTuple):
 
     def mismatches(self) -> int:
         """How many sample records the model classes otherwise than expected."""
-        inputs = self.model.tested_inputs
-        raw = [[s.values.get(field.field_name, np.nan) for s in self.samples] for field in inputs]
-        margins = TreeArrays(self.model).margins(np.reshape(raw, (len(inputs), len(self.samples))))
-        return sum(int(margin > 0) != s.expected for margin, s in zip(margins, self.samples))
+        walker, samples = TreeWalker(self.model), self.samples
+        raw = [[s.values.get(name, np.nan) for s in samples] for name in walker.input_names]
+        margins = walker.margins(np.reshape(raw, (len(raw), len(samples))))
+        return sum(int(margin > 0) != s.expected for margin, s in zip(margins, samples))
 
 
 def read_document(text: str | bytes) -> ModelDocument:
@@ -185,31 +185,28 @@ def _add_segment(segmentation: Element, number: int) -> Element:
 
 
 def _add_trees(segmentation: Element, model: TreeEnsemble) -> None:
-    trees = {tree: {} for tree in model.trees}
-    for node in model.nodes:
-        trees[node.tree][node.node] = node
-
-    def add_node(parent: Element, node: Node, predicate: str, **test) -> None:
-        element = _add(parent, "Node", id=node.node)
-        _add(element, predicate, **test)
-        if node.leaf is not None:
-            element.set("score", str(node.leaf))
-            return
-        children = (node.yes_node, node.no_node)
-        if node.missing_node not in children:
-            raise ValueError(f"PMML cannot send missing values past the children of {node}")
-        element.set("defaultChild", str(node.missing_node))
-        for child, operator in zip(children, _OPERATORS[node.op]):
-            test = {"field": _SCALED + node.feature, "operator": operator, "value": node.threshold}
-            add_node(element, trees[node.tree][child], "SimplePredicate", **test)
-
-    for tree, nodes in trees.items():
+    for tree, nodes in model.nodes_by_tree().items():
         tested = {node.feature for node in nodes.values()}
         names = [name for name in model.input_names if name in tested]
         element = _add_model(_add_segment(segmentation, tree), "TreeModel", names)
         element.set("missingValueStrategy", "defaultChild")
         element.set("splitCharacteristic", "binarySplit")
-        add_node(element, nodes[0], "True")
+        _add_node(element, nodes, 0, "True")
+
+
+def _add_node(parent: Element, nodes: dict[int, Node], number: int, predicate: str, **test) -> None:
+    node, element = nodes[number], _add(parent, "Node", id=number)
+    _add(element, predicate, **test)
+    if node.leaf is not None:
+        element.set("score", str(node.leaf))
+        return
+    children = (node.yes_node, node.no_node)
+    if node.missing_node not in children:
+        raise ValueError(f"PMML cannot send missing values past the children of {node}")
+    element.set("defaultChild", str(node.missing_node))
+    for child, operator in zip(children, _OPERATORS[node.op]):
+        test = {"field": _SCALED + node.feature, "operator": operator, "value": node.threshold}
+        _add_node(element, nodes, child, "SimplePredicate", **test)
 
 
 def _add_samples(verification: Element, names: list[str], samples: Sequence[Sample]) -> None:

@@ -1,6 +1,6 @@
 """Model scores as columns, for tables and streams alike. Scoring never shuffles."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -8,72 +8,53 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.stats import predicted_class, probability
-from vitrine.models.arrays import TreeArrays, to_matrix
 from vitrine.models.ensemble import TreeEnsemble
+from vitrine.models.layouts import CUSTOMER_FEATURES, Layout
+from vitrine.models.walker import COMPARISONS, Branch, TreeWalker
 
-# Gives the raw value of a feature by name; null means missing.
-FeatureSource = Callable[[str], Column]
+# The code generated for a larger model outgrows what the JVM compiles; Arrow batches are faster.
+MAX_EXPRESSION_NODES = 32
 
-# The code generated for a larger model outgrows what the JVM compiles, and Arrow batches are faster.
-MAX_EXPRESSION_NODES = 64
 
+def _margin_expression(model: TreeEnsemble, layout: Layout) -> Column:
+    walker = TreeWalker(model)
+    scaled = [(layout.value(name) - mean) / scale for name, mean, scale in model.tested_inputs]
 
-def tested_values(model: TreeEnsemble, features: FeatureSource) -> list[Column]:
-    """The raw values that ``TreeArrays`` needs, in its order."""
-    return [features(field.field_name) for field in model.tested_inputs]
+    def choose(branch: Branch, leaves: np.ndarray) -> Column:
+        if isinstance(branch, int):
+            return F.lit(float(leaves[branch]))
+        test, chosen, otherwise = branch
+        input_no, op, threshold = walker.tests[test]
+        holds = COMPARISONS[op](scaled[input_no], threshold)
+        return F.when(holds, choose(chosen, leaves)).otherwise(choose(otherwise, leaves))
 
+    return sum(map(choose, walker.roots, walker.leaf_values), F.lit(walker.base_margin))
 
-def _margin_expression(model: TreeEnsemble, features: FeatureSource) -> Column:
-    nodes = {(node.tree, node.node): node for node in model.nodes}
-    scaled = {name: (features(name) - mean) / scale for name, mean, scale in model.tested_inputs}
 
-    def subtree(tree: int, number: int) -> Column:
-        node = nodes[tree, number]
-        if node.leaf is not None:
-            return F.lit(node.leaf)
-        value = scaled[node.feature]
-        holds = value < node.threshold if node.op == "<" else value <= node.threshold
-        yes, no = subtree(tree, node.yes_node), subtree(tree, node.no_node)
-        if node.missing_node == node.no_node:
-            return F.when(holds, yes).otherwise(no)
-        if node.missing_node == node.yes_node:
-            return F.when(~holds, no).otherwise(yes)
-        return F.when(holds, yes).when(~holds, no).otherwise(subtree(tree, node.missing_node))
-
-    return sum((subtree(tree, 0) for tree in model.trees), F.lit(float(model.base_margin)))
-
-
-def _apply(function: Callable, sql_type: str, values: list[Column]) -> Column:
-    """Call ``function`` on the matrix of ``values``, one Arrow batch at a time."""
-
-    @F.arrow_udf(sql_type)
-    def walk_trees(*columns: pa.Array) -> pa.Array:
-        return function(to_matrix(columns[1:], len(columns[0])))
-
-    # The constant tells the batch size even to a model that tests no input.
-    return walk_trees(F.lit(True), *values)
-
-
-def margin(model: TreeEnsemble, features: FeatureSource) -> Column:
+def margin(model: TreeEnsemble, layout: Layout = CUSTOMER_FEATURES) -> Column:
     """The model's margin for each row."""
     if len(model.nodes) <= MAX_EXPRESSION_NODES:
-        return _margin_expression(model, features)
-    arrays = TreeArrays(model)
-    return _apply(
-        lambda raw: pa.array(arrays.margins(raw)), "double", tested_values(model, features)
-    )
+        return _margin_expression(model, layout)
+    walker = TreeWalker(model)
+
+    @F.arrow_udf("double")
+    def walk_trees(*arrays: pa.Array) -> pa.Array:
+        return pa.array(walker.margins(layout.matrix(walker.input_names, arrays)))
+
+    return walk_trees(*layout.columns)
 
 
-def staged_margins(model: TreeEnsemble, features: FeatureSource) -> Column:
+def staged_margins(model: TreeEnsemble, layout: Layout = CUSTOMER_FEATURES) -> Column:
     """An array of each row's margins after one tree, two trees and so on."""
-    arrays = TreeArrays(model)
+    walker = TreeWalker(model)
 
-    def stages(raw: np.ndarray) -> pa.Array:
-        by_row = np.stack(list(arrays.staged_margins(raw)), axis=1)[:, 1:]
-        offsets = np.arange(len(by_row) + 1, dtype=np.int32) * by_row.shape[1]
-        return pa.ListArray.from_arrays(offsets, by_row.ravel())
+    @F.arrow_udf("array<double>")
+    def walk_stages(*arrays: pa.Array) -> pa.Array:
+        stages = list(walker.staged_margins(layout.matrix(walker.input_names, arrays)))
+        offsets = np.arange(len(arrays[0]) + 1, dtype=np.int32) * len(stages)
+        return pa.ListArray.from_arrays(offsets, np.ravel(stages, order="F"))
 
-    return _apply(stages, "array<double>", tested_values(model, features))
+    return walk_stages(*layout.columns)
 
 
 def _with_decision(scored: DataFrame) -> DataFrame:
@@ -83,16 +64,16 @@ def _with_decision(scored: DataFrame) -> DataFrame:
     )
 
 
-def score(rows: DataFrame, model: TreeEnsemble, features: FeatureSource) -> DataFrame:
+def score(rows: DataFrame, model: TreeEnsemble, layout: Layout = CUSTOMER_FEATURES) -> DataFrame:
     """Add ``margin``, ``probability`` and ``prediction`` to each row."""
-    return _with_decision(rows.withColumn("margin", margin(model, features)))
+    return _with_decision(rows.withColumn("margin", margin(model, layout)))
 
 
 def score_each(
-    rows: DataFrame, models: Mapping[str, TreeEnsemble], features: FeatureSource, *keep: str
+    rows: DataFrame, models: Mapping[str, TreeEnsemble], layout: Layout = CUSTOMER_FEATURES
 ) -> DataFrame:
     """Score with several models in one pass: one row per input row and ``model_name``."""
-    margins = [F.struct(F.lit(name), margin(model, features)) for name, model in models.items()]
+    margins = [F.struct(F.lit(name), margin(model, layout)) for name, model in models.items()]
     entry = "struct<model_name: string, margin: double>"
     entries = F.array(*(value.cast(entry) for value in margins)).cast(f"array<{entry}>")
-    return _with_decision(rows.select(*keep, F.inline(entries)))
+    return _with_decision(rows.select("*", F.inline(entries)))

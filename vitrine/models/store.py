@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from vitrine.models.ensemble import TreeEnsemble
+from vitrine.models.layouts import FeatureVector
 from vitrine.models.pmml import (
     ModelDocument,
     ModelFileError,
@@ -79,11 +80,12 @@ def export_documents(models: DataFrame, folder: str) -> DataFrame:
 
 
 def export_model(model: TreeEnsemble, examples: DataFrame, path: str) -> None:
-    """Write a model file whose sample records are some ``examples`` as they are scored now."""
-    chosen = examples.orderBy(F.xxhash64("idx")).limit(SAMPLE_RECORDS).select(model.input_names)
+    """Write a model file whose sample records are some of its training examples, as scored now."""
+    layout = FeatureVector(tuple(model.input_names))
+    chosen = examples.orderBy(F.xxhash64("idx")).limit(SAMPLE_RECORDS)
     samples = [
-        Sample({n: row[n] for n in model.input_names if row[n] is not None}, row["prediction"])
-        for row in score(chosen, model, F.col).collect()
+        Sample({n: v for n, v in zip(layout.names, row.features) if v is not None}, row.prediction)
+        for row in score(chosen, model, layout).collect()
     ]
     files.write_text(examples.sparkSession, path, write_document(ModelDocument(model, samples)))
 

@@ -1,0 +1,41 @@
+"""From pairs of messages to show-or-hide decisions, for tables and streams alike."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from vitrine.functions.stats import predicted_class
+from vitrine.models.ensemble import TreeEnsemble
+from vitrine.models.layouts import PairFeatures
+from vitrine.models.scoring import margin
+from vitrine.operators.features import lacking_inputs
+from vitrine.operators.messages import accepted, parse, to_message
+from vitrine.operators.profiles import complete, latest_profiles
+from vitrine.schemas import INPUT_TOPICS, PREDICTION
+
+ABSENCE_POLICIES = ("missing", "zero", "error")
+
+
+def decide(
+    pairs: DataFrame, model: TreeEnsemble, token: str | None, on_absent: str = "missing"
+) -> DataFrame:
+    """Add to each pair its ``margin``, its ``value`` (1 to show), the token and the ``message``.
+
+    An input that a pair lacks is 'missing' and takes each tree's default branch, counts as 'zero',
+    or is an 'error' that fails the job.
+    """
+    if on_absent not in ABSENCE_POLICIES:
+        raise ValueError(f"on_absent must be one of {ABSENCE_POLICIES}, not {on_absent!r}")
+    if on_absent == "error":
+        lacking = lacking_inputs(model)
+        complaint = F.format_string("customer %d lacks %s", "uuid", F.array_join(lacking, ", "))
+        pairs = pairs.where(F.assert_true(F.size(lacking) == 0, complaint).isNull())
+    layout = PairFeatures(absent=0 if on_absent == "zero" else None)
+    scored = pairs.withColumn("margin", margin(model, layout))
+    decided = {"value": predicted_class(F.col("margin")), "token": F.lit(token).cast("string")}
+    return scored.withColumns(decided).withColumn("message", to_message(PREDICTION))
+
+
+def recommend(log: DataFrame, model: TreeEnsemble, token: str | None) -> DataFrame:
+    """Decide once per customer from their latest raw message of each topic; absent counts are 0."""
+    profiles = complete(latest_profiles(accepted(parse(log, *INPUT_TOPICS))))
+    return decide(profiles, model, token, on_absent="zero").select("uuid", "value", "token")

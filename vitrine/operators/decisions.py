@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.operators.segments import preceding_max
+from vitrine.operators.skew import preceding_max
 
 # A publisher that fails repeats what it sent since its last checkpoint.
 RESEND_WINDOW = timedelta(seconds=60)
@@ -74,10 +74,10 @@ def reach(decisions: DataFrame) -> DataFrame:
 def attribute_purchases(decisions: DataFrame, purchases: DataFrame, segment: Column) -> DataFrame:
     """Credit each purchase to its buyer's latest decision so far: an as-of join, then totals.
 
-    ``segment`` cuts ``purchased_at`` into ranges. Both inputs are read more than once.
+    ``segment`` cuts the ``purchased_at`` of hot customers into ranges. Their rows are read twice.
     """
     announced = decisions.selectExpr("uuid", "arrived_at AS purchased_at", "seq", "value", "token")
-    bought = purchases.where("uuid IS NOT NULL").select("uuid", "purchased_at", "amount")
+    bought = purchases.select("uuid", "purchased_at", "amount")
     events = announced.unionByName(bought, allowMissingColumns=True).withColumns(
         {"segment": segment, "is_purchase": F.isnull("seq")}
     )

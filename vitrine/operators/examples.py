@@ -3,26 +3,36 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.operators.segments import running_sums
+from vitrine.models.layouts import CUSTOMER_FEATURES, FeatureVector
+from vitrine.operators.skew import running_sums
 
 FOLDS = 3
 
 
 def usable_labels(labels: DataFrame) -> DataFrame:
     """Each customer's label once, if it is 0 or 1."""
-    return labels.where("label IN (0, 1)").distinct()
+    return labels.where("label IN (0, 1)").dropDuplicates(["idx"])
 
 
-def label_examples(features: DataFrame, labels: DataFrame) -> DataFrame:
-    """Match usable labels to features by key, never by position. Repeated rows count once."""
-    keys = [name for name in labels.columns if name != "label"]
-    return features.distinct().join(usable_labels(labels), keys)
+def feature_vectors(features: DataFrame, layout: FeatureVector = CUSTOMER_FEATURES) -> DataFrame:
+    """Each customer's row of a wide table once, with the features packed into an array.
+
+    Rows of one idx are copies. They are collapsed before the shuffle, which then also serves any
+    join on idx.
+    """
+    return layout.pack(features).dropDuplicates(["idx"])
+
+
+def label_examples(vectors: DataFrame, labels: DataFrame) -> DataFrame:
+    """Match usable labels to feature vectors by key, never by position."""
+    # Both sides are already partitioned by idx, so a broadcast could only add work.
+    return vectors.join(usable_labels(labels).hint("merge"), "idx")
 
 
 def orphans(features: DataFrame, labels: DataFrame) -> DataFrame:
     """The customers who give no example, with the first ``problem`` that applies."""
-    described = features.selectExpr("idx", "split", "true AS has_features").distinct()
-    labelled = labels.selectExpr("idx", "label", "true AS has_label").distinct()
+    described = features.selectExpr("idx", "split", "true AS has_features").dropDuplicates(["idx"])
+    labelled = labels.selectExpr("idx", "label", "true AS has_label").dropDuplicates(["idx"])
     problem = """CASE
         WHEN has_features IS NULL THEN 'no_features'
         WHEN has_label IS NULL THEN 'no_label'

@@ -1,7 +1,6 @@
 """A/B tests: enrolling customers, totalling their spend and comparing the two arms.
 
-Joins on the customer feed a union or a regrouping, so nothing depends on their partitioning and
-adaptive execution is free to split a shared account's purchases over many tasks.
+Functions that take ``deliveries`` read the raw purchases, in which a purchase may be repeated.
 """
 
 from collections.abc import Iterator
@@ -12,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.stats import even_split_chi2, normal_quantile, required_size
+from vitrine.operators.purchases import payments
+from vitrine.operators.skew import hot_keys, salted_join
 
 ARMS = ("control", "treatment")
 
@@ -24,6 +25,8 @@ SIGMA_DOLLARS = 15.0
 # The chi-squared value with one degree of freedom that is exceeded with probability 0.001.
 _CHI2_AT_1_PER_MILLE = 10.828
 
+_DURING = "purchased_at >= entered_at AND purchased_at < ends_at"
+
 
 def enrol_visitors(visits: DataFrame, experiments: DataFrame) -> DataFrame:
     """Enrol each visitor, at their first visit, in every experiment that is running.
@@ -61,17 +64,21 @@ def find_participants(experiments: DataFrame, enrolments: DataFrame) -> DataFram
     return _enrolled(experiments, enrolments).where("n_arms = 1").drop("n_arms")
 
 
-def purchases_during(participants: DataFrame, purchases: DataFrame) -> DataFrame:
+def _purchases_of(participants: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Each participant's distinct purchases. Those of a shared account are joined in all tasks."""
+    hot = hot_keys(deliveries, "uuid")
+    return salted_join(payments(deliveries), participants, "uuid", hot, spread_by="purchase_id")
+
+
+def purchases_during(participants: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each participant's purchases from their entry until the experiment ends."""
-    matched = participants.join(purchases, "uuid")
-    return matched.where("purchased_at >= entered_at AND purchased_at < ends_at")
+    return _purchases_of(participants, deliveries).where(_DURING)
 
 
-def total_spend(participants: DataFrame, purchases: DataFrame, prior: bool = False) -> DataFrame:
-    """One row per participant with ``n_purchases`` and ``spend``, and on request ``prior_spend``."""
-    during = "purchased_at >= entered_at AND purchased_at < ends_at"
-    periods = {"spend": during} | ({"prior_spend": "purchased_at < starts_at"} if prior else {})
-    matched = participants.join(purchases, "uuid").where(" OR ".join(periods.values()))
+def total_spend(participants: DataFrame, deliveries: DataFrame, prior: bool = False) -> DataFrame:
+    """One row per participant with ``n_purchases``, ``spend`` and on request ``prior_spend``."""
+    periods = {"spend": _DURING} | ({"prior_spend": "purchased_at < starts_at"} if prior else {})
+    matched = _purchases_of(participants, deliveries).where(" OR ".join(periods.values()))
     totals = (
         F.expr(f"coalesce(sum(if({period}, amount, NULL)), 0) AS {name}")
         for name, period in periods.items()
@@ -79,7 +86,7 @@ def total_spend(participants: DataFrame, purchases: DataFrame, prior: bool = Fal
     return (
         matched.unionByName(participants, allowMissingColumns=True)
         .groupBy("experiment_id", "uuid", "arm", "entered_at")
-        .agg(F.expr(f"count_if({during}) AS n_purchases"), *totals)
+        .agg(F.expr(f"count_if({_DURING}) AS n_purchases"), *totals)
     )
 
 
@@ -104,12 +111,14 @@ def _z_test(moments: DataFrame, *keep: str) -> DataFrame:
 
 
 def compare_arms(outcomes: DataFrame, *by: str) -> DataFrame:
-    """Per group: both arms' sizes, the ``uplift`` in mean spend and its ``z``, null if undefined."""
+    """Per group: the arms' sizes, the ``uplift`` in mean spend and its ``z``, null if undefined."""
     moments = _per_arm(n="count(*)", mean="avg(double(spend))", variance="var_samp(spend)")
     return _z_test(outcomes.groupBy(*by).agg(*moments), *by)
 
 
-def verdicts(experiments: DataFrame, outcomes: DataFrame, sigma: float = SIGMA_DOLLARS) -> DataFrame:
+def verdicts(
+    experiments: DataFrame, outcomes: DataFrame, sigma: float = SIGMA_DOLLARS
+) -> DataFrame:
     """Per experiment: the size that it needs and has, and whether the treatment succeeded."""
     significance = F.col("significance")
     needed = required_size(sigma, F.col("effect_size"), significance, F.col("target_power"))
@@ -156,7 +165,7 @@ def adjusted_comparison(outcomes: DataFrame) -> DataFrame:
 
 
 def daily_comparison(
-    experiments: DataFrame, participants: DataFrame, purchases: DataFrame
+    experiments: DataFrame, participants: DataFrame, deliveries: DataFrame
 ) -> DataFrame:
     """Compare the arms as they stood at the end of each day of each experiment.
 
@@ -169,7 +178,8 @@ def daily_comparison(
     )
     spent_so_far = "sum(cents) OVER (PARTITION BY experiment_id, uuid ORDER BY as_of)"
     spending = (
-        purchases_during(participants, purchases.where("amount IS NOT NULL"))
+        purchases_during(participants, deliveries)
+        .where("amount IS NOT NULL")
         .groupBy(*keys, "uuid", F.expr("date(greatest(purchased_at, starts_at)) AS as_of"))
         .agg(F.expr("sum(bigint(amount * 100)) AS cents"))
         .selectExpr("*", f"cast(cents AS decimal(18)) * (2 * {spent_so_far} - cents) AS squares")
@@ -230,14 +240,13 @@ def bootstrap_uplift(outcomes: DataFrame, resamples: int = 1000, seed: int = 42)
                 ["experiment_id", "arm", "resample", "drawn", "spent"],
             )
 
+    sums_schema = "experiment_id bigint, arm string, resample bigint, drawn double, spent double"
     resampled = "FILTER (WHERE resample > 0)"
     return (
         outcomes.groupBy("experiment_id", "arm", F.col("spend").cast("double"))
         .count()
         .withColumn("key", F.xxhash64(F.lit(seed), "experiment_id", "arm", "spend"))
-        .mapInArrow(
-            resample, "experiment_id bigint, arm string, resample bigint, drawn double, spent double"
-        )
+        .mapInArrow(resample, sums_schema)
         .groupBy("experiment_id", "resample")
         .agg(*_per_arm(drawn="sum(drawn)", spent="sum(spent)"))
         .selectExpr(

@@ -1,75 +1,68 @@
 """Features of paired messages and of feature tables, and reports on them."""
 
+import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.models.ensemble import TreeEnsemble
-from vitrine.models.scoring import FeatureSource, margin
-from vitrine.schemas import DEMOGRAPHIC_FEATURES, FEATURES
+from vitrine.models.layouts import PairFeatures
+from vitrine.models.scoring import margin
+from vitrine.operators.skew import running_sums
+from vitrine.schemas import DEMOGRAPHIC_FEATURES, FEATURES, MODEL_INPUTS
 
 _SMALLEST_SHARE = 0.0001
 
 
-def table_feature(name: str) -> Column:
-    """A feature of a row with one column per feature. Any other name is missing."""
-    return F.col(name) if name in FEATURES else F.lit(None).cast("int")
+def _constant(value: Sequence, sql_type: str = "array<string>") -> Column:
+    """An array literal that takes one call to the JVM instead of several for each element."""
+    return F.from_json(F.lit(json.dumps(value)), sql_type)
 
 
-def pair_features(on_absent: str = "missing") -> FeatureSource:
-    """The features of a pair: its demographics and its products, which win a clash of names.
+def feature_map() -> Column:
+    """All features of a pair as one map: its demographics and its products, which win a clash."""
+    own = ", ".join(f"'{name}', {name}" for name in DEMOGRAPHIC_FEATURES)
+    return F.expr(f"map_zip_with(map({own}), products, (name, own, n) -> coalesce(n, own))")
 
-    An absent feature is 'missing' and takes each tree's default branch, counts as 'zero', or is an
-    'error' that fails the job.
-    """
-    fallbacks = {
-        "missing": lambda name: [],
-        "zero": lambda name: [F.lit(0)],
-        "error": lambda name: [F.raise_error(f"a pair lacks the model input {name}")],
-    }
-    if on_absent not in fallbacks:
-        raise ValueError(f"on_absent must be one of {', '.join(fallbacks)}, not {on_absent!r}")
-    products = F.col("products")
 
-    def feature(name: str) -> Column:
-        count = F.try_element_at(products, F.lit(name))
-        others = [name] if name in DEMOGRAPHIC_FEATURES else fallbacks[on_absent](name)
-        return F.coalesce(count, *others) if others else count
+def _feature_names() -> Column:
+    return F.array_union(_constant(DEMOGRAPHIC_FEATURES), F.map_keys("products"))
 
-    return feature
 
+def lacking_inputs(model: TreeEnsemble) -> Column:
+    """The names of the model's inputs that a pair does not have."""
+    return F.array_except(_constant(model.input_names), _feature_names())
+
+
+def feature_positions(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    """Each ``feature`` with its ``position`` in a feature vector."""
+    return spark.tvf.posexplode(_constant(names)).toDF("position", "feature")
 
-def feature_map() -> Column:
-    """All features of a pair as one map."""
-    demographics = ", ".join(f"'{name}', {name}" for name in DEMOGRAPHIC_FEATURES)
-    return F.expr(f"map_zip_with(map({demographics}), products, (name, own, n) -> coalesce(n, own))")
-
-
-def aligned_inputs(rows: DataFrame, model: TreeEnsemble, features: FeatureSource) -> DataFrame:
-    """One row per input row and model input, with the raw and the scaled value that it gets."""
-    inputs = [
-        F.struct(
-            F.lit(number).alias("input_no"),
-            F.lit(name).alias("field_name"),
-            features(name).alias("raw_value"),
-            ((features(name) - mean) / scale).alias("scaled_value"),
-        )
-        for number, (name, mean, scale) in enumerate(model.inputs)
-    ]
-    return rows.select("*", F.inline(F.array(*inputs)))
+
+def aligned_inputs(pairs: DataFrame, model: TreeEnsemble) -> DataFrame:
+    """One row per pair and model input, with the raw and the scaled value that the input gets."""
+    inputs = _constant([field._asdict() for field in model.inputs], MODEL_INPUTS)
+    return (
+        pairs.withColumn("features", feature_map())
+        .select("*", F.posexplode(inputs).alias("input_no", "input"))
+        .selectExpr("*", "input.field_name", "features[input.field_name] AS raw_value")
+        .selectExpr("*", "(raw_value - input.mean) / input.scale AS scaled_value")
+        .drop("features", "input")
+    )
 
 
 def coverage(pairs: DataFrame, models: DataFrame) -> DataFrame:
     """Per feature name: the pairs that have and lack it, and the models that take it as input."""
-    served = pairs.select(F.explode(F.map_keys(feature_map())).alias("feature"))
+    served = pairs.select(F.explode(_feature_names()).alias("feature"))
     listed = models.selectExpr("explode(inputs.field_name) AS feature", "model_name")
     counts = (
         served.unionByName(listed, allowMissingColumns=True)
         .groupBy("feature")
         .agg(F.expr("count_if(model_name IS NULL) AS pairs_with"), F.count("*").alias("mentions"))
     )
-    # Every pair has an age, so the commonest feature counts the pairs.
+    # Every pair has an age, so the commonest feature counts the pairs. Asking for both counts
+    # keeps the subquery's aggregate equal to the outer one, so Spark computes it only once.
     commonest = counts.selectExpr("max((pairs_with, mentions))").scalar()
     return counts.withColumn("commonest", commonest).selectExpr(
         "feature",
@@ -79,67 +72,102 @@ def coverage(pairs: DataFrame, models: DataFrame) -> DataFrame:
     )
 
 
-def drift(training: DataFrame, pairs: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame:
-    """Per feature: its mean in training and in serving, and their population stability index."""
+def _binned(values: DataFrame) -> DataFrame:
+    """Per feature and bin: its ``rows``, its non-null values ``n`` and their ``total``."""
+    bin_of_value = """CASE
+        WHEN value IS NULL THEN -1
+        WHEN feature = 'age' THEN least(greatest(value DIV 10, 1), 8)
+        ELSE least(greatest(value, 0), 5)
+    END AS bin"""
+    return values.groupBy("feature", F.expr(bin_of_value)).agg(
+        F.count("*").alias("rows"), F.count("value").alias("n"), F.sum("value").alias("total")
+    )
 
-    def histogram(rows: DataFrame, features: FeatureSource, side: str) -> DataFrame:
-        values = rows.select(F.posexplode(F.array(*map(features, names))).alias("position", "value"))
-        is_age = f"position = {names.index('age')}" if "age" in names else "false"
-        bin_of_value = f"""CASE
-            WHEN value IS NULL THEN -1
-            WHEN {is_age} THEN least(greatest(value DIV 10, 1), 8)
-            ELSE least(greatest(value, 0), 5)
-        END AS bin"""
-        return values.groupBy("position", F.expr(bin_of_value)).agg(
-            F.count("*").alias(f"{side}_rows"),
-            F.count("value").alias(f"{side}_values"),
-            F.sum("value").alias(f"{side}_sum"),
-        )
+
+def _served_bins(pairs: DataFrame) -> DataFrame:
+    """``_binned`` for pairs, without listing the many counts that are absent and so 0.
+
+    Every pair has an age. So each bin of age adds its pairs to bin 0 of all features, and each bin
+    of any feature takes its own pairs out of that feature's bin 0 again.
+    """
+    present = _binned(pairs.select(F.explode(feature_map()).alias("feature", "value")))
+    bookings = """concat(
+        array(struct(feature, bin, rows, total)),
+        array(struct(feature, 0 AS bin, -rows AS rows, 0 AS total)),
+        transform(zeroed, name -> struct(name AS feature, 0 AS bin, rows, 0 AS total)))"""
+    zeroed = F.when(F.col("feature") == "age", _constant(FEATURES)).otherwise(F.array())
+    return (
+        present.where(F.array_contains(_constant(FEATURES), F.col("feature")))
+        .withColumn("zeroed", zeroed)
+        .selectExpr(f"inline({bookings})")
+        .selectExpr("*", "rows AS n")
+    )
+
+
+def drift(training: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per feature: its mean in training and in serving, and their population stability index."""
+    values = training.select(F.posexplode("features").alias("position", "value"))
+    named = values.withColumn("feature", _constant(FEATURES)[F.col("position")])
+    sides = {"train": _binned(named), "serve": _served_bins(pairs)}
+    train, serve = (bins.withColumn("side", F.lit(side)) for side, bins in sides.items())
 
     def share(side: str) -> Column:
-        total = F.sum(f"{side}_rows").over(Window.partitionBy("position"))
-        raised = F.greatest(F.col(f"{side}_rows") / total, F.lit(_SMALLEST_SHARE))
-        return F.when(total.isNotNull(), raised)
+        rows = F.sum(f"{side}_rows").over(Window.partitionBy("feature"))
+        return F.when(rows > 0, F.greatest(F.col(f"{side}_rows") / rows, F.lit(_SMALLEST_SHARE)))
 
-    served = histogram(pairs, pair_features("zero"), "serve")
     measured = (
-        histogram(training, F.col, "train")
-        .join(served, ["position", "bin"], "full")
+        train.unionByName(serve)
+        .groupBy("feature", "bin")
+        .pivot("side", list(sides))
+        .agg(*(F.sum(name).alias(name) for name in ("rows", "n", "total")))
         .withColumns({"t": share("train"), "s": share("serve")})
-        .groupBy("position")
+        .groupBy("feature")
         .agg(
-            F.expr("try_divide(sum(train_sum), sum(train_values)) AS train_mean"),
-            F.expr("try_divide(sum(serve_sum), sum(serve_values)) AS serve_mean"),
+            F.expr("try_divide(sum(train_total), sum(train_n)) AS train_mean"),
+            F.expr("try_divide(sum(serve_total), sum(serve_n)) AS serve_mean"),
             F.expr("sum((s - t) * ln(s / t)) AS psi"),
         )
     )
-    listed = training.sparkSession.tvf.posexplode(F.lit(list(names))).toDF("position", "feature")
-    return listed.join(measured, "position", "left").drop("position")
+    listed = feature_positions(training.sparkSession, FEATURES)
+    return listed.select("feature").join(measured, "feature", "left")
 
 
 def profile(rows: DataFrame, by: str, names: Sequence[str] = FEATURES) -> DataFrame:
-    """Per group and feature: its gaps, its range and approximate quantiles."""
-    values = rows.unpivot(by, list(names), "feature", "value")
-    summary = values.groupBy(by, "feature").agg(
-        F.count("value").alias("n_values"),
-        F.count_if(F.isnull("value")).alias("n_nulls"),
+    """Per group and feature: its gaps, its range and its quantiles.
+
+    Integer features repeat so much that counting each value is cheaper than a sketch, and exact.
+    A segment spans 2^16 values and there are 2^16 segments, which bounds every window.
+    """
+    counts = (
+        rows.select(by, F.posexplode("features").alias("position", "value"))
+        .groupBy(by, "position", "value")
+        .agg(F.count("value").alias("n"), F.count_if(F.isnull("value")).alias("nulls"))
+        .withColumn("segment", F.expr("shiftright(coalesce(value, 0), 16)"))
+    )
+    amounts = {"rank": F.col("n"), "gaps": F.col("nulls")}
+    ranked = running_sums(counts, [by, "position"], ["value"], amounts)
+    summary = ranked.groupBy(by, "position").agg(
+        F.max("rank_total").alias("n_values"),
+        F.max("gaps_total").alias("n_nulls"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
-        F.approx_percentile("value", [0.5, 0.9, 0.99], 10_000).alias("q"),
+        *(
+            F.expr(f"min(value) FILTER (WHERE 100 * rank >= {percent} * rank_total) AS p{percent}")
+            for percent in (50, 90, 99)
+        ),
     )
-    return summary.selectExpr("* EXCEPT (q)", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
+    named = summary.join(feature_positions(rows.sparkSession, names), "position")
+    return named.select(by, "feature", *summary.drop(by, "position").columns)
 
 
 def compare_absence_policies(pairs: DataFrame, models: Mapping[str, TreeEnsemble]) -> DataFrame:
     """Per model: the pairs that lack an input, and the decisions if that is missing or zero."""
-    names = F.concat(F.lit(list(DEMOGRAPHIC_FEATURES)), F.map_keys("products"))
     verdicts, tallies = [], []
     for number, (name, model) in enumerate(models.items()):
-        inputs = F.lit(model.input_names).cast("array<string>")
         verdicts += [
-            (F.size(F.array_except(inputs, names)) > 0).alias(f"lacking_{number}"),
-            (margin(model, pair_features("missing")) > 0).alias(f"missing_{number}"),
-            (margin(model, pair_features("zero")) > 0).alias(f"zero_{number}"),
+            (F.size(lacking_inputs(model)) > 0).alias(f"lacking_{number}"),
+            (margin(model, PairFeatures()) > 0).alias(f"missing_{number}"),
+            (margin(model, PairFeatures(absent=0)) > 0).alias(f"zero_{number}"),
         ]
         tally = F.struct(
             F.lit(name).alias("model_name"),

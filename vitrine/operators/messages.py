@@ -4,15 +4,14 @@ A message is valid if it is exactly one strict JSON object whose required member
 types. Other members are ignored, and of a repeated name the last one counts.
 """
 
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.strict_json import (
     as_integer,
-    as_object,
+    as_integer_map,
     as_string,
     let,
     member_texts,
@@ -26,6 +25,14 @@ MEMBERS = {
     PREDICTION: ("uuid", "value", "token"),
 }
 
+_TYPES = {
+    "uuid": "bigint",
+    **dict.fromkeys(DEMOGRAPHIC_FEATURES, "int"),
+    "products": "map<string, int>",
+    "value": "int",
+    "token": "string",
+}
+
 
 class InvalidMessageError(ValueError):
     """A strict load met invalid messages."""
@@ -37,92 +44,73 @@ class InvalidMessageError(ValueError):
         self.seq, self.invalid, self.messages = seq, invalid, messages
 
 
-class _Kind(NamedTuple):
-    """How one kind of member is read. Both readers give null for a value they do not accept."""
-
-    sql_type: str
-    parsed_as: str
-    from_text: Callable[[str], str]
-    from_parsed: Callable[[str], str] = str
-
-
-def _all_counted(counts: str) -> str:
-    return f"if(forall(map_values({counts}), n -> n IS NOT NULL), {counts}, NULL)"
-
-
-def _counts_from_parsed(counts: str) -> str:
-    return f"""CASE
-        WHEN {counts} IS NULL THEN map()
-        WHEN size(array_distinct(map_keys({counts}))) = size({counts}) THEN {_all_counted(counts)}
-    END"""
+def _types_of(topics: Sequence[str]) -> dict[str, str]:
+    return {name: _TYPES[name] for topic in topics for name in MEMBERS[topic]}
 
 
-def _counts_from_text(text: str) -> str:
-    counts = f"transform_values({as_object(text)}, (category, n) -> {as_integer('n')})"
-    return f"if({text} IS NULL, map(), {let('counts', counts, _all_counted('counts'))})"
+def message_schema(*topics: str) -> str:
+    """The schema of the ``accepted`` messages of these topics."""
+    members = ", ".join(f"{name} {sql_type}" for name, sql_type in _types_of(topics).items())
+    return f"seq bigint, arrived_at timestamp_ntz, topic string, {members}"
 
 
-def _string_from_variant(value: str) -> str:
-    return f"if(schema_of_variant({value}) = 'STRING', cast({value} AS string), NULL)"
+def _typed_member(name: str) -> str:
+    """A member from the struct ``typed``; null if it is wrong or needs a closer look."""
+    member = f"typed.{name}"
+    if name == "token":
+        return f"if(schema_of_variant({member}) = 'STRING', string({member}), NULL)"
+    if name == "products":
+        repeats = f"size(array_distinct(map_keys({member}))) < size({member})"
+        return f"if({repeats}, NULL, coalesce({member}, map()))"
+    return member
 
 
-_INTEGER = _Kind("int", "int", as_integer)
-_KINDS = {
-    "uuid": _Kind("bigint", "bigint", lambda text: as_integer(text, "bigint")),
-    **dict.fromkeys(DEMOGRAPHIC_FEATURES, _INTEGER),
-    "products": _Kind("map<string,int>", "map<string,int>", _counts_from_text, _counts_from_parsed),
-    "value": _INTEGER,
-    "token": _Kind("string", "variant", as_string, _string_from_variant),
-}
+def _text_member(name: str) -> str:
+    """A member from the struct ``texts``; null if it is wrong."""
+    text = f"texts.{name}"
+    if name == "token":
+        return as_string(text)
+    if name == "products":
+        return f"if({text} IS NULL, map(), {as_integer_map(text)})"
+    return as_integer(text, _TYPES[name])
 
 
-def _read_message(topic: str, columns: Sequence[str]) -> str:
+def _read_message(topic: str, columns: Mapping[str, str]) -> str:
     """A struct of the ``reason`` why the payload is invalid, if it is, and its ``record``.
 
     Nearly every message is accepted after one typed parse. Only the rest are read again as text,
     which finds the fault or resolves repeated names.
     """
     members = MEMBERS[topic]
-    complete = " AND ".join(f"record.{name} IS NOT NULL" for name in members)
 
-    def record(values: dict[str, str]) -> str:
-        cells = (f"'{n}', cast({values.get(n, 'NULL')} AS {_KINDS[n].sql_type})" for n in columns)
-        return f"named_struct({', '.join(cells)})"
+    def record(member: Callable[[str], str]) -> str:
+        cells = (
+            f"cast({member(name) if name in members else 'NULL'} AS {sql_type}) AS {name}"
+            for name, sql_type in columns.items()
+        )
+        return f"struct({', '.join(cells)})"
 
-    def result(reason: str) -> str:
-        return f"named_struct('reason', {reason}, 'record', record)"
+    # Read as a string, a number would pass for a token.
+    schema = {name: "variant" if name == "token" else _TYPES[name] for name in members}
+    typed = let("typed", typed_members("payload", schema), record(_typed_member))
+    complete = " AND ".join(f"record.{name} IS NOT NULL" for name in members)
+    if "products" in members:
+        complete += " AND forall(map_values(record.products), n -> n IS NOT NULL)"
 
-    fault = rf"""CASE
+    reason = rf"""CASE
         WHEN payload IS NULL OR payload RLIKE r'\A[ \t\r\n]*+\z' THEN 'empty'
         WHEN texts IS NULL THEN 'malformed'
         WHEN record.uuid IS NULL THEN 'bad_key'
         WHEN NOT ({complete}) THEN 'bad_field'
     END"""
-    from_texts = record({name: _KINDS[name].from_text(f"texts.{name}") for name in members})
-    second_reading = let(
-        "texts", member_texts("payload", members), let("record", from_texts, result(fault))
-    )
-    first_reading = let(
-        "parsed",
-        typed_members("payload", {name: _KINDS[name].parsed_as for name in members}),
-        record({name: _KINDS[name].from_parsed(f"parsed.{name}") for name in members}),
-    )
-    return let("record", first_reading, f"if({complete}, {result('NULL')}, {second_reading})")
-
-
-def _members_of(topics: Sequence[str]) -> list[str]:
-    return [name for name in _KINDS if any(name in MEMBERS[topic] for topic in topics)]
-
-
-def message_schema(*topics: str) -> str:
-    """The schema of the ``accepted`` messages of these topics."""
-    members = ", ".join(f"{name} {_KINDS[name].sql_type}" for name in _members_of(topics))
-    return f"seq bigint, arrived_at timestamp_ntz, topic string, {members}"
+    judged = let("record", record(_text_member), f"({reason} AS reason, record AS record)")
+    read_again = let("texts", member_texts("payload", members), judged)
+    return let("record", typed, f"if({complete}, (NULL AS reason, record AS record), {read_again})")
 
 
 def parse(log: DataFrame, *topics: str) -> DataFrame:
     """Add typed members and a ``reason`` (null if valid) to a raw log or stream of these topics."""
-    columns = _members_of(topics)
+    columns = _types_of(topics)
     readers = " ".join(f"WHEN '{topic}' THEN {_read_message(topic, columns)}" for topic in topics)
     # Behind a generator, later filters cannot be pushed down into copies of the parser.
     read = log.selectExpr("*", f"inline(array(CASE topic {readers} END))")
@@ -160,11 +148,8 @@ def with_product_totals(rows: DataFrame) -> DataFrame:
 
 def coerce_decisions(log: DataFrame) -> DataFrame:
     """Read prediction messages leniently: a value that is no integer, quoted or not, becomes 0."""
-    unquoted = f"coalesce({as_string('texts.value')}, texts.value)"
-    record = f"""named_struct(
-        'uuid', {as_integer("texts.uuid", "bigint")},
-        'value', {as_integer(unquoted)},
-        'token', {as_string("texts.token")})"""
+    value = as_integer(f"coalesce({as_string('texts.value')}, texts.value)")
+    record = f"({_text_member('uuid')} AS uuid, {value} AS value, {_text_member('token')} AS token)"
     message = let("texts", member_texts("payload", MEMBERS[PREDICTION]), record)
     keyed = log.selectExpr("seq", f"inline(array({message}))").where("uuid IS NOT NULL")
     return keyed.selectExpr(

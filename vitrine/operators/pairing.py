@@ -7,7 +7,7 @@ No loop is needed for that. A message that could not pair with its predecessor c
 *opens* a run of alternating topics. Within a run, the messages of the opening topic wait and the
 others complete a pair. So windows only have to find the topic of the latest opener.
 
-The windows run per customer and segment (see ``operators.segments``), so that a shared account is
+The windows run per customer and segment (see ``operators.skew``), so that a shared account is
 spread over many tasks. A message that is left waiting at the end of a segment is *carried*: a copy
 of it leads the customer's next segment, which can then be paired without looking at any other.
 """
@@ -17,7 +17,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.operators.segments import running_sums
+from vitrine.operators.skew import running_sums
 from vitrine.schemas import DEMOGRAPHIC, DEMOGRAPHIC_FEATURES
 from vitrine.workspace import shuffle_width
 

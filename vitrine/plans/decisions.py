@@ -6,11 +6,17 @@ from pyspark.sql import functions as F
 from vitrine.models.scoring import score
 from vitrine.operators import decisions
 from vitrine.operators.examples import usable_labels
-from vitrine.operators.features import table_feature
 from vitrine.operators.messages import coerce_decisions, message_schema, to_message
-from vitrine.operators.segments import equal_segments
-from vitrine.plans.experiments import outcomes, participants, payments
-from vitrine.plans.inputs import customers, replayed_log, stored_model, valid_messages
+from vitrine.operators.purchases import payments
+from vitrine.operators.skew import hot_key_segments
+from vitrine.plans.inputs import (
+    customers,
+    outcomes,
+    participants,
+    replayed_log,
+    stored_model,
+    valid_messages,
+)
 from vitrine.schemas import PREDICTION
 from vitrine.sources.tables import read_batches, read_log, read_table, spread
 from vitrine.streaming import monitoring
@@ -24,7 +30,7 @@ def write_predictions(
     path = f"{job_folder(spark, output_dir)}/predictions"
     treated = participants(spark, data_dir).where("arm = 'treatment'")
     described = treated.join(customers(spark, data_dir).withColumnRenamed("idx", "uuid"), "uuid")
-    scored = score(described, stored_model(spark, data_dir, model_name), table_feature)
+    scored = score(described, stored_model(spark, data_dir, model_name))
     messages = scored.withColumnRenamed("prediction", "value").select(
         "experiment_id", to_message(PREDICTION)
     )
@@ -99,5 +105,7 @@ def spend_by_decision(spark: SparkSession, data_dir: str) -> DataFrame:
 def decision_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit each purchase to the decision in force for its buyer, giving each one an outcome."""
     published = materialize(valid_messages(spark, data_dir, PREDICTION))
-    segment = equal_segments(read_table(spark, data_dir, "purchases"), "purchased_at")
-    return decisions.attribute_purchases(published, payments(spark, data_dir), segment)
+    deliveries = read_table(spark, data_dir, "purchases")
+    events = deliveries.select("uuid", "purchased_at").union(published.select("uuid", "arrived_at"))
+    segment = hot_key_segments(events, "uuid", "purchased_at")
+    return decisions.attribute_purchases(published, payments(deliveries), segment)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.functions.audiences import age_band, gender
 from vitrine.models.importance import permutation_drops
+from vitrine.models.layouts import CUSTOMER_FEATURES
 from vitrine.models.scoring import margin, score, score_each, staged_margins
 from vitrine.operators import metrics
-from vitrine.operators.features import table_feature
 from vitrine.plans.inputs import examples, folded_examples, stored_model, stored_models
 from vitrine.schemas import DEMOGRAPHIC_FEATURES
 from vitrine.sources.tables import read_table
@@ -16,8 +16,7 @@ from vitrine.workspace import job_folder
 
 def _tested(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     """The test examples as scored by the named stored models, or by all."""
-    rows, models = examples(spark, data_dir, "test"), stored_models(spark, data_dir, *names)
-    return score_each(rows, models, table_feature, "label", *DEMOGRAPHIC_FEATURES)
+    return score_each(examples(spark, data_dir, "test"), stored_models(spark, data_dir, *names))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str, model_name: str = "champion") -> DataFrame:
@@ -28,16 +27,16 @@ def confusion_matrix(spark: SparkSession, data_dir: str, model_name: str = "cham
 def classification_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_name: str = "champion"
 ) -> DataFrame:
-    """Write a model's precision, recall, F1 and support per class, its accuracy and the averages."""
+    """Write a model's precision, recall, F1 and support per class, with accuracy and averages."""
     model = stored_model(spark, data_dir, model_name)
-    scored = score(examples(spark, data_dir, "test"), model, table_feature)
+    scored = score(examples(spark, data_dir, "test"), model)
     details = {"model_name": model_name, "n_trees": len(model.trees)}
     return write_report(scored, f"{job_folder(spark, output_dir)}/report", **details).drop(*details)
 
 
 def log_loss_curve(spark: SparkSession, data_dir: str, model_name: str = "challenger") -> DataFrame:
     """Trace log loss and accuracy per split tree by tree, to see when more trees stop helping."""
-    margins = staged_margins(stored_model(spark, data_dir, model_name), table_feature)
+    margins = staged_margins(stored_model(spark, data_dir, model_name))
     return metrics.learning_curve(examples(spark, data_dir), margins, "split")
 
 
@@ -51,14 +50,13 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test for every two stored models whether one is really better on the same test examples."""
     models = stored_models(spark, data_dir)
-    margins = {name: margin(model, table_feature) for name, model in models.items()}
+    margins = {name: margin(model) for name, model in models.items()}
     return metrics.disagreement(examples(spark, data_dir, "test"), margins)
 
 
 def best_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose among the stored models by their mean accuracy over the three training folds."""
-    rows, models = folded_examples(spark, data_dir), stored_models(spark, data_dir)
-    scored = score_each(rows, models, table_feature, "fold", "label")
+    scored = score_each(folded_examples(spark, data_dir), stored_models(spark, data_dir))
     return metrics.fold_scores(scored, "model_name").drop("accuracies")
 
 
@@ -81,8 +79,9 @@ def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_metrics(spark: SparkSession, data_dir: str, model_name: str = "champion") -> DataFrame:
     """Break a model's show rate and quality down by gender and age band, with subtotals."""
-    segments = {"gender": gender(), "age_band": age_band()}
-    return metrics.by_segment(_tested(spark, data_dir, model_name), segments)
+    demographics = CUSTOMER_FEATURES.unpack(*DEMOGRAPHIC_FEATURES)
+    scored = _tested(spark, data_dir, model_name).selectExpr("label", "prediction", *demographics)
+    return metrics.by_segment(scored, {"gender": gender(), "age_band": age_band()})
 
 
 def permutation_importance(
@@ -90,4 +89,4 @@ def permutation_importance(
 ) -> DataFrame:
     """Compute how much test accuracy a model would lose if one of its inputs were shuffled."""
     model = stored_model(spark, data_dir, model_name)
-    return permutation_drops(examples(spark, data_dir, "test"), model, table_feature)
+    return permutation_drops(examples(spark, data_dir, "test"), model)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.audiences import gender
 from vitrine.operators import experiments as ab
-from vitrine.operators.purchases import distinct_purchases
-from vitrine.plans.inputs import replayed_log, replayed_purchases
+from vitrine.operators.purchases import payments
+from vitrine.plans.inputs import outcomes, participants, replayed_log, replayed_purchases
 from vitrine.schemas import DEMOGRAPHIC
 from vitrine.sources.tables import read_table, save_partitions, save_table
 from vitrine.streaming.experiments import (
@@ -27,28 +27,11 @@ def _genders(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.select(F.col("idx").alias("uuid"), gender().alias("gender")).distinct()
 
 
-def participants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All experiments' participants."""
-    enrolments = read_table(spark, data_dir, "enrolments")
-    return ab.find_participants(_experiments(spark, data_dir), enrolments)
-
-
-def payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The buyer, amount and time of each distinct purchase or return."""
-    deliveries = read_table(spark, data_dir, "purchases")
-    return distinct_purchases(deliveries, "uuid", "amount", "purchased_at")
-
-
-def outcomes(spark: SparkSession, data_dir: str, prior: bool = False) -> DataFrame:
-    """All experiments' participants with their spend."""
-    return ab.total_spend(participants(spark, data_dir), payments(spark, data_dir), prior)
-
-
 def sample_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size an experiment per gender from how much spend varied before any experiment began."""
     first_start = _experiments(spark, data_dir).select(F.min("starts_at")).scalar()
-    earlier = payments(spark, data_dir).where(F.col("purchased_at") < first_start)
-    return ab.size_by_segment(_genders(spark, data_dir), earlier, "gender")
+    earlier = read_table(spark, data_dir, "purchases").where(F.col("purchased_at") < first_start)
+    return ab.size_by_segment(_genders(spark, data_dir), payments(earlier), "gender")
 
 
 def assign_arms(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -88,9 +71,8 @@ def experiment_verdict_stream(
 
 def experiment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each experiment's size, uplift and test statistic as they build up day by day."""
-    return ab.daily_comparison(
-        _experiments(spark, data_dir), participants(spark, data_dir), payments(spark, data_dir)
-    )
+    enrolled, deliveries = participants(spark, data_dir), read_table(spark, data_dir, "purchases")
+    return ab.daily_comparison(_experiments(spark, data_dir), enrolled, deliveries)
 
 
 def experiment_segments(spark: SparkSession, data_dir: str) -> DataFrame:

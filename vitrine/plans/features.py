@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.models.layouts import CUSTOMER_FEATURES
 from vitrine.operators import features
 from vitrine.operators.examples import FOLDS, orphans
 from vitrine.operators.pairing import PAIR_KEY
@@ -22,7 +23,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_features(spark: SparkSession, data_dir: str, model_name: str = "pilot") -> DataFrame:
     """List what each input of an exported model receives for every pair, raw and scaled."""
     model = exported_model(spark, data_dir, model_name)
-    aligned = features.aligned_inputs(logged_pairs(spark, data_dir), model, features.pair_features())
+    aligned = features.aligned_inputs(logged_pairs(spark, data_dir), model)
     return aligned.select(*PAIR_KEY, "input_no", "field_name", "raw_value", "scaled_value")
 
 
@@ -38,13 +39,15 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each feature per split: its gaps, its range and approximate quantiles."""
+    """Profile each feature per split: its gaps, its range and its quantiles."""
     return features.profile(customers(spark, data_dir), "split")
 
 
 def attach_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the table of examples: each customer's features with their label of 0 or 1."""
-    return save_table(examples(spark, data_dir), f"{job_folder(spark, output_dir)}/examples")
+    rows = examples(spark, data_dir)
+    wide = rows.selectExpr("idx", "split", *CUSTOMER_FEATURES.unpack(), "label")
+    return save_table(wide, f"{job_folder(spark, output_dir)}/examples")
 
 
 def label_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +60,8 @@ def standardize(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Centre and scale all customers' features by the training rows alone, and save the scaler."""
     scaler = fit_scaler(customers(spark, data_dir, "train"), FEATURES)
     saved = save_table(scaler, f"{job_folder(spark, output_dir)}/scaler")
-    return apply_scaler(customers(spark, data_dir), saved)
+    scaled = apply_scaler(customers(spark, data_dir), saved)
+    return scaled.selectExpr("idx", "split", *CUSTOMER_FEATURES.unpack())
 
 
 def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,4 +71,4 @@ def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_scalers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the scaler for each cross-validation fold, without the examples that it holds out."""
-    return fit_fold_scalers(folded_examples(spark, data_dir), FEATURES, FOLDS)
+    return fit_fold_scalers(folded_examples(spark, data_dir), FEATURES, FOLDS).drop("position")

@@ -14,9 +14,8 @@ from vitrine.operators.messages import (
     with_product_totals,
 )
 from vitrine.operators.training_files import check_lines, invalid_lines, superseded_lines
-from vitrine.plans.inputs import parsed_log, replayed_log
+from vitrine.plans.inputs import parsed_log, replayed_log, unpacked_files
 from vitrine.schemas import DEMOGRAPHIC, FEATURES, HISTORY, INPUT_TOPICS, PREDICTION, TARGET
-from vitrine.sources.csv_files import unpack_folders
 from vitrine.sources.tables import read_batches, read_saved, read_table, save_table, spread
 from vitrine.streaming.intake import archive_messages
 from vitrine.training.from_files import FEATURE_FOLDERS, LABEL_FOLDERS, load_folders
@@ -44,7 +43,8 @@ def read_histories(spark: SparkSession, data_dir: str, output_dir: str | None =
     A message without products gives one row with a null category.
     """
     records = _archive(spark, data_dir, output_dir, HISTORY)
-    return records.selectExpr("seq", "uuid", "explode_outer(products) AS (category, purchase_count)")
+    counts = F.explode_outer("products").alias("category", "purchase_count")
+    return records.select("seq", "uuid", counts)
 
 
 def tag_union(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -87,13 +87,6 @@ def validate_strict(spark: SparkSession, data_dir: str, output_dir: str | None =
     return reduce(DataFrame.unionByName, map(load, INPUT_TOPICS))
 
 
-def unpacked_files(spark: SparkSession, data_dir: str, *folders: str) -> str:
-    """Restore folders of the ``csv_lines`` table as files in shared storage, and say where."""
-    csv_dir = job_folder(spark)
-    unpack_folders(read_table(spark, data_dir, "csv_lines"), csv_dir, folders)
-    return csv_dir
-
-
 def read_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the feature CSV files into a typed table with one row per split and customer."""
     csv_dir = unpacked_files(spark, data_dir, *FEATURE_FOLDERS.values())

@@ -9,15 +9,20 @@ from pyspark.sql import functions as F
 from vitrine.functions.clock import moment, week_start
 from vitrine.models.ensemble import TreeEnsemble, load_models
 from vitrine.models.store import document_text, verified_model
-from vitrine.operators.examples import label_examples, with_folds
+from vitrine.operators.examples import feature_vectors, label_examples, with_folds
+from vitrine.operators.experiments import find_participants, total_spend
 from vitrine.operators.messages import accepted, parse
 from vitrine.operators.pairing import completed_pairs, trace_waits
-from vitrine.operators.segments import equal_segments
+from vitrine.operators.skew import equal_segments
 from vitrine.schemas import INPUT_TOPICS
+from vitrine.sources import files
+from vitrine.sources.csv_files import unpack_folders
 from vitrine.sources.tables import read_log, read_table, spread
-from vitrine.sources.topics import LogFolder
+from vitrine.sources.topics import JsonFolder, LogFolder
 from vitrine.streaming.intake import subscribe
 from vitrine.streaming.replay import Replay
+from vitrine.streaming.serving import Deployment
+from vitrine.workspace import job_folder
 
 
 def parsed_log(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
@@ -68,17 +73,38 @@ def replayed_purchases(
     return replay, replay.stream("purchases")
 
 
+def replayed_deployment(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str,
+    model_path: str,
+    token: str | None,
+    from_latest: bool = False,
+) -> tuple[Replay, Deployment]:
+    """A replay of both input logs, and the settings of a serving job that reads it."""
+    replay = Replay(read_log(spark, data_dir, *INPUT_TOPICS), "seq", f"{work_dir}/topics")
+    sources = (LogFolder(replay.path(topic), from_latest) for topic in INPUT_TOPICS)
+    sink = JsonFolder(f"{work_dir}/published")
+    return replay, Deployment(*sources, sink, model_path, token, work_dir)
+
+
+def unpacked_files(spark: SparkSession, data_dir: str, *folders: str) -> str:
+    """Restore folders of the ``csv_lines`` table as files in shared storage, and say where."""
+    csv_dir = job_folder(spark)
+    unpack_folders(read_table(spark, data_dir, "csv_lines"), csv_dir, folders)
+    return csv_dir
+
+
 def customers(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:
-    """One feature row per customer, of one split or of both."""
+    """One feature vector per customer, of one split or of both."""
     rows = read_table(spark, data_dir, "session_features")
-    return (rows.where(F.col("split") == split) if split else rows).distinct()
+    return feature_vectors(rows.where(F.col("split") == split) if split else rows)
 
 
 def examples(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:
     """The labelled examples of one split or of both."""
-    features = read_table(spark, data_dir, "session_features")
-    rows = label_examples(features, read_table(spark, data_dir, "session_labels"))
-    return rows.where(F.col("split") == split) if split else rows
+    labels = read_table(spark, data_dir, "session_labels")
+    return label_examples(customers(spark, data_dir, split), labels)
 
 
 def folded_examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +113,18 @@ def folded_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_folds(examples(spark, data_dir, "train"), segment)
 
 
+def participants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All experiments' participants."""
+    experiments = read_table(spark, data_dir, "experiments")
+    return find_participants(experiments, read_table(spark, data_dir, "enrolments"))
+
+
+def outcomes(spark: SparkSession, data_dir: str, prior: bool = False) -> DataFrame:
+    """All experiments' participants with their spend."""
+    deliveries = read_table(spark, data_dir, "purchases")
+    return total_spend(participants(spark, data_dir), deliveries, prior)
+
+
 def stored_models(spark: SparkSession, data_dir: str, *names: str) -> dict[str, TreeEnsemble]:
     """The named models of the ``tree_models`` table, or all."""
     return load_models(read_table(spark, data_dir, "tree_models"), *names)
@@ -100,3 +138,10 @@ def stored_model(spark: SparkSession, data_dir: str, name: str) -> TreeEnsemble:
 def exported_model(spark: SparkSession, data_dir: str, name: str) -> TreeEnsemble:
     """One model of the ``model_files`` table, after it has passed its self-check."""
     return verified_model(document_text(read_table(spark, data_dir, "model_files"), name))
+
+
+def install_model(spark: SparkSession, data_dir: str, name: str, work_dir: str) -> str:
+    """Put a document of the ``model_files`` table where serving can load it, and say where."""
+    path = f"{work_dir}/models/{name}.pmml"
+    files.write_text(spark, path, document_text(read_table(spark, data_dir, "model_files"), name))
+    return path

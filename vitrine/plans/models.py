@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vitrine.models.ensemble import load_models
 from vitrine.models.scoring import margin, score
 from vitrine.models.store import export_documents, import_documents
-from vitrine.operators.features import compare_absence_policies, table_feature
+from vitrine.operators.features import compare_absence_policies
 from vitrine.plans.inputs import (
     customers,
     exported_model,
@@ -40,9 +40,9 @@ def import_model(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def verify_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Self-check each model file before deployment by replaying the sample records it carries."""
-    return import_documents(read_table(spark, data_dir, "model_files")).selectExpr(
-        "model_name", "status", "array_size(inputs) AS n_inputs", "n_trees", "n_samples", "mismatches"
-    )
+    imported = import_documents(read_table(spark, data_dir, "model_files"))
+    counts = ("array_size(inputs) AS n_inputs", "n_trees", "n_samples", "mismatches")
+    return imported.selectExpr("model_name", "status", *counts)
 
 
 def publish_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -52,7 +52,7 @@ def publish_model(spark: SparkSession, data_dir: str, output_dir: str | None = N
     reloaded = materialize(import_documents(documents))
     stored = load_models(table)
     margins = [
-        F.struct(F.lit(name), margin(model, table_feature), margin(stored[name], table_feature))
+        F.struct(F.lit(name), margin(model), margin(stored[name]))
         for name, model in load_models(reloaded).items()
     ]
     layout = "array<struct<model_name: string, exported: double, stored: double>>"
@@ -82,7 +82,7 @@ def predict_batch(
 ) -> DataFrame:
     """Score all customers with a stored model, and overwrite the table of scores."""
     model = stored_model(spark, data_dir, model_name)
-    scored = score(customers(spark, data_dir), model, table_feature)
+    scored = score(customers(spark, data_dir), model)
     scores = scored.select("idx", "margin", "probability", "prediction")
     return save_table(scores, f"{job_folder(spark, output_dir)}/scores")
 
@@ -90,7 +90,7 @@ def predict_batch(
 def score_imported(spark: SparkSession, data_dir: str, model_name: str = "live") -> DataFrame:
     """Score all customers with a model file, once it has passed its self-check."""
     model = exported_model(spark, data_dir, model_name)
-    scored = score(customers(spark, data_dir), model, table_feature)
+    scored = score(customers(spark, data_dir), model)
     return scored.selectExpr("idx", "margin", "probability", "prediction AS predicted_label")
 
 

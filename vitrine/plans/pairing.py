@@ -8,7 +8,7 @@ from vitrine.functions.clock import week_start
 from vitrine.operators import pairing
 from vitrine.operators.messages import accepted, parse, with_product_totals
 from vitrine.operators.profiles import complete, latest_profiles
-from vitrine.operators.segments import equal_segments
+from vitrine.operators.skew import equal_segments
 from vitrine.plans.inputs import (
     logged_pairs,
     logged_waits,

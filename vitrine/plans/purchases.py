@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from vitrine.models.scoring import score
 from vitrine.operators import purchases
-from vitrine.operators.features import table_feature
 from vitrine.operators.messages import to_message, with_product_totals
-from vitrine.operators.segments import equal_segments
+from vitrine.operators.skew import hot_key_segments
 from vitrine.plans.inputs import replayed_purchases, stored_model, valid_messages
-from vitrine.schemas import DEMOGRAPHIC, HISTORY
+from vitrine.schemas import DEMOGRAPHIC, DEMOGRAPHIC_FEATURES, HISTORY
 from vitrine.sources.tables import read_table
 from vitrine.streaming.customers import count_table, maintain_counts
 from vitrine.workspace import job_folder, materialize
@@ -40,7 +39,8 @@ def publish_histories(
 ) -> DataFrame:
     """Write one history message per customer as JSON lines, and list the messages."""
     histories = purchases.to_histories(category_counts(spark, data_dir))
-    messages = materialize(with_product_totals(histories.withColumn("message", to_message(HISTORY))))
+    described = with_product_totals(histories.withColumn("message", to_message(HISTORY)))
+    messages = materialize(described)
     writer = messages.select("message").write.mode("overwrite")
     writer.text(f"{job_folder(spark, output_dir)}/histories")
     return messages.select("uuid", "n_categories", "n_purchases", "message")
@@ -58,15 +58,13 @@ def export_feature_files(
 
 
 def score_at_visit(spark: SparkSession, data_dir: str, model_name: str = "champion") -> DataFrame:
-    """Decide each visit from the purchases loaded by then, so a backtest uses no later knowledge."""
+    """Decide each visit from the purchases loaded by then, so backtests use no later knowledge."""
     visits = materialize(valid_messages(spark, data_dir, DEMOGRAPHIC).drop("topic"))
-    segment = equal_segments(read_table(spark, data_dir, "purchases"), "loaded_at")
+    loads = read_table(spark, data_dir, "purchases").select("uuid", "loaded_at")
+    events = loads.union(visits.select("uuid", "arrived_at"))
+    segment = hot_key_segments(events, "uuid", "loaded_at")
     known = purchases.known_at_visit(visits, _counted(spark, data_dir, "loaded_at"), segment)
-    return score(known, stored_model(spark, data_dir, model_name), table_feature).select(
-        "seq",
-        "uuid",
-        "n_purchases",
-        F.col("n_categories").cast("int"),
-        "margin",
-        F.col("prediction").alias("value"),
+    described = known.withColumn("features", F.concat(F.array(*DEMOGRAPHIC_FEATURES), "counts"))
+    return score(described, stored_model(spark, data_dir, model_name)).selectExpr(
+        "seq", "uuid", "n_purchases", "n_categories", "margin", "prediction AS value"
     )

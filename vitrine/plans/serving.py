@@ -8,34 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.clock import moment
-from vitrine.models.ensemble import TreeEnsemble
 from vitrine.models.pmml import ModelFileError
-from vitrine.models.store import document_text
+from vitrine.operators.deciding import decide
 from vitrine.operators.messages import accepted, parse, rejected
 from vitrine.operators.pairing import PAIR_KEY, completed_pairs, trace_waits
-from vitrine.operators.profiles import complete, latest_profiles
-from vitrine.operators.segments import equal_segments
+from vitrine.operators.skew import equal_segments
 from vitrine.plans.inputs import (
     exported_model,
+    install_model,
     logged_weeks,
+    replayed_deployment,
     replayed_log,
     stored_model,
     stored_models,
 )
 from vitrine.schemas import INPUT_TOPICS
-from vitrine.sources import files
-from vitrine.sources.tables import read_log, read_table, save_partitions, save_table, spread
-from vitrine.sources.topics import JsonFolder, LogFolder
+from vitrine.sources.tables import read_log, save_partitions, save_table, spread
+from vitrine.sources.topics import JsonFolder
 from vitrine.streaming.customers import rescore_week, standing_decisions
 from vitrine.streaming.replay import Replay, drain
-from vitrine.streaming.serving import (
-    Deployment,
-    decide,
-    decision_log,
-    serve,
-    serve_with_shadow,
-    shadow_log,
-)
+from vitrine.streaming.serving import Deployment, decision_log, serve, serve_with_shadow, shadow_log
 from vitrine.workspace import cached, job_folder
 
 RELEASE_TIME = datetime(2025, 3, 17)
@@ -43,19 +35,6 @@ RELEASE_TIME = datetime(2025, 3, 17)
 _logger = logging.getLogger(__name__)
 
 
-def recommend(log: DataFrame, model: TreeEnsemble, token: str | None) -> DataFrame:
-    """Decide once per customer, from their latest raw message of each topic; absent counts are 0."""
-    profiles = complete(latest_profiles(accepted(parse(log, *INPUT_TOPICS))))
-    return decide(profiles, model, token, on_absent="zero").select("uuid", "value", "token")
-
-
-def install_model(spark: SparkSession, data_dir: str, name: str, work_dir: str) -> str:
-    """Put a document of the ``model_files`` table where serving can load it, and say where."""
-    path = f"{work_dir}/models/{name}.pmml"
-    files.write_text(spark, path, document_text(read_table(spark, data_dir, "model_files"), name))
-    return path
-
-
 def _deploy(
     spark: SparkSession,
     data_dir: str,
@@ -64,12 +43,9 @@ def _deploy(
     token: str | None,
     from_latest: bool = False,
 ) -> tuple[Replay, Deployment]:
-    """A replay of both input logs, and the settings of a serving job that reads it."""
     folder = job_folder(spark, output_dir)
-    replay = Replay(read_log(spark, data_dir, *INPUT_TOPICS), "seq", f"{folder}/topics")
-    sources = (LogFolder(replay.path(topic), from_latest) for topic in INPUT_TOPICS)
     model_path = install_model(spark, data_dir, model_name, folder)
-    return replay, Deployment(*sources, JsonFolder(f"{folder}/published"), model_path, token, folder)
+    return replayed_deployment(spark, data_dir, folder, model_path, token, from_latest)
 
 
 def recommendations_stream(
@@ -149,7 +125,8 @@ def recommendations_model_swap(
         except ModelFileError as refusal:
             _logger.warning("model %s is refused (%s)", model_name, refusal)
     replay.run(job, at_least=1)
-    return decision_log(spark, deployment.work_dir).select(*PAIR_KEY, "model_name", "token", "value")
+    decisions = decision_log(spark, deployment.work_dir)
+    return decisions.select(*PAIR_KEY, "model_name", "token", "value")
 
 
 def recommendations_backfill(

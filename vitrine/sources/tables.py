@@ -61,7 +61,7 @@ def save_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
-    """Add a numbered batch to a table and return it. A repeated batch replaces its first attempt."""
+    """Add a numbered batch to a table and return it. A repeat replaces the first attempt."""
     return save_table(rows, f"{path}/batch={batch_id}")
 
 

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from vitrine.functions.clock import as_instant
 from vitrine.functions.stats import predicted_class
 from vitrine.models.ensemble import TreeEnsemble
+from vitrine.models.layouts import PairFeatures
 from vitrine.models.scoring import margin
-from vitrine.operators.features import pair_features
 from vitrine.operators.profiles import PROFILE, complete, latest_profiles, merge_profiles
 from vitrine.operators.purchases import countable
 from vitrine.schemas import INPUT_TOPICS
@@ -42,9 +42,12 @@ def first_deliveries(deliveries: DataFrame, horizon: str = REDELIVERY_HORIZON) -
     The watermark follows the time of loading, not of buying. It lets Spark forget old purchase ids
     and never drops a purchase for being loaded late.
     """
-    clocked = deliveries.withColumn("clock", as_instant("loaded_at"))
-    distinct = clocked.withWatermark("clock", horizon).dropDuplicatesWithinWatermark(["purchase_id"])
-    return distinct.drop("clock")
+    return (
+        deliveries.withColumn("clock", as_instant("loaded_at"))
+        .withWatermark("clock", horizon)
+        .dropDuplicatesWithinWatermark(["purchase_id"])
+        .drop("clock")
+    )
 
 
 def _add_counts(counts: DataFrame) -> DataFrame:
@@ -81,7 +84,7 @@ def rescore_week(messages: DataFrame, week: date, model: TreeEnsemble, work_dir:
     profiles, decisions = profile_table(spark, work_dir), standing_decisions(spark, work_dir)
     changed = profiles.upsert(latest_profiles(messages), run).select("uuid")
     scored = complete(profiles.read(keys=changed)).select(
-        "uuid", predicted_class(margin(model, pair_features())).alias("new_value")
+        "uuid", predicted_class(margin(model, PairFeatures())).alias("new_value")
     )
     revised = scored.join(decisions.read(before=run, keys=changed), "uuid", "left").selectExpr(
         "uuid",

@@ -10,6 +10,7 @@ from vitrine.sources.tables import read_saved, save_table
 from vitrine.sources.upsert_table import UpsertTable
 from vitrine.streaming.customers import first_deliveries
 from vitrine.streaming.intake import each_batch, each_valid_batch
+from vitrine.workspace import cached
 
 _VERDICT = (
     "experiment_id bigint, n_control bigint, n_treatment bigint,"
@@ -28,9 +29,8 @@ def enrol_live(stream: DataFrame, experiments: DataFrame, work_dir: str) -> Data
     table = assignment_table(stream.sparkSession, work_dir)
 
     def enrol(visits: DataFrame, batch_id: int) -> None:
-        known = table.read(before=batch_id)
-        new = enrol_visitors(visits, experiments).join(known, ["experiment_id", "uuid"], "left_anti")
-        table.upsert(new, batch_id)
+        visitors, known = enrol_visitors(visits, experiments), table.read(before=batch_id)
+        table.upsert(visitors.join(known, ["experiment_id", "uuid"], "left_anti"), batch_id)
 
     return each_valid_batch(stream, [DEMOGRAPHIC], work_dir, enrol)
 
@@ -48,8 +48,9 @@ def maintain_verdicts(
     spend = UpsertTable(deliveries.sparkSession, f"{work_dir}/spend", schema, _add_spend)
 
     def refresh(purchases: DataFrame, batch_id: int) -> None:
-        counted = purchases_during(participants, purchases).withColumnRenamed("amount", "spend")
-        spend.upsert(_add_spend(counted), batch_id)
+        with cached(purchases):
+            counted = purchases_during(participants, purchases)
+            spend.upsert(_add_spend(counted.withColumnRenamed("amount", "spend")), batch_id)
         outcomes = participants.join(spend.read(), ["experiment_id", "uuid"], "left")
         current = verdicts(experiments, outcomes.fillna(0, "spend"))
         save_table(current.where("n_control + n_treatment > 0"), f"{work_dir}/verdicts")

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from vitrine.functions.clock import moment
 from vitrine.operators.messages import message_schema
 from vitrine.operators.pairing import trace_waits
-from vitrine.operators.segments import equal_segments
+from vitrine.operators.skew import equal_segments
 from vitrine.schemas import INPUT_TOPICS
 from vitrine.sources.tables import append_batch
 from vitrine.sources.upsert_table import UpsertTable, newest_wins
@@ -61,9 +61,9 @@ def pair_with_expiry(stream: DataFrame, work_dir: str, max_wait: timedelta) -> D
     def pair(messages: DataFrame, batch_id: int) -> None:
         segment = equal_segments(messages, "seq")
         ended = pair_increment(messages, segment, waiting, batch_id, max_wait)
-        outcomes = ended.where("outcome != 'replaced'").selectExpr(
-            "topic", "seq", "uuid", "outcome", "if(outcome = 'paired', next_seq, NULL) AS partner_seq"
-        )
+        partner = "if(outcome = 'paired', next_seq, NULL) AS partner_seq"
+        reported = ended.where("outcome != 'replaced'")
+        outcomes = reported.selectExpr("topic", "seq", "uuid", "outcome", partner)
         append_batch(outcomes, f"{work_dir}/outcomes", batch_id)
 
     return each_valid_batch(stream, INPUT_TOPICS, work_dir, pair)

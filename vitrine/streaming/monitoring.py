@@ -12,7 +12,7 @@ from vitrine.operators.decisions import (
     merge_latest,
 )
 from vitrine.operators.messages import accepted, message_schema, parse
-from vitrine.operators.segments import equal_segments
+from vitrine.operators.skew import hot_key_segments
 from vitrine.schemas import PREDICTION
 from vitrine.sources.tables import append_batch, read_batch
 from vitrine.sources.upsert_table import UpsertTable, newest_wins
@@ -48,21 +48,23 @@ def remove_resends(stream: DataFrame, work_dir: str) -> DataStreamWriter:
 
     def keep(decisions: DataFrame, batch_id: int) -> None:
         before = read_batch(spark, tail, message_schema(PREDICTION), batch_id - 1)
-        recent = decisions.withColumn("segment", equal_segments(decisions, "seq")).unionByName(
-            before.withColumn("segment", F.lit(-1))
-        )
-        kept = drop_resends(recent).where("segment >= 0")
-        append_batch(kept.drop("segment"), f"{work_dir}/kept", batch_id)
+        arriving = decisions.withColumn("is_new", F.lit(True))
+        recent = arriving.unionByName(before, allowMissingColumns=True)
+        placed = recent.withColumn("segment", hot_key_segments(decisions, "uuid", "seq"))
+        kept = drop_resends(placed).where("is_new").select(decisions.columns)
+        append_batch(kept, f"{work_dir}/kept", batch_id)
         if now := decisions.agg(F.max("arrived_at")).first()[0]:
             recent = recent.where(F.col("arrived_at") >= moment(now - RESEND_WINDOW))
-        append_batch(recent.drop("segment"), tail, batch_id)
+        append_batch(recent.drop("is_new"), tail, batch_id)
 
     return each_valid_batch(stream, [PREDICTION], work_dir, keep)
 
 
 def hourly_table(spark: SparkSession, work_dir: str) -> UpsertTable:
     """Decisions and shows per token and clock hour."""
-    schema = "token string, hour_start timestamp_ntz, decisions bigint, shown bigint, show_rate double"
+    schema = (
+        "token string, hour_start timestamp_ntz, decisions bigint, shown bigint, show_rate double"
+    )
     return UpsertTable(spark, f"{work_dir}/hourly", schema, newest_wins("token", "hour_start"))
 
 

@@ -72,7 +72,7 @@ def with_carried_messages(stream: DataFrame, segment_seconds: float = SEGMENT_SE
     carried = (
         parse(segmented, *INPUT_TOPICS)
         .where("reason IS NULL")
-        .selectExpr("segment", "uuid", "topic", "seq", "string(arrived_at) AS arrived_at", "payload")
+        .select("segment", "uuid", "topic", "seq", F.col("arrived_at").cast("string"), "payload")
         .groupBy(F.expr(f"pmod(xxhash64(uuid, segment), {groups})"))
         .applyInPandas(
             _digest, f"segment bigint, uuid bigint, first_topic string, opener string, {_MESSAGE}"

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from vitrine.operators.segments import equal_segments
+from vitrine.operators.skew import equal_segments
 from vitrine.sources import files
 from vitrine.sources.tables import spread
 
@@ -49,7 +49,7 @@ class Replay:
         return reader.parquet(self.path(topic))
 
     def deliveries(self, only: Column | None = None, at_least: int = 2) -> Iterator[str]:
-        """Deliver the outstanding rows, or their leading part ``only``, yielding each new folder."""
+        """Deliver the outstanding rows, or their leading part ``only``, and yield each folder."""
         spark = self.log.sparkSession
         rows = self.log if only is None else self.log.where(only)
         delivered = len(files.list_names(spark, f"{self.folder}/delivered"))

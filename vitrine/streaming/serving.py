@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from vitrine.functions.stats import predicted_class
 from vitrine.models.ensemble import TreeEnsemble
+from vitrine.models.layouts import PairFeatures
 from vitrine.models.scoring import margin
 from vitrine.models.store import load_model_file
-from vitrine.operators.features import pair_features
-from vitrine.operators.messages import to_message
+from vitrine.operators.deciding import decide
 from vitrine.operators.pairing import PAIR_KEY
-from vitrine.schemas import DEMOGRAPHIC, HISTORY, PREDICTION
+from vitrine.schemas import DEMOGRAPHIC, HISTORY
 from vitrine.sources.tables import append_batch, read_batches
 from vitrine.sources.topics import Sink, Source
 from vitrine.streaming.intake import subscribe
@@ -39,15 +38,6 @@ class Deployment:
     strict: bool = False
 
 
-def decide(
-    pairs: DataFrame, model: TreeEnsemble, token: str | None, on_absent: str = "missing"
-) -> DataFrame:
-    """Add to each pair its ``margin``, its ``value`` (1 to show), the token and the ``message``."""
-    scored = pairs.withColumn("margin", margin(model, pair_features(on_absent)))
-    decided = {"value": predicted_class(F.col("margin")), "token": F.lit(token).cast("string")}
-    return scored.withColumns(decided).withColumn("message", to_message(PREDICTION))
-
-
 def serve(spark: SparkSession, deployment: Deployment) -> DataStreamWriter:
     """The serving job. A model that fails its self-check raises before anything is touched.
 
@@ -93,7 +83,7 @@ def serve_with_shadow(
     """Publish the champion's decisions, and log beside them what the challenger would have said."""
 
     def publish(pairs: DataFrame, batch_id: int) -> None:
-        shadowed = pairs.withColumn("challenger_margin", margin(challenger, pair_features()))
+        shadowed = pairs.withColumn("challenger_margin", margin(challenger, PairFeatures()))
         decisions = decide(shadowed, champion, token).selectExpr(
             *PAIR_KEY,
             "margin AS champion_margin",

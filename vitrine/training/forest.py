@@ -1,35 +1,38 @@
 """The random-forest baseline that boosted trees are compared with."""
 
-from collections.abc import Sequence
-
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.training.blocks import deal_examples
+
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
+def _with_vector(rows: DataFrame) -> DataFrame:
+    filled = F.expr("transform(features, value -> coalesce(value, 0D))")
+    return rows.withColumn("vector", array_to_vector(filled))
+
+
 def fit_forest(
-    examples: DataFrame, names: Sequence[str], trees: int = 60, depth: int = 8, seed: int = 42
-) -> PipelineModel:
+    examples: DataFrame, trees: int = 60, depth: int = 8, seed: int = 42
+) -> RandomForestClassificationModel:
     """Fit MLlib's random forest on materialized examples. Null features count as 0."""
     forest = RandomForestClassifier(
+        featuresCol="vector",
+        probabilityCol="votes",
         numTrees=trees,
         maxDepth=depth,
         minInstancesPerNode=10,
         featureSubsetStrategy="onethird",
-        probabilityCol="votes",
         seed=seed,
     )
-    pipeline = Pipeline(stages=[VectorAssembler(inputCols=list(names), outputCol="features"), forest])
-    return pipeline.fit(examples.fillna(0, list(names)).withMetadata("label", _TWO_CLASSES))
+    return forest.fit(_with_vector(deal_examples(examples)).withMetadata("label", _TWO_CLASSES))
 
 
-def predict_forest(rows: DataFrame, model: PipelineModel) -> DataFrame:
+def predict_forest(rows: DataFrame, model: RandomForestClassificationModel) -> DataFrame:
     """Add the ``probability`` of label 1 and the ``prediction`` to each row."""
-    voted = model.transform(rows.fillna(0, model.stages[0].getInputCols()))
+    voted = model.transform(_with_vector(rows))
     predicted = voted.select(*rows.columns, vector_to_array(F.col("votes"))[1].alias("probability"))
     return predicted.selectExpr("*", "int(probability > 0.5) AS prediction")

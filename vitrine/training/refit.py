@@ -7,25 +7,34 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from vitrine.models.arrays import TreeArrays, to_matrix
 from vitrine.models.ensemble import TreeEnsemble
-from vitrine.models.scoring import FeatureSource, tested_values
+from vitrine.models.layouts import CUSTOMER_FEATURES, Layout
+from vitrine.models.walker import TreeWalker
 from vitrine.training.blocks import Block, Blocks
 from vitrine.training.boosting import newton_step
 from vitrine.training.histograms import gradients
 
 
+def _pack(batch: pa.RecordBatch, walker: TreeWalker, layout: Layout) -> Block:
+    raw = layout.matrix(walker.input_names, batch.select(layout.columns).columns)
+    return {
+        "reached": np.array(list(walker.leaves(walker.scale(raw)))),
+        "labels": batch["label"].to_numpy().astype(np.int8),
+        "margins": np.full(batch.num_rows, walker.base_margin),
+    }
+
+
 def _leaf_sums(block: Block, renewed: list[np.ndarray], leaves: int) -> np.ndarray:
     """Gradient sums and row counts per leaf of the first tree that is not renewed yet."""
-    earlier = (values.take(reached) for values, reached in zip(renewed, block["reached"]))
-    weights = [*gradients(sum(earlier, block["margins"]), block["labels"]), None]
+    margins = sum(map(np.take, renewed, block["reached"]), block["margins"])
+    weights = [*gradients(margins, block["labels"]), None]
     return np.array([np.bincount(block["reached"][len(renewed)], w, leaves) for w in weights])
 
 
 def renew_leaves(
     examples: DataFrame,
     model: TreeEnsemble,
-    features: FeatureSource,
+    layout: Layout = CUSTOMER_FEATURES,
     rate: float = 0.1,
     l2: float = 1.0,
 ) -> tuple[TreeEnsemble, dict[tuple[int, int], int]]:
@@ -34,29 +43,15 @@ def renew_leaves(
     The examples go down the trees once. Each tree then takes one pass, because its leaves depend
     on the margins that the renewed trees before it give.
     """
-    arrays = TreeArrays(model)
-    leaves_of = {tree: [] for tree in model.trees}
-    for position, node in enumerate(model.nodes):
-        if node.leaf is not None:
-            leaves_of[node.tree].append(position)
-
-    def pack(batch: pa.RecordBatch) -> Block:
-        reached = arrays.leaves(arrays.scale(to_matrix(batch.columns[2:], batch.num_rows)))
-        leaf_no = [np.searchsorted(*pair) for pair in zip(leaves_of.values(), reached)]
-        return {
-            "reached": np.array(leaf_no, np.min_scalar_type(len(arrays.leaf))),
-            "labels": batch["label"].to_numpy().astype(np.int8),
-            "margins": np.full(batch.num_rows, arrays.base_margin),
-        }
-
-    values = (value.alias(f"input_{n}") for n, value in enumerate(tested_values(model, features)))
-    nodes, renewed, counts = list(model.nodes), [], {}
-    with Blocks(examples.select("idx", "label", *values), pack) as blocks:
-        for tree, positions in leaves_of.items():
-            measure = partial(_leaf_sums, renewed=list(renewed), leaves=len(positions))
-            sums = blocks.total(measure, (3, len(positions)))
+    walker = TreeWalker(model)
+    renewed, values, counts = [], {}, {}
+    rows = examples.select("idx", "label", *layout.columns)
+    with Blocks(rows, partial(_pack, walker=walker, layout=layout)) as blocks:
+        for tree, leaves in zip(model.trees, walker.leaf_nodes):
+            measure = partial(_leaf_sums, renewed=list(renewed), leaves=len(leaves))
+            sums = blocks.total(measure, (3, len(leaves)))
             renewed.append(newton_step(sums, rate, l2))
-            for position, value, rows in zip(positions, renewed[-1], sums[2]):
-                nodes[position] = nodes[position]._replace(leaf=float(value))
-                counts[tree, nodes[position].node] = int(rows)
+            for leaf, value, count in zip(leaves, renewed[-1], sums[2]):
+                values[tree, leaf], counts[tree, leaf] = float(value), int(count)
+    nodes = (node._replace(leaf=values.get((node.tree, node.node))) for node in model.nodes)
     return replace(model, nodes=tuple(nodes)), counts
