@@ -1,10 +1,8 @@
 """Helpers that several test modules share."""
 
-import importlib
 import json
 import math
-import pkgutil
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -13,8 +11,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine import plans
 from vitrine.models.ensemble import TreeEnsemble
+from vitrine.plans import sql
 from vitrine.schemas import RAW_MESSAGE
 
 START = datetime(2025, 3, 3)
@@ -31,10 +29,9 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def find_job(name: str) -> Callable[..., DataFrame]:
-    """The job function of this name."""
-    modules = (f"{plans.__name__}.{module.name}" for module in pkgutil.iter_modules(plans.__path__))
-    return next(vars(m)[name] for m in map(importlib.import_module, modules) if name in vars(m))
+def expected_table(job: str, data_dir: str) -> pa.Table:
+    """What a job's SQL statement gives on the tables in the folder."""
+    return connect(data_dir).sql(sql.statement(job)).to_arrow_table()
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
@@ -42,7 +39,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
     fields = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
-    actual, expected = (t.sort_by([(f.name, "ascending") for f in fields]) for t in (actual, expected))
+    order = [(field.name, "ascending") for field in fields]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     for field in fields:
         for got, wanted in zip(actual[field.name].to_pylist(), expected[field.name].to_pylist()):
             if isinstance(got, float) and isinstance(wanted, float):
