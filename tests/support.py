@@ -2,18 +2,22 @@
 
 import json
 import math
-from collections.abc import Iterator
+import random
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from vitrine.models.ensemble import TreeEnsemble
+from vitrine.models.ensemble import Input, Node, TreeEnsemble
 from vitrine.plans import sql
-from vitrine.schemas import RAW_MESSAGE
+from vitrine.schemas import RAW_MESSAGE, TABLES
 
 START = datetime(2025, 3, 3)
 # The first integer that a double cannot hold.
@@ -64,6 +68,38 @@ def raw_log(spark: SparkSession, messages: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, f"{RAW_MESSAGE}, topic string")
 
 
+def write_tables(folder: Path, **tables: list[tuple]) -> str:
+    """A folder with all of the shop's tables, which are empty unless rows are given."""
+    folder.mkdir(exist_ok=True)
+    for name, layout in TABLES.items():
+        schema = to_arrow_schema(StructType.fromDDL(layout))
+        records = [dict(zip(schema.names, row)) for row in tables.get(name, [])]
+        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def stored_rows(data_dir: str, name: str) -> list[tuple]:
+    """All rows of one table in a folder."""
+    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()]
+
+
+def random_model(names: Sequence[str], trees: int, depth: int, seed: int = 0) -> TreeEnsemble:
+    """Uneven trees whose thresholds are hit exactly by small whole numbers."""
+    chance = random.Random(seed)
+    inputs = tuple(Input(name, chance.uniform(-1, 1), chance.uniform(0.1, 3)) for name in names)
+
+    def grow(tree: int, node: int, levels: int) -> list[Node]:
+        if not levels or (node and chance.random() < 0.1):
+            return [Node(tree, node, leaf=chance.uniform(-1, 1))]
+        (name, mean, scale), op = chance.choice(inputs), chance.choice(["<", "<="])
+        threshold, children = (chance.randrange(4) - mean) / scale, (2 * node + 1, 2 * node + 2)
+        split = Node(tree, node, name, op, threshold, *children, chance.choice(children))
+        return [split, *(below for child in children for below in grow(tree, child, levels - 1))]
+
+    nodes = (node for tree in range(trees) for node in grow(tree, 0, depth))
+    return TreeEnsemble(chance.uniform(-0.2, 0.2), inputs, tuple(nodes))
+
+
 def reached_leaves(model: TreeEnsemble, values: dict) -> list:
     """The leaf that each tree leads to, found node by node."""
     nodes = {(node.tree, node.node): node for node in model.nodes}
@@ -100,11 +136,13 @@ def final_plan(frame: DataFrame) -> str:
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the duration of a block."""
-    before = {key: spark.conf.get(key) for key in values}
+    before = spark.conf.getAll
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+        for key in values:
+            spark.conf.unset(key)
+            if key in before:
+                spark.conf.set(key, before[key])

@@ -7,21 +7,13 @@ from collections.abc import Sequence
 
 from vitrine.operators.deciding import ABSENCE_POLICIES
 from vitrine.plans.catalog import JOBS
-from vitrine.session import start_session
+from vitrine.session import DISK_STATE, start_session
 from vitrine.sources.tables import save_table
 from vitrine.sources.topics import JsonFolder, KafkaTopic, LogFolder
 from vitrine.streaming.replay import drain
 from vitrine.streaming.serving import Deployment, serve
 from vitrine.training.from_files import train_from_files
 
-# Messages wait for ever, so their state has to be able to outgrow the executors' memory.
-_DISK_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def deployment_of(options: argparse.Namespace) -> Deployment:
     """The settings of the serving job. Without brokers, the three topics are folders."""
@@ -37,7 +29,7 @@ def deployment_of(options: argparse.Namespace) -> Deployment:
 
 
 def _serve(options: argparse.Namespace) -> None:
-    job = serve(start_session("serve", _DISK_STATE), deployment_of(options))
+    job = serve(start_session("serve", DISK_STATE), deployment_of(options))
     if options.once:
         drain(job)
     else:

@@ -67,7 +67,7 @@ def find_participants(experiments: DataFrame, enrolments: DataFrame) -> DataFram
 def _purchases_of(participants: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each participant's distinct purchases. Those of a shared account are joined in all tasks."""
     hot = hot_keys(deliveries, "uuid")
-    return salted_join(payments(deliveries), participants, "uuid", hot, spread_by="purchase_id")
+    return salted_join(payments(deliveries), participants, ["uuid"], hot, spread_by="purchase_id")
 
 
 def purchases_during(participants: DataFrame, deliveries: DataFrame) -> DataFrame:

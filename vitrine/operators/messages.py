@@ -117,6 +117,11 @@ def parse(log: DataFrame, *topics: str) -> DataFrame:
     return read.selectExpr(*log.columns, "reason", "record.*")
 
 
+def without_valid_text(parsed: DataFrame) -> DataFrame:
+    """A parsed log at half its size, for storing: only invalid messages keep their payload."""
+    return parsed.withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     """The valid messages of a parsed log, without their raw text."""
     return parsed.where("reason IS NULL").drop("reason", "payload")

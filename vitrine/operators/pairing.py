@@ -202,5 +202,6 @@ def wait_quantiles(pairs: DataFrame) -> DataFrame:
 def flooding_keys(messages: DataFrame, share: float) -> DataFrame:
     """The customers who send at least ``share`` of a topic's messages, with exact counts."""
     counts = messages.groupBy("topic", "uuid").agg(F.count("*").alias("messages"))
-    totals = counts.groupBy("topic").agg(F.sum("messages").alias("total"))
-    return counts.join(totals, "topic").where(F.col("messages") >= share * F.col("total"))
+    per_topic = counts.groupBy("topic").agg(F.sum("messages").alias("total"))
+    with_total = counts.join(F.broadcast(per_topic), "topic")
+    return with_total.where(F.col("messages") >= share * F.col("total"))

@@ -19,7 +19,7 @@ from vitrine.workspace import shuffle_width
 # The segment of a key whose rows all stay together, and which therefore needs no summary.
 UNSPLIT = -1
 
-_SEGMENTS_PER_TASK = 4
+_PIECES_PER_TASK = 4
 _SAMPLE_ROWS_PER_TASK = 100
 _MAX_SAMPLE_ROWS = 1_000_000
 
@@ -39,7 +39,7 @@ def _frequent(rows: DataFrame, sample: list[tuple]) -> set:
 
 def _ranges(rows: DataFrame, column: str, values: list, count: int | None = None) -> Column:
     """Number the ranges between quantiles of ``values``, by a binary search among the cuts."""
-    count = count or _SEGMENTS_PER_TASK * shuffle_width(rows.sparkSession)
+    count = count or _PIECES_PER_TASK * shuffle_width(rows.sparkSession)
     if not values or count == 1:
         return F.lit(0)
     ordered = sorted(values)
@@ -74,16 +74,17 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 
 
 def salted_join(
-    large: DataFrame, other: DataFrame, key: str, hot: Sequence, spread_by: str
+    large: DataFrame, other: DataFrame, keys: Sequence[str], hot: Sequence, spread_by: str
 ) -> DataFrame:
-    """An inner join that deals the ``hot`` keys of ``large`` to all tasks, by a unique column.
+    """An inner join that deals the rows of ``large`` whose first key is ``hot`` to all tasks.
 
-    Only the rows of ``other`` that have a hot key are copied.
+    They are dealt by the column ``spread_by``. Only the hot rows of ``other`` are copied.
     """
-    ways = F.when(F.col(key).isin(list(hot)), shuffle_width(large.sparkSession)).otherwise(1)
+    pieces = _PIECES_PER_TASK * shuffle_width(large.sparkSession)
+    ways = F.when(F.col(keys[0]).isin(list(hot)), pieces).otherwise(1)
     dealt = large.withColumn("salt", F.pmod(F.hash(spread_by), ways))
     copied = other.withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return copied.join(dealt, [key, "salt"]).drop("salt")
+    return copied.join(dealt, [*keys, "salt"]).drop("salt")
 
 
 def running_sums(

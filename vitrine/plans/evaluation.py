@@ -69,7 +69,7 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, data_dir: str, model_name: str = "champion") -> DataFrame:
     """Show reach, precision and recall at every cut-off of a model, and mark the most accurate."""
-    return metrics.cutoffs(_tested(spark, data_dir, model_name), "model_name").drop("model_name")
+    return metrics.cutoffs(_tested(spark, data_dir, model_name))
 
 
 def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:

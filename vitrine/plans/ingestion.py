@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from vitrine.operators.messages import (
     InvalidMessageError,
-    accepted,
     message_schema,
-    rejected,
     require_valid,
     with_product_totals,
 )
 from vitrine.operators.training_files import check_lines, invalid_lines, superseded_lines
-from vitrine.plans.inputs import parsed_log, replayed_log, unpacked_files
+from vitrine.plans.inputs import divided_log, parsed_log, replayed_log, unpacked_files
 from vitrine.schemas import DEMOGRAPHIC, FEATURES, HISTORY, INPUT_TOPICS, PREDICTION, TARGET
 from vitrine.sources.tables import read_batches, read_saved, read_table, save_table, spread
 from vitrine.streaming.intake import archive_messages
@@ -60,9 +58,8 @@ def validate_records(
 ) -> DataFrame:
     """Divide all three topics into a typed table and a quarantine, and return the quarantine."""
     folder = job_folder(spark, output_dir)
-    with cached(parsed_log(spark, data_dir, *INPUT_TOPICS, PREDICTION)) as parsed:
-        save_table(accepted(parsed), f"{folder}/messages")
-        return save_table(rejected(parsed), f"{folder}/quarantine")
+    _, quarantine = divided_log(spark, data_dir, folder, *INPUT_TOPICS, PREDICTION)
+    return quarantine
 
 
 def validate_strict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

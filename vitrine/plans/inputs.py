@@ -11,13 +11,13 @@ from vitrine.models.ensemble import TreeEnsemble, load_models
 from vitrine.models.store import document_text, verified_model
 from vitrine.operators.examples import feature_vectors, label_examples, with_folds
 from vitrine.operators.experiments import find_participants, total_spend
-from vitrine.operators.messages import accepted, parse
+from vitrine.operators.messages import accepted, parse, rejected, without_valid_text
 from vitrine.operators.pairing import completed_pairs, trace_waits
 from vitrine.operators.skew import equal_segments
 from vitrine.schemas import INPUT_TOPICS
 from vitrine.sources import files
 from vitrine.sources.csv_files import unpack_folders
-from vitrine.sources.tables import read_log, read_table, spread
+from vitrine.sources.tables import read_log, read_saved, read_table, spread
 from vitrine.sources.topics import JsonFolder, LogFolder
 from vitrine.streaming.intake import subscribe
 from vitrine.streaming.replay import Replay
@@ -35,6 +35,22 @@ def valid_messages(spark: SparkSession, data_dir: str, *topics: str) -> DataFram
     return accepted(parsed_log(spark, data_dir, *topics))
 
 
+def divided_log(
+    spark: SparkSession, data_dir: str, work_dir: str, *topics: str
+) -> tuple[DataFrame, DataFrame]:
+    """Store the valid and the invalid messages of some topics apart, and return both tables.
+
+    They are two partitions of one write, so the log is parsed once and never cached.
+    """
+    parsed, path = without_valid_text(parsed_log(spark, data_dir, *topics)), f"{work_dir}/log"
+    table = F.expr("if(reason IS NULL, 'messages', 'quarantine')")
+    parsed.withColumn("table", table).write.mode("overwrite").partitionBy("table").parquet(path)
+    return (
+        accepted(read_saved(spark, f"{path}/table=messages", parsed.schema)),
+        rejected(read_saved(spark, f"{path}/table=quarantine", parsed.schema)),
+    )
+
+
 def logged_waits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fate of every message of the input logs that had to wait."""
     log = read_log(spark, data_dir, *INPUT_TOPICS)

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from vitrine.functions.clock import moment
 from vitrine.models.pmml import ModelFileError
 from vitrine.operators.deciding import decide
-from vitrine.operators.messages import accepted, parse, rejected
+from vitrine.operators.messages import accepted, parse
 from vitrine.operators.pairing import PAIR_KEY, completed_pairs, trace_waits
 from vitrine.operators.skew import equal_segments
 from vitrine.plans.inputs import (
+    divided_log,
     exported_model,
     install_model,
     logged_weeks,
@@ -23,12 +24,12 @@ from vitrine.plans.inputs import (
     stored_models,
 )
 from vitrine.schemas import INPUT_TOPICS
-from vitrine.sources.tables import read_log, save_partitions, save_table, spread
+from vitrine.sources.tables import save_partitions, spread
 from vitrine.sources.topics import JsonFolder
 from vitrine.streaming.customers import rescore_week, standing_decisions
 from vitrine.streaming.replay import Replay, drain
 from vitrine.streaming.serving import Deployment, decision_log, serve, serve_with_shadow, shadow_log
-from vitrine.workspace import cached, job_folder
+from vitrine.workspace import job_folder
 
 RELEASE_TIME = datetime(2025, 3, 17)
 
@@ -139,14 +140,12 @@ def recommendations_backfill(
     """Recompute all decisions in batch, replacing their dates in a table partitioned by date."""
     folder = job_folder(spark, output_dir)
     model = exported_model(spark, data_dir, model_name)
-    log = read_log(spark, data_dir, *INPUT_TOPICS)
-    with cached(parse(spread(log, "seq"), *INPUT_TOPICS)) as parsed:
-        save_table(rejected(parsed), f"{folder}/quarantine")
-        waits = trace_waits(accepted(parsed).withColumn("segment", equal_segments(log, "seq")))
-        decisions = decide(completed_pairs(waits), model, token).selectExpr(
-            *PAIR_KEY, "date(completed_at) AS decided_on", "margin", "value", "token"
-        )
-        return save_partitions(decisions, f"{folder}/decisions", "decided_on")
+    messages, _ = divided_log(spark, data_dir, folder, *INPUT_TOPICS)
+    waits = trace_waits(messages.withColumn("segment", equal_segments(messages, "seq")))
+    decisions = decide(completed_pairs(waits), model, token).selectExpr(
+        *PAIR_KEY, "date(completed_at) AS decided_on", "margin", "value", "token"
+    )
+    return save_partitions(decisions, f"{folder}/decisions", "decided_on")
 
 
 def shadow_scoring_stream(

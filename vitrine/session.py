@@ -8,6 +8,16 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python line behind every column makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM never compiles longer methods, which whole-stage code over wide rows would need.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
+# For serving. Messages wait for ever, so their state must be able to outgrow executor memory.
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.clock import as_utc
 from vitrine.schemas import RAW_MESSAGE
 from vitrine.sources import files
+from vitrine.workspace import max_batch_rows
 
 
 class Source(Protocol):
@@ -68,7 +69,6 @@ class KafkaTopic:
 
     brokers: str
     name: str
-    max_records_per_batch: int = 50_000_000
     options: dict[str, str] = field(default_factory=dict)
 
     def subscribe(self, spark: SparkSession, start_file: str) -> DataFrame:
@@ -90,7 +90,7 @@ class KafkaTopic:
             subscribe=self.name,
             startingOffsets="latest",
             groupIdPrefix=f"vitrine-{self.name}",
-            maxOffsetsPerTrigger=self.max_records_per_batch,
+            maxOffsetsPerTrigger=max_batch_rows(spark),
         )
         return reader.option("kafka.bootstrap.servers", self.brokers).options(**self.options).load()
 

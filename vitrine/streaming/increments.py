@@ -55,8 +55,11 @@ def pair_increment(
 
 
 def pair_with_expiry(stream: DataFrame, work_dir: str, max_wait: timedelta) -> DataStreamWriter:
-    """Pair both topics, and append each wait that ends in a pair or expires to ``outcomes``."""
-    waiting = waiting_table(stream.sparkSession, work_dir)
+    """Pair both topics, and append each wait that ends in a pair or expires to ``outcomes``.
+
+    The waiting messages belong to the read positions, so their table lies in the checkpoint.
+    """
+    waiting = waiting_table(stream.sparkSession, f"{work_dir}/checkpoint")
 
     def pair(messages: DataFrame, batch_id: int) -> None:
         segment = equal_segments(messages, "seq")

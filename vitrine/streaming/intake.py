@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from vitrine.operators.messages import accepted, parse, rejected, require_valid
+from vitrine.operators.messages import accepted, parse, rejected, require_valid, without_valid_text
 from vitrine.sources.tables import append_batch
 from vitrine.sources.topics import Source
 from vitrine.workspace import cached
@@ -43,7 +43,7 @@ def each_valid_batch(
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        with cached(parse(batch, *topics)) as parsed:
+        with cached(without_valid_text(parse(batch, *topics))) as parsed:
             if strict:
                 require_valid(parsed)
             else:

@@ -64,7 +64,7 @@ def _carry(_block: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) ->
         yield pd.DataFrame(carried, columns=["segment", *_MESSAGE_FIELDS])
 
 
-def with_carried_messages(stream: DataFrame, segment_seconds: float = SEGMENT_SECONDS) -> DataFrame:
+def with_carried_messages(stream: DataFrame, segment_seconds: float) -> DataFrame:
     """The raw stream cut into segments, plus a ``carried`` copy of what waits before each."""
     segment = F.floor(F.unix_millis(as_instant("arrived_at")) / (1000 * segment_seconds))
     segmented = stream.withColumn("segment", segment)
@@ -93,11 +93,19 @@ def with_carried_messages(stream: DataFrame, segment_seconds: float = SEGMENT_SE
 
 
 def each_paired_batch(
-    stream: DataFrame, work_dir: str, handle: BatchHandler, strict: bool = False
+    stream: DataFrame,
+    work_dir: str,
+    handle: BatchHandler,
+    strict: bool = False,
+    segment_seconds: float = SEGMENT_SECONDS,
 ) -> DataStreamWriter:
-    """A job that passes the pairs that each micro-batch of both topics completes to ``handle``."""
+    """A job that passes the pairs that each micro-batch of both topics completes to ``handle``.
+
+    One task settles what a customer sends within ``segment_seconds``.
+    """
 
     def pair(messages: DataFrame, batch_id: int) -> None:
         handle(completed_pairs(settle_segments(messages)), batch_id)
 
-    return each_valid_batch(with_carried_messages(stream), INPUT_TOPICS, work_dir, pair, strict)
+    segmented = with_carried_messages(stream, segment_seconds)
+    return each_valid_batch(segmented, INPUT_TOPICS, work_dir, pair, strict)

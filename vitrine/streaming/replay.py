@@ -12,8 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from vitrine.operators.skew import equal_segments
 from vitrine.sources import files
 from vitrine.sources.tables import spread
-
-ROWS_PER_DELIVERY = 500_000_000
+from vitrine.workspace import max_batch_rows
 
 
 def drain(job: DataStreamWriter) -> bool:
@@ -57,7 +56,7 @@ class Replay:
             earlier = spark.read.schema(rows.select(self.order).schema).parquet(self.path("*"))
             (reached,) = earlier.agg(F.max(self.order).cast("string")).first()
             rows = rows.where(F.col(self.order) > F.lit(reached).cast(earlier.dtypes[0][1]))
-        count = max(at_least, math.ceil(rows.count() / ROWS_PER_DELIVERY))
+        count = max(at_least, math.ceil(rows.count() / max_batch_rows(spark)))
         staged = f"{self.folder}/staged/{uuid4().hex}"
         part = F.lpad(equal_segments(rows, self.order, count), 8, "0")
         staging = spread(rows, self.order).withColumn("part", part)

@@ -1,4 +1,4 @@
-"""Working storage that every executor can reach and that outlives any of them."""
+"""What jobs ask of the cluster: storage that outlives any executor, and sizes that fit it."""
 
 import tempfile
 from collections.abc import Iterator
@@ -6,6 +6,10 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_MAX_BROADCAST_ROWS = 1_000_000
+_BATCH_ROWS_PER_TASK = 1_000_000
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -42,7 +46,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Narrow ``rows``, computed once and marked for broadcast only if they turn out to be few."""
+    stored = materialize(rows)
+    return F.broadcast(stored) if stored.count() <= _MAX_BROADCAST_ROWS else stored
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks the cluster can keep busy after a shuffle."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(partitions, spark.sparkContext.defaultParallelism)
+
+
+def max_batch_rows(spark: SparkSession) -> int:
+    """How many rows a micro-batch may have, so that each task's share of it fits in memory."""
+    return _BATCH_ROWS_PER_TASK * shuffle_width(spark)
