@@ -76,6 +76,13 @@ def test_awkward_experiments_match_their_statement(spark, awkward_tables, name):
     assert_same_table(found, expected_table(name, awkward_tables))
 
 
+def test_only_experiments_with_both_arms_are_resampled(spark, awkward_tables):
+    dirty, constant = rows_of(JOBS["uplift_bootstrap"](spark, awkward_tables))
+    assert dirty[:2] == (1, pytest.approx(99999999.99 / 3 - (3.10 - 3.50) / 2, abs=1e-6))
+    assert dirty[3] <= dirty[1] <= dirty[4]
+    assert constant == pytest.approx((2, 0, 0, 0, 0))
+
+
 def test_the_resampled_interval_agrees_with_theory_on_any_partitioning(spark):
     spend = {
         "control": [0.0] * 500 + [n * n / 100 for n in range(-10, 100)],

@@ -1,16 +1,17 @@
 """Reading, validating and writing messages. All payloads are made up, many broken on purpose."""
 
 import json
+from decimal import Decimal
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import HUGE_KEY, raw_log, rows_of
+from tests.support import HUGE_KEY, START, raw_log, rows_of, write_tables
 from vitrine.operators import messages
 from vitrine.operators.messages import MEMBERS, InvalidMessageError
-from vitrine.plans.purchases import category_counts, publish_histories
+from vitrine.plans.purchases import publish_histories
 from vitrine.schemas import DEMOGRAPHIC, HISTORY, PREDICTION
 
 PERSON = '"age":34,"man":0,"woman":1'
@@ -136,15 +137,16 @@ def test_filters_do_not_multiply_the_parser(spark):
     assert adults._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 2
 
 
-def test_published_histories_parse_back_to_the_counts(spark, tiny_tables, tmp_path):
-    published = publish_histories(spark, tiny_tables, str(tmp_path)).collect()
-    lines = [line for (line,) in spark.read.text(str(tmp_path / "histories")).collect()]
-    assert sorted(lines) == sorted(row.message for row in published)
-    counts = []
-    for row in published:
-        message = json.loads(row.message)
-        products = message.pop("products")
-        assert message == {"uuid": row.uuid}
-        assert (row.n_categories, row.n_purchases) == (len(products), sum(products.values()))
-        counts += [(row.uuid, *entry) for entry in products.items()]
-    assert sorted(counts) == rows_of(category_counts(spark, tiny_tables))
+def test_published_histories_parse_back_to_the_counts(spark, tmp_path):
+    names = ["cat1", "Cat1", "cat1 ", "", 'say "hi"', "back\\slash", "two\nlines", "茶器"]
+    bought = [(HUGE_KEY, name, None) for name in names] + [(1, "cat1", Decimal(0))] * 2
+    uncounted = [(1, "cat2", Decimal(-1)), (2, None, None), (None, "cat1", None)]
+    purchases = [(number, *row, START, START) for number, row in enumerate(bought + uncounted)]
+    data_dir = write_tables(tmp_path, purchases=purchases * 2)
+    published = rows_of(publish_histories(spark, data_dir, str(tmp_path / "out")))
+    assert [(*row[:3], json.loads(row[3])) for row in published] == [
+        (1, 1, 2, {"uuid": 1, "products": {"cat1": 2}}),
+        (HUGE_KEY, 8, 8, {"uuid": HUGE_KEY, "products": dict.fromkeys(names, 1)}),
+    ]
+    lines = rows_of(spark.read.text(str(tmp_path / "out/histories")))
+    assert lines == [row[3:] for row in published]

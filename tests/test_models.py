@@ -7,16 +7,17 @@ from statistics import fmean
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from tests.support import final_plan, plain_margin, random_model, rows_of
+from tests.support import final_plan, plain_margin, random_model, rows_of, write_tables
 from vitrine.models import ensemble
 from vitrine.models.ensemble import Input, Node, TreeEnsemble, load_models, model_table
-from vitrine.models.importance import permutation_drops
 from vitrine.models.layouts import FeatureVector
 from vitrine.models.pmml import ModelDocument, ModelFileError, Sample, read_document, write_document
 from vitrine.models.scoring import margin, score, staged_margins
-from vitrine.models.store import import_documents, verified_model
+from vitrine.models.store import verified_model
 from vitrine.operators.deciding import decide
+from vitrine.plans.evaluation import permutation_importance
 from vitrine.plans.models import verify_model
+from vitrine.schemas import DEMOGRAPHIC_FEATURES
 
 NAMES = ("age", "cat1", "it's <茶器>")
 LAYOUT = FeatureVector(NAMES)
@@ -99,21 +100,25 @@ def test_scoring_does_not_shuffle_and_calls_python_at_most_once(vectors):
     assert not any("Exchange" in plan for plan in plans)
 
 
-def test_importance_is_the_mean_over_all_replacements(spark):
-    model, rows = random_model(NAMES[:2], 6, 3), some_vectors(40)
-    model = replace(model, inputs=(*model.inputs, Input(NAMES[2])))
-    labelled = [(dict(zip(NAMES, row)), int((row[0] or 0) > 0)) for row in rows]
+def test_importance_is_the_mean_over_all_replacements(spark, tmp_path):
+    names, rows = DEMOGRAPHIC_FEATURES, some_vectors(40)
+    model = random_model(names[:2], 6, 3)
+    model = replace(model, inputs=(*model.inputs, Input(names[2])))
+    labelled = [(dict(zip(names, row)), int((row[0] or 0) > 0)) for row in rows]
 
     def accuracy(changes: dict) -> float:
         return fmean((plain_margin(model, own | changes) > 0) == label for own, label in labelled)
 
-    examples = spark.createDataFrame(
-        [(list(own.values()), label) for own, label in labelled], "features array<int>, label int"
+    data_dir = write_tables(
+        tmp_path,
+        session_features=[(idx, "test", *row) for idx, row in enumerate(rows)] * 2,
+        session_labels=[(idx, label) for idx, (_, label) in enumerate(labelled)],
+        tree_models=[("champion", *model.to_record().values())],
     )
-    found = rows_of(permutation_drops(examples, model, LAYOUT))
-    for (feature, used, baseline, drop), name in zip(found, NAMES, strict=True):
+    found = rows_of(permutation_importance(spark, data_dir))
+    for (feature, used, baseline, drop), name in zip(found, names, strict=True):
         shuffled = fmean(accuracy({name: own[name]}) for own, _ in labelled)
-        assert (feature, used, baseline) == (name, name != NAMES[2], accuracy({}))
+        assert (feature, used, baseline) == (name, name != names[2], accuracy({}))
         assert drop == (pytest.approx(baseline - shuffled) if used else 0)
 
 
@@ -125,7 +130,7 @@ def test_a_document_reads_back_unchanged():
     assert read_document(spaced) == document
 
 
-def test_bad_documents_are_reported_and_refused(spark):
+def test_bad_documents_are_reported_and_refused(spark, tmp_path):
     model = random_model(NAMES, 3, 2)
     right = Sample({"age": 1.0}, int(plain_margin(model, {"age": 1}) > 0))
     wrong = right._replace(expected=1 - right.expected)
@@ -137,12 +142,12 @@ def test_bad_documents_are_reported_and_refused(spark):
         "ok": intact,
         "unsupported": "<PMML><RegressionModel/></PMML>",
     }
-    table = spark.createDataFrame(list(documents.items()), "model_name string, pmml string")
-    assert rows_of(import_documents(table), "model_name", "status", "n_samples", "mismatches") == [
-        ("malformed", "malformed", None, None),
-        ("mismatch", "mismatch", 3, 2),
-        ("ok", "ok", 1, 0),
-        ("unsupported", "unsupported", None, None),
+    data_dir = write_tables(tmp_path, model_files=list(documents.items()))
+    assert rows_of(verify_model(spark, data_dir)) == [
+        ("malformed", "malformed", None, None, None, None),
+        ("mismatch", "mismatch", 3, 3, 3, 2),
+        ("ok", "ok", 3, 3, 1, 0),
+        ("unsupported", "unsupported", None, None, None, None),
     ]
     assert verified_model(documents.pop("ok")) == model
     for status, text in documents.items():

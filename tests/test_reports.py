@@ -1,19 +1,21 @@
 """Metrics on cases worked out by hand, and estimates against exact counts."""
 
+import json
 from collections import Counter, defaultdict
 from datetime import timedelta
 
 import pytest
 
-from tests.pairing_rule import as_log, busy_log
-from tests.support import HUGE_KEY, START, rows_of
+from tests.pairing_rule import as_log, busy_log, plain_waits
+from tests.support import HUGE_KEY, START, rows_of, write_tables
 from vitrine.operators import metrics
-from vitrine.operators.decisions import reach
 from vitrine.operators.features import profile
 from vitrine.operators.messages import accepted, parse
-from vitrine.operators.pairing import flooding_keys, wait_quantiles
+from vitrine.operators.pairing import flooding_keys
 from vitrine.operators.scaling import apply_scaler, fit_scaler
-from vitrine.schemas import INPUT_TOPICS
+from vitrine.plans.decisions import daily_reach
+from vitrine.plans.pairing import pairing_wait_quantiles
+from vitrine.schemas import DEMOGRAPHIC, HISTORY, INPUT_TOPICS
 
 
 def report(spark, labels: str, predictions: str) -> dict:
@@ -74,13 +76,21 @@ def test_feature_quantiles_are_exact(spark):
     ]
 
 
-def test_wait_quantiles_are_within_a_thousandth_of_their_rank(spark):
-    size = 200_000
-    pairs = spark.range(size + 1).selectExpr("if(id = 0, 'a', 'b') completed_by", "id wait_ms")
-    single, many = rows_of(wait_quantiles(pairs))
-    assert single == ("a", 1, 0, 0, 0, 0)
-    assert (many[1], many[-1]) == (size, size)
-    assert many[2:5] == pytest.approx([size * q for q in (0.5, 0.9, 0.99)], abs=size / 1000)
+def test_wait_quantiles_are_within_a_thousandth_of_their_rank(spark, tmp_path):
+    arrivals, waits = busy_log(6000), defaultdict(list)
+    for topic, seq, _, outcome, partner in plain_waits(arrivals):
+        if outcome == "paired":
+            waits[HISTORY if topic == DEMOGRAPHIC else DEMOGRAPHIC].append(1000 * (partner - seq))
+    tables = {f"{topic}_messages": [(-1, START, None)] for topic in INPUT_TOPICS}
+    for *message, topic in as_log(spark, arrivals).collect():
+        tables[f"{topic}_messages"].append(message)
+    found = rows_of(pairing_wait_quantiles(spark, write_tables(tmp_path, **tables)))
+    for (topic, pairs, *quantiles, longest), expected in zip(found, INPUT_TOPICS, strict=True):
+        ordered = sorted(waits[topic])
+        assert (topic, pairs, longest) == (expected, len(ordered), ordered[-1])
+        for quantile, share in zip(quantiles, (0.5, 0.9, 0.99)):
+            slack = range(int((share - 0.001) * pairs), int((share + 0.001) * pairs) + 1)
+            assert quantile in [ordered[rank] for rank in slack]
 
 
 def test_flooding_keys_are_counted_exactly(spark):
@@ -92,19 +102,18 @@ def test_flooding_keys_are_counted_exactly(spark):
     assert rows_of(found) == [row for row in listed if row[2] >= 0.02 * row[3]]
 
 
-def test_reach_counts_a_customer_once_per_day_and_week(spark):
+def test_reach_counts_a_customer_once_per_day_and_week(spark, tmp_path):
     audiences = {0: range(3), 1: range(9000), 6: range(5000, 20_000), 7: [HUGE_KEY], 20: [1, 1]}
-    rows = [("a", uuid, 1, day) for day, uuids in audiences.items() for uuid in uuids]
-    rows += [("A", 1, 1, 0), ("a", 2, 7, 3), ("a", -1, 0, 0)]
-    shown = defaultdict(list)
-    for token, uuid, value, day in rows:
+    rows = [(day, "a", uuid, 1) for day, uuids in audiences.items() for uuid in uuids]
+    rows += [(0, "A", 1, 1), (3, "a", 2, 7), (0, "a", -1, 0), (4, "a", 5, "1")]
+    shown, log = defaultdict(list), []
+    for seq, (day, token, uuid, value) in enumerate(sorted(rows)):
+        payload = json.dumps({"uuid": uuid, "value": value, "token": token})
+        log.append((seq, START + timedelta(days=day), payload))
         if value == 1:
             shown[token, day].append(uuid)
-    decisions = spark.createDataFrame(
-        [(*row[:3], START + timedelta(days=row[3])) for row in rows],
-        "token string, uuid long, value int, arrived_at timestamp_ntz",
-    )
-    for found, (token, day) in zip(rows_of(reach(decisions)), sorted(shown), strict=True):
+    reached = daily_reach(spark, write_tables(tmp_path, prediction_messages=log))
+    for found, (token, day) in zip(rows_of(reached), sorted(shown), strict=True):
         today = shown[token, day]
         week = {uuid for back in range(7) for uuid in shown.get((token, day - back), [])}
         assert found[:3] == (token, START.date() + timedelta(days=day), len(today))

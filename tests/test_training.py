@@ -18,6 +18,8 @@ from tests.support import (
     write_tables,
 )
 from vitrine.models.ensemble import load_models
+from vitrine.models.layouts import FeatureVector
+from vitrine.models.scoring import score
 from vitrine.models.store import load_model_file
 from vitrine.plans import training
 from vitrine.plans.inputs import customers, examples
@@ -26,6 +28,7 @@ from vitrine.training.bins import ValueCounts
 from vitrine.training.blocks import Blocks
 from vitrine.training.boosting import BoostParams, fit_boosted
 from vitrine.training.from_files import train_from_files
+from vitrine.training.pipeline import convert_pipeline, fit_pipeline, with_vector
 from vitrine.training.tuning import cross_validate
 
 NAMES = FEATURES[:5]
@@ -179,7 +182,19 @@ def test_training_from_single_files_with_other_features(spark, tmp_path):
     assert spark.read.parquet(str(out / "features_quarantine")).count() == 2
 
 
-@pytest.mark.parametrize("job", [training.train_boosted, training.train_forest])
+def test_a_converted_pipeline_gives_the_probabilities_of_mllib(spark, tmp_path):
+    rows = spark.createDataFrame(some_examples(), EXAMPLE)
+    pipeline = fit_pipeline(rows, BoostParams(trees=4, depth=3))
+    pipeline.save(str(tmp_path / "pipeline"))
+    model = convert_pipeline(spark, str(tmp_path / "pipeline"), NAMES)
+    expected = rows_of(pipeline.transform(with_vector(rows)), "idx", "probability")
+    found = rows_of(score(rows, model, FeatureVector(NAMES)), "idx", "probability")
+    assert found == [(idx, pytest.approx(both[1], abs=1e-12)) for idx, both in expected]
+
+
+@pytest.mark.parametrize(
+    "job", [training.train_boosted, training.train_forest, training.train_pipeline]
+)
 def test_trained_models_predict_all_test_customers_well(spark, small_tables, job):
     predictions = job(spark, small_tables)
     assert rows_of(predictions, "idx") == rows_of(customers(spark, small_tables, "test"), "idx")

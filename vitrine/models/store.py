@@ -20,6 +20,7 @@ from vitrine.models.pmml import (
 from vitrine.models.scoring import score
 from vitrine.schemas import TABLES
 from vitrine.sources import files
+from vitrine.sources.tables import save_texts
 
 MAX_DOCUMENT_BYTES = 256 * 2**20
 SAMPLE_RECORDS = 32
@@ -74,9 +75,7 @@ def export_documents(models: DataFrame, folder: str) -> DataFrame:
                 yield pa.record_batch({"model_name": [record["model_name"]], "pmml": [text]})
 
     documents = models.mapInArrow(render, TABLES["model_files"])
-    documents.write.mode("overwrite").partitionBy("model_name").text(folder)
-    reader = models.sparkSession.read.schema("value string, model_name string")
-    return reader.text(folder, wholetext=True).selectExpr("model_name", "value AS pmml")
+    return save_texts(documents, folder, by="model_name", whole_files=True)
 
 
 def export_model(model: TreeEnsemble, examples: DataFrame, path: str) -> None:

@@ -18,7 +18,7 @@ from vitrine.plans.inputs import (
     valid_messages,
 )
 from vitrine.schemas import PREDICTION
-from vitrine.sources.tables import read_batches, read_log, read_table, spread
+from vitrine.sources.tables import read_batches, read_log, read_table, save_texts, spread
 from vitrine.streaming import monitoring
 from vitrine.workspace import job_folder, materialize
 
@@ -31,11 +31,9 @@ def write_predictions(
     treated = participants(spark, data_dir).where("arm = 'treatment'")
     described = treated.join(customers(spark, data_dir).withColumnRenamed("idx", "uuid"), "uuid")
     scored = score(described, stored_model(spark, data_dir, model_name))
-    messages = scored.withColumnRenamed("prediction", "value").select(
-        "experiment_id", to_message(PREDICTION)
-    )
-    messages.write.mode("overwrite").partitionBy("experiment_id").text(path)
-    written = spark.read.schema("message string, experiment_id bigint").text(path)
+    message = to_message(PREDICTION).alias("message")
+    messages = scored.withColumnRenamed("prediction", "value").select("experiment_id", message)
+    written = save_texts(messages, path, by="experiment_id")
     uuid = "from_json(message, 'uuid bigint').uuid AS uuid"
     return written.selectExpr("experiment_id", uuid, "message")
 

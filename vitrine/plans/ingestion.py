@@ -13,10 +13,18 @@ from vitrine.operators.messages import (
 )
 from vitrine.operators.training_files import check_lines, invalid_lines, superseded_lines
 from vitrine.plans.inputs import divided_log, parsed_log, replayed_log, unpacked_files
-from vitrine.schemas import DEMOGRAPHIC, FEATURES, HISTORY, INPUT_TOPICS, PREDICTION, TARGET
+from vitrine.schemas import (
+    CSV_HEADERS,
+    DEMOGRAPHIC,
+    FEATURE_FOLDERS,
+    HISTORY,
+    INPUT_TOPICS,
+    LABEL_FOLDERS,
+    PREDICTION,
+)
 from vitrine.sources.tables import read_batches, read_saved, read_table, save_table, spread
 from vitrine.streaming.intake import archive_messages
-from vitrine.training.from_files import FEATURE_FOLDERS, LABEL_FOLDERS, load_folders
+from vitrine.training.from_files import load_folders
 from vitrine.workspace import cached, job_folder
 
 
@@ -105,11 +113,11 @@ def validate_training_files(
         "*", "substring_index(file_name, '/', 1) AS folder"
     )
 
-    def check(folders: dict[str, str], *columns: str) -> DataFrame:
+    def check(folders: dict[str, str]) -> DataFrame:
         own = lines.where(F.col("folder").isin(*folders.values()))
-        return check_lines(own, ["idx", *columns]).drop("cells")
+        return check_lines(own, CSV_HEADERS[folders["train"]]).drop("cells")
 
-    both = check(FEATURE_FOLDERS, *FEATURES).unionByName(check(LABEL_FOLDERS, TARGET))
+    both = check(FEATURE_FOLDERS).unionByName(check(LABEL_FOLDERS))
     with cached(both) as checked:
         unloaded = invalid_lines(checked).unionByName(superseded_lines(checked, "folder"))
         return save_table(unloaded, f"{job_folder(spark, output_dir)}/quarantine")

@@ -14,7 +14,7 @@ from vitrine.operators.experiments import find_participants, total_spend
 from vitrine.operators.messages import accepted, parse, rejected, without_valid_text
 from vitrine.operators.pairing import completed_pairs, trace_waits
 from vitrine.operators.skew import equal_segments
-from vitrine.schemas import INPUT_TOPICS
+from vitrine.schemas import CSV_HEADERS, INPUT_TOPICS
 from vitrine.sources import files
 from vitrine.sources.csv_files import unpack_folders
 from vitrine.sources.tables import read_log, read_saved, read_table, spread
@@ -106,8 +106,8 @@ def replayed_deployment(
 
 def unpacked_files(spark: SparkSession, data_dir: str, *folders: str) -> str:
     """Restore folders of the ``csv_lines`` table as files in shared storage, and say where."""
-    csv_dir = job_folder(spark)
-    unpack_folders(read_table(spark, data_dir, "csv_lines"), csv_dir, folders)
+    csv_dir, headers = job_folder(spark), {folder: CSV_HEADERS[folder] for folder in folders}
+    unpack_folders(read_table(spark, data_dir, "csv_lines"), csv_dir, headers)
     return csv_dir
 
 

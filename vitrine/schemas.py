@@ -10,6 +10,14 @@ CATEGORIES = tuple(f"cat{number}" for number in range(1, 49))
 FEATURES = DEMOGRAPHIC_FEATURES + CATEGORIES
 TARGET = "label"
 
+# The folders of the training files by split, and the header of each folder's files.
+FEATURE_FOLDERS = {"train": "X_train", "test": "X_test"}
+LABEL_FOLDERS = {"train": "y_train", "test": "y_test"}
+CSV_HEADERS = {
+    **dict.fromkeys(FEATURE_FOLDERS.values(), ("idx", *FEATURES)),
+    **dict.fromkeys(LABEL_FOLDERS.values(), ("idx", TARGET)),
+}
+
 RAW_MESSAGE = "seq bigint, arrived_at timestamp_ntz, payload string"
 MODEL_INPUTS = "array<struct<field_name: string, mean: double, scale: double>>"
 MODEL_NODES = (

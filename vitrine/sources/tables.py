@@ -60,6 +60,18 @@ def save_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
     return read_saved(rows.sparkSession, path, rows.schema).select(rows.columns)
 
 
+def save_texts(rows: DataFrame, path: str, by: str, whole_files: bool = False) -> DataFrame:
+    """Replace a folder of text files, one subfolder per value of ``by``, and return it as stored.
+
+    ``rows`` has one other column, the text. It is read back by line, or as ``whole_files``.
+    """
+    spark = rows.sparkSession
+    rows.write.mode("overwrite").partitionBy(by).text(path)
+    if not files.matches(spark, f"{path}/{by}=*"):
+        return empty_table(spark, rows.schema)
+    return spark.read.schema(rows.schema).text(path, wholetext=whole_files).select(rows.columns)
+
+
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
     """Add a numbered batch to a table and return it. A repeat replaces the first attempt."""
     return save_table(rows, f"{path}/batch={batch_id}")

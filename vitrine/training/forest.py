@@ -1,18 +1,11 @@
 """The random-forest baseline that boosted trees are compared with."""
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.training.blocks import deal_examples
-
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
-
-def _with_vector(rows: DataFrame) -> DataFrame:
-    filled = F.expr("transform(features, value -> coalesce(value, 0D))")
-    return rows.withColumn("vector", array_to_vector(filled))
+from vitrine.training.pipeline import training_vectors, with_vector
 
 
 def fit_forest(
@@ -28,11 +21,11 @@ def fit_forest(
         featureSubsetStrategy="onethird",
         seed=seed,
     )
-    return forest.fit(_with_vector(deal_examples(examples)).withMetadata("label", _TWO_CLASSES))
+    return forest.fit(training_vectors(examples))
 
 
 def predict_forest(rows: DataFrame, model: RandomForestClassificationModel) -> DataFrame:
     """Add the ``probability`` of label 1 and the ``prediction`` to each row."""
-    voted = model.transform(_with_vector(rows))
+    voted = model.transform(with_vector(rows))
     predicted = voted.select(*rows.columns, vector_to_array(F.col("votes"))[1].alias("probability"))
     return predicted.selectExpr("*", "int(probability > 0.5) AS prediction")
