@@ -87,7 +87,7 @@ def test_streams_pair_across_restarts(spark, tmp_path, segment_seconds, state_se
         job = each_paired_batch(stream, str(tmp_path), keep, segment_seconds=segment_seconds)
         replay.run(job, at_least=4)
         state = spark.read.format("statestore").load(str(tmp_path / "checkpoint"))
-        waiting = rows_of(state.select(F.inline("value.groupState.waiting")), "uuid")
+        waiting = rows_of(state.select(F.explode("value.groupState.waiting")), "key")
     assert sorted(found) == with_content(plain_pairs(arrivals))
     assert waiting == sorted((wait[2],) for wait in plain_waits(arrivals) if wait[3] == "pending")
     quarantine = spark.read.parquet(str(tmp_path / "quarantine"))

@@ -63,12 +63,15 @@ def logged_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return completed_pairs(logged_waits(spark, data_dir))
 
 
-def logged_weeks(spark: SparkSession, data_dir: str) -> Iterator[tuple[date, DataFrame]]:
-    """Each calendar week's Monday with its part of the raw input logs, oldest first."""
-    log, arrived_at = read_log(spark, data_dir, *INPUT_TOPICS), F.col("arrived_at")
-    for (monday,) in sorted(log.select(week_start("arrived_at")).distinct().collect()):
+def logged_weeks(
+    spark: SparkSession, data_dir: str, work_dir: str
+) -> Iterator[tuple[date, DataFrame]]:
+    """Each calendar week's Monday with its valid input messages, oldest first."""
+    messages, _ = divided_log(spark, data_dir, work_dir, *INPUT_TOPICS)
+    arrived_at = F.col("arrived_at")
+    for (monday,) in sorted(messages.select(week_start("arrived_at")).distinct().collect()):
         ended = arrived_at >= moment(monday + timedelta(days=7))
-        yield monday, log.where((arrived_at >= moment(monday)) & ~ended)
+        yield monday, messages.where((arrived_at >= moment(monday)) & ~ended)
 
 
 def replayed_log(

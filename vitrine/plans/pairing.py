@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.functions.clock import week_start
 from vitrine.operators import pairing
-from vitrine.operators.messages import accepted, parse, with_product_totals
+from vitrine.operators.messages import with_product_totals
 from vitrine.operators.profiles import complete, latest_profiles
 from vitrine.operators.skew import equal_segments
 from vitrine.plans.inputs import (
@@ -17,7 +17,7 @@ from vitrine.plans.inputs import (
     valid_messages,
 )
 from vitrine.schemas import INPUT_TOPICS
-from vitrine.sources.tables import append_batch, read_batches, read_log, spread
+from vitrine.sources.tables import append_batch, read_batches, read_log
 from vitrine.streaming.customers import maintain_profiles, profile_table
 from vitrine.streaming.increments import (
     WAIT_OUTCOME,
@@ -73,11 +73,10 @@ def pair_incremental(
     """Pair the logs in one batch run per week, carrying waiting messages over in a table."""
     folder = job_folder(spark, output_dir)
     waiting = waiting_table(spark, folder)
-    for monday, log in logged_weeks(spark, data_dir):
-        messages = accepted(parse(spread(log, "seq"), *INPUT_TOPICS))
-        ended = pair_increment(messages, equal_segments(log, "seq"), waiting, monday.toordinal())
-        pairs = pairing.completed_pairs(ended).drop("segment")
-        append_batch(pairs, f"{folder}/pairs", monday.toordinal())
+    for monday, messages in logged_weeks(spark, data_dir, folder):
+        run = monday.toordinal()
+        ended = pair_increment(messages, equal_segments(messages, "seq"), waiting, run)
+        append_batch(pairing.completed_pairs(ended).drop("segment"), f"{folder}/pairs", run)
     return read_batches(spark, f"{folder}/pairs", _STORED_PAIR).select(
         *pairing.PAIR_KEY,
         week_start("completed_at").alias("week_start"),

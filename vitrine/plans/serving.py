@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from vitrine.functions.clock import moment
 from vitrine.models.pmml import ModelFileError
 from vitrine.operators.deciding import decide
-from vitrine.operators.messages import accepted, parse
 from vitrine.operators.pairing import PAIR_KEY, completed_pairs, trace_waits
 from vitrine.operators.skew import equal_segments
 from vitrine.plans.inputs import (
@@ -24,7 +23,7 @@ from vitrine.plans.inputs import (
     stored_models,
 )
 from vitrine.schemas import INPUT_TOPICS
-from vitrine.sources.tables import save_partitions, spread
+from vitrine.sources.tables import save_partitions
 from vitrine.sources.topics import JsonFolder
 from vitrine.streaming.customers import rescore_week, standing_decisions
 from vitrine.streaming.replay import Replay, drain
@@ -171,6 +170,6 @@ def rescore_changed_profiles(
     """Refresh a stored decision per customer week by week, scoring only those with new messages."""
     folder = job_folder(spark, output_dir)
     model = stored_model(spark, data_dir, model_name)
-    for monday, log in logged_weeks(spark, data_dir):
-        rescore_week(accepted(parse(spread(log, "seq"), *INPUT_TOPICS)), monday, model, folder)
+    for monday, messages in logged_weeks(spark, data_dir, folder):
+        rescore_week(messages, monday, model, folder)
     return standing_decisions(spark, folder).read()

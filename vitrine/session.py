@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
+    # Streams checkpoint every micro-batch; Spark drops those files once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line behind every column makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The JVM never compiles longer methods, which whole-stage code over wide rows would need.

@@ -27,7 +27,7 @@ def read_log(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Share a small scan among all cores ahead of costly per-row work. Large scans are left be."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() > cores else rows.repartition(cores, *keys)
+    return rows if rows.rdd.getNumPartitions() > 4 * cores else rows.repartition(cores, *keys)
 
 
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:

@@ -10,7 +10,7 @@ from vitrine.sources.tables import read_saved, save_table
 from vitrine.sources.upsert_table import UpsertTable
 from vitrine.streaming.customers import first_deliveries
 from vitrine.streaming.intake import each_batch, each_valid_batch
-from vitrine.workspace import cached
+from vitrine.workspace import materialize
 
 _VERDICT = (
     "experiment_id bigint, n_control bigint, n_treatment bigint,"
@@ -47,10 +47,12 @@ def maintain_verdicts(
     schema = "experiment_id bigint, uuid bigint, spend decimal(20,2)"
     spend = UpsertTable(deliveries.sparkSession, f"{work_dir}/spend", schema, _add_spend)
 
-    def refresh(purchases: DataFrame, batch_id: int) -> None:
-        with cached(purchases):
-            counted = purchases_during(participants, purchases)
-            spend.upsert(_add_spend(counted.withColumnRenamed("amount", "spend")), batch_id)
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        purchases = materialize(batch)
+        if batch_id and purchases.isEmpty():
+            return
+        counted = purchases_during(participants, purchases).withColumnRenamed("amount", "spend")
+        spend.upsert(_add_spend(counted), batch_id)
         outcomes = participants.join(spend.read(), ["experiment_id", "uuid"], "left")
         current = verdicts(experiments, outcomes.fillna(0, "spend"))
         save_table(current.where("n_control + n_treatment > 0"), f"{work_dir}/verdicts")

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from vitrine.operators.messages import accepted, parse, rejected, require_valid, without_valid_text
 from vitrine.sources.tables import append_batch
 from vitrine.sources.topics import Source
-from vitrine.workspace import cached
+from vitrine.workspace import materialize
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -43,12 +43,12 @@ def each_valid_batch(
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        with cached(without_valid_text(parse(batch, *topics))) as parsed:
-            if strict:
-                require_valid(parsed)
-            else:
-                append_batch(rejected(parsed), f"{work_dir}/quarantine", batch_id)
-            handle(accepted(parsed), batch_id)
+        parsed = materialize(without_valid_text(parse(batch, *topics)))
+        if strict:
+            require_valid(parsed)
+        else:
+            append_batch(rejected(parsed), f"{work_dir}/quarantine", batch_id)
+        handle(accepted(parsed), batch_id)
 
     return each_batch(stream, work_dir, process)
 

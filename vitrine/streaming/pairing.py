@@ -8,7 +8,10 @@ segment, and the windows of ``operators.pairing`` then settle all segments in pa
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -26,70 +29,84 @@ SEGMENT_SECONDS = 1
 # Up to 2^10 neighbouring uuids share a state row, which saves most calls of the stateful function.
 # The checkpoint depends on this number.
 _BLOCK_BITS = 10
-_DIGEST_GROUPS_PER_TASK = 4
+_DIGEST_GROUPS_PER_TASK = 16
 
-# Numbers and times pass through pandas as text, which no dtype conversion can round.
-_MESSAGE_FIELDS = ["topic", "seq", "arrived_at", "payload"]
-_MESSAGE = ", ".join(f"{name} string" for name in _MESSAGE_FIELDS)
+_DIGEST = "segment bigint, uuid bigint, topic_first string, opener_last string, message_last string"
 
 
-def _digest(messages: pd.DataFrame) -> pd.DataFrame:
+def _digest(messages: pa.Table) -> pa.Table:
     """Per customer and segment: its first topic, its latest opener if any, and its last message."""
-    keys = ["uuid", "segment"]
-    ordered = messages.sort_values([*keys, "seq", "topic"])
-    topics = ordered.groupby(keys, sort=False)["topic"]
-    marked = ordered.assign(
-        first_topic=topics.transform("first"),
-        opener=ordered["topic"].where(ordered["topic"] == topics.shift(), None),
-    )
-    return marked.groupby(keys, as_index=False, sort=False).last().astype({"seq": str})
+    keys = ["segment", "uuid"]
+    ordered = messages.sort_by([(name, "ascending") for name in (*keys, "seq", "topic")])
+    as_before = [pc.equal(ordered[name][1:], ordered[name][:-1]) for name in (*keys, "topic")]
+    opens = np.append(False, np.all(as_before, axis=0))
+    marked = ordered.append_column("opener", pc.if_else(opens, ordered["topic"], None))
+    summaries = [("topic", "first"), ("opener", "last"), ("message", "last")]
+    return marked.group_by(keys, use_threads=False).aggregate(summaries)
 
 
 def _carry(_block: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
     """Walk a block's digests in order, and emit what waits at the start of each segment."""
-    waiting = {uuid: message for uuid, *message in state.get[0]} if state.exists else {}
-    digests = (row for chunk in chunks for row in chunk.to_numpy(object).tolist())
+    waiting = dict(state.get[0]) if state.exists else {}
+    digests = (line.split("\t", 4) for chunk in chunks for line in chunk["digest"].tolist())
     carried = []
-    for segment, uuid, first_topic, opener, *last, _ in sorted(digests, key=lambda row: row[0]):
-        if uuid in waiting:
-            first_topic = waiting[uuid][0]
-            carried.append((str(segment), *waiting.pop(uuid)))
-        if last[0] == (opener or first_topic):
-            waiting[uuid] = last
+    for segment, uuid, first_topic, opener, last in sorted(digests, key=lambda d: int(d[0])):
+        if earlier := waiting.pop(int(uuid), None):
+            first_topic = earlier.partition("\t")[0]
+            carried.append(f"{segment}\t{earlier}")
+        if last.partition("\t")[0] == (opener or first_topic):
+            waiting[int(uuid)] = last
     if waiting:
-        state.update(([(uuid, *message) for uuid, message in waiting.items()],))
+        state.update((waiting,))
     else:
         state.remove()
     if carried:
-        yield pd.DataFrame(carried, columns=["segment", *_MESSAGE_FIELDS])
+        yield pd.DataFrame({"line": carried})
 
 
-def with_carried_messages(stream: DataFrame, segment_seconds: float) -> DataFrame:
-    """The raw stream cut into segments, plus a ``carried`` copy of what waits before each."""
-    segment = F.floor(F.unix_millis(as_instant("arrived_at")) / (1000 * segment_seconds))
-    segmented = stream.withColumn("segment", segment)
-    groups = _DIGEST_GROUPS_PER_TASK * shuffle_width(stream.sparkSession)
-    carried = (
+def _carried_messages(segmented: DataFrame) -> DataFrame:
+    """For each customer and segment of a raw stream: the raw message that waits before it.
+
+    The stateful function pays for every column in every call. So what it gets, keeps and returns
+    are lines of tab-separated fields, the last of which is the payload.
+    """
+    groups = _DIGEST_GROUPS_PER_TASK * shuffle_width(segmented.sparkSession)
+    message = F.concat_ws("\t", "topic", "seq", "arrived_at", "payload").alias("message")
+    digests = (
         parse(segmented, *INPUT_TOPICS)
         .where("reason IS NULL")
-        .select("segment", "uuid", "topic", "seq", F.col("arrived_at").cast("string"), "payload")
+        .select("segment", "uuid", "seq", "topic", message)
         .groupBy(F.expr(f"pmod(xxhash64(uuid, segment), {groups})"))
-        .applyInPandas(
-            _digest, f"segment bigint, uuid bigint, first_topic string, opener string, {_MESSAGE}"
-        )
-        .withColumn("block", F.shiftright("uuid", _BLOCK_BITS))
+        .applyInArrow(_digest, _DIGEST)
+        .fillna("", "opener_last")
+    )
+    block = F.shiftright("uuid", _BLOCK_BITS).alias("block")
+    lines = (
+        digests.select(block, F.concat_ws("\t", *digests.columns).alias("digest"))
         .groupBy("block")
         .applyInPandasWithState(
             _carry,
-            f"segment string, {_MESSAGE}",
-            f"waiting array<struct<uuid bigint, {_MESSAGE}>>",
-            "append",
-            GroupStateTimeout.NoTimeout,
+            outputStructType="line string",
+            stateStructType="waiting map<bigint, string>",
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.NoTimeout,
         )
-        .select(*(F.col(name).cast(sql_type) for name, sql_type in segmented.dtypes))
     )
+    return lines.select(F.split("line", "\t", 5).alias("field")).selectExpr(
+        "bigint(field[0]) AS segment",
+        "field[1] AS topic",
+        "bigint(field[2]) AS seq",
+        "cast(field[3] AS timestamp_ntz) AS arrived_at",
+        "field[4] AS payload",
+    )
+
+
+def with_carried_messages(stream: DataFrame, segment_seconds: float) -> DataFrame:
+    """The raw stream cut into segments, plus a ``carried`` copy of what waits before each."""
+    segment = F.floor(F.unix_millis(as_instant("arrived_at")) / (1000 * segment_seconds))
+    segmented = stream.withColumn("segment", segment)
     arriving = segmented.withColumn("carried", F.lit(False))
-    return arriving.unionByName(carried.withColumn("carried", F.lit(True)))
+    return arriving.unionByName(_carried_messages(segmented).withColumn("carried", F.lit(True)))
 
 
 def each_paired_batch(

@@ -68,6 +68,9 @@ class Replay:
             yield target
 
     def run(self, job: DataStreamWriter, only: Column | None = None, at_least: int = 2) -> None:
-        """Restart ``job`` from its checkpoint on each of the ``deliveries``."""
-        for _ in self.deliveries(only, at_least):
+        """Restart ``job`` from its checkpoint on each of the ``deliveries``.
+
+        Without a new one it still starts once, in case it had failed on the last.
+        """
+        if not [drain(job) for _ in self.deliveries(only, at_least)]:
             drain(job)
