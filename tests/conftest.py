@@ -12,12 +12,18 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
+_TEST_SETTINGS = {
+    # This zone changes to summer time within the data, which must not move any result.
+    "spark.sql.session.timeZone": "America/New_York",
+    # The queries are too short to repay the JVM's optimizing compiler.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
+    "spark.sql.shuffle.partitions": "2",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    # This zone changes to summer time within the data, which must not move any result.
-    zone = {"spark.sql.session.timeZone": "America/New_York"}
-    session = start_session("tests", local_settings(cores=4) | zone)
+    session = start_session("tests", local_settings(cores=4, memory="2g") | _TEST_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 

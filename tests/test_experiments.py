@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import HUGE_KEY, START, assert_same_table, expected_table, rows_of, write_tables
 from vitrine.functions.stats import required_size
-from vitrine.operators.experiments import bootstrap_uplift, verdicts
+from vitrine.operators.uplift import bootstrap_uplift, compare_arms, verdicts
 from vitrine.plans.catalog import JOBS
 from vitrine.schemas import TABLES
 
@@ -34,7 +34,8 @@ def test_the_verdict_is_a_one_sided_test(spark, shift, z, success):
     arms = {"control": 0, "treatment": shift}
     rows = [(1, arm, float(n + more)) for arm, more in arms.items() for n in (10, 12, 14, 16)]
     experiments = spark.createDataFrame([design(1, 0, 7)], TABLES["experiments"])
-    (verdict,) = verdicts(experiments, spark.createDataFrame(rows, OUTCOME)).collect()
+    compared = compare_arms(spark.createDataFrame(rows, OUTCOME), "experiment_id")
+    (verdict,) = verdicts(experiments, compared).collect()
     assert (verdict.uplift, verdict.z, verdict.success) == (shift, pytest.approx(z), success)
 
 

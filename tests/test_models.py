@@ -14,7 +14,7 @@ from vitrine.models.layouts import FeatureVector
 from vitrine.models.pmml import ModelDocument, ModelFileError, Sample, read_document, write_document
 from vitrine.models.scoring import margin, score, staged_margins
 from vitrine.models.store import verified_model
-from vitrine.operators.deciding import decide
+from vitrine.operators.decisions import decide
 from vitrine.plans.evaluation import permutation_importance
 from vitrine.plans.models import verify_model
 from vitrine.schemas import DEMOGRAPHIC_FEATURES

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tests.support import HUGE_KEY, START, rows_of, settings
 from vitrine.operators import skew
-from vitrine.operators.decisions import attribute_purchases, drop_resends
 from vitrine.operators.examples import with_folds
+from vitrine.operators.published import attribute_purchases, drop_resends
 from vitrine.operators.purchases import known_at_visit
 
 ROWS = 30_000

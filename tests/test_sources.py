@@ -5,13 +5,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import HUGE_KEY, rows_of, settings
+from tests.support import HUGE_KEY, final_plan, rows_of, settings
+from vitrine import workspace
 from vitrine.operators.training_files import check_lines, invalid_lines, last_rows, superseded_lines
 from vitrine.sources import csv_files
 from vitrine.sources.tables import save_partitions
-from vitrine.sources.upsert_table import UpsertTable
+from vitrine.sources.upsert_table import UpsertTable, summed
 from vitrine.streaming.replay import Replay
-from vitrine.workspace import shared_root
 
 LINE = "file_name string, line_no long, line_text string"
 
@@ -29,7 +29,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
 def test_long_files_are_unpacked_in_order(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_files, "LINES_PER_PIECE", 7)
     lines = sorted((f"X/{name}.csv", n, f"{name} {n}\r") for name in (1, 10) for n in range(1, 90))
-    csv_files.unpack_folders(spark.createDataFrame(lines[::-1], LINE), str(tmp_path), ["X"])
+    csv_files.unpack_folders(spark.createDataFrame(lines[::-1], LINE), str(tmp_path), {"X": ["a"]})
     found = rows_of(csv_files.read_lines(spark, str(tmp_path), "X"))
     assert [text for *_, text in found] == [text for *_, text in lines]
 
@@ -55,10 +55,7 @@ def test_each_line_gets_the_first_reason_that_applies(spark):
 
 @pytest.fixture
 def totals(spark, tmp_path):
-    def add(rows):
-        return rows.groupBy("key").agg(F.sum("n").alias("n"))
-
-    return UpsertTable(spark, str(tmp_path), "key long, n long", add, snapshot_every=3)
+    return UpsertTable(spark, str(tmp_path), "key long, n long", summed("key"), snapshot_every=3)
 
 
 def test_upserts_count_each_batch_once_across_snapshots(spark, totals):
@@ -94,7 +91,20 @@ def test_a_replay_delivers_each_row_once_and_in_order(spark, tmp_path):
     assert list(replay.deliveries()) == []
 
 
+@pytest.mark.parametrize("rows", [10, 11])
+def test_rows_are_broadcast_only_up_to_the_limit(spark, monkeypatch, rows):
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", 10)
+    table, keys = spark.range(100), spark.range(rows)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for joined in (
+            table.join(workspace.broadcast_if_small(keys), "id"),
+            workspace.narrow_to(table, keys).join(keys, "id"),
+        ):
+            assert ("Broadcast" in final_plan(joined)) == (rows <= 10)
+            assert joined.count() == rows
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_root(SimpleNamespace(sparkContext=context, conf={}))
+        workspace.shared_root(SimpleNamespace(sparkContext=context, conf={}))

@@ -150,6 +150,11 @@ def test_a_wide_range_of_values_gets_few_even_bins(spark):
     assert np.diff(wide) == pytest.approx([125e6] * 15, rel=0.05)
 
 
+def test_a_rare_value_can_be_split_from_a_common_one(spark):
+    rows = spark.range(1000).selectExpr("array(int(id > 0), int(id = 0)) AS features", "0 AS fold")
+    assert [list(own) for own in ValueCounts(rows, 2, max_bins=8).edges(held_out=1)] == [[0, 1]] * 2
+
+
 def test_blocks_survive_the_loss_of_their_cache(spark):
     def lose_caches() -> None:
         for rdd in spark.sparkContext._jsc.getPersistentRDDs().values():

@@ -5,7 +5,7 @@ import inspect
 import os
 from collections.abc import Sequence
 
-from vitrine.operators.deciding import ABSENCE_POLICIES
+from vitrine.operators.decisions import ABSENCE_POLICIES
 from vitrine.plans.catalog import JOBS
 from vitrine.session import DISK_STATE, start_session
 from vitrine.sources.tables import save_table

@@ -17,7 +17,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.operators.skew import running_sums
+from vitrine.operators.skew import hot_key_segments, running_sums
 from vitrine.schemas import DEMOGRAPHIC, DEMOGRAPHIC_FEATURES
 from vitrine.workspace import shuffle_width
 
@@ -117,7 +117,6 @@ def completed_pairs(waits: DataFrame) -> DataFrame:
         f"if(topic = '{DEMOGRAPHIC}', seq, next_seq) AS demographic_seq",
         f"if(topic = '{DEMOGRAPHIC}', next_seq, seq) AS history_seq",
         "uuid",
-        "segment",
         "arrived_at AS opened_at",
         "next_arrived_at AS completed_at",
         "next_topic AS completed_by",
@@ -127,9 +126,10 @@ def completed_pairs(waits: DataFrame) -> DataFrame:
 
 
 def number_pairs(pairs: DataFrame) -> DataFrame:
-    """Add ``pair_no``, which counts a customer's pairs from 1 in order of completion."""
-    numbered = running_sums(pairs, ["uuid"], ["demographic_seq"], {"pair_no": F.lit(1)})
-    return numbered.drop("pair_no_total")
+    """Add to stored pairs ``pair_no``, which counts a customer's from 1 in order of completion."""
+    placed = pairs.withColumn("segment", hot_key_segments(pairs, "uuid", "demographic_seq"))
+    numbered = running_sums(placed, ["uuid"], ["demographic_seq"], {"pair_no": F.lit(1)})
+    return numbered.select(*pairs.columns, "pair_no")
 
 
 def still_waiting(waits: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vitrine.workspace import shuffle_width
 
 # The segment of a key whose rows all stay together, and which therefore needs no summary.
-UNSPLIT = -1
+UNSPLIT = -(2**31)
 
 _PIECES_PER_TASK = 4
 _SAMPLE_ROWS_PER_TASK = 100
@@ -92,27 +92,28 @@ def running_sums(
 ) -> DataFrame:
     """Add each amount's sum per key up to this row as NAME, and over all rows as NAME_total.
 
-    ``rows`` is read twice and needs a ``segment`` that never falls along ``order``.
+    ``rows`` needs a ``segment`` that never falls along ``order``. Split keys are read twice.
     """
-    whole = Window.partitionBy(*keys)
+    whole, own = Window.partitionBy(*keys), Window.partitionBy(*keys, "segment")
     earlier = whole.orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
-    within = Window.partitionBy(*keys, "segment").orderBy(*order)
-    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = (
-        rows.groupBy(*keys, "segment")
+    so_far = own.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summaries = (
+        rows.where(F.col("segment") != UNSPLIT)
+        .groupBy(*keys, "segment")
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
         .select(
             *keys,
             "segment",
-            F.struct(*(F.sum(name).over(earlier).alias(name) for name in amounts)).alias("offset"),
-            *(F.sum(name).over(whole).alias(f"{name}_total") for name in amounts),
+            F.struct(*(F.sum(name).over(earlier).alias(name) for name in amounts)).alias("before"),
+            F.struct(*(F.sum(name).over(whole).alias(name) for name in amounts)).alias("overall"),
         )
     )
-    sums = {
-        name: F.sum(amount).over(so_far) + F.coalesce(f"offset.{name}", F.lit(0))
-        for name, amount in amounts.items()
-    }
-    return rows.join(offsets, [*keys, "segment"]).withColumns(sums).drop("offset")
+    sums = {}
+    for name, amount in amounts.items():
+        sums[name] = F.sum(amount).over(so_far) + F.coalesce(f"before.{name}", F.lit(0))
+        sums[f"{name}_total"] = F.coalesce(f"overall.{name}", F.sum(amount).over(own))
+    joined = rows.join(summaries, [*keys, "segment"], "left")
+    return joined.withColumns(sums).drop("before", "overall")
 
 
 def preceding_max(

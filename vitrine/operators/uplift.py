@@ -1,7 +1,4 @@
-"""A/B tests: enrolling customers, totalling their spend and comparing the two arms.
-
-Functions that take ``deliveries`` read the raw purchases, in which a purchase may be repeated.
-"""
+"""Sizing an A/B test and comparing the spend of its two arms."""
 
 from collections.abc import Iterator
 
@@ -10,11 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.stats import even_split_chi2, normal_quantile, required_size
-from vitrine.operators.purchases import payments
-from vitrine.operators.skew import hot_keys, salted_join
-
-ARMS = ("control", "treatment")
+from vitrine.functions.stats import normal_quantile, required_size
+from vitrine.operators.participants import purchases_during
+from vitrine.schemas import ARMS
 
 # The default design: one-sided significance, power, wanted uplift and assumed deviation of spend.
 SIGNIFICANCE = 0.05
@@ -22,73 +17,6 @@ POWER = 0.8
 EFFECT_DOLLARS = 0.7
 SIGMA_DOLLARS = 15.0
 
-# The chi-squared value with one degree of freedom that is exceeded with probability 0.001.
-_CHI2_AT_1_PER_MILLE = 10.828
-
-_DURING = "purchased_at >= entered_at AND purchased_at < ends_at"
-
-
-def enrol_visitors(visits: DataFrame, experiments: DataFrame) -> DataFrame:
-    """Enrol each visitor, at their first visit, in every experiment that is running.
-
-    The arm depends only on token and customer, so it is the same whenever it is computed.
-    """
-    days = experiments.selectExpr("*", "explode(sequence(date(starts_at), date(ends_at))) AS day")
-    arm = "if(md5(concat(token, ':', uuid)) < '8', 'treatment', 'control') AS arm"
-    return (
-        visits.selectExpr("uuid", "arrived_at", "date(arrived_at) AS day")
-        .join(days, "day")
-        .where("arrived_at >= starts_at AND arrived_at < ends_at")
-        .groupBy("experiment_id", "token", "uuid")
-        .agg(F.min("arrived_at").alias("enrolled_at"))
-        .selectExpr("experiment_id", "uuid", arm, "enrolled_at")
-    )
-
-
-def _enrolled(experiments: DataFrame, enrolments: DataFrame) -> DataFrame:
-    """One row per experiment and enrolled customer; ``arm`` is null unless it is unambiguous."""
-    entries = enrolments.groupBy("experiment_id", "uuid").agg(
-        *(F.expr(f"min(if(arm = '{arm}', enrolled_at, NULL)) AS {arm}") for arm in ARMS)
-    )
-    return entries.selectExpr(
-        "experiment_id",
-        "uuid",
-        "int(control IS NOT NULL) + int(treatment IS NOT NULL) AS n_arms",
-        "if(n_arms = 1, nvl2(control, 'control', 'treatment'), NULL) AS arm",
-        "coalesce(control, treatment) AS entered_at",
-    ).join(experiments.select("experiment_id", "token", "starts_at", "ends_at"), "experiment_id")
-
-
-def find_participants(experiments: DataFrame, enrolments: DataFrame) -> DataFrame:
-    """The customers enrolled in exactly one of an experiment's two arms, and since when."""
-    return _enrolled(experiments, enrolments).where("n_arms = 1").drop("n_arms")
-
-
-def _purchases_of(participants: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Each participant's distinct purchases. Those of a shared account are joined in all tasks."""
-    hot = hot_keys(deliveries, "uuid")
-    return salted_join(payments(deliveries), participants, ["uuid"], hot, spread_by="purchase_id")
-
-
-def purchases_during(participants: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Each participant's purchases from their entry until the experiment ends."""
-    return _purchases_of(participants, deliveries).where(_DURING)
-
-
-def total_spend(participants: DataFrame, deliveries: DataFrame, prior: bool = False) -> DataFrame:
-    """One row per participant with ``n_purchases``, ``spend`` and on request ``prior_spend``."""
-    periods = {"spend": _DURING} | ({"prior_spend": "purchased_at < starts_at"} if prior else {})
-    matched = _purchases_of(participants, deliveries).where(" OR ".join(periods.values()))
-    totals = (
-        F.expr(f"coalesce(sum(if({period}, amount, NULL)), 0) AS {name}")
-        for name, period in periods.items()
-    )
-    return (
-        matched.unionByName(participants, allowMissingColumns=True)
-        .groupBy("experiment_id", "uuid", "arm", "entered_at")
-        .agg(F.expr(f"count_if({_DURING}) AS n_purchases"), *totals)
-    )
-
 
 def _per_arm(**aggregates: str) -> list[Column]:
     return [
@@ -116,14 +44,44 @@ def compare_arms(outcomes: DataFrame, *by: str) -> DataFrame:
     return _z_test(outcomes.groupBy(*by).agg(*moments), *by)
 
 
+def cents_spent() -> Column:
+    """The aggregate ``cents`` of some purchases."""
+    return F.expr("coalesce(sum(bigint(amount * 100)), 0) AS cents")
+
+
+def added_square(earlier_cents: str) -> Column:
+    """By how much a participant's squared spend grows when ``cents`` are added to earlier ones."""
+    return F.expr(f"cast(cents AS decimal(18)) * (2 * ({earlier_cents}) + cents) AS squares")
+
+
+def compare_totals(totals: DataFrame, *by: str) -> DataFrame:
+    """``compare_arms`` from rows that add up to each arm's ``n``, ``cents`` and ``squares``.
+
+    Such totals can be kept by increments. They are whole numbers, so the variance that follows
+    from them suffers no cancellation.
+    """
+    sums = _per_arm(n="sum(n)", cents="sum(cents)", squares="sum(squares)")
+    moments = totals.groupBy(*by).agg(*sums).fillna(0)
+    for arm in ARMS:
+        n, cents = f"n_{arm}", f"cents_{arm}"
+        whole, rest = f"cast({cents} DIV {n} AS decimal(18))", f"({cents} % {n})"
+        deviations = f"double(squares_{arm} - {whole} * ({cents} + {rest})) - pow({rest}, 2) / {n}"
+        moments = moments.selectExpr(
+            "*",
+            f"try_divide({cents}, 100 * {n}) AS mean_{arm}",
+            f"if({n} > 1, ({deviations}) / ({n} - 1) / 10000, NULL) AS variance_{arm}",
+        )
+    return _z_test(moments, *by)
+
+
 def verdicts(
-    experiments: DataFrame, outcomes: DataFrame, sigma: float = SIGMA_DOLLARS
+    experiments: DataFrame, compared: DataFrame, sigma: float = SIGMA_DOLLARS
 ) -> DataFrame:
     """Per experiment: the size that it needs and has, and whether the treatment succeeded."""
     significance = F.col("significance")
     needed = required_size(sigma, F.col("effect_size"), significance, F.col("target_power"))
     succeeded = F.when(F.col("z") > normal_quantile(1 - significance), 1).otherwise(0)
-    tested = experiments.join(compare_arms(outcomes, "experiment_id"), "experiment_id", "left")
+    tested = experiments.join(compared, "experiment_id", "left")
     return tested.fillna(0, ["n_control", "n_treatment"]).select(
         "experiment_id",
         needed.alias("required_size"),
@@ -169,52 +127,29 @@ def daily_comparison(
 ) -> DataFrame:
     """Compare the arms as they stood at the end of each day of each experiment.
 
-    No row is repeated per day. Each day adds its change to the arm's size, sum of spend and sum of
-    squared spend. These are kept in whole cents, so the variance suffers no cancellation.
+    No participant is repeated per day: only each day's change to the arms' totals is passed on to
+    the days that follow.
     """
-    keys = ("experiment_id", "arm")
-    entries = participants.selectExpr(
-        *keys, "date(greatest(entered_at, starts_at)) AS as_of", "1 AS n"
-    )
-    spent_so_far = "sum(cents) OVER (PARTITION BY experiment_id, uuid ORDER BY as_of)"
+    keys = ("experiment_id", "arm", "ends_at")
+    entered_on = "date(greatest(entered_at, starts_at)) AS day"
+    entries = participants.selectExpr(*keys, entered_on, "1 AS n")
+    so_far = "sum(cents) OVER (PARTITION BY experiment_id, uuid ORDER BY day)"
     spending = (
         purchases_during(participants, deliveries)
-        .where("amount IS NOT NULL")
-        .groupBy(*keys, "uuid", F.expr("date(greatest(purchased_at, starts_at)) AS as_of"))
-        .agg(F.expr("sum(bigint(amount * 100)) AS cents"))
-        .selectExpr("*", f"cast(cents AS decimal(18)) * (2 * {spent_so_far} - cents) AS squares")
-    )
-    calendar = experiments.selectExpr(
-        "experiment_id", "explode(sequence(date(starts_at), date(ends_at) - 1)) AS as_of"
+        .groupBy(*keys, "uuid", F.expr("date(greatest(purchased_at, starts_at)) AS day"))
+        .agg(cents_spent())
+        .select("*", added_square(f"{so_far} - cents"))
     )
-    changes = (
-        calendar.unionByName(entries, allowMissingColumns=True)
+    totals = (
+        experiments.selectExpr("experiment_id", "ends_at", "date(starts_at) AS day")
+        .unionByName(entries, allowMissingColumns=True)
         .unionByName(spending, allowMissingColumns=True)
-        .groupBy("experiment_id", "as_of")
-        .agg(
-            F.expr("bool_or(arm IS NULL) AS running"),
-            *_per_arm(n="sum(n)", cents="sum(cents)", squares="sum(squares)"),
-        )
-        .where("running")
-    )
-    moments = changes.selectExpr(
-        "experiment_id",
-        "as_of",
-        *(
-            f"coalesce(sum({name}) OVER (PARTITION BY experiment_id ORDER BY as_of), 0) AS {name}"
-            for name in changes.drop("experiment_id", "as_of", "running").columns
-        ),
+        .where("day < date(ends_at)")
+        .groupBy(*keys, "day")
+        .agg(*(F.sum(name).alias(name) for name in ("n", "cents", "squares")))
+        .withColumn("as_of", F.expr("explode(sequence(day, date(ends_at) - 1))"))
     )
-    for arm in ARMS:
-        n, cents = f"n_{arm}", f"cents_{arm}"
-        whole, rest = f"cast({cents} DIV {n} AS decimal(18))", f"({cents} % {n})"
-        deviations = f"double(squares_{arm} - {whole} * ({cents} + {rest})) - pow({rest}, 2) / {n}"
-        moments = moments.selectExpr(
-            "*",
-            f"try_divide({cents}, 100 * {n}) AS mean_{arm}",
-            f"if({n} > 1, ({deviations}) / ({n} - 1) / 10000, NULL) AS variance_{arm}",
-        )
-    return _z_test(moments, "experiment_id", "as_of")
+    return compare_totals(totals, "experiment_id", "as_of")
 
 
 def bootstrap_uplift(outcomes: DataFrame, resamples: int = 1000, seed: int = 42) -> DataFrame:
@@ -265,31 +200,6 @@ def bootstrap_uplift(outcomes: DataFrame, resamples: int = 1000, seed: int = 42)
     )
 
 
-def health(experiments: DataFrame, enrolments: DataFrame) -> DataFrame:
-    """Per experiment: the balance of its arms, unusable enrolments and shared participants."""
-    by_start = "OVER (PARTITION BY uuid, arm IS NULL ORDER BY starts_at, experiment_id"
-    overlaps = f"""max(ends_at) {by_start} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-        > starts_at OR lead(starts_at) {by_start}) < ends_at AS overlapping"""
-    counts = (
-        _enrolled(experiments, enrolments)
-        .selectExpr("*", overlaps)
-        .groupBy("experiment_id")
-        .agg(
-            *_per_arm(n="count(*)"),
-            F.expr("count_if(n_arms = 2) AS both_arms"),
-            F.expr("count_if(n_arms = 0) AS no_arm"),
-            F.expr("count_if(n_arms = 1 AND overlapping) AS shared"),
-        )
-    )
-    return (
-        experiments.select("experiment_id")
-        .join(counts, "experiment_id", "left")
-        .fillna(0)
-        .withColumn("chi2", even_split_chi2(F.col("n_treatment"), F.col("n_control")))
-        .withColumn("uneven", F.coalesce(F.col("chi2") > _CHI2_AT_1_PER_MILLE, F.lit(False)))
-    )
-
-
 def size_by_segment(customers: DataFrame, purchases: DataFrame, segment: str) -> DataFrame:
     """Customers per arm under the default design, per segment and for 'all', from past spend."""
     totals = purchases.groupBy("uuid").agg(F.sum("amount").cast("double").alias("spend"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.models.scoring import score
-from vitrine.operators import decisions
+from vitrine.operators import published
 from vitrine.operators.examples import usable_labels
 from vitrine.operators.messages import coerce_decisions, message_schema, to_message
 from vitrine.operators.purchases import payments
@@ -88,12 +88,12 @@ def live_accuracy_stream(
 
 def daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many customers were shown the category per day and in the week up to it."""
-    return decisions.reach(valid_messages(spark, data_dir, PREDICTION))
+    return published.reach(valid_messages(spark, data_dir, PREDICTION))
 
 
 def spend_by_decision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link decisions to experiments by token: who got one, and what the shown and hidden spent."""
-    return decisions.spend_per_decision(
+    return published.spend_per_decision(
         outcomes(spark, data_dir),
         valid_messages(spark, data_dir, PREDICTION),
         read_table(spark, data_dir, "experiments"),
@@ -102,8 +102,8 @@ def spend_by_decision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decision_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit each purchase to the decision in force for its buyer, giving each one an outcome."""
-    published = materialize(valid_messages(spark, data_dir, PREDICTION))
+    decisions = materialize(valid_messages(spark, data_dir, PREDICTION))
     deliveries = read_table(spark, data_dir, "purchases")
-    events = deliveries.select("uuid", "purchased_at").union(published.select("uuid", "arrived_at"))
+    events = deliveries.select("uuid", "purchased_at").union(decisions.select("uuid", "arrived_at"))
     segment = hot_key_segments(events, "uuid", "purchased_at")
-    return decisions.attribute_purchases(published, payments(deliveries), segment)
+    return published.attribute_purchases(decisions, payments(deliveries), segment)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.audiences import gender
-from vitrine.operators import experiments as ab
+from vitrine.operators import uplift
+from vitrine.operators.participants import health
 from vitrine.operators.purchases import payments
 from vitrine.plans.inputs import outcomes, participants, replayed_log, replayed_purchases
 from vitrine.schemas import DEMOGRAPHIC
@@ -31,7 +32,7 @@ def sample_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size an experiment per gender from how much spend varied before any experiment began."""
     first_start = _experiments(spark, data_dir).select(F.min("starts_at")).scalar()
     earlier = read_table(spark, data_dir, "purchases").where(F.col("purchased_at") < first_start)
-    return ab.size_by_segment(_genders(spark, data_dir), payments(earlier), "gender")
+    return uplift.size_by_segment(_genders(spark, data_dir), payments(earlier), "gender")
 
 
 def assign_arms(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -54,7 +55,8 @@ def experiment_readout(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write each experiment's required and actual size, its uplift and whether it succeeded."""
-    verdicts = ab.verdicts(_experiments(spark, data_dir), outcomes(spark, data_dir))
+    compared = uplift.compare_arms(outcomes(spark, data_dir), "experiment_id")
+    verdicts = uplift.verdicts(_experiments(spark, data_dir), compared)
     return save_table(verdicts, f"{job_folder(spark, output_dir)}/verdicts")
 
 
@@ -72,26 +74,26 @@ def experiment_verdict_stream(
 def experiment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each experiment's size, uplift and test statistic as they build up day by day."""
     enrolled, deliveries = participants(spark, data_dir), read_table(spark, data_dir, "purchases")
-    return ab.daily_comparison(_experiments(spark, data_dir), enrolled, deliveries)
+    return uplift.daily_comparison(_experiments(spark, data_dir), enrolled, deliveries)
 
 
 def experiment_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for whom the treatment works, by repeating each experiment's test per gender."""
     described = outcomes(spark, data_dir).join(_genders(spark, data_dir), "uuid", "left")
-    return ab.compare_arms(described.fillna("other", "gender"), "experiment_id", "gender")
+    return uplift.compare_arms(described.fillna("other", "gender"), "experiment_id", "gender")
 
 
 def experiment_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that experiments can be trusted: even arms, nobody in both, few shared participants."""
-    return ab.health(_experiments(spark, data_dir), read_table(spark, data_dir, "enrolments"))
+    return health(_experiments(spark, data_dir), read_table(spark, data_dir, "enrolments"))
 
 
 def experiment_adjusted_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sharpen each experiment's test by removing the part of spend that earlier spend explains."""
-    adjusted = ab.adjusted_comparison(outcomes(spark, data_dir, prior=True))
+    adjusted = uplift.adjusted_comparison(outcomes(spark, data_dir, prior=True))
     return adjusted.select("experiment_id", "theta", "uplift", "z")
 
 
 def uplift_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put a resampled 95% interval around each uplift, since spend is far from normal."""
-    return ab.bootstrap_uplift(outcomes(spark, data_dir))
+    return uplift.bootstrap_uplift(outcomes(spark, data_dir))

@@ -10,9 +10,9 @@ from vitrine.functions.clock import moment, week_start
 from vitrine.models.ensemble import TreeEnsemble, load_models
 from vitrine.models.store import document_text, verified_model
 from vitrine.operators.examples import feature_vectors, label_examples, with_folds
-from vitrine.operators.experiments import find_participants, total_spend
 from vitrine.operators.messages import accepted, parse, rejected, without_valid_text
 from vitrine.operators.pairing import completed_pairs, trace_waits
+from vitrine.operators.participants import find_participants, total_spend
 from vitrine.operators.skew import equal_segments
 from vitrine.schemas import CSV_HEADERS, INPUT_TOPICS
 from vitrine.sources import files

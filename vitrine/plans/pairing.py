@@ -39,7 +39,7 @@ def pair_streams(spark: SparkSession, data_dir: str, output_dir: str | None = No
     folder = job_folder(spark, output_dir)
 
     def store(pairs: DataFrame, batch_id: int) -> None:
-        append_batch(pairs.drop("segment"), f"{folder}/pairs", batch_id)
+        append_batch(pairs, f"{folder}/pairs", batch_id)
 
     replay, stream = replayed_log(spark, data_dir, folder, *INPUT_TOPICS)
     replay.run(each_paired_batch(stream, folder, store))
@@ -63,7 +63,7 @@ def pair_streams_expiring(
 def pair_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reproduce the live pairing in batch, numbering each customer's pairs and timing the waits."""
     described = ["completed_by", "wait_ms"]
-    pairs = logged_pairs(spark, data_dir).select(*pairing.PAIR_KEY, "segment", *described)
+    pairs = logged_pairs(spark, data_dir).select(*pairing.PAIR_KEY, *described)
     return pairing.number_pairs(materialize(pairs)).select(*pairing.PAIR_KEY, "pair_no", *described)
 
 
@@ -76,7 +76,7 @@ def pair_incremental(
     for monday, messages in logged_weeks(spark, data_dir, folder):
         run = monday.toordinal()
         ended = pair_increment(messages, equal_segments(messages, "seq"), waiting, run)
-        append_batch(pairing.completed_pairs(ended).drop("segment"), f"{folder}/pairs", run)
+        append_batch(pairing.completed_pairs(ended), f"{folder}/pairs", run)
     return read_batches(spark, f"{folder}/pairs", _STORED_PAIR).select(
         *pairing.PAIR_KEY,
         week_start("completed_at").alias("week_start"),

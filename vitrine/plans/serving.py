@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.clock import moment
 from vitrine.models.pmml import ModelFileError
-from vitrine.operators.deciding import decide
+from vitrine.operators.decisions import decide
 from vitrine.operators.pairing import PAIR_KEY, completed_pairs, trace_waits
 from vitrine.operators.skew import equal_segments
 from vitrine.plans.inputs import (

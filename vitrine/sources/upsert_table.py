@@ -17,12 +17,22 @@ def newest_wins(*keys: str) -> Merge:
     """The merge rule under which a key's row replaces those of earlier batches."""
 
     def merge(rows: DataFrame) -> DataFrame:
-        values = [name for name in rows.columns if name not in (*keys, "batch")]
+        values = rows.drop(*keys, "batch").columns
         return rows.groupBy(*keys).agg(*(F.max_by(name, "batch").alias(name) for name in values))
 
     return merge
 
 
+def summed(*keys: str) -> Merge:
+    """The merge rule under which a key's rows add up."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        values = rows.drop(*keys, "batch").columns
+        return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in values))
+
+    return merge
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """A keyed table to which each batch writes only its own rows.

@@ -4,14 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from vitrine.operators.experiments import enrol_visitors, purchases_during, verdicts
+from vitrine.operators.participants import enrol_visitors, purchases_during
+from vitrine.operators.uplift import added_square, cents_spent, compare_totals, verdicts
 from vitrine.schemas import DEMOGRAPHIC
 from vitrine.sources.tables import read_saved, save_table
-from vitrine.sources.upsert_table import UpsertTable
+from vitrine.sources.upsert_table import UpsertTable, summed
 from vitrine.streaming.customers import first_deliveries
 from vitrine.streaming.intake import each_batch, each_valid_batch
-from vitrine.workspace import materialize
+from vitrine.workspace import materialize, narrow_to
 
+_PARTICIPANT = ["experiment_id", "uuid"]
+_SPEND = "experiment_id bigint, uuid bigint, arm string, cents bigint"
+_TOTALS = "experiment_id bigint, arm string, n bigint, cents bigint, squares decimal(38,0)"
 _VERDICT = (
     "experiment_id bigint, n_control bigint, n_treatment bigint,"
     " uplift double, z double, success int"
@@ -29,32 +33,40 @@ def enrol_live(stream: DataFrame, experiments: DataFrame, work_dir: str) -> Data
     table = assignment_table(stream.sparkSession, work_dir)
 
     def enrol(visits: DataFrame, batch_id: int) -> None:
-        visitors, known = enrol_visitors(visits, experiments), table.read(before=batch_id)
-        table.upsert(visitors.join(known, ["experiment_id", "uuid"], "left_anti"), batch_id)
+        known = narrow_to(table.read(before=batch_id), visits.select("uuid"))
+        new = enrol_visitors(visits, experiments).join(known, _PARTICIPANT, "left_anti")
+        table.upsert(new, batch_id)
 
     return each_valid_batch(stream, [DEMOGRAPHIC], work_dir, enrol)
 
 
-def _add_spend(rows: DataFrame) -> DataFrame:
-    total = F.sum("spend").cast("decimal(20,2)").alias("spend")
-    return rows.groupBy("experiment_id", "uuid").agg(total)
-
-
 def maintain_verdicts(
     deliveries: DataFrame, experiments: DataFrame, participants: DataFrame, work_dir: str
 ) -> DataStreamWriter:
-    """Add a purchase stream to each participant's spend, and refresh the table ``verdicts``."""
-    schema = "experiment_id bigint, uuid bigint, spend decimal(20,2)"
-    spend = UpsertTable(deliveries.sparkSession, f"{work_dir}/spend", schema, _add_spend)
+    """Add a purchase stream to each arm's totals, and refresh the table ``verdicts``.
+
+    A batch looks up the earlier spend of its own buyers only, which the variances need.
+    """
+    spark = deliveries.sparkSession
+    spend = UpsertTable(spark, f"{work_dir}/spend", _SPEND, summed(*_PARTICIPANT, "arm"))
+    totals = UpsertTable(spark, f"{work_dir}/totals", _TOTALS, summed("experiment_id", "arm"))
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         purchases = materialize(batch)
         if batch_id and purchases.isEmpty():
             return
-        counted = purchases_during(participants, purchases).withColumnRenamed("amount", "spend")
-        spend.upsert(_add_spend(counted), batch_id)
-        outcomes = participants.join(spend.read(), ["experiment_id", "uuid"], "left")
-        current = verdicts(experiments, outcomes.fillna(0, "spend"))
+        counted = purchases_during(narrow_to(participants, purchases.select("uuid")), purchases)
+        added = spend.upsert(counted.groupBy(*_PARTICIPANT, "arm").agg(cents_spent()), batch_id)
+        stored = spend.read(before=batch_id, keys=added.select(_PARTICIPANT))
+        earlier = stored.selectExpr(*_PARTICIPANT, "cents AS earlier")
+        changes = added.join(earlier, _PARTICIPANT, "left").select(
+            "experiment_id", "arm", F.expr("0 AS n"), "cents", added_square("coalesce(earlier, 0)")
+        )
+        if batch_id == 0:
+            entries = participants.selectExpr("experiment_id", "arm", "1 AS n")
+            changes = changes.unionByName(entries, allowMissingColumns=True)
+        totals.upsert(totals.merge(changes), batch_id)
+        current = verdicts(experiments, compare_totals(totals.read(), "experiment_id"))
         save_table(current.where("n_control + n_treatment > 0"), f"{work_dir}/verdicts")
 
     priced = deliveries.where("uuid IS NOT NULL AND amount IS NOT NULL").drop("category")

@@ -5,18 +5,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from vitrine.functions.clock import as_instant, as_utc, moment
-from vitrine.operators.decisions import (
+from vitrine.operators.messages import accepted, message_schema, parse
+from vitrine.operators.published import (
     RESEND_WINDOW,
     check_against_labels,
     drop_resends,
     merge_latest,
 )
-from vitrine.operators.messages import accepted, message_schema, parse
 from vitrine.operators.skew import hot_key_segments
 from vitrine.schemas import PREDICTION
 from vitrine.sources.tables import append_batch, read_batch
-from vitrine.sources.upsert_table import UpsertTable, newest_wins
+from vitrine.sources.upsert_table import UpsertTable, newest_wins, summed
 from vitrine.streaming.intake import each_batch, each_valid_batch
+from vitrine.workspace import narrow_to
 
 # How far arrival times may run backwards before an hour's counts are closed.
 ARRIVAL_DISORDER = "1 day"
@@ -83,15 +84,10 @@ def maintain_show_rates(stream: DataFrame, work_dir: str) -> DataStreamWriter:
     return each_batch(hours, work_dir, table.upsert).outputMode("update")
 
 
-def _add_checks(rows: DataFrame) -> DataFrame:
-    totals = (F.sum(name).alias(name) for name in ("decisions", "labelled", "correct"))
-    return rows.groupBy("token", "arrived_on").agg(*totals)
-
-
 def accuracy_table(spark: SparkSession, work_dir: str) -> UpsertTable:
     """Decisions per token and day: all, those with a known label, and the correct ones."""
     schema = "token string, arrived_on date, decisions bigint, labelled bigint, correct bigint"
-    return UpsertTable(spark, f"{work_dir}/daily_accuracy", schema, _add_checks)
+    return UpsertTable(spark, f"{work_dir}/daily_accuracy", schema, summed("token", "arrived_on"))
 
 
 def maintain_accuracy(stream: DataFrame, labels: DataFrame, work_dir: str) -> DataStreamWriter:
@@ -99,6 +95,7 @@ def maintain_accuracy(stream: DataFrame, labels: DataFrame, work_dir: str) -> Da
     table = accuracy_table(stream.sparkSession, work_dir)
 
     def check(decisions: DataFrame, batch_id: int) -> None:
-        table.upsert(check_against_labels(decisions, labels), batch_id)
+        known = narrow_to(labels, decisions.selectExpr("uuid AS idx"))
+        table.upsert(check_against_labels(decisions, known), batch_id)
 
     return each_valid_batch(stream, [PREDICTION], work_dir, check)

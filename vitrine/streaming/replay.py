@@ -72,5 +72,9 @@ class Replay:
 
         Without a new one it still starts once, in case it had failed on the last.
         """
-        if not [drain(job) for _ in self.deliveries(only, at_least)]:
+        started = False
+        for _ in self.deliveries(only, at_least):
+            drain(job)
+            started = True
+        if not started:
             drain(job)

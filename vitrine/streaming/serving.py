@@ -10,7 +10,7 @@ from vitrine.models.ensemble import TreeEnsemble
 from vitrine.models.layouts import PairFeatures
 from vitrine.models.scoring import margin
 from vitrine.models.store import load_model_file
-from vitrine.operators.deciding import decide
+from vitrine.operators.decisions import decide
 from vitrine.operators.pairing import PAIR_KEY
 from vitrine.schemas import DEMOGRAPHIC, HISTORY
 from vitrine.sources.tables import append_batch, read_batches

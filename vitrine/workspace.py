@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_ROWS = 1_000_000
 _BATCH_ROWS_PER_TASK = 1_000_000
 
 
@@ -49,7 +49,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Narrow ``rows``, computed once and marked for broadcast only if they turn out to be few."""
     stored = materialize(rows)
-    return F.broadcast(stored) if stored.count() <= _MAX_BROADCAST_ROWS else stored
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+
+
+def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """A large table before a join with a stored micro-batch, whose join columns are ``keys``.
+
+    If the batch turns out small enough to broadcast, the rows that it cannot match are dropped in
+    the scan, so that they are not shuffled again for every batch.
+    """
+    if keys.count() > MAX_BROADCAST_ROWS:
+        return table
+    return table.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
 def shuffle_width(spark: SparkSession) -> int:
