@@ -78,6 +78,7 @@ def accuracy_on_test_split(spark, predictions, data_dir: str) -> float:
     return labelled.selectExpr("avg(int(prediction = label))").first()[0]
 
 
+@pytest.mark.slow
 def test_auditable_boosting_equals_the_plain_algorithm(spark, tmp_path):
     rows = sorted(some_examples())
     values = np.array([[value or 0 for value in row[1]] for row in rows])
@@ -197,6 +198,7 @@ def test_a_converted_pipeline_gives_the_probabilities_of_mllib(spark, tmp_path):
     assert found == [(idx, pytest.approx(both[1], abs=1e-12)) for idx, both in expected]
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize(
     "job", [training.train_boosted, training.train_forest, training.train_pipeline]
 )
@@ -209,6 +211,7 @@ def test_trained_models_predict_all_test_customers_well(spark, small_tables, job
     assert accuracy_on_test_split(spark, predictions, small_tables) >= 0.66
 
 
+@pytest.mark.slow
 def test_both_learners_beat_the_majority(spark, small_tables, tmp_path):
     compared = training.compare_learners(spark, small_tables, str(tmp_path))
     boosted, forest, majority = sorted(compared.collect())
@@ -217,6 +220,7 @@ def test_both_learners_beat_the_majority(spark, small_tables, tmp_path):
     assert spark.read.parquet(str(tmp_path / "reports")).count() == 2 * 5
 
 
+@pytest.mark.slow
 def test_the_whole_grid_is_scored(spark, small_tables):
     scores = sorted(training.tune_grid(spark, small_tables).collect())
     settings = [(rate, depth, n) for rate in (0.05, 0.1) for depth in (4, 6) for n in (100, 200)]
@@ -226,12 +230,14 @@ def test_the_whole_grid_is_scored(spark, small_tables):
     assert sum(row.is_best for row in scores) == 1
 
 
+@pytest.mark.slow
 def test_the_tuned_export_predicts_the_test_files_well(spark, small_tables):
     predictions = training.train_tune_export(spark, small_tables)
     assert predictions.select("trees", "depth", "rate").distinct().count() == 1
     assert predictions.selectExpr("avg(int(prediction = label))").first()[0] >= 0.65
 
 
+@pytest.mark.slow
 def test_a_trained_model_decides_well_on_the_live_topics(spark, small_tables):
     decisions = training.train_and_serve(spark, small_tables)
     predictions = decisions.selectExpr("uuid AS idx", "value AS prediction")

@@ -26,7 +26,10 @@ from vitrine.workspace import job_folder, materialize
 def write_predictions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_name: str = "champion"
 ) -> DataFrame:
-    """Write a decision for each treated customer as JSON lines with the experiment's token."""
+    """Write a decision for each treated customer as JSON lines with the experiment's token.
+
+    Returns the written messages, one per experiment and treated participant who has features.
+    """
     path = f"{job_folder(spark, output_dir)}/predictions"
     treated = participants(spark, data_dir).where("arm = 'treatment'")
     described = treated.join(customers(spark, data_dir).withColumnRenamed("idx", "uuid"), "uuid")
@@ -39,14 +42,21 @@ def write_predictions(
 
 
 def coerce_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read each published decision as an integer, falling back to 0 where that is not possible."""
+    """Read each published decision as an integer, falling back to 0 where that is not possible.
+
+    Any JSON object with a usable uuid gives a row. ``defaulted`` marks the fallbacks.
+    """
     return coerce_decisions(spread(read_log(spark, data_dir, PREDICTION), "seq"))
 
 
 def drop_resent_predictions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Remove from the prediction stream the repeats that at-least-once publishing leaves."""
+    """Remove from the prediction stream the repeats that at-least-once publishing leaves.
+
+    A repeat has the value of its customer's previous message under that token, at most a minute
+    later. Returns all other valid messages.
+    """
     folder = job_folder(spark, output_dir)
     replay, stream = replayed_log(spark, data_dir, folder, PREDICTION)
     replay.run(monitoring.remove_resends(stream, folder))
@@ -57,7 +67,10 @@ def drop_resent_predictions(
 def latest_decisions_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the table that the website looks up: each customer's current decision per token."""
+    """Keep the table that the website looks up: each customer's current decision per token.
+
+    The message with the greatest seq wins, in whichever order the messages come.
+    """
     folder = job_folder(spark, output_dir)
     replay, stream = replayed_log(spark, data_dir, folder, PREDICTION)
     replay.run(monitoring.maintain_lookup(stream, folder))
@@ -67,7 +80,10 @@ def latest_decisions_upsert(
 def show_rate_hourly_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Monitor each deployment's volume and its share of show decisions hour by hour."""
+    """Monitor each deployment's volume and its share of show decisions hour by hour.
+
+    Returns one row per token and clock hour. Only a value of exactly 1 counts as shown.
+    """
     folder = job_folder(spark, output_dir)
     replay, stream = replayed_log(spark, data_dir, folder, PREDICTION)
     replay.run(monitoring.maintain_show_rates(stream, folder))
@@ -77,7 +93,10 @@ def show_rate_hourly_stream(
 def live_accuracy_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Monitor the daily accuracy of the prediction stream against the known labels."""
+    """Monitor the daily accuracy of the prediction stream against the known labels.
+
+    Returns one row per token and day. Accuracy is null if no decision of that day has a label.
+    """
     folder = job_folder(spark, output_dir)
     replay, stream = replayed_log(spark, data_dir, folder, PREDICTION)
     labels = materialize(usable_labels(read_table(spark, data_dir, "session_labels")))
@@ -87,12 +106,18 @@ def live_accuracy_stream(
 
 
 def daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many customers were shown the category per day and in the week up to it."""
+    """Estimate how many customers were shown the category per day and in the week up to it.
+
+    Returns one row per token and day with a show. The estimates are typically within 1%.
+    """
     return published.reach(valid_messages(spark, data_dir, PREDICTION))
 
 
 def spend_by_decision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link decisions to experiments by token: who got one, and what the shown and hidden spent."""
+    """Link decisions to experiments by token: who got one, and what the shown and hidden spent.
+
+    A participant's first decision counts. Returns one row per experiment, arm and decision.
+    """
     return published.spend_per_decision(
         outcomes(spark, data_dir),
         valid_messages(spark, data_dir, PREDICTION),
@@ -101,7 +126,10 @@ def spend_by_decision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decision_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit each purchase to the decision in force for its buyer, giving each one an outcome."""
+    """Credit each purchase to the decision in force for its buyer, giving each one an outcome.
+
+    A decision is in force until its customer's next one. Returns one row per valid decision.
+    """
     decisions = materialize(valid_messages(spark, data_dir, PREDICTION))
     deliveries = read_table(spark, data_dir, "purchases")
     events = deliveries.select("uuid", "purchased_at").union(decisions.select("uuid", "arrived_at"))

@@ -48,14 +48,20 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test for every two stored models whether one is really better on the same test examples."""
+    """Test for every two stored models whether one is really better on the same test examples.
+
+    ``better`` names a model only if McNemar's test is significant at the 5% level.
+    """
     models = stored_models(spark, data_dir)
     margins = {name: margin(model) for name, model in models.items()}
     return metrics.disagreement(examples(spark, data_dir, "test"), margins)
 
 
 def best_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose among the stored models by their mean accuracy over the three training folds."""
+    """Choose among the stored models by their mean accuracy over the three training folds.
+
+    Nothing is fitted. Returns one row per model; of equally good ones, the first by name is best.
+    """
     scored = score_each(folded_examples(spark, data_dir), stored_models(spark, data_dir))
     return metrics.fold_scores(scored, "model_name").drop("accuracies")
 
@@ -68,12 +74,18 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str, model_name: str = "champion") -> DataFrame:
-    """Show reach, precision and recall at every cut-off of a model, and mark the most accurate."""
+    """Show reach, precision and recall at every cut-off of a model, and mark the most accurate.
+
+    Returns one row per distinct test margin. Examples at or above it are shown.
+    """
     return metrics.cutoffs(_tested(spark, data_dir, model_name))
 
 
 def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check whether each stored model's probabilities match the observed share of label 1."""
+    """Check whether each stored model's probabilities match the observed share of label 1.
+
+    Returns one row per model and tenth of the probability range that holds test examples.
+    """
     return metrics.calibration(_tested(spark, data_dir), "model_name")
 
 
@@ -87,6 +99,9 @@ def segment_metrics(spark: SparkSession, data_dir: str, model_name: str = "champ
 def permutation_importance(
     spark: SparkSession, data_dir: str, model_name: str = "champion"
 ) -> DataFrame:
-    """Compute how much test accuracy a model would lose if one of its inputs were shuffled."""
+    """Compute how much test accuracy a model would lose if one of its inputs were shuffled.
+
+    Returns one row per input. An input that no tree tests loses exactly nothing.
+    """
     model = stored_model(spark, data_dir, model_name)
     return permutation_drops(examples(spark, data_dir, "test"), model)

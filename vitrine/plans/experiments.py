@@ -29,14 +29,20 @@ def _genders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size an experiment per gender from how much spend varied before any experiment began."""
+    """Size an experiment per gender from how much spend varied before any experiment began.
+
+    Returns the customers needed per arm under the default design, per gender and for 'all'.
+    """
     first_start = _experiments(spark, data_dir).select(F.min("starts_at")).scalar()
     earlier = read_table(spark, data_dir, "purchases").where(F.col("purchased_at") < first_start)
     return uplift.size_by_segment(_genders(spark, data_dir), payments(earlier), "gender")
 
 
 def assign_arms(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Enrol the stream of visitors into every running experiment, each with a stable arm."""
+    """Enrol the stream of visitors into every running experiment, each with a stable arm.
+
+    Returns one row per experiment and customer, enrolled at their first visit within its period.
+    """
     folder = job_folder(spark, output_dir)
     replay, stream = replayed_log(spark, data_dir, folder, DEMOGRAPHIC)
     replay.run(enrol_live(stream, _experiments(spark, data_dir), folder))
@@ -46,7 +52,10 @@ def assign_arms(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def experiment_outcomes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write each participant's arm and spend to a table partitioned by experiment."""
+    """Write each participant's arm and spend to a table partitioned by experiment.
+
+    Spend runs from the participant's first enrolment to the experiment's end, less any returns.
+    """
     rows = outcomes(spark, data_dir).withColumn("spend", F.col("spend").cast("decimal(20,2)"))
     return save_partitions(rows, f"{job_folder(spark, output_dir)}/outcomes", "experiment_id")
 
@@ -54,7 +63,10 @@ def experiment_outcomes(
 def experiment_readout(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write each experiment's required and actual size, its uplift and whether it succeeded."""
+    """Write each experiment's required and actual size, its uplift and whether it succeeded.
+
+    It succeeded if treatment outspent control in a one-sided z-test at its own significance.
+    """
     compared = uplift.compare_arms(outcomes(spark, data_dir), "experiment_id")
     verdicts = uplift.verdicts(_experiments(spark, data_dir), compared)
     return save_table(verdicts, f"{job_folder(spark, output_dir)}/verdicts")
@@ -63,7 +75,10 @@ def experiment_readout(
 def experiment_verdict_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep each experiment's verdict current from the purchase stream, across restarts."""
+    """Keep each experiment's verdict current from the purchase stream, across restarts.
+
+    Late purchases count and repeats do not, so the verdicts end as those of ``experiment_readout``.
+    """
     folder = job_folder(spark, output_dir)
     replay, stream = replayed_purchases(spark, data_dir, folder)
     enrolled = materialize(participants(spark, data_dir))
@@ -72,7 +87,10 @@ def experiment_verdict_stream(
 
 
 def experiment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each experiment's size, uplift and test statistic as they build up day by day."""
+    """Trace each experiment's size, uplift and test statistic as they build up day by day.
+
+    Returns one row per experiment and day of its period, as things stood at the end of that day.
+    """
     enrolled, deliveries = participants(spark, data_dir), read_table(spark, data_dir, "purchases")
     return uplift.daily_comparison(_experiments(spark, data_dir), enrolled, deliveries)
 
@@ -84,16 +102,26 @@ def experiment_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def experiment_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that experiments can be trusted: even arms, nobody in both, few shared participants."""
+    """Check that experiments can be trusted: even arms, nobody in both, few shared participants.
+
+    Returns one row per experiment. A participant is shared if they also take part in another
+    experiment whose period overlaps.
+    """
     return health(_experiments(spark, data_dir), read_table(spark, data_dir, "enrolments"))
 
 
 def experiment_adjusted_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sharpen each experiment's test by removing the part of spend that earlier spend explains."""
+    """Sharpen each experiment's test by removing the part of spend that earlier spend explains.
+
+    Returns one row per experiment with participants. ``theta`` is the slope on earlier spend.
+    """
     adjusted = uplift.adjusted_comparison(outcomes(spark, data_dir, prior=True))
     return adjusted.select("experiment_id", "theta", "uplift", "z")
 
 
 def uplift_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put a resampled 95% interval around each uplift, since spend is far from normal."""
+    """Put a resampled 95% interval around each uplift, since spend is far from normal.
+
+    Returns one row per experiment that has participants in both arms.
+    """
     return uplift.bootstrap_uplift(outcomes(spark, data_dir))

@@ -15,26 +15,39 @@ from vitrine.workspace import job_folder
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every feature of every pair: its demographics and its products, which win a clash."""
+    """List every feature of every pair: its demographics and its products, which win a clash.
+
+    Returns one row per pair and name, whether or not any model takes it.
+    """
     named = F.explode(features.feature_map()).alias("feature", "feature_value")
     return logged_pairs(spark, data_dir).select(*PAIR_KEY, named)
 
 
 def align_features(spark: SparkSession, data_dir: str, model_name: str = "pilot") -> DataFrame:
-    """List what each input of an exported model receives for every pair, raw and scaled."""
+    """List what each input of an exported model receives for every pair, raw and scaled.
+
+    Returns one row per pair and input, with nulls where the pair lacks it.
+    """
     model = exported_model(spark, data_dir, model_name)
     aligned = features.aligned_inputs(logged_pairs(spark, data_dir), model)
     return aligned.select(*PAIR_KEY, "input_no", "field_name", "raw_value", "scaled_value")
 
 
 def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which served features no model takes, and which model inputs are often absent."""
+    """Show which served features no model takes, and which model inputs are often absent.
+
+    Returns one row per name that some pair has or some stored model lists.
+    """
     models = read_table(spark, data_dir, "tree_models")
     return features.coverage(logged_pairs(spark, data_dir), models)
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per feature how far the served pairs have drifted from the training rows."""
+    """Measure per feature how far the served pairs have drifted from the training rows.
+
+    Ages are compared by decade and all other features by their values from 0 to 5. Absent counts
+    are 0. A population stability index above about 0.2 usually calls for retraining.
+    """
     return features.drift(customers(spark, data_dir, "train"), logged_pairs(spark, data_dir))
 
 
@@ -44,20 +57,29 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the table of examples: each customer's features with their label of 0 or 1."""
+    """Write the table of examples: each customer's features with their label of 0 or 1.
+
+    Rows are matched by key. ``label_orphans`` lists the customers who are left out.
+    """
     rows = examples(spark, data_dir)
     wide = rows.selectExpr("idx", "split", *CUSTOMER_FEATURES.unpack(), "label")
     return save_table(wide, f"{job_folder(spark, output_dir)}/examples")
 
 
 def label_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the customers who give no example because features or a usable label are lacking."""
+    """List the customers who give no example because features or a usable label are lacking.
+
+    The problem is the first that applies: 'no_features', 'no_label' or 'bad_label'.
+    """
     labels = read_table(spark, data_dir, "session_labels")
     return orphans(read_table(spark, data_dir, "session_features"), labels)
 
 
 def standardize(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Centre and scale all customers' features by the training rows alone, and save the scaler."""
+    """Centre and scale all customers' features by the training rows alone, and save the scaler.
+
+    Returns one row per customer. Nulls stay null, and a constant feature becomes 0.
+    """
     scaler = fit_scaler(customers(spark, data_dir, "train"), FEATURES)
     saved = save_table(scaler, f"{job_folder(spark, output_dir)}/scaler")
     scaled = apply_scaler(customers(spark, data_dir), saved)
@@ -65,10 +87,16 @@ def standardize(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divide the training examples into three stratified, unshuffled folds."""
+    """Divide the training examples into three stratified, unshuffled folds.
+
+    Within each label, a fold is a third of the examples in order of idx.
+    """
     return folded_examples(spark, data_dir).select("idx", "label", "fold")
 
 
 def fold_scalers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the scaler for each cross-validation fold, without the examples that it holds out."""
+    """Fit the scaler for each cross-validation fold, without the examples that it holds out.
+
+    Returns one row per fold and feature.
+    """
     return fit_fold_scalers(folded_examples(spark, data_dir), FEATURES, FOLDS).drop("position")

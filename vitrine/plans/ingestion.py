@@ -38,7 +38,10 @@ def _archive(spark: SparkSession, data_dir: str, output_dir: str | None, *topics
 def read_demographics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream the demographic topic into a table of typed records, quarantining invalid messages."""
+    """Stream the demographic topic into a table of typed records, quarantining invalid messages.
+
+    Returns one row per valid message. Resends stay, and impossible ages are kept as they are.
+    """
     records = _archive(spark, data_dir, output_dir, DEMOGRAPHIC)
     return records.select("seq", "uuid", "age", "man", "woman")
 
@@ -54,7 +57,10 @@ def read_histories(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def tag_union(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stream both input topics into one typed archive that keeps each record's topic."""
+    """Stream both input topics into one typed archive that keeps each record's topic.
+
+    Returns one row per valid message, unpaired. The other topic's columns are null.
+    """
     records = _archive(spark, data_dir, output_dir, *INPUT_TOPICS).selectExpr(
         "topic", "seq", "date(arrived_at) AS arrived_on", "uuid", "age", "man", "woman", "products"
     )
@@ -64,14 +70,20 @@ def tag_union(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 def validate_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Divide all three topics into a typed table and a quarantine, and return the quarantine."""
+    """Divide all three topics into a typed table and a quarantine, and return the quarantine.
+
+    The reason is the first that applies: 'empty', 'malformed', 'bad_key' or 'bad_field'.
+    """
     folder = job_folder(spark, output_dir)
     _, quarantine = divided_log(spark, data_dir, folder, *INPUT_TOPICS, PREDICTION)
     return quarantine
 
 
 def validate_strict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load each input topic all or nothing, and report which message stopped a load that failed."""
+    """Load each input topic all or nothing, and report which message stopped a load that failed.
+
+    Returns one row per topic. A refused topic is checked before writing, so it leaves no output.
+    """
     folder = job_folder(spark, output_dir)
 
     def load(topic: str) -> DataFrame:
@@ -93,14 +105,20 @@ def validate_strict(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def read_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the feature CSV files into a typed table with one row per split and customer."""
+    """Load the feature CSV files into a typed table with one row per split and customer.
+
+    A customer's last valid line wins as a whole. Invalid lines are quarantined.
+    """
     csv_dir = unpacked_files(spark, data_dir, *FEATURE_FOLDERS.values())
     table = f"{job_folder(spark, output_dir)}/features"
     return load_folders(spark, csv_dir, FEATURE_FOLDERS, table)
 
 
 def read_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the label CSV files into a typed table with one row per split and customer."""
+    """Load the label CSV files into a typed table with one row per split and customer.
+
+    A customer's last valid line wins, even if its label is empty. Invalid lines are quarantined.
+    """
     csv_dir = unpacked_files(spark, data_dir, *LABEL_FOLDERS.values())
     return load_folders(spark, csv_dir, LABEL_FOLDERS, f"{job_folder(spark, output_dir)}/labels")
 
@@ -108,7 +126,10 @@ def read_labels(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def validate_training_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Quarantine each line of the training files that is invalid or superseded, with the reason."""
+    """Quarantine each line of the training files that is invalid or superseded, with the reason.
+
+    The reason is the first that applies: 'cell_count', 'bad_key', 'bad_cell' or 'superseded'.
+    """
     lines = spread(read_table(spark, data_dir, "csv_lines"), "line_no").selectExpr(
         "*", "substring_index(file_name, '/', 1) AS folder"
     )

@@ -39,14 +39,20 @@ def import_model(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def verify_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Self-check each model file before deployment by replaying the sample records it carries."""
+    """Self-check each model file before deployment by replaying the sample records it carries.
+
+    Returns one row per file with its status: 'malformed', 'unsupported', 'mismatch' or 'ok'.
+    """
     imported = import_documents(read_table(spark, data_dir, "model_files"))
     counts = ("array_size(inputs) AS n_inputs", "n_trees", "n_samples", "mismatches")
     return imported.selectExpr("model_name", "status", *counts)
 
 
 def publish_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the stored models as files, and prove on all customers that the files decide alike."""
+    """Export the stored models as files, and prove on all customers that the files decide alike.
+
+    Returns one row per reloaded file. ``mismatches`` counts changed margins and should be 0.
+    """
     table = read_table(spark, data_dir, "tree_models")
     documents = export_documents(table, f"{job_folder(spark, output_dir)}/model_files")
     reloaded = materialize(import_documents(documents))
@@ -80,7 +86,10 @@ def publish_model(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def predict_batch(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_name: str = "champion"
 ) -> DataFrame:
-    """Score all customers with a stored model, and overwrite the table of scores."""
+    """Score all customers with a stored model, and overwrite the table of scores.
+
+    Returns one row per customer. A null feature is missing, not 0.
+    """
     model = stored_model(spark, data_dir, model_name)
     scored = score(customers(spark, data_dir), model)
     scores = scored.select("idx", "margin", "probability", "prediction")
@@ -88,12 +97,19 @@ def predict_batch(
 
 
 def score_imported(spark: SparkSession, data_dir: str, model_name: str = "live") -> DataFrame:
-    """Score all customers with a model file, once it has passed its self-check."""
+    """Score all customers with a model file, once it has passed its self-check.
+
+    Returns one row per customer. A null feature is missing, not 0.
+    """
     model = exported_model(spark, data_dir, model_name)
     scored = score(customers(spark, data_dir), model)
     return scored.selectExpr("idx", "margin", "probability", "prediction AS predicted_label")
 
 
 def score_missing_policies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per stored model how decisions change if absent inputs are missing, zero or an error."""
+    """Show per stored model how decisions change if absent inputs are missing, zero or an error.
+
+    ``incomplete`` counts the pairs that 'error' would refuse, and ``flipped`` those on which the
+    other two policies differ.
+    """
     return compare_absence_policies(logged_pairs(spark, data_dir), stored_models(spark, data_dir))

@@ -35,7 +35,10 @@ _STORED_PAIR = (
 
 
 def pair_streams(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Pair the two input streams by customer, appending each pair to a table when it completes."""
+    """Pair the two input streams by customer, appending each pair to a table when it completes.
+
+    Returns one row per pair, with its demographics and the totals of its products.
+    """
     folder = job_folder(spark, output_dir)
 
     def store(pairs: DataFrame, batch_id: int) -> None:
@@ -53,7 +56,11 @@ def pair_streams_expiring(
     output_dir: str | None = None,
     max_wait: timedelta = timedelta(hours=1),
 ) -> DataFrame:
-    """Pair the input streams with bounded state, and list the waits that paired or expired."""
+    """Pair the input streams with bounded state, and list the waits that paired or expired.
+
+    A message expires once any customer's valid message arrives more than ``max_wait`` after it.
+    Messages that were replaced or are still waiting give no row.
+    """
     folder = job_folder(spark, output_dir)
     replay, stream = replayed_log(spark, data_dir, folder, *INPUT_TOPICS)
     replay.run(pair_with_expiry(stream, folder, max_wait))
@@ -61,7 +68,10 @@ def pair_streams_expiring(
 
 
 def pair_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reproduce the live pairing in batch, numbering each customer's pairs and timing the waits."""
+    """Reproduce the live pairing in batch, numbering each customer's pairs and timing the waits.
+
+    Returns one row per pair. ``completed_by`` is the topic whose message came second.
+    """
     described = ["completed_by", "wait_ms"]
     pairs = logged_pairs(spark, data_dir).select(*pairing.PAIR_KEY, *described)
     return pairing.number_pairs(materialize(pairs)).select(*pairing.PAIR_KEY, "pair_no", *described)
@@ -70,7 +80,11 @@ def pair_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_incremental(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Pair the logs in one batch run per week, carrying waiting messages over in a table."""
+    """Pair the logs in one batch run per week, carrying waiting messages over in a table.
+
+    Returns one row per pair, with the week that completed it and whether it began in an earlier
+    one.
+    """
     folder = job_folder(spark, output_dir)
     waiting = waiting_table(spark, folder)
     for monday, messages in logged_weeks(spark, data_dir, folder):
@@ -85,30 +99,47 @@ def pair_incremental(
 
 
 def pending_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the messages that are still waiting for a partner at the end of the logs."""
+    """List the messages that are still waiting for a partner at the end of the logs.
+
+    Returns at most one row per customer, with how many messages were replaced since their last
+    pair.
+    """
     pending = pairing.still_waiting(logged_waits(spark, data_dir))
     with_text = pending.join(read_log(spark, data_dir, *INPUT_TOPICS), ["topic", "seq"])
     return with_text.select("uuid", "topic", "seq", "payload", "replaced")
 
 
 def pairing_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every input message by topic and day, and show the backlog of waiting ones."""
+    """Account for every input message by topic and day, and show the backlog of waiting ones.
+
+    A day's messages are divided by their final fate: invalid, paired, replaced or pending. The
+    backlog counts those that were waiting at the end of that day.
+    """
     log = read_log(spark, data_dir, *INPUT_TOPICS)
     return pairing.daily_ledger(log, logged_waits(spark, data_dir))
 
 
 def pairing_wait_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how long pairs wait for the slower topic, to judge latency and choose a timeout."""
+    """Estimate how long pairs wait for the slower topic, to judge latency and choose a timeout.
+
+    Returns one row per topic that completed a pair. Count and maximum are exact.
+    """
     return pairing.wait_quantiles(logged_pairs(spark, data_dir))
 
 
 def hot_keys(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
-    """Find the keys that flood a topic, such as shared accounts, whose visitors get mixed up."""
+    """Find the keys that flood a topic, such as shared accounts, whose visitors get mixed up.
+
+    Returns one row per topic and key with at least ``share`` of that topic's valid messages.
+    """
     return pairing.flooding_keys(valid_messages(spark, data_dir, *INPUT_TOPICS), share)
 
 
 def join_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join each customer's latest demographics to their latest history."""
+    """Join each customer's latest demographics to their latest history.
+
+    Unlike pairing, this uses nothing up: each customer with both kinds of message gives one row.
+    """
     profiles = latest_profiles(valid_messages(spark, data_dir, *INPUT_TOPICS))
     ordered = complete(profiles).select(
         "uuid", "demographic_seq", "history_seq", "age", "man", "woman", "products"
@@ -119,7 +150,10 @@ def join_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_upsert_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep a table of customer profiles current by merging both input streams into it."""
+    """Keep a table of customer profiles current by merging both input streams into it.
+
+    Returns one row per customer. A topic's columns come from its newest message, or are null.
+    """
     folder = job_folder(spark, output_dir)
     replay, stream = replayed_log(spark, data_dir, folder, *INPUT_TOPICS)
     replay.run(maintain_profiles(stream, folder))

@@ -20,14 +20,20 @@ def _counted(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the purchases of each customer and category. Returns neither add nor subtract."""
+    """Count the purchases of each customer and category. Returns neither add nor subtract.
+
+    A purchase that was delivered twice counts once, and category names compare exactly.
+    """
     return purchases.count_categories(_counted(spark, data_dir))
 
 
 def category_counts_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the category counts current from the purchase stream, across restarts of the job."""
+    """Keep the category counts current from the purchase stream, across restarts of the job.
+
+    Returns the rows of ``category_counts`` with the time of each one's latest purchase.
+    """
     folder = job_folder(spark, output_dir)
     replay, stream = replayed_purchases(spark, data_dir, folder)
     replay.run(maintain_counts(stream, folder))
@@ -37,7 +43,10 @@ def category_counts_stream(
 def publish_histories(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write one history message per customer as JSON lines, and list the messages."""
+    """Write one history message per customer as JSON lines, and list the messages.
+
+    A message maps each category that the customer bought to its count in ``category_counts``.
+    """
     histories = purchases.to_histories(category_counts(spark, data_dir))
     described = with_product_totals(histories.withColumn("message", to_message(HISTORY)))
     messages = materialize(described)
@@ -49,7 +58,11 @@ def publish_histories(
 def export_feature_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write training features from demographics and purchases as CSV files, and read them back."""
+    """Write training features from demographics and purchases as CSV files, and read them back.
+
+    Every customer with a valid demographic message gives one row, with 0 for what they never
+    bought.
+    """
     path = f"{job_folder(spark, output_dir)}/features"
     demographics = valid_messages(spark, data_dir, DEMOGRAPHIC)
     features = purchases.wide_features(demographics, _counted(spark, data_dir))
@@ -58,7 +71,11 @@ def export_feature_files(
 
 
 def score_at_visit(spark: SparkSession, data_dir: str, model_name: str = "champion") -> DataFrame:
-    """Decide each visit from the purchases loaded by then, so backtests use no later knowledge."""
+    """Decide each visit from the purchases loaded by then, so backtests use no later knowledge.
+
+    A visit is a valid demographic message. Returns one row for each, with what was known and
+    decided.
+    """
     visits = materialize(valid_messages(spark, data_dir, DEMOGRAPHIC).drop("topic"))
     loads = read_table(spark, data_dir, "purchases").select("uuid", "loaded_at")
     events = loads.union(visits.select("uuid", "arrived_at"))

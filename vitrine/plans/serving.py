@@ -55,7 +55,10 @@ def recommendations_stream(
     model_name: str = "live",
     token: str | None = "exp1",
 ) -> DataFrame:
-    """Serve both input streams with an exported model, and list the published decisions."""
+    """Serve both input streams with an exported model, and list the published decisions.
+
+    Every pair gives one decision, also if it is 0. Absent features are missing.
+    """
     replay, deployment = _deploy(spark, data_dir, output_dir, model_name, token)
     replay.run(serve(spark, deployment))
     return decision_log(spark, deployment.work_dir).select(*PAIR_KEY, "value", "message")
@@ -69,7 +72,10 @@ def recommendations_resume(
     token: str | None = "exp1",
     stop_at: datetime = RELEASE_TIME,
 ) -> DataFrame:
-    """Serve until ``stop_at``, restart from the checkpoint, and say which run decided each pair."""
+    """Serve until ``stop_at``, restart from the checkpoint, and say which run decided each pair.
+
+    ``carried`` marks the pairs whose first message waited through the restart.
+    """
     replay, deployment = _deploy(spark, data_dir, output_dir, model_name, token)
     before_stop = F.col("arrived_at") < moment(stop_at)
     replay.run(serve(spark, deployment), before_stop, at_least=1)
@@ -94,7 +100,10 @@ def recommendations_from_latest(
     token: str | None = None,
     start_at: datetime = RELEASE_TIME,
 ) -> DataFrame:
-    """Deploy afresh at ``start_at``, skipping the backlog that both topics hold by then."""
+    """Deploy afresh at ``start_at``, skipping the backlog that both topics hold by then.
+
+    Returns one decision per pair of later messages. Without a token, the messages say null.
+    """
     replay, deployment = _deploy(spark, data_dir, output_dir, model_name, token, from_latest=True)
     list(replay.deliveries(F.col("arrived_at") < moment(start_at), at_least=1))
     replay.run(serve(spark, deployment))
@@ -136,7 +145,10 @@ def recommendations_backfill(
     model_name: str = "live",
     token: str | None = "exp1",
 ) -> DataFrame:
-    """Recompute all decisions in batch, replacing their dates in a table partitioned by date."""
+    """Recompute all decisions in batch, replacing their dates in a table partitioned by date.
+
+    The pairs and values are those that ``recommendations_stream`` publishes.
+    """
     folder = job_folder(spark, output_dir)
     model = exported_model(spark, data_dir, model_name)
     messages, _ = divided_log(spark, data_dir, folder, *INPUT_TOPICS)
@@ -155,7 +167,10 @@ def shadow_scoring_stream(
     challenger: str = "challenger",
     token: str | None = "exp1",
 ) -> DataFrame:
-    """Try a challenger on the input streams beside the champion, whose decisions are published."""
+    """Try a challenger on the input streams beside the champion, whose decisions are published.
+
+    Returns both margins for every pair, and whether the two models decide differently.
+    """
     folder = job_folder(spark, output_dir)
     models = stored_models(spark, data_dir, champion, challenger)
     replay, stream = replayed_log(spark, data_dir, folder, *INPUT_TOPICS)
@@ -167,7 +182,11 @@ def shadow_scoring_stream(
 def rescore_changed_profiles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_name: str = "champion"
 ) -> DataFrame:
-    """Refresh a stored decision per customer week by week, scoring only those with new messages."""
+    """Refresh a stored decision per customer week by week, scoring only those with new messages.
+
+    Returns each scored customer's last decision, how often they were scored and how often it
+    flipped.
+    """
     folder = job_folder(spark, output_dir)
     model = stored_model(spark, data_dir, model_name)
     for monday, messages in logged_weeks(spark, data_dir, folder):
