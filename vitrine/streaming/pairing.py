@@ -29,7 +29,11 @@ SEGMENT_SECONDS = 1
 # Up to 2^10 neighbouring uuids share a state row, which saves most calls of the stateful function.
 # The checkpoint depends on this number.
 _BLOCK_BITS = 10
-_DIGEST_GROUPS_PER_TASK = 16
+
+# Digests are made for many customers at once, from a fixed share of one span of segments. So a
+# group fits in memory however long a backlog its micro-batch covers.
+_DIGEST_GROUPS_PER_TASK = 4
+_SEGMENTS_PER_SPAN = 86_400
 
 _DIGEST = "segment bigint, uuid bigint, topic_first string, opener_last string, message_last string"
 
@@ -71,12 +75,14 @@ def _carried_messages(segmented: DataFrame) -> DataFrame:
     are lines of tab-separated fields, the last of which is the payload.
     """
     groups = _DIGEST_GROUPS_PER_TASK * shuffle_width(segmented.sparkSession)
+    span = F.expr(f"segment DIV {_SEGMENTS_PER_SPAN}")
+    share = F.expr(f"pmod(xxhash64(uuid, segment), {groups})")
     message = F.concat_ws("\t", "topic", "seq", "arrived_at", "payload").alias("message")
     digests = (
         parse(segmented, *INPUT_TOPICS)
         .where("reason IS NULL")
         .select("segment", "uuid", "seq", "topic", message)
-        .groupBy(F.expr(f"pmod(xxhash64(uuid, segment), {groups})"))
+        .groupBy(span, share)
         .applyInArrow(_digest, _DIGEST)
         .fillna("", "opener_last")
     )
