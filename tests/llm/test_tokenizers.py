@@ -108,7 +108,7 @@ def test_the_corpus_encodes_as_in_the_library_and_comes_back(spark, small_tables
 def test_odd_texts_encode_as_in_the_library_and_come_back(spark, byte_pairs):
     ours, library = byte_pairs
     spaces = [" ", " ", " ", "\n", "\t", "\x1c", "\x85", "\xa0", " ", " ", "　"]
-    parts = [*spaces, "a", "The", "'s", "'", "1", "é", "茶", "🙂", "՘", "!", "<|endoftext|>", "<|"]
+    parts = [*spaces, "a", "The", "'s", ".", "'", "1", "é", "茶", "🙂", "՘", "!", "<|endoftext|>", "<|"]
     chance = random.Random(0)
     jumbles = ["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(3000)]
     texts = [*ODD_TEXTS, *jumbles, "a" * 100_001, " " * 5000, " ".join(prose(60_000, 0))]

@@ -13,6 +13,7 @@ from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ _SPACE_LEADS = b"\t\n\x0b\x0c\r \xc2\xe1\xe2\xe3"
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 _GONE = -1
-_REMEMBERED_WORDS = 1 << 17
+_REMEMBERED_RUNS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,7 @@ class BytePairTokenizer:
     merged_ids: list[int]
     special_ids: dict[str, int]
 
-    def merge(self, word: str) -> tuple[int, ...]:
+    def merge(self, word: str) -> list[int]:
         """The ids of one word: the merge of lowest rank comes first, and the leftmost of those."""
         rank_of = self.ranks.get
         # One more symbol, which merges with nothing, stands both after the last and at index -1.
@@ -65,7 +66,7 @@ class BytePairTokenizer:
                 heappush(queue, (rank, previous))
             if (rank := rank_of((merged, symbols[following]))) is not None:
                 heappush(queue, (rank, left))
-        return tuple([symbol for symbol in symbols if symbol != _GONE])
+        return [symbol for symbol in symbols if symbol != _GONE]
 
 
 def load_tokenizer(path: str) -> BytePairTokenizer:
@@ -121,41 +122,51 @@ def _cut(data: pa.Buffer, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def _is_among(data: np.ndarray, members: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), list(members)).take(data)
+
+
 def _split_runs(texts: pa.Array, tokenizer: BytePairTokenizer) -> tuple[pa.Array, np.ndarray]:
     """Cut texts into short runs that encode independently; also where each text's runs start.
 
-    A space begins a new word for certain, unless white space or a special token may follow it.
+    A new word begins for certain at a space, unless white space may follow it, and where ASCII
+    punctuation follows an ASCII letter. No cut is made where a special token might stand.
     """
     buffer, bounds = _contents(texts.fill_null(""))
     data = np.frombuffer(buffer, np.uint8, bounds[-1])
-    begins_word = np.ones(256, bool)
-    begins_word[[*_SPACE_LEADS, *(token.encode()[0] for token in tokenizer.special_ids)]] = False
+    specials = [token.encode() for token in tokenizer.special_ids]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[bounds] = True
-    spaces = bounds[0] + np.flatnonzero(data[bounds[0] : -1] == ord(" "))
-    is_cut[spaces[begins_word[data[spaces + 1]] & ~is_cut[spaces + 1]]] = True
+
+    signs = bounds[0] + np.flatnonzero(data[bounds[0] : -1] < ord("A"))
+    before, sign, after = data[signs - 1], data[signs], data[signs + 1]
+    may_join = _is_among(after, _SPACE_LEADS + bytes(token[0] for token in specials))
+    begins_word = (sign == ord(" ")) & ~may_join & ~is_cut[signs + 1]
+    ends_word = _is_among(before, ascii_letters.encode()) & ~_is_among(sign, b"".join(specials))
+    is_cut[signs[begins_word | ends_word]] = True
     cuts = np.flatnonzero(is_cut)
     return _cut(buffer, cuts), np.searchsorted(cuts, bounds)
 
 
-def _run_encoder(tokenizer: BytePairTokenizer) -> Callable[[bytes], list[int]]:
-    """A function from a run of text to its ids, which remembers recent runs and words."""
-    merge = lru_cache(_REMEMBERED_WORDS)(tokenizer.merge)
+def _run_encoder(tokenizer: BytePairTokenizer) -> Callable[[bytes], tuple[int, ...]]:
+    """A function from a run of text to its ids, which remembers the recent runs."""
     longest_first = sorted(tokenizer.special_ids, key=len, reverse=True)
     special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
     # What counts as a letter depends on the Unicode version, so the library's own engine matches.
     find_words = Split(Regex(_WORD), "isolated").pre_tokenize_str
 
-    @lru_cache(_REMEMBERED_WORDS)
-    def encode_run(run: bytes) -> list[int]:
+    @lru_cache(_REMEMBERED_RUNS)
+    def encode_run(run: bytes) -> tuple[int, ...]:
         ids = []
         for part in special.split(run.decode(errors="replace")):
             if part in tokenizer.special_ids:
                 ids.append(tokenizer.special_ids[part])
+            elif part.removeprefix(" ").isalpha():
+                ids += tokenizer.merge(part)
             else:
                 for word, _ in find_words(part):
-                    ids += merge(word)
-        return ids
+                    ids += tokenizer.merge(word)
+        return tuple(ids)
 
     return encode_run
 
