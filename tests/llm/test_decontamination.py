@@ -77,6 +77,13 @@ def test_odd_rows(spark):
     assert rows_of(kept) == rows_of(docs.where("doc_id IN (0, 1, 2, 5, 7)"))
 
 
+def test_a_passage_is_found_wherever_it_stands(spark):
+    item, filler = prose(10, 4), prose(530, 5)
+    docs = documents(spark, [filler[:at] + item + filler[at : at + at % 3] for at in range(530)])
+    found = rows_of(find_contamination(docs, benchmark(spark, [item])), "doc_id", "spans")
+    assert found == [(at, [(at, at + 10)]) for at in range(530)]
+
+
 def test_empty_tables(spark):
     docs, nothing = documents(spark, ["some words"]), documents(spark, [])
     assert rows_of(find_contamination(docs, benchmark(spark, []))) == [(0, 2, 0, [], [])]

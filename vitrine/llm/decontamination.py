@@ -1,24 +1,33 @@
 """Find benchmark passages in training documents by winnowing, with built-in functions only.
 
-Winnowing (Schleimer, Wilkerson and Aiken, 2003) hashes every k-gram and keeps the least hash of each
-stretch of words. Texts that share a whole stretch keep the same k-gram of it, so a join on these
-fingerprints misses nothing. Each hit is then extended to the windows around it, whose words are
-compared with the benchmark's, so a hash collision adds nothing.
+Winnowing (Schleimer, Wilkerson and Aiken, 2003) hashes every k-gram and keeps the least hash of
+each stretch of words. Texts that share a whole stretch keep the same k-gram of it, so a join on
+these fingerprints misses nothing. Each hit is then extended to the windows around it, whose words
+are compared with the benchmark's, so a hash collision adds nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.columns import each_window, lower_ascii, merge_spans, row_key, span, unused_name
+from vitrine.llm.columns import (
+    each_window,
+    let,
+    lower_ascii,
+    merge_spans,
+    row_key,
+    span,
+    unused_name,
+)
 from vitrine.workspace import broadcast_if_small, materialize
 
 WINDOW_WORDS = 10
 MAX_BROADCAST_BYTES = 64 << 20
 
 # After lower-casing: runs of digits, of a to z and of anything outside ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_WORD = r"[0-9a-z\x{80}-\x{10FFFF}]+"
+_SEGMENT_WORDS = 256
 _POSITION_BITS = 32
 _POSITION_MASK = (1 << _POSITION_BITS) - 1
 _BYTES_PER_BROADCAST_ROW = 64
@@ -35,14 +44,29 @@ def _stretch(length: int, window: int) -> int:
     return window
 
 
+def _slide(items: Column, length: int, body: Callable[[list[Column], Column], Column]) -> Column:
+    """``each_window`` for a fixed length, whose items are looked up instead of being copied."""
+
+    def slide(bound: Column) -> Column:
+        def at_start(first: Column, start: Column) -> Column:
+            return body([first, *(F.get(bound, start + n) for n in range(1, length))], start)
+
+        whole_windows = F.greatest(F.size(bound) - length + 1, F.lit(0))
+        return F.slice(F.transform(bound, at_start), 1, whole_windows)
+
+    return let(items, slide)
+
+
 def winnow(words: Column, stretch: int) -> Column:
     """The k-gram with the least hash in every ``stretch`` words, k being just over half of that.
 
     Each is a long with the hash above the position, so that the leftmost of equal hashes wins.
     """
     k = stretch // 2 + 1
-    marks = each_window(words, k, lambda gram, at: F.shiftleft(F.xxhash64(gram), _POSITION_BITS) + at)
-    return F.array_distinct(each_window(marks, stretch - k + 1, lambda run, _: F.array_min(run)))
+    marks = _slide(words, k, lambda gram, at: F.shiftleft(F.xxhash64(*gram), _POSITION_BITS) + at)
+    if stretch == k:
+        return marks
+    return F.array_distinct(_slide(marks, stretch - k + 1, lambda run, _: F.least(*run)))
 
 
 def _fingerprint(mark: Column) -> Column:
@@ -80,24 +104,33 @@ def _item_fingerprints(windows: DataFrame, stretches: dict[int, int]) -> DataFra
 def _document_fingerprints(worded: DataFrame, stretches: Sequence[int], window: int) -> DataFrame:
     """One row per fingerprint, with the few words around it that a window through it can cover.
 
-    Each document also has a row without a fingerprint, which keeps it in the result.
+    Texts are first cut into segments that overlap by a window, so that no row is large. Each
+    segment also has a row without a fingerprint, which keeps its document in the result.
     """
     words = F.col("words")
 
-    def with_context(mark: Column) -> Column:
-        first = F.greatest(_position(mark) - window // 2, F.lit(0))
-        context = F.slice(words, first + 1, _position(mark) - first + window)
-        return F.struct(
-            _fingerprint(mark),
-            _position(mark).alias("position"),
-            first.alias("context_start"),
-            F.concat_ws(" ", context).alias("context"),
-        )
+    def segment(first: Column) -> Column:
+        own = F.slice(words, first + 1, _SEGMENT_WORDS + window - 1)
+        return F.struct(first.alias("segment_start"), own.alias("words"))
 
+    segments = F.transform(F.sequence(F.lit(0), F.size(words), F.lit(_SEGMENT_WORDS)), segment)
     marks = F.concat(F.array(F.lit(None)), *(winnow(words, stretch) for stretch in stretches))
-    n_words = F.size(words).cast("long").alias("n_words")
-    listed = worded.select("key", n_words, F.transform(marks, with_context).alias("marks"))
-    return listed.select("key", "n_words", F.inline_outer("marks"))
+    position = _position(F.col("mark"))
+    first = F.greatest(position - window // 2, F.lit(0))
+    return (
+        worded.select("key", F.size(words).cast("long").alias("n_words"), segments.alias("segments"))
+        .select("key", "n_words", F.inline_outer("segments"))
+        .withColumn("marks", marks)
+        .withColumn("mark", F.explode_outer("marks"))
+        .select(
+            "key",
+            "n_words",
+            _fingerprint(F.col("mark")),
+            (F.col("segment_start") + position).alias("position"),
+            (F.col("segment_start") + first).alias("context_start"),
+            F.slice(words, first + 1, position - first + window).alias("context"),
+        )
+    )
 
 
 def _matches(
@@ -120,12 +153,10 @@ def _matches(
     hits = hits.where(F.col("extents").isNotNull() | F.col("position").isNull())
     hits = hits.withColumn("extent", F.explode_outer("extents"))
 
-    position, lead = F.col("position"), F.col("extent.lead")
-    start = F.when(position >= lead, position - lead)
-    around = F.slice(F.split("context", " "), start - F.col("context_start") + 1, "extent.length")
-    extended = hits.select(
-        "key", "n_words", start.alias("start"), F.array_join(around, " ").alias("passage")
-    )
+    start, context_start = F.col("position") - F.col("extent.lead"), F.col("context_start")
+    around = F.slice("context", start - context_start + 1, "extent.length")
+    passage = F.when(start >= context_start, F.array_join(around, " "))
+    extended = hits.select("key", "n_words", start.alias("start"), passage.alias("passage"))
     return extended.join(windows, "passage", "left").drop("passage")
 
 
@@ -148,7 +179,8 @@ def find_contamination(
 
     Null and empty texts have no words, in either table. Rows that are equal in id and text give one
     row, and a null id is an id like any other. An item without an id hits words but is not listed.
-    Without items nothing is hit, and without documents there are no rows. Other columns are ignored.
+    Without items nothing is hit, and without documents there are no rows. Other columns are
+    ignored.
     """
     matches = _matches(docs, items, window, id_col, text_col, max_broadcast_bytes)
     positions = F.sequence("start", F.col("start") + F.col("length") - 1)
