@@ -32,14 +32,14 @@ from vitrine.workspace import materialize
 
 WINDOW_WORDS = 50
 BUCKET_ROWS = 2048
-WORD = r"[^\x20\x09-\x0D]+"
 
-_SPACE = r"[\x20\x09-\x0D]"
+# In Java, white space is the space and the characters from tab to carriage return.
+_WORD, _SPACE = r"\S+", r"\s"
 
 
 def words_of(text: Column) -> Column:
     """The words of a text, split at ASCII white space. Null has none."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), 0)
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -167,7 +167,7 @@ def _without(text: Column, spans: Column) -> Column:
         kept = F.zip_with(starts, ends, lambda start, end: F.slice(pieces, start + 1, end - start))
         return F.concat_ws("", F.regexp_extract(text, f"^{_SPACE}*", 0), F.flatten(kept))
 
-    return let(F.regexp_extract_all(text, F.lit(f"{WORD}{_SPACE}*"), 0), keep)
+    return let(F.regexp_extract_all(text, F.lit(f"{_WORD}{_SPACE}*"), 0), keep)
 
 
 def remove_repeats(
