@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.models.ensemble import MAX_LOADED_NODES, Input, Node, TreeEnsemble
+from vitrine.training.bins import distinct_values
 from vitrine.training.blocks import deal_examples
 from vitrine.training.boosting import BoostParams
 from vitrine.workspace import shared_root
@@ -34,6 +35,7 @@ def fit_pipeline(examples: DataFrame, params: BoostParams) -> PipelineModel:
         featuresCol="scaled",
         maxIter=params.trees,
         maxDepth=params.depth,
+        maxBins=params.max_bins or max([2, *distinct_values(examples).values()]),
         stepSize=params.rate,
         subsamplingRate=params.row_share,
         featureSubsetStrategy=str(float(params.feature_share)),
