@@ -16,7 +16,7 @@ from vitrine.models.scoring import margin, score, staged_margins
 from vitrine.models.store import verified_model
 from vitrine.operators.decisions import decide
 from vitrine.plans.evaluation import permutation_importance
-from vitrine.plans.models import verify_model
+from vitrine.plans.models import publish_model, verify_model
 from vitrine.schemas import DEMOGRAPHIC_FEATURES
 
 NAMES = ("age", "cat1", "it's <茶器>")
@@ -155,6 +155,61 @@ def test_bad_documents_are_reported_and_refused(spark, tmp_path):
             verified_model(text)
 
 
+def test_an_impossible_label_affects_only_its_own_file(spark, tmp_path):
+    model = random_model(NAMES, 3, 2)
+    right = Sample({}, int(plain_margin(model, {}) > 0))
+    intact = write_document(ModelDocument(model, [right, right]))
+    label = f"<predicted_label>{right.expected}<"
+    # Made-up labels that no model can give.
+    damaged = {odd: intact.replace(label, f"<predicted_label>{odd}<", 1) for odd in ("INF", "yes")}
+    data_dir = write_tables(tmp_path, model_files=[*damaged.items(), ("intact", intact)])
+    found = rows_of(verify_model(spark, data_dir), "model_name", "status", "mismatches")
+    assert found == [("INF", "mismatch", 1), ("intact", "ok", 0), ("yes", "mismatch", 1)]
+
+
+def test_spark_replays_sample_records_like_a_plain_walk(spark, tmp_path):
+    model = random_model(NAMES, 7, 4)
+    records = [{n: v for n, v in zip(NAMES, row) if v is not None} for row in some_vectors()]
+    samples = [Sample(values, int(plain_margin(model, values) > 0)) for values in records]
+    flipped = [Sample(values, 1 - expected) for values, expected in samples]
+    documents = [write_document(ModelDocument(model, own)) for own in (samples, flipped)]
+    data_dir = write_tables(tmp_path, model_files=list(zip("ab", documents)))
+    found = rows_of(verify_model(spark, data_dir), "model_name", "mismatches")
+    assert found == [("a", 0), ("b", 200)]
+
+
+@pytest.mark.parametrize(
+    ("ours", "theirs"),
+    [
+        ('Method="sum"', 'Method="average"'),
+        ('Method="modelChain"', 'Method="selectFirst"'),
+        ('coefficient="1"', 'coefficient="-1"'),
+        ('"logit"', '"probit"'),
+        ('Strategy="defaultChild"', 'Strategy="lastPrediction"'),
+        ('function="-"', 'function="+"'),
+        ('<MiningField name="age"', '<MiningField missingValueReplacement="0" name="age"'),
+        ('<Segment id="1"><True', '<Segment id="1"><False'),
+    ],
+)
+def test_a_document_that_means_something_else_is_refused(ours, theirs):
+    text = write_document(ModelDocument(random_model(NAMES, 3, 2)))
+    with pytest.raises(ModelFileError, match="unsupported"):
+        read_document(text.replace(ours, theirs))
+
+
+def test_a_branch_for_missing_values_survives_publishing(spark, tmp_path):
+    leaves = [Node(0, node, leaf=leaf) for node, leaf in [(1, -1.0), (2, -2.0), (3, 1.0)]]
+    root = Node(0, 0, "age", "<", 1.0, 1, 2, 3)
+    model = TreeEnsemble(0.0, (Input("age", 2, 3),), (root, *leaves))
+    assert read_document(write_document(ModelDocument(model))).model == model
+    data_dir = write_tables(
+        tmp_path,
+        session_features=[(idx, "test", age) for idx, age in enumerate([1, 9, None])],
+        tree_models=[("three ways", *model.to_record().values())],
+    )
+    assert rows_of(publish_model(spark, data_dir), "n_nodes", "shown", "mismatches") == [(4, 1, 0)]
+
+
 def test_the_stored_files_get_their_verdicts(spark, tiny_tables):
     verdicts = {row.model_name: row for row in verify_model(spark, tiny_tables).collect()}
     assert {name: (row.status, row.n_trees) for name, row in verdicts.items()} == {

@@ -15,8 +15,8 @@ def probability(margin: Column) -> Column:
 
 
 def predicted_class(margin: Column) -> Column:
-    """1 for a positive margin, else 0."""
-    return (margin > 0).cast("int")
+    """1 for a positive margin, else 0, also if there is no margin."""
+    return F.when(margin > 0, 1).otherwise(0)
 
 
 def log_loss(label: Column, margin: Column) -> Column:

@@ -1,8 +1,9 @@
 """A model: a scaler and a sum of binary decision trees, and its form as a table row.
 
 Each tree starts at node 0. A missing feature leads to ``missing_node``. Any other value leads to
-``yes_node`` if ``(value - mean) / scale  op  threshold`` holds, else to ``no_node``. The margin is
-``base_margin`` plus the leaves reached, added in tree order.
+``yes_node`` if ``(value - mean) / scale op threshold`` holds, else to ``no_node``. The margin is
+``base_margin`` plus the leaves reached, added in tree order. A leaf of NaN, which an imported tree
+may have, leaves the row without a margin.
 """
 
 from collections.abc import Mapping

@@ -1,9 +1,11 @@
-"""The PMML 4.4 layout in which a model passes from training to serving.
+"""The PMML 4.4 documents in which a model passes from training to serving.
 
 A document holds the scaler as derived fields, a chain of the tree sum and a logit link, and sample
-records with the class that the exporter gave them.
+records with the class that the exporter gave them. Other tools' documents are read too, whatever
+their namespace, names and ids. One that combines, links or transforms in another way is refused.
 """
 
+import math
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
@@ -12,15 +14,14 @@ from xml.etree.ElementTree import Element, ParseError, SubElement, fromstring, t
 import numpy as np
 
 from vitrine.models.ensemble import Input, Node, TreeEnsemble
+from vitrine.models.pmml_trees import OPERATORS, assemble, numbers, predicate, read_tree, require
 from vitrine.models.walker import TreeWalker
 from vitrine.schemas import TARGET
 
 _OUTPUT = "predicted_label"
 _TREE_SUM = "leaf_sum"
 _SCALED = "scaled_"
-# Each comparison with the PMML operators of a node's first and second child.
-_OPERATORS = {"<": ("lessThan", "greaterOrEqual"), "<=": ("lessOrEqual", "greaterThan")}
-_COMPARISONS = {first: op for op, (first, _) in _OPERATORS.items()}
+_OPERATOR_NAMES = {meaning: name for name, meaning in OPERATORS.items()}
 
 
 class ModelFileError(ValueError):
@@ -35,7 +36,7 @@ class Sample(NamedTuple):
     """Raw values, without the missing ones, and the class that they should get."""
 
     values: Mapping[str, float]
-    expected: int | None
+    expected: float | None
 
 
 class ModelDocument(NamedTuple):
@@ -54,28 +55,45 @@ class ModelDocument(NamedTuple):
 
 
 def read_document(text: str | bytes) -> ModelDocument:
-    """Parse a model file. Raises ``ModelFileError`` if it is not in the supported layout."""
+    """Parse a model file. Raises ``ModelFileError`` unless it can be read faithfully."""
     try:
         root = fromstring(text)
-    except ParseError as error:
+    except (ParseError, LookupError, ValueError) as error:
         raise ModelFileError("malformed", str(error)) from error
     for element in root.iter():
         element.tag = element.tag.rpartition("}")[2]
+    for element in root.findall(".//Extension/.."):
+        element[:] = [child for child in element if child.tag != "Extension"]
     try:
-        chain = _child(root, "MiningModel")
-        fields = chain.findall("MiningSchema/MiningField")
-        targets = [f.attrib["name"] for f in fields if f.get("usageType") == "target"] or [TARGET]
-        names = [f.attrib["name"] for f in fields if f.attrib["name"] not in targets]
-        summing, linking = chain.findall("Segmentation/Segment")[:2]
-        link = _child(linking, "RegressionModel/RegressionTable[@targetCategory='1']")
-        model = TreeEnsemble(
-            float(link.attrib["intercept"]),
-            tuple(_read_inputs(root, names)),
-            tuple(_read_nodes(summing, names)),
-        )
-        return ModelDocument(model, list(_read_samples(chain, names)), targets[0])
-    except (KeyError, TypeError, ValueError) as error:
-        raise ModelFileError("unsupported", f"not a scaled tree ensemble: {error}") from error
+        return _read_chain(root)
+    except (LookupError, TypeError, ValueError) as error:
+        detail = f"{error} is missing or unknown" if isinstance(error, KeyError) else str(error)
+        raise ModelFileError("unsupported", detail) from error
+
+
+def _read_chain(root: Element) -> ModelDocument:
+    chain = _child(root, "MiningModel")
+    for field in chain.iter("MiningField"):
+        require(field.get("missingValueReplacement"), "missingValueReplacement", None)
+        require(field.get("outliers", "asIs"), "the treatment of outliers", "asIs")
+    for target in chain.iter("Target"):
+        require(sorted(target.attrib.keys() - {"field", "optype"}), "a target's rescaling", [])
+    uses = {f.attrib["name"]: f.get("usageType") for f in chain.findall("MiningSchema/MiningField")}
+    targets = [name for name, use in uses.items() if use in ("target", "predicted")] or [TARGET]
+    names = [name for name in uses if name not in targets]
+
+    steps = _segments(chain, "modelChain")
+    require(len(steps), "the number of chained models", 2)
+    summing = _child(steps[0], "MiningModel")
+    fields = {name: Input(name) for name in names}
+    for scope in (root, chain, summing):
+        fields |= _derived_fields(scope, names)
+    segments, nodes = _segments(summing, "sum"), []
+    for number, segment in zip(numbers(segments), segments):
+        tree = _child(segment, "TreeModel")
+        nodes += read_tree(tree, number, fields | _derived_fields(tree, names))
+    model = assemble(_intercept(_child(steps[1], "RegressionModel"), summing), names, fields, nodes)
+    return ModelDocument(model, list(_read_samples(chain, names)), targets[0])
 
 
 def _child(parent: Element, path: str) -> Element:
@@ -85,42 +103,56 @@ def _child(parent: Element, path: str) -> Element:
     return found
 
 
-def _read_inputs(root: Element, names: list[str]) -> Iterator[Input]:
-    derived = {field.get("name"): field for field in root.iter("DerivedField")}
-    for name in names:
-        if _SCALED + name in derived:
-            division = _child(derived[_SCALED + name], "Apply[@function='/']")
-            mean = _child(division, "Apply[@function='-']/Constant").text
-            yield Input(name, float(mean), float(_child(division, "Constant").text))
-        else:
-            yield Input(name)
-
-
-def _read_nodes(summing: Element, names: list[str]) -> Iterator[Node]:
-    input_of = {_SCALED + name: name for name in names} | {name: name for name in names}
-    for segment in _child(summing, "MiningModel/Segmentation").findall("Segment"):
-        tree = int(segment.attrib["id"])
-        for element in _child(segment, "TreeModel/Node[@id='0']").iter("Node"):
-            number, children = int(element.attrib["id"]), element.findall("Node")
-            if not children:
-                yield Node(tree, number, leaf=float(element.attrib["score"]))
-                continue
-            yes, no = (int(child.attrib["id"]) for child in children)
-            default = int(element.attrib["defaultChild"])
-            if default not in (yes, no):
-                raise ValueError(f"the default of node {number} in tree {tree} is not its child")
-            test = _child(children[0], "SimplePredicate").attrib
-            feature, op = input_of[test["field"]], _COMPARISONS[test["operator"]]
-            yield Node(tree, number, feature, op, float(test["value"]), yes, no, default)
+def _segments(model: Element, method: str) -> list[Element]:
+    segmentation = _child(model, "Segmentation")
+    require(segmentation.get("multipleModelMethod"), "multipleModelMethod", method)
+    segments = segmentation.findall("Segment")
+    for segment in segments:
+        require(predicate(segment).tag, "the predicate of a segment", "True")
+    return segments
+
+
+def _intercept(link: Element, summing: Element) -> float:
+    """The base margin of a link that is the plain logit of the tree sum."""
+    require(link.get("normalizationMethod"), "the link", "logit")
+    table = _child(link, "RegressionTable[@targetCategory='1']")
+    require([term.tag for term in table], "the list of the link's terms", ["NumericPredictor"])
+    for factor in ("coefficient", "exponent"):
+        require(float(table[0].get(factor, 1)), f"the {factor} of the tree sum", 1)
+    outputs = {field.get("name"): field for field in summing.findall("Output/OutputField")}
+    kind = outputs[table[0].get("name")].get("feature", "predictedValue")
+    require(kind, "what the link takes of the tree sum", "predictedValue")
+    return float(table.attrib["intercept"])
+
+
+def _derived_fields(scope: Element, names: list[str]) -> dict[str, Input]:
+    """The scalings that a document or a model declares, by the name of the derived field."""
+    scaling = [("Apply", "/", 2), ("Apply", "-", 2), ("FieldRef", None, 0)]
+    scaling += [("Constant", None, 0)] * 2
+    fields = {}
+    for field in scope.findall("*/DerivedField"):
+        name, parts = field.attrib["name"], field.findall(".//*")
+        shape = [(part.tag, part.get("function"), len(part)) for part in parts]
+        if shape != scaling or any({"mapMissingTo", "defaultValue"} & {*p.attrib} for p in parts):
+            raise ValueError(f"{name} is not (input - constant) / constant")
+        source, mean, scale = parts[2].get("field"), float(parts[3].text), float(parts[4].text)
+        if source not in names or not (scale and math.isfinite(mean) and math.isfinite(scale)):
+            raise ValueError(f"{name} does not scale an input by finite numbers")
+        fields[name] = Input(source, mean, scale)
+    return fields
 
 
 def _read_samples(chain: Element, names: list[str]) -> Iterator[Sample]:
+    """A record whose expected class is absent or no number can only be a mismatch."""
     declared = chain.findall("ModelVerification/VerificationFields/VerificationField")
-    field_of = {field.get("column"): field.attrib["field"] for field in declared}
+    field_of = {f.get("column", "").rpartition(":")[2]: f.attrib["field"] for f in declared}
     for row in chain.findall("ModelVerification//row"):
         cells = {field_of.get(cell.tag, cell.tag): (cell.text or "").strip() for cell in row}
-        values = {name: float(cells[name]) for name in names if cells.get(name)}
-        yield Sample(values, int(float(cells[_OUTPUT])) if cells.get(_OUTPUT) else None)
+        try:
+            expected = float(cells.get(_OUTPUT, ""))
+        except ValueError:
+            expected = None
+        yield Sample({name: float(cells[name]) for name in names if cells.get(name)}, expected)
 
 
 def write_document(document: ModelDocument) -> str:
@@ -190,7 +222,6 @@ def _add_trees(segmentation: Element, model: TreeEnsemble) -> None:
         names = [name for name in model.input_names if name in tested]
         element = _add_model(_add_segment(segmentation, tree), "TreeModel", names)
         element.set("missingValueStrategy", "defaultChild")
-        element.set("splitCharacteristic", "binarySplit")
         _add_node(element, nodes, 0, "True")
 
 
@@ -200,13 +231,13 @@ def _add_node(parent: Element, nodes: dict[int, Node], number: int, predicate: s
     if node.leaf is not None:
         element.set("score", str(node.leaf))
         return
-    children = (node.yes_node, node.no_node)
-    if node.missing_node not in children:
-        raise ValueError(f"PMML cannot send missing values past the children of {node}")
     element.set("defaultChild", str(node.missing_node))
-    for child, operator in zip(children, _OPERATORS[node.op]):
+    for child, holds in ((node.yes_node, True), (node.no_node, False)):
+        operator = _OPERATOR_NAMES[node.op, holds]
         test = {"field": _SCALED + node.feature, "operator": operator, "value": node.threshold}
         _add_node(element, nodes, child, "SimplePredicate", **test)
+    if node.missing_node not in (node.yes_node, node.no_node):
+        _add_node(element, nodes, node.missing_node, "False")
 
 
 def _add_samples(verification: Element, names: list[str], samples: Sequence[Sample]) -> None:

@@ -31,10 +31,7 @@ def _margin_expression(model: TreeEnsemble, layout: Layout) -> Column:
     return sum(map(choose, walker.roots, walker.leaf_values), F.lit(walker.base_margin))
 
 
-def margin(model: TreeEnsemble, layout: Layout = CUSTOMER_FEATURES) -> Column:
-    """The model's margin for each row."""
-    if len(model.nodes) <= MAX_EXPRESSION_NODES:
-        return _margin_expression(model, layout)
+def _margin_in_batches(model: TreeEnsemble, layout: Layout) -> Column:
     walker = TreeWalker(model)
 
     @F.arrow_udf("double")
@@ -44,6 +41,13 @@ def margin(model: TreeEnsemble, layout: Layout = CUSTOMER_FEATURES) -> Column:
     return walk_trees(*layout.columns)
 
 
+def margin(model: TreeEnsemble, layout: Layout = CUSTOMER_FEATURES) -> Column:
+    """The model's margin for each row; null where one of its trees gives no score."""
+    is_small = len(model.nodes) <= MAX_EXPRESSION_NODES
+    total = (_margin_expression if is_small else _margin_in_batches)(model, layout)
+    return F.nanvl(total, F.lit(None).cast("double"))
+
+
 def staged_margins(model: TreeEnsemble, layout: Layout = CUSTOMER_FEATURES) -> Column:
     """An array of each row's margins after one tree, two trees and so on."""
     walker = TreeWalker(model)

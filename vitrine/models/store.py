@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from vitrine.functions.stats import predicted_class
 from vitrine.models.ensemble import TreeEnsemble
 from vitrine.models.layouts import FeatureVector
 from vitrine.models.pmml import (
@@ -20,38 +21,39 @@ from vitrine.models.pmml import (
 from vitrine.models.scoring import score
 from vitrine.schemas import TABLES
 from vitrine.sources import files
-from vitrine.sources.tables import save_texts
+from vitrine.sources.tables import save_texts, spread
 
 MAX_DOCUMENT_BYTES = 256 * 2**20
 SAMPLE_RECORDS = 32
 
 _IMPORTED = (
-    f"{TABLES['tree_models']}, target string, status string, detail string,"
-    " n_trees int, n_samples int, mismatches int"
+    f"{TABLES['tree_models']}, target string, n_trees int, fault string, detail string,"
+    " samples array<struct<values: map<string, double>, expected: double>>"
 )
+_WALK = """aggregate(sequence(1, size(nodes)), nodes[0], (at, _) -> CASE
+    WHEN at.leaf IS NOT NULL THEN at
+    WHEN nanvl(values[at.feature], NULL) IS NULL THEN nodes[at.missing_node]
+    WHEN (values[at.feature] - at.mean) / at.scale < at.threshold THEN nodes[at.yes_node]
+    WHEN at.op = '<=' AND (values[at.feature] - at.mean) / at.scale = at.threshold
+        THEN nodes[at.yes_node]
+    ELSE nodes[at.no_node]
+END).leaf"""
 
 
-def _import_record(text: str) -> dict:
+def _import_record(text: str | None) -> dict:
     try:
-        document = read_document(text)
+        model, samples, target = read_document(text or "")
     except ModelFileError as error:
-        return {"status": error.status, "detail": error.detail}
-    mismatches = document.mismatches()
-    return {
-        **document.model.to_record(),
-        "target": document.target,
-        "status": "mismatch" if mismatches else "ok",
-        "n_trees": len(document.model.trees),
-        "n_samples": len(document.samples),
-        "mismatches": mismatches,
-    }
+        return {"fault": error.status, "detail": error.detail}
+    described = {"target": target, "n_trees": len(model.trees)}
+    return model.to_record() | described | {"samples": [sample._asdict() for sample in samples]}
 
 
 def import_documents(model_files: DataFrame) -> DataFrame:
-    """Parse and self-check a table of model files on the executors, one row per file.
+    """Parse a table of model files, dealt over the executors, into one row per file.
 
-    The rows have the columns of ``tree_models``, null for a file that cannot be read, and a
-    ``status``: 'malformed', 'unsupported', 'mismatch' or 'ok'.
+    The rows have the columns of ``tree_models`` and the ``samples``. For a file that cannot be read
+    these are null, and its ``fault`` is 'malformed' or 'unsupported', with a ``detail``.
     """
     schema = StructType.fromDDL(_IMPORTED)
     arrow_schema = to_arrow_schema(schema)
@@ -62,7 +64,42 @@ def import_documents(model_files: DataFrame) -> DataFrame:
                 record = {"model_name": name.as_py(), **_import_record(text.as_py())}
                 yield pa.RecordBatch.from_pylist([record], arrow_schema)
 
-    return model_files.select("model_name", "pmml").mapInArrow(parse, schema)
+    return spread(model_files.select("model_name", "pmml"), "model_name").mapInArrow(parse, schema)
+
+
+def _replay_samples(imported: DataFrame) -> DataFrame:
+    """Each sample record with its ``margin``: every record meets every tree of its own file."""
+    inputs = imported.select("model_name", F.inline("inputs").alias("feature", "mean", "scale"))
+    nodes = imported.where("size(samples) > 0").select("model_name", F.inline("nodes"))
+    nodes = nodes.join(inputs, ["model_name", "feature"], "left")
+    entry = F.struct("node", F.struct(*nodes.drop("model_name", "tree", "node").columns))
+    trees = nodes.groupBy("model_name", "tree").agg(
+        F.map_from_entries(F.collect_list(entry)).alias("nodes")
+    )
+    samples = imported.select("model_name", "base_margin", F.posexplode("samples"))
+    records = samples.select("model_name", "base_margin", "pos", "col.*")
+    reached = records.join(trees, "model_name", "left").withColumn("leaf", F.expr(_WALK))
+    total = """aggregate(sort_array(collect_list((tree, leaf))), base_margin,
+        (so_far, step) -> so_far + coalesce(step.leaf, 0D))"""
+    return reached.groupBy("model_name", "pos", "base_margin", "expected").agg(
+        F.expr(f"nanvl({total}, NULL) AS margin")
+    )
+
+
+def check_documents(imported: DataFrame) -> DataFrame:
+    """Add to stored ``import_documents`` their ``mismatches`` and ``status``.
+
+    A mismatch is a sample record that gets another class than it expects. The status is the file's
+    fault, or else 'mismatch' or 'ok'.
+    """
+    differs = ~predicted_class(F.col("margin")).eqNullSafe(F.col("expected"))
+    counts = _replay_samples(imported).where(differs).groupBy("model_name").count()
+    return imported.join(counts, "model_name", "left").selectExpr(
+        "* EXCEPT (count, fault, detail)",
+        "if(fault IS NULL, int(coalesce(count, 0)), NULL) AS mismatches",
+        "coalesce(fault, if(count > 0, 'mismatch', 'ok')) AS status",
+        "coalesce(detail, count || ' sample records get another class') AS detail",
+    )
 
 
 def export_documents(models: DataFrame, folder: str) -> DataFrame:
@@ -74,7 +111,7 @@ def export_documents(models: DataFrame, folder: str) -> DataFrame:
                 text = write_document(ModelDocument(TreeEnsemble.from_record(record)))
                 yield pa.record_batch({"model_name": [record["model_name"]], "pmml": [text]})
 
-    documents = models.mapInArrow(render, TABLES["model_files"])
+    documents = spread(models, "model_name").mapInArrow(render, TABLES["model_files"])
     return save_texts(documents, folder, by="model_name", whole_files=True)
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.models.ensemble import load_models
-from vitrine.models.scoring import margin, score
-from vitrine.models.store import export_documents, import_documents
+from vitrine.models.scoring import margin, score, score_each
+from vitrine.models.store import check_documents, export_documents, import_documents
 from vitrine.operators.features import compare_absence_policies
 from vitrine.plans.inputs import (
     customers,
@@ -27,7 +27,7 @@ def import_model(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """
     folder = job_folder(spark, output_dir)
     with cached(import_documents(read_table(spark, data_dir, "model_files"))) as imported:
-        save_table(imported, f"{folder}/models")
+        save_table(imported.drop("samples"), f"{folder}/models")
         fields = imported.selectExpr("model_name", "posexplode(inputs) AS (input_no, input)")
         inputs = save_table(fields.select("model_name", "input_no", "input.*"), f"{folder}/inputs")
         nodes = save_table(imported.select("model_name", F.inline("nodes")), f"{folder}/nodes")
@@ -38,14 +38,18 @@ def import_model(spark: SparkSession, data_dir: str, output_dir: str | None = No
     )
 
 
+def _checked_files(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return check_documents(materialize(import_documents(read_table(spark, data_dir, table))))
+
+
 def verify_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Self-check each model file before deployment by replaying the sample records it carries.
 
     Returns one row per file with its status: 'malformed', 'unsupported', 'mismatch' or 'ok'.
     """
-    imported = import_documents(read_table(spark, data_dir, "model_files"))
-    counts = ("array_size(inputs) AS n_inputs", "n_trees", "n_samples", "mismatches")
-    return imported.selectExpr("model_name", "status", *counts)
+    counts = ("array_size(inputs) AS n_inputs", "n_trees", "array_size(samples) AS n_samples")
+    checked = _checked_files(spark, data_dir, "model_files")
+    return checked.selectExpr("model_name", "status", *counts, "mismatches")
 
 
 def publish_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -106,6 +110,22 @@ def score_imported(spark: SparkSession, data_dir: str, model_name: str = "live")
     return scored.selectExpr("idx", "margin", "probability", "prediction AS predicted_label")
 
 
+def score_foreign_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Take over the models that other tools exported, and score all customers with each.
+
+    A file that cannot be read faithfully or fails its own sample records goes to the table
+    ``refused``, with the reason. Returns one row per accepted model and customer. Where a model has
+    no result, margin and probability are null and the value is 0.
+    """
+    checked = materialize(_checked_files(spark, data_dir, "foreign_model_files"))
+    refused = checked.where("status != 'ok'").select("model_name", "status", "detail")
+    save_table(refused, f"{job_folder(spark, output_dir)}/refused")
+    scored = score_each(customers(spark, data_dir), load_models(checked.where("status = 'ok'")))
+    return scored.selectExpr("model_name", "idx", "margin", "probability", "prediction AS value")
+
+
 def score_missing_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per stored model how decisions change if absent inputs are missing, zero or an error.
 

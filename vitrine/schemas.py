@@ -4,6 +4,12 @@ DEMOGRAPHIC = "demographic"
 HISTORY = "history"
 PREDICTION = "prediction"
 INPUT_TOPICS = (DEMOGRAPHIC, HISTORY)
+# What the three topics are called on a broker, unless the deployment says otherwise.
+TOPIC_NAMES = {
+    DEMOGRAPHIC: "topic_demographic",
+    HISTORY: "topic_historic",
+    PREDICTION: "topic_student_prediction",
+}
 
 DEMOGRAPHIC_FEATURES = ("age", "man", "woman")
 CATEGORIES = tuple(f"cat{number}" for number in range(1, 49))
@@ -47,4 +53,9 @@ TABLES = {
         f"model_name string, base_margin double, inputs {MODEL_INPUTS}, nodes {MODEL_NODES}"
     ),
     "model_files": "model_name string, pmml string",
+    "foreign_model_files": "model_name string, pmml string",
+    "broker_records": (
+        "topic string, partition_no bigint, offset_no bigint, appended_at timestamp_ntz,"
+        " payload string"
+    ),
 }
