@@ -1,13 +1,15 @@
 """Who takes part in an A/B test, and what they spend.
 
 Functions that take ``deliveries`` read the raw purchases, in which a purchase may be repeated.
+Their ``participants`` are read several times and should be stored.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine import workspace
+from vitrine.functions.clock import moment
 from vitrine.functions.stats import even_split_chi2
-from vitrine.operators.purchases import payments
 from vitrine.operators.skew import hot_keys, salted_join
 from vitrine.schemas import ARMS
 
@@ -15,18 +17,22 @@ from vitrine.schemas import ARMS
 _CHI2_AT_1_PER_MILLE = 10.828
 
 _DURING = "purchased_at >= entered_at AND purchased_at < ends_at"
+_BEFORE = "purchased_at < starts_at"
 
 
 def enrol_visitors(visits: DataFrame, experiments: DataFrame) -> DataFrame:
     """Enrol each visitor, at their first visit, in every experiment that is running.
 
-    The arm depends only on token and customer, so it is the same whenever it is computed.
+    The arm depends only on token and customer, so it is the same whenever it is computed. Visits
+    meet experiments by day and by a lane of customers, so that no task has to take a whole day.
     """
+    lanes = workspace.shuffle_width(visits.sparkSession)
     days = experiments.selectExpr("*", "explode(sequence(date(starts_at), date(ends_at))) AS day")
     arm = "if(md5(concat(token, ':', uuid)) < '8', 'treatment', 'control') AS arm"
     return (
         visits.selectExpr("uuid", "arrived_at", "date(arrived_at) AS day")
-        .join(days, "day")
+        .withColumn("lane", F.pmod(F.hash("uuid"), F.lit(lanes)))
+        .join(days.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane"), ["day", "lane"])
         .where("arrived_at >= starts_at AND arrived_at < ends_at")
         .groupBy("experiment_id", "token", "uuid")
         .agg(F.min("arrived_at").alias("enrolled_at"))
@@ -53,21 +59,35 @@ def find_participants(experiments: DataFrame, enrolments: DataFrame) -> DataFram
     return _enrolled(experiments, enrolments).where("n_arms = 1").drop("n_arms")
 
 
-def _purchases_of(participants: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Each participant's distinct purchases. Those of a shared account are joined in all tasks."""
-    hot = hot_keys(deliveries, "uuid")
-    return salted_join(payments(deliveries), participants, ["uuid"], hot, spread_by="purchase_id")
+def _purchases_of(participants: DataFrame, deliveries: DataFrame, prior: bool) -> DataFrame:
+    """Each participant's distinct purchases during the experiment, and if ``prior`` before it.
+
+    The scan is cut to the time that any participant needs, and only the matches are made distinct.
+    Purchases without a match are shuffled once if the participants are many, and else not at all.
+    """
+    extent = participants.selectExpr("count(*)", "min(entered_at)", "max(ends_at)")
+    count, first, last = extent.first()
+    needed = F.lit(False) if last is None else F.col("purchased_at") < moment(last)
+    if first is not None and not prior:
+        needed &= F.col("purchased_at") >= moment(first)
+    bought = deliveries.where(needed).select("purchase_id", "uuid", "amount", "purchased_at")
+    entries = participants.drop("token")
+    if count <= workspace.MAX_BROADCAST_ROWS:
+        matched = bought.join(F.broadcast(entries), "uuid")
+    else:
+        matched = salted_join(bought, entries, ["uuid"], hot_keys(bought, "uuid"), "purchase_id")
+    return matched.where(f"{_DURING} OR {_BEFORE}" if prior else _DURING).distinct()
 
 
 def purchases_during(participants: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each participant's purchases from their entry until the experiment ends."""
-    return _purchases_of(participants, deliveries).where(_DURING)
+    return _purchases_of(participants, deliveries, prior=False)
 
 
 def total_spend(participants: DataFrame, deliveries: DataFrame, prior: bool = False) -> DataFrame:
     """One row per participant with ``n_purchases``, ``spend`` and on request ``prior_spend``."""
-    periods = {"spend": _DURING} | ({"prior_spend": "purchased_at < starts_at"} if prior else {})
-    matched = _purchases_of(participants, deliveries).where(" OR ".join(periods.values()))
+    periods = {"spend": _DURING} | ({"prior_spend": _BEFORE} if prior else {})
+    matched = _purchases_of(participants, deliveries, prior)
     totals = (
         F.expr(f"coalesce(sum(if({period}, amount, NULL)), 0) AS {name}")
         for name, period in periods.items()

@@ -1,7 +1,5 @@
 """Sizing an A/B test and comparing the spend of its two arms."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,6 +15,9 @@ POWER = 0.8
 EFFECT_DOLLARS = 0.7
 SIGMA_DOLLARS = 15.0
 
+_DRAW_BUCKETS = 64
+_DRAWS_PER_CHUNK = 1 << 22
+
 
 def _per_arm(**aggregates: str) -> list[Column]:
     return [
@@ -156,32 +157,35 @@ def bootstrap_uplift(outcomes: DataFrame, resamples: int = 1000, seed: int = 42)
     """The uplift per experiment with its resampled standard error and 95% interval.
 
     Each participant is drawn a Poisson(1) number of times, so those with equal spend are drawn
-    together and no task needs to see a whole arm. Draws depend on the data alone, not on the task.
+    together and no task needs to see a whole arm. Each hash bucket of amounts has its own stream of
+    draws, which therefore depend on the data alone and not on its partitioning.
     """
 
-    def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {}
-        for batch in batches:
-            for experiment, arm, spend, people, key in zip(*batch.to_pydict().values()):
-                draws = np.random.default_rng(key % 2**64).poisson(people, resamples + 1)
-                draws[0] = people
-                total = sums.setdefault((experiment, arm), np.zeros((2, resamples + 1)))
-                total[0] += draws
-                total[1] += draws * spend
-        for (experiment, arm), (drawn, spent) in sums.items():
-            labels = [pa.repeat(experiment, len(drawn)), pa.repeat(arm, len(drawn))]
-            yield pa.record_batch(
-                [*labels, np.arange(len(drawn)), drawn, spent],
-                ["experiment_id", "arm", "resample", "drawn", "spent"],
-            )
+    def resample(key: tuple[pa.Scalar, ...], amounts: pa.Table) -> pa.Table:
+        """The people and their spend in each resample; number 0 is the sample itself."""
+        (experiment, arm, stream), amounts = key, amounts.sort_by("spend")
+        random = np.random.default_rng(stream.as_py() % 2**64)
+        people, spend = amounts["count"].to_numpy(), amounts["spend"].to_numpy()
+        drawn, spent = np.zeros((2, resamples + 1))
+        step = _DRAWS_PER_CHUNK // len(drawn) + 1
+        for chunk in (slice(first, first + step) for first in range(0, len(people), step)):
+            draws = random.poisson(people[chunk], (len(drawn), len(people[chunk])))
+            draws[0] = people[chunk]
+            drawn += draws.sum(axis=1)
+            spent += draws @ spend[chunk]
+        labels = [pa.repeat(experiment, len(drawn)), pa.repeat(arm, len(drawn))]
+        names = ["experiment_id", "arm", "resample", "drawn", "spent"]
+        return pa.table([*labels, np.arange(len(drawn)), drawn, spent], names)
 
     sums_schema = "experiment_id bigint, arm string, resample bigint, drawn double, spent double"
+    bucket = F.pmod(F.hash("spend"), F.lit(_DRAW_BUCKETS))
     resampled = "FILTER (WHERE resample > 0)"
     return (
         outcomes.groupBy("experiment_id", "arm", F.col("spend").cast("double"))
         .count()
-        .withColumn("key", F.xxhash64(F.lit(seed), "experiment_id", "arm", "spend"))
-        .mapInArrow(resample, sums_schema)
+        .withColumn("stream", F.xxhash64(F.lit(seed), "experiment_id", "arm", bucket))
+        .groupBy("experiment_id", "arm", "stream")
+        .applyInArrow(resample, sums_schema)
         .groupBy("experiment_id", "resample")
         .agg(*_per_arm(drawn="sum(drawn)", spent="sum(spent)"))
         .selectExpr(
