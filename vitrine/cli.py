@@ -6,12 +6,15 @@ import os
 from collections.abc import Sequence
 
 from vitrine.operators.decisions import ABSENCE_POLICIES
+from vitrine.operators.examples import FOLDS
 from vitrine.plans.catalog import JOBS
-from vitrine.session import DISK_STATE, start_session
+from vitrine.schemas import DEMOGRAPHIC, HISTORY, PREDICTION, TOPIC_NAMES
+from vitrine.session import start_session
 from vitrine.sources.tables import save_table
-from vitrine.sources.topics import JsonFolder, KafkaTopic, LogFolder
+from vitrine.sources.topics import BATCH_BYTES, JsonFolder, KafkaTopic, LogFolder
 from vitrine.streaming.replay import drain
 from vitrine.streaming.serving import Deployment, serve
+from vitrine.training import tuning
 from vitrine.training.from_files import train_from_files
 
 
@@ -19,9 +22,11 @@ def deployment_of(options: argparse.Namespace) -> Deployment:
     """The settings of the serving job. Without brokers, the three topics are folders."""
     inputs = (options.demographics, options.histories)
     if options.brokers:
-        topics = [KafkaTopic(options.brokers, name) for name in (*inputs, options.decisions)]
+        groups = (options.demographics_group, options.histories_group)
+        sources = (KafkaTopic(options.brokers, *named) for named in zip(inputs, groups))
+        topics = [*sources, KafkaTopic(options.brokers, options.decisions)]
     else:
-        sources = (LogFolder(path, options.from_latest) for path in inputs)
+        sources = (LogFolder(path, options.from_latest, options.batch_bytes) for path in inputs)
         topics = [*sources, JsonFolder(options.decisions)]
     return Deployment(
         *topics, options.model, options.token, options.work_dir, options.on_absent, options.strict
@@ -29,7 +34,7 @@ def deployment_of(options: argparse.Namespace) -> Deployment:
 
 
 def _serve(options: argparse.Namespace) -> None:
-    job = serve(start_session("serve", DISK_STATE), deployment_of(options))
+    job = serve(start_session("serve"), deployment_of(options))
     if options.once:
         drain(job)
     else:
@@ -38,7 +43,9 @@ def _serve(options: argparse.Namespace) -> None:
 
 def _train(options: argparse.Namespace) -> None:
     spark = start_session("train")
-    train_from_files(spark, options.csv_dir, options.model_dir)
+    grid = tuning.make_grid(options.trees, options.depths, options.rates, max_bins=options.max_bins)
+    search = (grid, options.folds, options.seed)
+    train_from_files(spark, options.csv_dir, options.model_dir, *search, options.fractional)
     spark.read.parquet(f"{options.model_dir}/report").show(truncate=False)
 
 
@@ -68,18 +75,36 @@ def _add_serve_options(parser: argparse.ArgumentParser) -> None:
     setting("--model", "PMML_PATH", "the model file", required="PMML_PATH" not in os.environ)
     setting("--token", "TOKEN", "the experiment's token, sent with each decision")
     setting("--brokers", "BROKERS", "Kafka servers; without them the topics are folders")
-    setting("--demographics", "DEMO_TOPIC", "the first input topic", "topic_demographic")
-    setting("--histories", "HIST_TOPIC", "the second input topic", "topic_historic")
-    setting("--decisions", "OUT_TOPIC", "the output topic", "topic_student_prediction")
+    setting("--demographics", "DEMO_TOPIC", "the first input topic", TOPIC_NAMES[DEMOGRAPHIC])
+    setting("--histories", "HIST_TOPIC", "the second input topic", TOPIC_NAMES[HISTORY])
+    setting("--decisions", "OUT_TOPIC", "the output topic", TOPIC_NAMES[PREDICTION])
+    parser.add_argument("--demographics-group", help="the consumer group of the first topic")
+    parser.add_argument("--histories-group", help="the consumer group of the second topic")
     parser.add_argument(
         "--on-absent", choices=ABSENCE_POLICIES, default="missing", help="what an absent input is"
     )
     parser.add_argument("--strict", action="store_true", help="fail on an invalid message")
     parser.add_argument("--from-latest", action="store_true", help="skip the folders' backlog")
+    parser.add_argument(
+        "--batch-bytes", type=int, default=BATCH_BYTES, help="what a micro-batch takes of a folder"
+    )
     parser.add_argument("--interval", default="5 seconds", help="time between micro-batches")
     parser.add_argument("--once", action="store_true", help="catch up with the topics and stop")
 
 
+def _add_train_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("csv_dir", help="holds X_train, X_test, y_train and y_test")
+    parser.add_argument("model_dir", help="receives model.pmml and the report")
+    grid = parser.add_argument_group("the grid, of which every combination is tried")
+    grid.add_argument("--trees", type=int, nargs="+", default=tuning.TREES)
+    grid.add_argument("--depths", type=int, nargs="+", default=tuning.DEPTHS)
+    grid.add_argument("--rates", type=float, nargs="+", default=tuning.RATES)
+    parser.add_argument("--folds", type=int, default=FOLDS, help="of the cross-validation")
+    parser.add_argument("--seed", type=int, help="for sampling rows and features")
+    parser.add_argument("--fractional", action="store_true", help="accept decimal features")
+    parser.add_argument("--max-bins", type=int, help="split at this many quantiles at most")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """All commands with their options."""
     parser = argparse.ArgumentParser(prog="vitrine")
@@ -90,8 +115,7 @@ def build_parser() -> argparse.ArgumentParser:
     serving.set_defaults(action=_serve)
 
     training = commands.add_parser("train", help="tune, evaluate and export a model")
-    training.add_argument("csv_dir", help="holds X_train, X_test, y_train and y_test")
-    training.add_argument("model_dir", help="receives model.pmml and the report")
+    _add_train_options(training)
     training.set_defaults(action=_train)
 
     running = commands.add_parser("run", help="run a job over a folder of tables")

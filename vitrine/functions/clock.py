@@ -13,13 +13,8 @@ def moment(value: date | datetime) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
-def as_instant(at: str) -> Column:
-    """The named column read as UTC, for watermarks and other functions that need an instant."""
-    return F.expr(f"timestamp_seconds(cast({at} - {_EPOCH} AS decimal(18, 6)))")
-
-
 def as_utc(instant: str) -> Column:
-    """The named instant as a timestamp without a zone; the inverse of ``as_instant``."""
+    """The named instant as a timestamp without a zone, in UTC."""
     return F.expr(f"{_EPOCH} + unix_micros({instant}) * INTERVAL '0.000001' SECOND")
 
 

@@ -48,10 +48,10 @@ def _types_of(topics: Sequence[str]) -> dict[str, str]:
     return {name: _TYPES[name] for topic in topics for name in MEMBERS[topic]}
 
 
-def message_schema(*topics: str) -> str:
+def message_schema(*topics: str, seq_type: str = "bigint") -> str:
     """The schema of the ``accepted`` messages of these topics."""
     members = ", ".join(f"{name} {sql_type}" for name, sql_type in _types_of(topics).items())
-    return f"seq bigint, arrived_at timestamp_ntz, topic string, {members}"
+    return f"seq {seq_type}, arrived_at timestamp_ntz, topic string, {members}"
 
 
 def _typed_member(name: str) -> str:

@@ -34,6 +34,13 @@ def merge_latest(decisions: DataFrame) -> DataFrame:
     )
 
 
+def count_by_hour(decisions: DataFrame) -> DataFrame:
+    """Per token and clock hour: the decisions, and those that say to show."""
+    hour = "make_timestamp_ntz(year(at), month(at), day(at), hour(at), 0, 0) AS hour_start"
+    timed = decisions.withColumnRenamed("arrived_at", "at").groupBy("token", F.expr(hour))
+    return timed.agg(F.count("*").alias("decisions"), F.expr("count_if(value = 1) AS shown"))
+
+
 def check_against_labels(decisions: DataFrame, labels: DataFrame) -> DataFrame:
     """Per token and day: the decisions, those with a known label, and those equal to it."""
     day = F.to_date("arrived_at").alias("arrived_on")

@@ -87,7 +87,8 @@ def show_rate_hourly_stream(
     folder = job_folder(spark, output_dir)
     replay, stream = replayed_log(spark, data_dir, folder, PREDICTION)
     replay.run(monitoring.maintain_show_rates(stream, folder))
-    return monitoring.hourly_table(spark, folder).read()
+    hours = monitoring.hourly_table(spark, folder).read()
+    return hours.selectExpr("*", "shown / decisions AS show_rate")
 
 
 def live_accuracy_stream(

@@ -16,7 +16,7 @@ from vitrine.streaming.experiments import (
     enrol_live,
     maintain_verdicts,
 )
-from vitrine.workspace import job_folder, materialize
+from vitrine.workspace import job_folder
 
 
 def _experiments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def experiment_verdict_stream(
     """
     folder = job_folder(spark, output_dir)
     replay, stream = replayed_purchases(spark, data_dir, folder)
-    enrolled = materialize(participants(spark, data_dir))
+    enrolled = participants(spark, data_dir)
     replay.run(maintain_verdicts(stream, _experiments(spark, data_dir), enrolled, folder))
     return current_verdicts(spark, folder)
 

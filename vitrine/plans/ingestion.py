@@ -22,6 +22,7 @@ from vitrine.schemas import (
     LABEL_FOLDERS,
     PREDICTION,
 )
+from vitrine.sources import files
 from vitrine.sources.tables import read_batches, read_saved, read_table, save_table, spread
 from vitrine.streaming.intake import archive_messages
 from vitrine.training.from_files import load_folders
@@ -82,12 +83,15 @@ def validate_records(
 def validate_strict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load each input topic all or nothing, and report which message stopped a load that failed.
 
-    Returns one row per topic. A refused topic is checked before writing, so it leaves no output.
+    Returns one row per topic. Each load goes to a table of its own, TOPIC/load=N. A refused topic
+    is checked before writing, so it leaves no output, and earlier loads stay as they are.
     """
     folder = job_folder(spark, output_dir)
 
     def load(topic: str) -> DataFrame:
-        target, failure = f"{folder}/{topic}", None
+        earlier = files.list_names(spark, f"{folder}/{topic}")
+        number = 1 + max((int(name.removeprefix("load=")) for name in earlier), default=0)
+        target, failure = f"{folder}/{topic}/load={number}", None
         try:
             save_table(require_valid(parsed_log(spark, data_dir, topic)), target)
         except InvalidMessageError as error:

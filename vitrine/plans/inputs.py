@@ -1,12 +1,12 @@
 """The prepared inputs that many jobs start from."""
 
 from collections.abc import Iterator
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.functions.clock import moment, week_start
+from vitrine.functions.clock import week_start
 from vitrine.models.ensemble import TreeEnsemble, load_models
 from vitrine.models.store import document_text, verified_model
 from vitrine.operators.examples import feature_vectors, label_examples, with_folds
@@ -18,11 +18,11 @@ from vitrine.schemas import CSV_HEADERS, INPUT_TOPICS
 from vitrine.sources import files
 from vitrine.sources.csv_files import unpack_folders
 from vitrine.sources.tables import read_log, read_saved, read_table, spread
-from vitrine.sources.topics import JsonFolder, LogFolder
+from vitrine.sources.topics import JsonFolder
 from vitrine.streaming.intake import subscribe
 from vitrine.streaming.replay import Replay
 from vitrine.streaming.serving import Deployment
-from vitrine.workspace import job_folder
+from vitrine.workspace import job_folder, materialize
 
 
 def parsed_log(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
@@ -43,14 +43,18 @@ def divided_log(
     They are two partitions of one write, so the log is parsed once and never cached.
     """
     parsed, path = without_valid_text(parsed_log(spark, data_dir, *topics)), f"{work_dir}/log"
-    table = F.expr("if(reason IS NULL, 'messages', 'quarantine')")
-    parsed.withColumn("table", table).write.mode("overwrite").partitionBy("table").parquet(path)
+    _store_divided(parsed, path)
     return (
         accepted(read_saved(spark, f"{path}/table=messages", parsed.schema)),
         rejected(read_saved(spark, f"{path}/table=quarantine", parsed.schema)),
     )
 
 
+def _store_divided(parsed: DataFrame, path: str, *partitions: str) -> None:
+    divided = parsed.withColumn("table", F.expr("if(reason IS NULL, 'messages', 'quarantine')"))
+    divided.write.mode("overwrite").partitionBy("table", *partitions).parquet(path)
+
+
 def logged_waits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fate of every message of the input logs that had to wait."""
     log = read_log(spark, data_dir, *INPUT_TOPICS)
@@ -66,12 +70,16 @@ def logged_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def logged_weeks(
     spark: SparkSession, data_dir: str, work_dir: str
 ) -> Iterator[tuple[date, DataFrame]]:
-    """Each calendar week's Monday with its valid input messages, oldest first."""
-    messages, _ = divided_log(spark, data_dir, work_dir, *INPUT_TOPICS)
-    arrived_at = F.col("arrived_at")
-    for (monday,) in sorted(messages.select(week_start("arrived_at")).distinct().collect()):
-        ended = arrived_at >= moment(monday + timedelta(days=7))
-        yield monday, messages.where((arrived_at >= moment(monday)) & ~ended)
+    """Each calendar week's Monday with its valid input messages, oldest first.
+
+    The log is stored with a partition per week, so that a week's run reads no other.
+    """
+    parsed = without_valid_text(parsed_log(spark, data_dir, *INPUT_TOPICS))
+    _store_divided(parsed.withColumn("week", week_start("arrived_at")), f"{work_dir}/log", "week")
+    messages = f"{work_dir}/log/table=messages"
+    for name in files.list_names(spark, messages):
+        monday = date.fromisoformat(name.removeprefix("week="))
+        yield monday, accepted(read_saved(spark, f"{messages}/{name}", parsed.schema))
 
 
 def replayed_log(
@@ -79,7 +87,7 @@ def replayed_log(
 ) -> tuple[Replay, DataFrame]:
     """A replay of some topics' logs in seq order, and the raw stream that it feeds."""
     replay = Replay(read_log(spark, data_dir, *topics), "seq", f"{work_dir}/topics")
-    sources = {topic: LogFolder(replay.path(topic)) for topic in topics}
+    sources = {topic: replay.source(topic) for topic in topics}
     return replay, subscribe(spark, sources, work_dir)
 
 
@@ -102,7 +110,7 @@ def replayed_deployment(
 ) -> tuple[Replay, Deployment]:
     """A replay of both input logs, and the settings of a serving job that reads it."""
     replay = Replay(read_log(spark, data_dir, *INPUT_TOPICS), "seq", f"{work_dir}/topics")
-    sources = (LogFolder(replay.path(topic), from_latest) for topic in INPUT_TOPICS)
+    sources = (replay.source(topic, from_latest) for topic in INPUT_TOPICS)
     sink = JsonFolder(f"{work_dir}/published")
     return replay, Deployment(*sources, sink, model_path, token, work_dir)
 
@@ -133,9 +141,9 @@ def folded_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def participants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All experiments' participants."""
+    """All experiments' participants, computed once and stored."""
     experiments = read_table(spark, data_dir, "experiments")
-    return find_participants(experiments, read_table(spark, data_dir, "enrolments"))
+    return materialize(find_participants(experiments, read_table(spark, data_dir, "enrolments")))
 
 
 def outcomes(spark: SparkSession, data_dir: str, prior: bool = False) -> DataFrame:

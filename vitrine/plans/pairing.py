@@ -19,13 +19,13 @@ from vitrine.plans.inputs import (
 from vitrine.schemas import INPUT_TOPICS
 from vitrine.sources.tables import append_batch, read_batches, read_log
 from vitrine.streaming.customers import maintain_profiles, profile_table
-from vitrine.streaming.increments import (
+from vitrine.streaming.pairing import (
     WAIT_OUTCOME,
+    each_paired_batch,
     pair_increment,
     pair_with_expiry,
     waiting_table,
 )
-from vitrine.streaming.pairing import each_paired_batch
 from vitrine.workspace import job_folder, materialize
 
 _STORED_PAIR = (

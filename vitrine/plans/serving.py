@@ -22,12 +22,19 @@ from vitrine.plans.inputs import (
     stored_model,
     stored_models,
 )
-from vitrine.schemas import INPUT_TOPICS
-from vitrine.sources.tables import save_partitions
-from vitrine.sources.topics import JsonFolder
+from vitrine.schemas import INPUT_TOPICS, TOPIC_NAMES
+from vitrine.sources.tables import read_table, save_partitions
+from vitrine.sources.topics import RECORD_SEQ, JsonFolder, RecordArchive
 from vitrine.streaming.customers import rescore_week, standing_decisions
 from vitrine.streaming.replay import Replay, drain
-from vitrine.streaming.serving import Deployment, decision_log, serve, serve_with_shadow, shadow_log
+from vitrine.streaming.serving import (
+    Deployment,
+    decision_log,
+    serve,
+    serve_stream,
+    serve_with_shadow,
+    shadow_log,
+)
 from vitrine.workspace import job_folder
 
 RELEASE_TIME = datetime(2025, 3, 17)
@@ -110,6 +117,38 @@ def recommendations_from_latest(
     return decision_log(spark, deployment.work_dir).select(*PAIR_KEY, "value", "message")
 
 
+def recommendations_broker(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_name: str = "live",
+    token: str | None = "exp1",
+    start_at: datetime = RELEASE_TIME,
+) -> DataFrame:
+    """Serve without a stop from a broker's archived records, from their offsets at ``start_at``.
+
+    Records are ordered by time, topic, partition and offset, as when serving from Kafka. Returns
+    one decision per pair, with the place of both its records.
+    """
+    folder = job_folder(spark, output_dir)
+    records = read_table(spark, data_dir, "broker_records").withColumnRenamed("topic", "topic_name")
+    replay = Replay(records.withColumn("topic", F.lit("all")), "appended_at", f"{folder}/topics")
+    list(replay.deliveries(F.col("appended_at") < moment(start_at), at_least=1))
+
+    topics = {TOPIC_NAMES[topic]: topic for topic in INPUT_TOPICS}
+    archive = RecordArchive(replay.path("all"), topics, batch_bytes=None)
+    stream, sink = archive.subscribe(spark, f"{folder}/start"), JsonFolder(f"{folder}/published")
+    model_path = install_model(spark, data_dir, model_name, folder)
+    replay.feed(serve_stream(stream, sink, model_path, token, folder))
+    places = (
+        f"{topic}_seq.{part} AS {topic}_{part}"
+        for topic in INPUT_TOPICS
+        for part in ("partition", "offset")
+    )
+    decisions = decision_log(spark, folder, RECORD_SEQ)
+    return decisions.selectExpr("uuid", "value", "token", "message", *places)
+
+
 def recommendations_model_swap(
     spark: SparkSession,
     data_dir: str,

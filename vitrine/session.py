@@ -14,14 +14,6 @@ _DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
-# For serving. Messages wait for ever, so their state must be able to outgrow executor memory.
-DISK_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def start_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the one that runs. Master and resources come from spark-submit."""

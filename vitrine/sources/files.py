@@ -1,5 +1,7 @@
 """Single files and folders on any file system that Spark can reach."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -29,7 +31,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Publish a finished folder under a name that is not yet taken."""
+    """Publish a finished file or folder under a name that is not yet taken."""
     system, origin = _locate(spark, source)
     _, destination = _locate(spark, target)
     if system.exists(destination):
@@ -49,6 +51,19 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create one small UTF-8 file that appears whole or not at all, under a name not yet taken."""
+    draft = f"{path.rpartition('/')[0]}/.draft-{uuid4().hex}"
+    write_text(spark, draft, text)
+    move(spark, draft, path)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the running job has made itself."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def read_bytes(spark: SparkSession, path: str, max_bytes: int) -> bytes:
     """The content of one file, which must not be larger than ``max_bytes``."""
     system, location = _locate(spark, path)

@@ -1,22 +1,38 @@
 """Topics that the streaming jobs read and write: on a Kafka cluster or in folders."""
 
+import json
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.clock import as_utc
 from vitrine.schemas import RAW_MESSAGE
 from vitrine.sources import files
+from vitrine.sources.tables import empty_table
 from vitrine.workspace import max_batch_rows
 
+BATCH_BYTES = 1 << 30
+# Offsets do not compare across partitions, so the seq of a broker's record is its whole position.
+RECORD_SEQ = "struct<at: timestamp_ntz, topic: string, partition: bigint, offset: bigint>"
+ARCHIVED_RECORD = (
+    "topic_name string, partition_no bigint, offset_no bigint, appended_at timestamp_ntz,"
+    " payload string"
+)
+
+_MAX_START_BYTES = 64 << 20
+
 
 class Source(Protocol):
     """A topic that can be read."""
 
-    def subscribe(self, spark: SparkSession, start_file: str) -> DataFrame:
-        """A stream of seq, arrived_at and payload. ``start_file`` may keep where it first began."""
+    def subscribe(self, spark: SparkSession, topic: str, start_file: str) -> DataFrame:
+        """A stream of seq, arrived_at, payload and ``topic``, in which seq gives the order.
+
+        ``start_file`` may keep where it first began.
+        """
 
 
 class Sink(Protocol):
@@ -26,31 +42,82 @@ class Sink(Protocol):
         """Send the ``message`` of each row, without a key."""
 
 
+def _follow(spark: SparkSession, path: str, schema: str, batch_bytes: int | None) -> DataFrame:
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.schema(schema).options(**limit).parquet(path)
+
+
+def _first_start(
+    spark: SparkSession, path: str, schema: str, start_file: str, end: Callable[[DataFrame], object]
+):
+    """Where the backlog in ``path`` had its ``end`` when the job started for the first time."""
+    if not files.exists(spark, start_file):
+        there = files.matches(spark, path)
+        backlog = spark.read.schema(schema).parquet(path) if there else empty_table(spark, schema)
+        files.publish_text(spark, start_file, json.dumps(end(backlog)))
+    return json.loads(files.read_bytes(spark, start_file, _MAX_START_BYTES))
+
+
+def _record_seq(at: Column, topic: Column, partition: str, offset: str) -> Column:
+    return F.struct(at, topic, partition, offset).cast(RECORD_SEQ).alias("seq")
+
+
 @dataclass(frozen=True)
 class LogFolder:
     """A folder, or a pattern of folders, in which Parquet files of raw messages appear.
 
-    With ``from_latest``, the messages that are there when the job first starts are skipped.
+    With ``from_latest``, the messages that are there when the job first starts are skipped. A
+    micro-batch takes the oldest files up to ``batch_bytes`` and leaves the rest to later ones.
     """
 
     path: str
     from_latest: bool = False
-    options: dict[str, str] = field(default_factory=dict)
+    batch_bytes: int | None = BATCH_BYTES
 
-    def subscribe(self, spark: SparkSession, start_file: str) -> DataFrame:
-        stream = spark.readStream.schema(RAW_MESSAGE).options(**self.options).parquet(self.path)
-        if not self.from_latest:
-            return stream
-        if not files.exists(spark, start_file):
-            files.write_text(spark, start_file, self._last_seq(spark))
-        skipped = files.read_bytes(spark, start_file, max_bytes=32)
-        return stream.where(F.col("seq") > int(skipped)) if skipped else stream
+    def subscribe(self, spark: SparkSession, topic: str, start_file: str) -> DataFrame:
+        stream = _follow(spark, self.path, RAW_MESSAGE, self.batch_bytes)
+        if self.from_latest:
+            skipped = _first_start(spark, self.path, RAW_MESSAGE, start_file, self._last_seq)
+            stream = stream if skipped is None else stream.where(F.col("seq") > skipped)
+        return stream.withColumn("topic", F.lit(topic))
 
-    def _last_seq(self, spark: SparkSession) -> str:
-        if not files.matches(spark, self.path):
-            return ""
-        backlog = spark.read.schema(RAW_MESSAGE).parquet(self.path)
-        return backlog.selectExpr("string(max(seq))").first()[0] or ""
+    @staticmethod
+    def _last_seq(backlog: DataFrame) -> int | None:
+        return backlog.agg(F.max("seq")).first()[0]
+
+
+@dataclass(frozen=True)
+class RecordArchive:
+    """A folder into which a broker's records are archived as Parquet, read like the broker itself.
+
+    ``topics`` maps the names of the wanted broker topics to the kind of message that they hold.
+    Each partition is read from the offset that was its latest when the job first started.
+    """
+
+    path: str
+    topics: Mapping[str, str]
+    batch_bytes: int | None = BATCH_BYTES
+
+    def subscribe(self, spark: SparkSession, start_file: str) -> DataFrame:
+        """One stream of the raw messages of all the topics, which therefore advance together."""
+        partition = F.concat_ws("/", "topic_name", "partition_no")
+
+        def latest_offsets(backlog: DataFrame) -> dict[str, int]:
+            return dict(backlog.groupBy(partition).agg(F.max("offset_no")).collect())
+
+        def lookup(values: Mapping, value_type: str, key: Column) -> Column:
+            return F.from_json(F.lit(json.dumps(values)), f"map<string, {value_type}>")[key]
+
+        skipped = _first_start(spark, self.path, ARCHIVED_RECORD, start_file, latest_offsets)
+        is_new = F.coalesce(F.col("offset_no") > lookup(skipped, "bigint", partition), F.lit(True))
+        topic, at = lookup(self.topics, "string", F.col("topic_name")), F.col("appended_at")
+        records = _follow(spark, self.path, ARCHIVED_RECORD, self.batch_bytes)
+        return records.where(topic.isNotNull() & is_new).select(
+            _record_seq(at, topic, "partition_no", "offset_no"),
+            at.alias("arrived_at"),
+            "payload",
+            topic.alias("topic"),
+        )
 
 
 @dataclass(frozen=True)
@@ -65,36 +132,34 @@ class JsonFolder:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on a Kafka cluster, read from its latest offsets. Needs Spark's Kafka connector."""
+    """A topic on a Kafka cluster, read from its latest offsets. Needs Spark's Kafka connector.
+
+    Without a consumer ``group``, Spark makes up one for each query. ``options`` go to the
+    connector.
+    """
 
     brokers: str
     name: str
+    group: str | None = None
     options: dict[str, str] = field(default_factory=dict)
 
-    def subscribe(self, spark: SparkSession, start_file: str) -> DataFrame:
-        # Offsets do not compare across topics, so seq is the record's time in milliseconds followed
-        # by 20 bits of partition and offset, which give each millisecond a repeatable order.
-        seq = "shiftleft(unix_millis(timestamp), 20) + partition % 256 * 4096 + offset % 4096"
-        return self.read_records(spark).select(
-            F.expr(seq).alias("seq"),
-            as_utc("timestamp").alias("arrived_at"),
+    def subscribe(self, spark: SparkSession, topic: str, start_file: str) -> DataFrame:
+        options = {
+            "kafka.bootstrap.servers": self.brokers,
+            "subscribe": self.name,
+            "startingOffsets": "latest",
+            "maxOffsetsPerTrigger": max_batch_rows(spark),
+            **({"kafka.group.id": self.group} if self.group else {"groupIdPrefix": "vitrine"}),
+        }
+        at = as_utc("timestamp")
+        return spark.readStream.load(format="kafka", **options | self.options).select(
+            _record_seq(at, F.lit(topic), "partition", "offset"),
+            at.alias("arrived_at"),
             F.col("value").cast("string").alias("payload"),
+            F.lit(topic).alias("topic"),
         )
 
     def publish(self, messages: DataFrame) -> None:
-        self.write_records(messages.selectExpr("binary(message) AS value"))
-
-    def read_records(self, spark: SparkSession) -> DataFrame:
-        """The stream of the connector's own records."""
-        reader = spark.readStream.format("kafka").options(
-            subscribe=self.name,
-            startingOffsets="latest",
-            groupIdPrefix=f"vitrine-{self.name}",
-            maxOffsetsPerTrigger=max_batch_rows(spark),
-        )
-        return reader.option("kafka.bootstrap.servers", self.brokers).options(**self.options).load()
-
-    def write_records(self, records: DataFrame) -> None:
-        """Hand a batch of records to the connector."""
-        writer = records.write.format("kafka").option("topic", self.name)
-        writer.option("kafka.bootstrap.servers", self.brokers).options(**self.options).save()
+        options = {"kafka.bootstrap.servers": self.brokers, "topic": self.name} | self.options
+        records = messages.selectExpr("binary(message) AS value")
+        records.write.save(None, "kafka", "append", **options)

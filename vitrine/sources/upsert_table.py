@@ -1,17 +1,21 @@
 """Repeatable upserts on plain Parquet, for clusters without a table format that offers MERGE."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import reduce
+import json
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, field
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.sources import files
-from vitrine.sources.tables import empty_table, read_saved
+from vitrine.sources.tables import empty_table
+from vitrine.workspace import hint_if_small, shuffle_width
 
 Merge = Callable[[DataFrame], DataFrame]
 
+_MAX_MANIFEST_BYTES = 256 << 20
+
 
 def newest_wins(*keys: str) -> Merge:
     """The merge rule under which a key's row replaces those of earlier batches."""
@@ -35,59 +39,123 @@ def summed(*keys: str) -> Merge:
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A keyed table to which each batch writes only its own rows.
+    """A keyed table, hashed into buckets by its key column ``bucket_by``.
+
+    A batch writes only its own rows, and then a manifest that lists each bucket's folders. So
+    readers see whole batches, and a repeated batch changes nothing. Reading applies ``merge`` to
+    the wanted buckets' rows, which it sees with their ``batch`` number. A bucket that has gathered
+    ``compact_at`` folders is merged into one, and no other is rewritten.
 
-    Reading applies ``merge`` to the latest snapshot and the changes since, which it sees with their
-    ``batch`` number. A new snapshot is written every ``snapshot_every`` batches. Finished folders
-    are never touched again, so readers see whole batches and a repeated batch changes nothing.
-    Folders older than the second newest snapshot are unused and may be expired.
+    The table gets a bucket per shuffle task when it is first written. The last ``kept_batches``
+    stay readable. A writer removes its own older files; ``unused_folders`` lists those of others.
     """
 
     spark: SparkSession
     path: str
     schema: str
     merge: Merge
-    snapshot_every: int = 16
+    bucket_by: str
+    compact_at: int = 16
+    kept_batches: int = 8
+    # Each path that this writer has made, with the last batch whose manifest needs it.
+    _made: dict[str, int] = field(default_factory=dict, init=False, repr=False)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Merge a batch into the table and return it as stored. Batch numbers must not fall."""
-        current, changes = self._current_folders(), f"{self.path}/{batch_id:012d}-changes"
-        if current and current[0][0] >= batch_id:
-            # Stateful operators upstream commit a repeated batch only if it is read to its end.
-            rows.write.format("noop").mode("append").save()
-        else:
-            self._write(rows, changes)
-            if len(current) + 1 >= self.snapshot_every:
-                self._write(self.read(), f"{self.path}/{batch_id:012d}-snapshot")
-        return read_saved(self.spark, changes, self.schema)
+        """Merge a batch into the table and return it as stored.
+
+        A batch that the table has passed is ignored, and is returned empty once it has expired.
+        """
+        batches = self._batches()
+        if batches and batches[-1] >= batch_id:
+            changes = self._manifest(batch_id)["changes"] if batch_id in batches else []
+            return self._scan(changes).drop("batch")
+
+        buckets = self._buckets(batches) or [[] for _ in range(shuffle_width(self.spark))]
+        changes = self._write(rows, batch_id, len(buckets))
+        for number, folder in changes.items():
+            buckets[number].append(folder)
+        if full := {number for number in changes if len(buckets[number]) >= self.compact_at}:
+            merged = self.merge(self._scan(folder for n in full for folder in buckets[n]))
+            compacted = self._write(merged, batch_id, len(buckets))
+            for number in full:
+                buckets[number] = [compacted[number]] if number in compacted else []
+
+        manifest = {"changes": list(changes.values()), "buckets": buckets}
+        name = self._manifest_name(batch_id)
+        files.publish_text(self.spark, f"{self.path}/{name}", json.dumps(manifest))
+        self._made.update(dict.fromkeys([name, *self._made.keys() & _listed(manifest)], batch_id))
+        self._expire(before=[*batches, batch_id][-self.kept_batches :][0])
+        return self._scan(changes.values()).drop("batch")
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The table now, or as it was before a batch; only the given keys, if there are any."""
-        parts = [
-            self.spark.read.schema(self.schema).parquet(folder).withColumn("batch", F.lit(batch))
-            for batch, folder in self._current_folders(before)
-        ]
-        if not parts:
+        """The table now, or as it was before a batch.
+
+        With ``keys``, a stored table of key columns, only their buckets are read.
+        """
+        buckets = self._buckets([n for n in self._batches() if before is None or n < before])
+        if not buckets:
             return empty_table(self.spark, self.schema)
-        rows = reduce(DataFrame.unionByName, parts)
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
-        return self.merge(rows).select(parts[0].drop("batch").columns)
+        if keys is None:
+            rows = self._scan(folder for folders in buckets for folder in folders)
+        else:
+            wanted = dict(keys.groupBy(self._bucket(len(buckets))).count().collect())
+            rows = self._scan(folder for number in wanted for folder in buckets[number])
+            rows = rows.join(hint_if_small(keys, sum(wanted.values())), keys.columns, "left_semi")
+        return self.merge(rows).select(empty_table(self.spark, self.schema).columns)
+
+    def unused_folders(self) -> list[str]:
+        """The data folders that no kept batch needs, as failed or stopped writers leave them."""
+        kept = map(self._manifest, self._batches()[-self.kept_batches :])
+        needed = {folder.split("/")[1] for manifest in kept for folder in _listed(manifest)}
+        stored = files.list_names(self.spark, f"{self.path}/data")
+        return [f"{self.path}/data/{name}" for name in stored if name not in needed]
+
+    def _bucket(self, count: int) -> Column:
+        return F.pmod(F.xxhash64(self.bucket_by), F.lit(count))
+
+    def _batches(self) -> list[int]:
+        names = files.list_names(self.spark, f"{self.path}/manifests")
+        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
 
     @staticmethod
-    def _write(rows: DataFrame, folder: str) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(folder)
-
-    def _current_folders(self, before: int | None = None) -> list[tuple[int, str]]:
-        """The finished folders with their batch numbers, from the newest back to a snapshot."""
-        found = []
-        for name in reversed(files.list_names(self.spark, self.path)):
-            number, _, kind = name.partition("-")
-            folder = f"{self.path}/{name}"
-            wanted = number.isdigit() and (before is None or int(number) < before)
-            if wanted and files.exists(self.spark, f"{folder}/_SUCCESS"):
-                found.append((int(number), folder))
-                if kind == "snapshot":
-                    break
-        return found
+    def _manifest_name(batch_id: int) -> str:
+        return f"manifests/{batch_id:012d}.json"
+
+    def _manifest(self, batch_id: int) -> dict:
+        path = f"{self.path}/{self._manifest_name(batch_id)}"
+        return json.loads(files.read_bytes(self.spark, path, _MAX_MANIFEST_BYTES))
+
+    def _buckets(self, batches: list[int]) -> list[list[str]]:
+        """Each bucket's folders after the last of these batches."""
+        return self._manifest(batches[-1])["buckets"] if batches else []
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        schema, paths = f"{self.schema}, batch bigint", [f"{self.path}/{name}" for name in folders]
+        if not paths:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _write(self, rows: DataFrame, batch_id: int, buckets: int) -> dict[int, str]:
+        """Write rows into a new folder, and return the subfolder of each bucket that got any."""
+        folder = f"data/{batch_id:012d}-{uuid4().hex[:12]}"
+        marks = {"batch": F.lit(batch_id).cast("bigint"), "bucket": self._bucket(buckets)}
+        dealt = rows.withColumns(marks).hint("rebalance", "bucket")
+        dealt.write.partitionBy("bucket").parquet(f"{self.path}/{folder}")
+        written = {
+            int(name.removeprefix("bucket=")): f"{folder}/{name}"
+            for name in files.list_names(self.spark, f"{self.path}/{folder}")
+            if name.startswith("bucket=")
+        }
+        self._made.update(dict.fromkeys([folder, *written.values()], batch_id))
+        return written
+
+    def _expire(self, before: int) -> None:
+        for name in [name for name, last_needed in self._made.items() if last_needed < before]:
+            files.remove(self.spark, f"{self.path}/{name}")
+            del self._made[name]
+
+
+def _listed(manifest: dict) -> set[str]:
+    """The bucket folders that a manifest names, and the folders around them."""
+    folders = {*manifest["changes"], *(name for names in manifest["buckets"] for name in names)}
+    return folders | {folder.rpartition("/")[0] for folder in folders}

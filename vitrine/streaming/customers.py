@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from vitrine.functions.clock import as_instant
 from vitrine.functions.stats import predicted_class
 from vitrine.models.ensemble import TreeEnsemble
 from vitrine.models.layouts import PairFeatures
@@ -15,15 +14,13 @@ from vitrine.operators.profiles import PROFILE, complete, latest_profiles, merge
 from vitrine.operators.purchases import countable
 from vitrine.schemas import INPUT_TOPICS
 from vitrine.sources.upsert_table import UpsertTable, newest_wins
-from vitrine.streaming.intake import each_batch, each_valid_batch
-
-# How long after its first load a purchase can still be delivered again.
-REDELIVERY_HORIZON = "30 days"
+from vitrine.streaming.intake import each_valid_batch
+from vitrine.streaming.purchases import each_purchase_batch
 
 
 def profile_table(spark: SparkSession, work_dir: str) -> UpsertTable:
     """Each customer's latest demographics and latest products."""
-    return UpsertTable(spark, f"{work_dir}/profiles", PROFILE, merge_profiles)
+    return UpsertTable(spark, f"{work_dir}/profiles", PROFILE, merge_profiles, bucket_by="uuid")
 
 
 def maintain_profiles(stream: DataFrame, work_dir: str) -> DataStreamWriter:
@@ -36,20 +33,6 @@ def maintain_profiles(stream: DataFrame, work_dir: str) -> DataStreamWriter:
     return each_valid_batch(stream, INPUT_TOPICS, work_dir, merge)
 
 
-def first_deliveries(deliveries: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
-    """A purchase stream in order of loading, without its repeated deliveries.
-
-    The watermark follows the time of loading, not of buying. It lets Spark forget old purchase ids
-    and never drops a purchase for being loaded late.
-    """
-    return (
-        deliveries.withColumn("clock", as_instant("loaded_at"))
-        .withWatermark("clock", horizon)
-        .dropDuplicatesWithinWatermark(["purchase_id"])
-        .drop("clock")
-    )
-
-
 def _add_counts(counts: DataFrame) -> DataFrame:
     return counts.groupBy("uuid", "category").agg(
         F.sum("purchase_count").alias("purchase_count"),
@@ -60,22 +43,24 @@ def _add_counts(counts: DataFrame) -> DataFrame:
 def count_table(spark: SparkSession, work_dir: str) -> UpsertTable:
     """Each customer's number of purchases and latest purchase per category."""
     schema = "uuid bigint, category string, purchase_count bigint, last_purchased_at timestamp_ntz"
-    return UpsertTable(spark, f"{work_dir}/category_counts", schema, _add_counts)
+    return UpsertTable(spark, f"{work_dir}/category_counts", schema, _add_counts, bucket_by="uuid")
 
 
 def maintain_counts(deliveries: DataFrame, work_dir: str) -> DataStreamWriter:
-    """Add a stream of purchase deliveries to the count table, each purchase once."""
+    """Add a stream of purchase deliveries, in any order, to the count table, each purchase once."""
     table = count_table(deliveries.sparkSession, work_dir)
-    purchases = first_deliveries(countable(deliveries)).selectExpr(
-        "uuid", "category", "1 AS purchase_count", "purchased_at AS last_purchased_at"
-    )
-    return each_batch(purchases, work_dir, lambda rows, n: table.upsert(_add_counts(rows), n))
+
+    def count(purchases: DataFrame, batch_id: int) -> None:
+        ones = purchases.selectExpr("*", "1 AS purchase_count", "purchased_at AS last_purchased_at")
+        table.upsert(_add_counts(ones), batch_id)
+
+    return each_purchase_batch(countable(deliveries).drop("amount"), work_dir, count)
 
 
 def standing_decisions(spark: SparkSession, work_dir: str) -> UpsertTable:
     """Each customer's decision from their last scoring, and how often it was made and changed."""
     schema = "uuid bigint, value int, week_start date, scorings int, flips int"
-    return UpsertTable(spark, f"{work_dir}/standing_decisions", schema, newest_wins("uuid"))
+    return UpsertTable(spark, f"{work_dir}/standing_decisions", schema, newest_wins("uuid"), "uuid")
 
 
 def rescore_week(messages: DataFrame, week: date, model: TreeEnsemble, work_dir: str) -> None:

@@ -9,8 +9,8 @@ from vitrine.operators.uplift import added_square, cents_spent, compare_totals,
 from vitrine.schemas import DEMOGRAPHIC
 from vitrine.sources.tables import read_saved, save_table
 from vitrine.sources.upsert_table import UpsertTable, summed
-from vitrine.streaming.customers import first_deliveries
-from vitrine.streaming.intake import each_batch, each_valid_batch
+from vitrine.streaming.intake import each_valid_batch
+from vitrine.streaming.purchases import each_purchase_batch
 from vitrine.workspace import materialize, narrow_to
 
 _PARTICIPANT = ["experiment_id", "uuid"]
@@ -25,7 +25,7 @@ _VERDICT = (
 def assignment_table(spark: SparkSession, work_dir: str) -> UpsertTable:
     """Each enrolled customer's arm per experiment. Rows are only ever inserted."""
     schema = "experiment_id bigint, uuid bigint, arm string, enrolled_at timestamp_ntz"
-    return UpsertTable(spark, f"{work_dir}/assignments", schema, merge=lambda rows: rows)
+    return UpsertTable(spark, f"{work_dir}/assignments", schema, lambda rows: rows, "uuid")
 
 
 def enrol_live(stream: DataFrame, experiments: DataFrame, work_dir: str) -> DataStreamWriter:
@@ -33,7 +33,7 @@ def enrol_live(stream: DataFrame, experiments: DataFrame, work_dir: str) -> Data
     table = assignment_table(stream.sparkSession, work_dir)
 
     def enrol(visits: DataFrame, batch_id: int) -> None:
-        known = narrow_to(table.read(before=batch_id), visits.select("uuid"))
+        known = table.read(before=batch_id, keys=visits.select("uuid"))
         new = enrol_visitors(visits, experiments).join(known, _PARTICIPANT, "left_anti")
         table.upsert(new, batch_id)
 
@@ -48,14 +48,15 @@ def maintain_verdicts(
     A batch looks up the earlier spend of its own buyers only, which the variances need.
     """
     spark = deliveries.sparkSession
-    spend = UpsertTable(spark, f"{work_dir}/spend", _SPEND, summed(*_PARTICIPANT, "arm"))
-    totals = UpsertTable(spark, f"{work_dir}/totals", _TOTALS, summed("experiment_id", "arm"))
+    spend = UpsertTable(spark, f"{work_dir}/spend", _SPEND, summed(*_PARTICIPANT, "arm"), "uuid")
+    per_arm = summed("experiment_id", "arm")
+    totals = UpsertTable(spark, f"{work_dir}/totals", _TOTALS, per_arm, "experiment_id")
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        purchases = materialize(batch)
+    def refresh(purchases: DataFrame, batch_id: int) -> None:
         if batch_id and purchases.isEmpty():
             return
-        counted = purchases_during(narrow_to(participants, purchases.select("uuid")), purchases)
+        buyers = materialize(narrow_to(participants, purchases.select("uuid")))
+        counted = purchases_during(buyers, purchases)
         added = spend.upsert(counted.groupBy(*_PARTICIPANT, "arm").agg(cents_spent()), batch_id)
         stored = spend.read(before=batch_id, keys=added.select(_PARTICIPANT))
         earlier = stored.selectExpr(*_PARTICIPANT, "cents AS earlier")
@@ -70,7 +71,7 @@ def maintain_verdicts(
         save_table(current.where("n_control + n_treatment > 0"), f"{work_dir}/verdicts")
 
     priced = deliveries.where("uuid IS NOT NULL AND amount IS NOT NULL").drop("category")
-    return each_batch(first_deliveries(priced), work_dir, refresh)
+    return each_purchase_batch(priced, work_dir, refresh)
 
 
 def current_verdicts(spark: SparkSession, work_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from vitrine.operators.messages import accepted, parse, rejected, require_valid, without_valid_text
@@ -18,7 +17,7 @@ BatchHandler = Callable[[DataFrame, int], None]
 def subscribe(spark: SparkSession, sources: Mapping[str, Source], work_dir: str) -> DataFrame:
     """Several topics as one stream of raw messages, each tagged with its ``topic``."""
     streams = (
-        source.subscribe(spark, f"{work_dir}/start/{topic}").withColumn("topic", F.lit(topic))
+        source.subscribe(spark, topic, f"{work_dir}/start/{topic}")
         for topic, source in sources.items()
     )
     return reduce(DataFrame.unionByName, streams)

@@ -4,29 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from vitrine.functions.clock import as_instant, as_utc, moment
-from vitrine.operators.messages import accepted, message_schema, parse
+from vitrine.functions.clock import moment
+from vitrine.operators.messages import message_schema
 from vitrine.operators.published import (
     RESEND_WINDOW,
     check_against_labels,
+    count_by_hour,
     drop_resends,
     merge_latest,
 )
 from vitrine.operators.skew import hot_key_segments
 from vitrine.schemas import PREDICTION
 from vitrine.sources.tables import append_batch, read_batch
-from vitrine.sources.upsert_table import UpsertTable, newest_wins, summed
-from vitrine.streaming.intake import each_batch, each_valid_batch
+from vitrine.sources.upsert_table import UpsertTable, summed
+from vitrine.streaming.intake import each_valid_batch
 from vitrine.workspace import narrow_to
 
-# How far arrival times may run backwards before an hour's counts are closed.
-ARRIVAL_DISORDER = "1 day"
-
 
 def lookup_table(spark: SparkSession, work_dir: str) -> UpsertTable:
     """The current decision per token and customer."""
     schema = "token string, uuid bigint, value int, first_seq bigint, last_seq bigint"
-    return UpsertTable(spark, f"{work_dir}/lookup", schema, merge_latest)
+    return UpsertTable(spark, f"{work_dir}/lookup", schema, merge_latest, bucket_by="uuid")
 
 
 def maintain_lookup(stream: DataFrame, work_dir: str) -> DataStreamWriter:
@@ -63,31 +61,26 @@ def remove_resends(stream: DataFrame, work_dir: str) -> DataStreamWriter:
 
 def hourly_table(spark: SparkSession, work_dir: str) -> UpsertTable:
     """Decisions and shows per token and clock hour."""
-    schema = (
-        "token string, hour_start timestamp_ntz, decisions bigint, shown bigint, show_rate double"
-    )
-    return UpsertTable(spark, f"{work_dir}/hourly", schema, newest_wins("token", "hour_start"))
+    schema = "token string, hour_start timestamp_ntz, decisions bigint, shown bigint"
+    merge = summed("token", "hour_start")
+    return UpsertTable(spark, f"{work_dir}/hourly", schema, merge, bucket_by="hour_start")
 
 
 def maintain_show_rates(stream: DataFrame, work_dir: str) -> DataStreamWriter:
-    """Keep the hourly table current, the hour that is still open included."""
-    hours = (
-        accepted(parse(stream, PREDICTION))
-        .withColumn("clock", as_instant("arrived_at"))
-        .withWatermark("clock", ARRIVAL_DISORDER)
-        .groupBy("token", F.window("clock", "1 hour"))
-        .agg(F.count("*").alias("decisions"), F.expr("count_if(value = 1) AS shown"))
-        .withColumn("hour_start", as_utc("window.start"))
-        .selectExpr("token", "hour_start", "decisions", "shown", "shown / decisions AS show_rate")
-    )
+    """Add decisions, in any order, to the hourly table. No hour is ever closed."""
     table = hourly_table(stream.sparkSession, work_dir)
-    return each_batch(hours, work_dir, table.upsert).outputMode("update")
+
+    def count(decisions: DataFrame, batch_id: int) -> None:
+        table.upsert(count_by_hour(decisions), batch_id)
+
+    return each_valid_batch(stream, [PREDICTION], work_dir, count)
 
 
 def accuracy_table(spark: SparkSession, work_dir: str) -> UpsertTable:
     """Decisions per token and day: all, those with a known label, and the correct ones."""
     schema = "token string, arrived_on date, decisions bigint, labelled bigint, correct bigint"
-    return UpsertTable(spark, f"{work_dir}/daily_accuracy", schema, summed("token", "arrived_on"))
+    merge = summed("token", "arrived_on")
+    return UpsertTable(spark, f"{work_dir}/daily_accuracy", schema, merge, bucket_by="arrived_on")
 
 
 def maintain_accuracy(stream: DataFrame, labels: DataFrame, work_dir: str) -> DataStreamWriter:

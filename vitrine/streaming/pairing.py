@@ -1,134 +1,100 @@
-"""Pairing live streams, with the waiting messages in Spark's state store.
+"""Pairing in increments, for micro-batches and scheduled runs, with what waits in a table.
 
-Sending every message through a stateful function would put all traffic of a shared account into one
-task. Instead each micro-batch is cut into short segments of time, and only one digest per customer
-and segment reaches the state. The state answers with the message that waits at the start of each
-segment, and the windows of ``operators.pairing`` then settle all segments in parallel.
+An increment looks up what waits for its own customers, puts that before their new messages, and
+settles all with the windows of ``operators.pairing``. It then writes a row for each wait that began
+or ended. A payload is parsed once and nothing leaves the JVM. Unlike in a stateful function, which
+gets all rows of a key in one call, a shared account stays spread over all tasks.
 """
 
-from collections.abc import Iterator
+from datetime import timedelta
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from vitrine.functions.clock import as_instant
-from vitrine.operators.messages import parse
-from vitrine.operators.pairing import completed_pairs, settle_segments
+from vitrine.functions.clock import moment
+from vitrine.operators.messages import message_schema
+from vitrine.operators.pairing import completed_pairs, trace_waits
+from vitrine.operators.skew import equal_segments
 from vitrine.schemas import INPUT_TOPICS
+from vitrine.sources.tables import append_batch
+from vitrine.sources.upsert_table import UpsertTable, newest_wins
 from vitrine.streaming.intake import BatchHandler, each_valid_batch
-from vitrine.workspace import shuffle_width
-
-SEGMENT_SECONDS = 1
-
-# Up to 2^10 neighbouring uuids share a state row, which saves most calls of the stateful function.
-# The checkpoint depends on this number.
-_BLOCK_BITS = 10
-
-# Digests are made for many customers at once, from a fixed share of one span of segments. So a
-# group fits in memory however long a backlog its micro-batch covers.
-_DIGEST_GROUPS_PER_TASK = 4
-_SEGMENTS_PER_SPAN = 86_400
-
-_DIGEST = "segment bigint, uuid bigint, topic_first string, opener_last string, message_last string"
-
-
-def _digest(messages: pa.Table) -> pa.Table:
-    """Per customer and segment: its first topic, its latest opener if any, and its last message."""
-    keys = ["segment", "uuid"]
-    ordered = messages.sort_by([(name, "ascending") for name in (*keys, "seq", "topic")])
-    as_before = [pc.equal(ordered[name][1:], ordered[name][:-1]) for name in (*keys, "topic")]
-    opens = np.append(False, np.all(as_before, axis=0))
-    marked = ordered.append_column("opener", pc.if_else(opens, ordered["topic"], None))
-    summaries = [("topic", "first"), ("opener", "last"), ("message", "last")]
-    return marked.group_by(keys, use_threads=False).aggregate(summaries)
-
-
-def _carry(_block: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
-    """Walk a block's digests in order, and emit what waits at the start of each segment."""
-    waiting = dict(state.get[0]) if state.exists else {}
-    digests = (line.split("\t", 4) for chunk in chunks for line in chunk["digest"].tolist())
-    carried = []
-    for segment, uuid, first_topic, opener, last in sorted(digests, key=lambda d: int(d[0])):
-        if earlier := waiting.pop(int(uuid), None):
-            first_topic = earlier.partition("\t")[0]
-            carried.append(f"{segment}\t{earlier}")
-        if last.partition("\t")[0] == (opener or first_topic):
-            waiting[int(uuid)] = last
-    if waiting:
-        state.update((waiting,))
-    else:
-        state.remove()
-    if carried:
-        yield pd.DataFrame({"line": carried})
-
-
-def _carried_messages(segmented: DataFrame) -> DataFrame:
-    """For each customer and segment of a raw stream: the raw message that waits before it.
-
-    The stateful function pays for every column in every call. So what it gets, keeps and returns
-    are lines of tab-separated fields, the last of which is the payload.
+from vitrine.workspace import materialize
+
+WAIT_OUTCOME = "topic string, seq bigint, uuid bigint, outcome string, partner_seq bigint"
+
+
+def waiting_table(spark: SparkSession, work_dir: str, seq_type: str = "bigint") -> UpsertTable:
+    """Each customer's waiting message. Upserting one with ``waiting`` false deletes it."""
+    schema = f"{message_schema(*INPUT_TOPICS, seq_type=seq_type)}, waiting boolean"
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return newest_wins("uuid", "topic", "seq")(rows).where("waiting")
+
+    return UpsertTable(spark, f"{work_dir}/waiting", schema, merge, bucket_by="uuid")
+
+
+def pair_increment(
+    messages: DataFrame,
+    segment: Column,
+    waiting: UpsertTable,
+    batch_id: int,
+    max_wait: timedelta | None = None,
+) -> DataFrame:
+    """Continue the pairing with more valid, stored messages, and return the waits that they end.
+
+    ``segment`` cuts their seq into ranges. Repeating an increment returns the same waits and leaves
+    the table as it is. With ``max_wait``, any customer's message moves the clock for all, so the
+    whole table is read; expiry keeps it small.
     """
-    groups = _DIGEST_GROUPS_PER_TASK * shuffle_width(segmented.sparkSession)
-    span = F.expr(f"segment DIV {_SEGMENTS_PER_SPAN}")
-    share = F.expr(f"pmod(xxhash64(uuid, segment), {groups})")
-    message = F.concat_ws("\t", "topic", "seq", "arrived_at", "payload").alias("message")
-    digests = (
-        parse(segmented, *INPUT_TOPICS)
-        .where("reason IS NULL")
-        .select("segment", "uuid", "seq", "topic", message)
-        .groupBy(span, share)
-        .applyInArrow(_digest, _DIGEST)
-        .fillna("", "opener_last")
-    )
-    block = F.shiftright("uuid", _BLOCK_BITS).alias("block")
-    lines = (
-        digests.select(block, F.concat_ws("\t", *digests.columns).alias("digest"))
-        .groupBy("block")
-        .applyInPandasWithState(
-            _carry,
-            outputStructType="line string",
-            stateStructType="waiting map<bigint, string>",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-    )
-    return lines.select(F.split("line", "\t", 5).alias("field")).selectExpr(
-        "bigint(field[0]) AS segment",
-        "field[1] AS topic",
-        "bigint(field[2]) AS seq",
-        "cast(field[3] AS timestamp_ntz) AS arrived_at",
-        "field[4] AS payload",
-    )
-
-
-def with_carried_messages(stream: DataFrame, segment_seconds: float) -> DataFrame:
-    """The raw stream cut into segments, plus a ``carried`` copy of what waits before each."""
-    segment = F.floor(F.unix_millis(as_instant("arrived_at")) / (1000 * segment_seconds))
-    segmented = stream.withColumn("segment", segment)
-    arriving = segmented.withColumn("carried", F.lit(False))
-    return arriving.unionByName(_carried_messages(segmented).withColumn("carried", F.lit(True)))
+    senders = messages.select("uuid") if max_wait is None else None
+    held = waiting.read(before=batch_id, keys=senders).withColumn("segment", F.lit(-1))
+    arriving = messages.withColumns({"waiting": F.lit(False), "segment": segment})
+    waits = trace_waits(arriving.unionByName(held), max_wait)
+    if max_wait is not None and (now := messages.agg(F.max("arrived_at")).first()[0]):
+        overdue = (F.col("outcome") == "pending") & (F.col("arrived_at") < moment(now - max_wait))
+        waits = waits.withColumn("outcome", F.when(overdue, "expired").otherwise(F.col("outcome")))
+    waits = materialize(waits)
+    changed = waits.where("waiting != (outcome = 'pending')")
+    waiting.upsert(changed.selectExpr(*messages.columns, "NOT waiting AS waiting"), batch_id)
+    return waits.where("outcome != 'pending'")
+
+
+def _each_increment(
+    stream: DataFrame, work_dir: str, handle: BatchHandler, strict: bool, max_wait: timedelta | None
+) -> DataStreamWriter:
+    """The waiting messages belong to the read positions, so their table lies in the checkpoint."""
+    seq_type = dict(stream.dtypes)["seq"]
+    waiting = waiting_table(stream.sparkSession, f"{work_dir}/checkpoint", seq_type)
+    # A broker's seq is no number, but it begins with the time.
+    order = "seq" if seq_type == "bigint" else "arrived_at"
+
+    def pair(messages: DataFrame, batch_id: int) -> None:
+        segment = equal_segments(messages, order)
+        handle(pair_increment(messages, segment, waiting, batch_id, max_wait), batch_id)
+
+    return each_valid_batch(stream, INPUT_TOPICS, work_dir, pair, strict)
 
 
 def each_paired_batch(
-    stream: DataFrame,
-    work_dir: str,
-    handle: BatchHandler,
-    strict: bool = False,
-    segment_seconds: float = SEGMENT_SECONDS,
+    stream: DataFrame, work_dir: str, handle: BatchHandler, strict: bool = False
 ) -> DataStreamWriter:
-    """A job that passes the pairs that each micro-batch of both topics completes to ``handle``.
+    """A job that passes the pairs that each micro-batch of both topics completes to ``handle``."""
 
-    One task settles what a customer sends within ``segment_seconds``.
-    """
+    def pass_on(ended: DataFrame, batch_id: int) -> None:
+        handle(completed_pairs(ended), batch_id)
 
-    def pair(messages: DataFrame, batch_id: int) -> None:
-        handle(completed_pairs(settle_segments(messages)), batch_id)
+    return _each_increment(stream, work_dir, pass_on, strict, max_wait=None)
+
+
+def pair_with_expiry(stream: DataFrame, work_dir: str, max_wait: timedelta) -> DataStreamWriter:
+    """Pair both topics, and append each wait that ends in a pair or expires to ``outcomes``."""
+
+    def report(ended: DataFrame, batch_id: int) -> None:
+        partner = "if(outcome = 'paired', next_seq, NULL) AS partner_seq"
+        reported = ended.where("outcome != 'replaced'")
+        outcomes = reported.selectExpr("topic", "seq", "uuid", "outcome", partner)
+        append_batch(outcomes, f"{work_dir}/outcomes", batch_id)
 
-    segmented = with_carried_messages(stream, segment_seconds)
-    return each_valid_batch(segmented, INPUT_TOPICS, work_dir, pair, strict)
+    return _each_increment(stream, work_dir, report, strict=False, max_wait=max_wait)

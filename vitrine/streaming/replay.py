@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from vitrine.operators.skew import equal_segments
 from vitrine.sources import files
 from vitrine.sources.tables import spread
+from vitrine.sources.topics import LogFolder
 from vitrine.workspace import max_batch_rows
 
 
@@ -42,6 +43,10 @@ class Replay:
         """The pattern of the folders in which a topic's files appear."""
         return f"{self.folder}/delivered/*/topic={topic}"
 
+    def source(self, topic: str, from_latest: bool = False) -> LogFolder:
+        """One topic of a message log. Deliveries are bounded already, so each is taken whole."""
+        return LogFolder(self.path(topic), from_latest, batch_bytes=None)
+
     def stream(self, topic: str) -> DataFrame:
         """One topic's deliveries as a stream."""
         reader = self.log.sparkSession.readStream.schema(self.log.drop("topic").schema)
@@ -78,3 +83,18 @@ class Replay:
             started = True
         if not started:
             drain(job)
+
+    def feed(self, job: DataStreamWriter, at_least: int = 2) -> None:
+        """Start ``job`` once, and keep it running while the ``deliveries`` appear one by one.
+
+        The job must have a single source: two would not see a delivery at the same moment.
+        """
+        query = job.start()
+        try:
+            query.processAllAvailable()
+            for _ in self.deliveries(at_least=at_least):
+                # The first wait may end on a look at the folder from before the delivery.
+                query.processAllAvailable()
+                query.processAllAvailable()
+        finally:
+            query.stop()

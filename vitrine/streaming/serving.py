@@ -18,8 +18,6 @@ from vitrine.sources.topics import Sink, Source
 from vitrine.streaming.intake import subscribe
 from vitrine.streaming.pairing import each_paired_batch
 
-_PAIR_SCHEMA = "demographic_seq bigint, history_seq bigint, uuid bigint"
-
 
 @dataclass(frozen=True)
 class Deployment:
@@ -38,16 +36,24 @@ class Deployment:
     strict: bool = False
 
 
-def serve(spark: SparkSession, deployment: Deployment) -> DataStreamWriter:
-    """The serving job. A model that fails its self-check raises before anything is touched.
+def serve_stream(
+    stream: DataFrame,
+    sink: Sink,
+    model_path: str,
+    token: str | None,
+    work_dir: str,
+    on_absent: str = "missing",
+    strict: bool = False,
+) -> DataStreamWriter:
+    """Serve a raw stream of both topics. A model that fails its self-check raises at once.
 
     Each batch is logged exactly once and then published from the log at least once.
     """
-    model, work_dir = load_model_file(spark, deployment.model_path), deployment.work_dir
-    model_name = deployment.model_path.rpartition("/")[2].removesuffix(".pmml")
+    model = load_model_file(stream.sparkSession, model_path)
+    model_name = model_path.rpartition("/")[2].removesuffix(".pmml")
 
     def publish(pairs: DataFrame, batch_id: int) -> None:
-        decisions = decide(pairs, model, deployment.token, deployment.on_absent).select(
+        decisions = decide(pairs, model, token, on_absent).select(
             *PAIR_KEY,
             "opened_at",
             "completed_at",
@@ -56,18 +62,34 @@ def serve(spark: SparkSession, deployment: Deployment) -> DataStreamWriter:
             "value",
             "message",
         )
-        deployment.sink.publish(append_batch(decisions, f"{work_dir}/decisions", batch_id))
+        sink.publish(append_batch(decisions, f"{work_dir}/decisions", batch_id))
 
+    return each_paired_batch(stream, work_dir, publish, strict)
+
+
+def serve(spark: SparkSession, deployment: Deployment) -> DataStreamWriter:
+    """The serving job: ``serve_stream`` on the two topics of a deployment."""
     sources = {DEMOGRAPHIC: deployment.demographics, HISTORY: deployment.histories}
-    stream = subscribe(spark, sources, work_dir)
-    return each_paired_batch(stream, work_dir, publish, deployment.strict)
+    return serve_stream(
+        subscribe(spark, sources, deployment.work_dir),
+        deployment.sink,
+        deployment.model_path,
+        deployment.token,
+        deployment.work_dir,
+        deployment.on_absent,
+        deployment.strict,
+    )
+
+
+def _pair_schema(seq_type: str = "bigint") -> str:
+    return f"demographic_seq {seq_type}, history_seq {seq_type}, uuid bigint"
 
 
-def decision_log(spark: SparkSession, work_dir: str) -> DataFrame:
-    """All decisions that the serving job with this ``work_dir`` has made."""
+def decision_log(spark: SparkSession, work_dir: str, seq_type: str = "bigint") -> DataFrame:
+    """All decisions of the serving job with this ``work_dir``. A broker's seq is a RECORD_SEQ."""
     schema = (
-        f"{_PAIR_SCHEMA}, opened_at timestamp_ntz, completed_at timestamp_ntz, model_name string,"
-        " token string, value int, message string, batch bigint"
+        f"{_pair_schema(seq_type)}, opened_at timestamp_ntz, completed_at timestamp_ntz,"
+        " model_name string, token string, value int, message string, batch bigint"
     )
     return read_batches(spark, f"{work_dir}/decisions", schema)
 
@@ -100,7 +122,7 @@ def serve_with_shadow(
 def shadow_log(spark: SparkSession, work_dir: str) -> DataFrame:
     """Both models' margins for all pairs that ``serve_with_shadow`` has decided."""
     schema = (
-        f"{_PAIR_SCHEMA}, champion_margin double, challenger_margin double,"
+        f"{_pair_schema()}, champion_margin double, challenger_margin double,"
         " value int, differs boolean"
     )
     return read_batches(spark, f"{work_dir}/shadow", schema)

@@ -46,10 +46,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def hint_if_small(rows: DataFrame, count: int) -> DataFrame:
+    """Narrow ``rows`` of a known ``count``, marked for broadcast only if they are few."""
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Narrow ``rows``, computed once and marked for broadcast only if they turn out to be few."""
     stored = materialize(rows)
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+    return hint_if_small(stored, stored.count())
 
 
 def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
