@@ -6,6 +6,7 @@ import random
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -133,6 +134,23 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds the physical plan of every query that ran inside it."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def newest_first() -> Iterator:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = store.executionsList().reverseIterator()
+        while runs.hasNext():
+            yield runs.next()
+
+    plans, last_before = [], next((run.executionId() for run in newest_first()), -1)
+    yield plans
+    inside = takewhile(lambda run: run.executionId() > last_before, newest_first())
+    plans += [run.physicalPlanDescription() for run in inside]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the duration of a block."""

@@ -1,6 +1,7 @@
 """Sizing and reading experiments, on small tables with awkward corners."""
 
 import math
+import re
 from datetime import timedelta
 from decimal import Decimal
 from statistics import fmean, pvariance
@@ -8,10 +9,22 @@ from statistics import fmean, pvariance
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import HUGE_KEY, START, assert_same_table, expected_table, rows_of, write_tables
+from tests.support import (
+    HUGE_KEY,
+    START,
+    assert_same_table,
+    executed_plans,
+    expected_table,
+    final_plan,
+    rows_of,
+    settings,
+    write_tables,
+)
+from vitrine import workspace
 from vitrine.functions.stats import required_size
 from vitrine.operators.uplift import bootstrap_uplift, compare_arms, verdicts
 from vitrine.plans.catalog import JOBS
+from vitrine.plans.inputs import outcomes
 from vitrine.schemas import TABLES
 
 OUTCOME = "experiment_id long, arm string, spend double"
@@ -77,6 +90,24 @@ def test_awkward_experiments_match_their_statement(spark, awkward_tables, name):
     assert_same_table(found, expected_table(name, awkward_tables))
 
 
+@pytest.mark.parametrize("few", [True, False], ids=["few participants", "many participants"])
+def test_purchases_are_pruned_and_shuffled_at_most_once(spark, tiny_tables, monkeypatch, few):
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", 10**6 * few)
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    verbose = {"spark.sql.maxMetadataStringLength": "999"}
+    with settings(spark, plain | verbose), executed_plans(spark) as plans:
+        spent = outcomes(spark, tiny_tables)
+        plan = final_plan(spent)
+    assert sum("enrolments.parquet" in each for each in plans) == 1
+    (pushed,) = re.findall(r"purchases\.parquet.*PushedFilters: \[(.*?)\]", plan)
+    assert "GreaterThanOrEqual(purchased_at," in pushed and "LessThan(purchased_at," in pushed
+    below_join = plan[plan.index("Join") : plan.index("purchases.parquet")]
+    shuffles = re.findall(r"Exchange hashpartitioning\(\w+#\w+, (\w+)", below_join)
+    assert shuffles == ["salt"] * 2 * (not few)
+    found = spent.withColumn("spend", F.col("spend").cast("decimal(20,2)")).toArrow()
+    assert_same_table(found, expected_table("experiment_outcomes", tiny_tables))
+
+
 def test_only_experiments_with_both_arms_are_resampled(spark, awkward_tables):
     dirty, constant = rows_of(JOBS["uplift_bootstrap"](spark, awkward_tables))
     assert dirty[:2] == (1, pytest.approx(99999999.99 / 3 - (3.10 - 3.50) / 2, abs=1e-6))
@@ -91,11 +122,11 @@ def test_the_resampled_interval_agrees_with_theory_on_any_partitioning(spark):
     }
     rows = [(1, arm, amount) for arm, own in spend.items() for amount in own]
     rows += [(2, "control", 1.0), (3, "control", 1.0), (3, "treatment", 3.0)]
-    outcomes = spark.createDataFrame(rows, OUTCOME)
-    large, smallest = rows_of(bootstrap_uplift(outcomes))
+    spent = spark.createDataFrame(rows, OUTCOME)
+    large, smallest = rows_of(bootstrap_uplift(spent))
     uplift = fmean(spend["treatment"]) - fmean(spend["control"])
     error = math.sqrt(sum(pvariance(own) / len(own) for own in spend.values()))
     assert large[:3] == (1, pytest.approx(uplift), pytest.approx(error, rel=0.1))
     assert large[3:] == pytest.approx([uplift - 1.96 * error, uplift + 1.96 * error], abs=error / 3)
     assert smallest == (3, 2, 0, 2, 2)
-    assert rows_of(bootstrap_uplift(outcomes.repartition(7, F.rand(1))))[0] == pytest.approx(large)
+    assert rows_of(bootstrap_uplift(spent.repartition(7, F.rand(1))))[0] == pytest.approx(large)

@@ -7,19 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.pairing_rule import Arrival, all_orders, as_log, busy_log, plain_pairs, plain_waits
-from tests.support import final_plan, raw_log, rows_of, settings
+from tests.support import executed_plans, final_plan, raw_log, rows_of
 from vitrine.operators import pairing
 from vitrine.operators.messages import accepted, parse
 from vitrine.operators.pairing import PAIR_KEY
 from vitrine.operators.skew import equal_segments
 from vitrine.plans.inputs import logged_pairs
 from vitrine.schemas import DEMOGRAPHIC, HISTORY, INPUT_TOPICS
-from vitrine.session import DISK_STATE
 from vitrine.sources.tables import read_batches
-from vitrine.sources.topics import LogFolder
-from vitrine.streaming import increments
+from vitrine.streaming import pairing as increments
 from vitrine.streaming.intake import subscribe
-from vitrine.streaming.pairing import each_paired_batch
 from vitrine.streaming.replay import Replay
 
 
@@ -31,7 +28,7 @@ def traced(spark, arrivals, segments=None):
 
 def replayed(log, folder):
     replay = Replay(log, "seq", f"{folder}/topics")
-    sources = {topic: LogFolder(replay.path(topic)) for topic in INPUT_TOPICS}
+    sources = {topic: replay.source(topic) for topic in INPUT_TOPICS}
     return replay, subscribe(log.sparkSession, sources, str(folder))
 
 
@@ -71,10 +68,7 @@ def test_batch_pairing_parses_once_and_stays_in_the_jvm(spark, tiny_tables):
     assert not any(word in plan for word in ("Python", "Pandas", "Join", "SinglePartition"))
 
 
-@pytest.mark.parametrize(
-    ("segment_seconds", "state_settings"), [(1, {}), (60, DISK_STATE)], ids=["memory", "disk"]
-)
-def test_streams_pair_across_restarts(spark, tmp_path, segment_seconds, state_settings):
+def test_streams_pair_across_restarts(spark, tmp_path):
     arrivals, found = busy_log(900), []
     # Made-up broken messages of a busy customer, which must neither pair nor replace.
     broken = raw_log(spark, [(HISTORY, -1, None), (DEMOGRAPHIC, 2000, '{"uuid":7}')])
@@ -83,11 +77,11 @@ def test_streams_pair_across_restarts(spark, tmp_path, segment_seconds, state_se
     def keep(pairs, _):
         found.extend(rows_of(pairs, *PAIR_KEY, "age", "products.cat1"))
 
-    with settings(spark, state_settings):
-        job = each_paired_batch(stream, str(tmp_path), keep, segment_seconds=segment_seconds)
-        replay.run(job, at_least=4)
-        state = spark.read.format("statestore").load(str(tmp_path / "checkpoint"))
-        waiting = rows_of(state.select(F.explode("value.groupState.waiting")), "key")
+    with executed_plans(spark) as plans:
+        replay.run(increments.each_paired_batch(stream, str(tmp_path), keep), at_least=4)
+    assert sum("from_json" in plan for plan in plans) == 4
+    assert not any(word in plan for plan in plans for word in ("EvalPython", "Pandas", "InArrow"))
+    waiting = rows_of(increments.waiting_table(spark, f"{tmp_path}/checkpoint").read(), "uuid")
     assert sorted(found) == with_content(plain_pairs(arrivals))
     assert waiting == sorted((wait[2],) for wait in plain_waits(arrivals) if wait[3] == "pending")
     quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
@@ -120,3 +114,23 @@ def test_repeating_an_increment_changes_nothing(spark, tmp_path):
     first, second = run(0), run(1)
     assert run(1) == second
     assert sorted(first[0] + second[0]) == plain_pairs(arrivals)
+
+
+def test_one_message_writes_only_the_state_of_its_customer(spark, tmp_path):
+    waiting = increments.waiting_table(spark, str(tmp_path))
+    batches = [[Arrival(uuid, HISTORY, uuid) for uuid in range(100)], [Arrival(100, HISTORY, 5)]]
+    for number, arrivals in enumerate(batches):
+        before = set(waiting.read().inputFiles())
+        messages = accepted(parse(as_log(spark, arrivals), *INPUT_TOPICS))
+        increments.pair_increment(messages, F.lit(0), waiting, number)
+    written = spark.read.parquet(*set(waiting.read().inputFiles()) - before)
+    assert rows_of(written, "uuid", "seq", "waiting") == [(5, 5, False), (5, 100, True)]
+
+
+def test_a_burst_of_one_account_is_settled_in_many_segments(spark, tmp_path):
+    log = as_log(spark, [Arrival(seq, INPUT_TOPICS[seq % 2], 7) for seq in range(800)])
+    messages = accepted(parse(log, *INPUT_TOPICS))
+    waiting = increments.waiting_table(spark, str(tmp_path))
+    ended = increments.pair_increment(messages, equal_segments(messages, "seq"), waiting, 0)
+    sizes = Counter(rows_of(ended, "segment"))
+    assert sizes.total() == 400 and max(sizes.values()) < 80

@@ -2,12 +2,14 @@
 
 import json
 from dataclasses import dataclass, field, replace
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader
 
-from tests.support import HUGE_KEY, START, raw_log, rows_of
+from tests.support import HUGE_KEY, START, raw_log, rows_of, stored_rows, write_tables
 from vitrine import cli
 from vitrine.models.ensemble import Input, Node, TreeEnsemble
 from vitrine.models.pmml import ModelDocument, ModelFileError, Sample, write_document
@@ -111,17 +113,58 @@ def test_a_strict_job_stops_at_an_invalid_message(shop):
         shop.run(strict=True)
 
 
-def test_broker_records_are_ordered_by_time_then_offset(spark, monkeypatch):
+def test_a_backlog_is_taken_in_bounded_batches(spark, shop):
+    shop.visit(1, 2, 3)
+    for uuid in (1, 2, 3):
+        shop.send(HISTORY, {"uuid": uuid})
+    shop.run(histories=replace(shop.deployment.histories, batch_bytes=1))
+    decisions = decision_log(spark, shop.deployment.work_dir)
+    assert rows_of(decisions, "batch", "uuid") == [(0, 1), (1, 2), (2, 3)]
+
+
+def test_kafka_gets_its_options_and_records_keep_their_order(spark, monkeypatch):
     records = spark.sql(
         """SELECT binary(text) AS value, partition, offset,
             TIMESTAMP '2025-03-03 00:00:00Z' + make_dt_interval(0, 0, 0, delay) AS timestamp
-        FROM VALUES ('c', 0, 1L, 0.001), ('茶', 3, 9L, 0), (NULL, 3, 8L, 0)
-            AS t(text, partition, offset, delay)"""
+        FROM VALUES ('d', 0, 4097L, 0.001), ('c', 256, 4095L, 0), ('茶', 0, 4096L, 0),
+            (NULL, 0, 4095L, 0) AS t(text, partition, offset, delay)"""
     )
-    monkeypatch.setattr(KafkaTopic, "read_records", lambda *_: records)
-    messages = rows_of(KafkaTopic("broker.invalid:9092", "visits").subscribe(spark, ""))
-    assert [payload for *_, payload in messages] == [None, "茶", "c"]
-    assert messages[0][1] == START
+    calls = []
+    monkeypatch.setattr(DataStreamReader, "load", lambda _, **given: calls.append(given) or records)
+    monkeypatch.setattr(DataFrameWriter, "save", lambda _, *how, **rest: calls.append((how, rest)))
+    # A made-up broker.
+    server = {"kafka.bootstrap.servers": "broker.invalid:9092", "kafka.client.id": "shop"}
+    topic = KafkaTopic("broker.invalid:9092", "visits", "readers", {"kafka.client.id": "shop"})
+    messages = rows_of(topic.subscribe(spark, DEMOGRAPHIC, ""), "seq", "arrived_at", "payload")
+    assert [payload for *_, payload in messages] == [None, "茶", "c", "d"]
+    assert len({seq for seq, *_ in messages}) == 4 and messages[0][1] == START
+
+    topic.publish(records.selectExpr("'{}' AS message"))
+    assert calls[0].pop("maxOffsetsPerTrigger") > 0
+    reading = {"format": "kafka", "subscribe": "visits", "startingOffsets": "latest"}
+    assert calls[0] == server | reading | {"kafka.group.id": "readers"}
+    assert calls[1] == ((None, "kafka", "append"), server | {"topic": "visits"})
+
+
+def test_archived_records_are_served_from_the_latest_offsets(spark, tiny_tables, tmp_path):
+    def record(topic: str, partition: int, offset: int, day: int, uuid: int) -> tuple:
+        payload = json.dumps({"uuid": uuid, "age": 30, "man": 0, "woman": 1})
+        return f"topic_{topic}", partition, offset, START + timedelta(days=day), payload
+
+    records = [
+        *[record("demographic", 0, 4000, 0, 1), record("historic", 0, 2**40, 1, 1)],
+        *[record("demographic", 0, 4095, 1, 2), record("demographic", 0, 4096, 1, 2)],
+        *[record("demographic", 256, 7, 2, 3), record("demographic", 0, 4097, 2, 3)],
+        *[record("historic", 1, 0, 2, 3), record("other", 0, 0, 3, 2)],
+        *[record("historic", 1, 1, 4, 2), record("demographic", 0, 4098, 5, 1)],
+    ]
+    model_files = stored_rows(tiny_tables, "model_files")
+    data_dir = write_tables(tmp_path, broker_records=records, model_files=model_files)
+    start_at, out = START + timedelta(days=1), f"{tmp_path}/out"
+    served = JOBS["recommendations_broker"](spark, data_dir, out, "pilot", start_at=start_at)
+    places = rows_of(served.drop("value", "token", "message"))
+    assert places == [(1, 0, 4098, 0, 2**40), (2, 0, 4096, 1, 1), (3, 256, 7, 1, 0)]
+    assert rows_of(spark.read.text(f"{out}/published")) == rows_of(served, "message")
 
 
 def test_serving_takes_its_settings_from_the_environment(monkeypatch):
@@ -129,8 +172,9 @@ def test_serving_takes_its_settings_from_the_environment(monkeypatch):
     given = {"BROKERS": "broker.invalid:9092", "PMML_PATH": "m", "TOKEN": "t", "OUT_TOPIC": "o"}
     for name, value in given.items():
         monkeypatch.setenv(name, value)
-    options = cli.build_parser().parse_args(["serve", "work", "--histories", "h"])
-    topics = (KafkaTopic(given["BROKERS"], name) for name in ("topic_demographic", "h", "o"))
+    options = cli.build_parser().parse_args("serve work --histories h --histories-group g".split())
+    named = [("topic_demographic",), ("h", "g"), ("o",)]
+    topics = (KafkaTopic(given["BROKERS"], *names) for names in named)
     assert cli.deployment_of(options) == Deployment(*topics, "m", "t", "work")
 
 

@@ -1,13 +1,16 @@
 """CSV folders, stored tables, replays and shared storage."""
 
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import HUGE_KEY, final_plan, rows_of, settings
+from tests.support import HUGE_KEY, START, final_plan, rows_of, settings, write_tables
 from vitrine import workspace
 from vitrine.operators.training_files import check_lines, invalid_lines, last_rows, superseded_lines
+from vitrine.plans.ingestion import validate_strict
+from vitrine.plans.inputs import logged_weeks
 from vitrine.sources import csv_files
 from vitrine.sources.tables import save_partitions
 from vitrine.sources.upsert_table import UpsertTable, summed
@@ -26,6 +29,25 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     assert found == [(name, *line) for name, lines in texts.items() for line in enumerate(lines, 1)]
 
 
+def test_lines_keep_their_numbers_when_the_cluster_resizes(spark, tmp_path):
+    lines = [f"{n},1" for n in range(20_000)]
+    (tmp_path / "y_train.csv").write_text("\n".join(lines))
+    parallelism = "spark.sql.leafNodeDefaultParallelism"
+    with settings(spark, {"spark.sql.files.openCostInBytes": "1k", parallelism: "2"}):
+        numbered = csv_files.read_lines(spark, str(tmp_path), "y_train")
+        with settings(spark, {parallelism: "5"}):
+            assert rows_of(numbered, "line_no", "line_text") == list(enumerate(lines, 1))
+
+
+def test_fractions_are_read_on_request(spark):
+    # Made-up cells; the last five are broken on purpose.
+    cells = ["1.25", '"-.5"', "7", "1.0E7", "", "1e999", "NaN", "1.5d", ".", " 1"]
+    lines = [("X/0.csv", n, f"{n},{cell}") for n, cell in enumerate(cells)]
+    checked = check_lines(spark.createDataFrame(lines, LINE), ["idx", "a"], fractional=True)
+    valid = rows_of(checked.where("reason IS NULL"), "idx", "cells.a")
+    assert valid == list(enumerate([1.25, -0.5, 7, 1e7, None]))
+
+
 def test_long_files_are_unpacked_in_order(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_files, "LINES_PER_PIECE", 7)
     lines = sorted((f"X/{name}.csv", n, f"{name} {n}\r") for name in (1, 10) for n in range(1, 90))
@@ -55,10 +77,12 @@ def test_each_line_gets_the_first_reason_that_applies(spark):
 
 @pytest.fixture
 def totals(spark, tmp_path):
-    return UpsertTable(spark, str(tmp_path), "key long, n long", summed("key"), snapshot_every=3)
+    with settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        schema, merge = "key long, n long", summed("key")
+        yield UpsertTable(spark, str(tmp_path), schema, merge, "key", compact_at=3, kept_batches=2)
 
 
-def test_upserts_count_each_batch_once_across_snapshots(spark, totals):
+def test_upserts_count_each_batch_once_across_compactions(spark, totals):
     assert rows_of(totals.read()) == []
     for batch_id in (0, 1, 1, 2, 2, 3, 4):
         totals.upsert(spark.sql(f"VALUES (-1L, 1L), ({batch_id}L, 1L) AS t(key, n)"), batch_id)
@@ -66,13 +90,49 @@ def test_upserts_count_each_batch_once_across_snapshots(spark, totals):
     assert rows_of(totals.read(before=4, keys=spark.sql("SELECT -1L AS key"))) == [(-1, 4)]
 
 
-def test_a_half_written_batch_is_invisible_until_it_is_repeated(spark, totals, tmp_path):
+def test_a_half_written_batch_is_invisible_until_it_is_repeated(spark, totals, monkeypatch):
     rows = spark.sql("SELECT 1L AS key, 1L AS n")
-    unmarked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unmarked.parquet(str(tmp_path / f"{0:012d}-changes"))
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr("vitrine.sources.files.publish_text", None)
+        replace(totals).upsert(rows, 0)
     assert rows_of(totals.read()) == []
     totals.upsert(rows, 0)
     assert rows_of(totals.read()) == [(1, 1)]
+    assert len(totals.unused_folders()) == 1
+
+
+def test_small_batches_read_and_rewrite_only_their_bucket(spark, totals, tmp_path):
+    totals.upsert(spark.range(200).selectExpr("id AS key", "1L AS n"), 0)
+    one, before = spark.sql("SELECT 7L AS key, 1L AS n"), set(totals.read().inputFiles())
+    for batch_id in range(1, 7):
+        totals.upsert(one, batch_id)
+    after = set(totals.read().inputFiles())
+    assert (len(before), len(before & after), len(after)) == (8, 7, 8)
+    looked_up = totals.read(keys=one.select("key"))
+    assert (rows_of(looked_up), set(looked_up.inputFiles())) == ([(7, 7)], after - before)
+    assert rows_of(totals.read(before=6).agg(F.sum("n"))) == [(205,)]
+    assert totals.unused_folders() == []
+    assert len(list(tmp_path.glob("manifests/*.json"))) == 2
+
+
+def test_a_weekly_run_reads_one_partition(spark, tiny_tables, tmp_path):
+    weeks = dict(logged_weeks(spark, tiny_tables, str(tmp_path)))
+    assert len(weeks) == 4
+    for monday, messages in weeks.items():
+        assert {path.split("/")[-2] for path in messages.inputFiles()} == {f"week={monday}"}
+
+
+def test_a_refused_load_loads_nothing_and_spares_the_one_before(spark, tmp_path):
+    def load(*payloads: str) -> list:
+        messages = [(seq, START, payload) for seq, payload in enumerate(payloads)]
+        data_dir = write_tables(tmp_path / f"in{len(payloads)}", history_messages=messages)
+        report = validate_strict(spark, data_dir, f"{tmp_path}/out").where("topic = 'history'")
+        return rows_of(report, "messages", "accepted", "loaded")
+
+    assert load('{"uuid":1}') == [(1, True, 1)]
+    # The second message is made up to be invalid.
+    assert load('{"uuid":2}', "{") == [(2, False, 0)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/history"), "load", "uuid") == [(1, 1)]
 
 
 def test_a_rerun_replaces_only_its_own_partitions(spark, tmp_path):

@@ -2,6 +2,7 @@
 
 import math
 import random
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from statistics import fmean, pstdev
 
@@ -11,12 +12,16 @@ from pyspark.sql import functions as F
 
 from tests.support import (
     HUGE_KEY,
+    assert_same_table,
+    connect,
+    expected_table,
     plain_margin,
     random_model,
     reached_leaves,
     rows_of,
     write_tables,
 )
+from vitrine import cli
 from vitrine.models.ensemble import load_models
 from vitrine.models.layouts import FeatureVector
 from vitrine.models.scoring import score
@@ -118,7 +123,7 @@ def test_refitting_equals_the_plain_algorithm(spark, tmp_path):
     assert [node[:-1] for node in saved.nodes] == [node[:-1] for node in model.nodes]
 
 
-def test_staggered_trees_have_exact_newton_leaves(spark):
+def test_trees_have_exact_newton_leaves(spark):
     rows = some_examples()
     params = BoostParams(trees=30, depth=3, row_share=1.0)
     model = fit_boosted(spark.createDataFrame(rows, EXAMPLE), NAMES, params)
@@ -129,6 +134,21 @@ def test_staggered_trees_have_exact_newton_leaves(spark):
     assert model.inputs[-1] == (NAMES[-1], 4, 1)
 
 
+def test_default_trees_without_sampling_equal_the_plain_algorithm(spark):
+    rows = some_examples(900)
+    values = np.array([[value or 0 for value in row[1]] for row in rows])
+    assert len(set(values[:, 0])) > 32
+    labels, margins = np.array([row[2] for row in rows]), np.zeros(len(rows))
+    for _ in range(8):
+        p = 1 / (1 + np.exp(-margins))
+        margins += plain_tree(values, p - labels, p * (1 - p), depth=6)
+    params = BoostParams(trees=8, row_share=1.0, feature_share=1.0)
+    model = fit_boosted(spark.createDataFrame(rows, EXAMPLE), NAMES, params)
+    assert max(node.node for node in model.nodes) >= 2**6 - 1
+    found = [plain_margin(model, dict(zip(NAMES, row[1]))) for row in rows]
+    assert found == pytest.approx(margins, abs=1e-9)
+
+
 def test_shared_passes_score_candidates_like_separate_fits(spark):
     rows = [(*row, number % 3) for number, row in enumerate(some_examples())]
     folded = spark.createDataFrame(rows, f"{EXAMPLE}, fold int")
@@ -156,6 +176,14 @@ def test_a_rare_value_can_be_split_from_a_common_one(spark):
     assert [list(own) for own in ValueCounts(rows, 2, max_bins=8).edges(held_out=1)] == [[0, 1]] * 2
 
 
+def test_a_feature_keeps_all_its_values_unless_they_exceed_the_bins(spark):
+    skewed = "array(if(id < 7, id * 1000003, 0), id / 8) AS features"
+    rows = spark.range(5000).selectExpr(skewed, "0 AS fold")
+    few, many = ValueCounts(rows, 2, max_bins=8).edges(held_out=1)
+    assert (list(few), len(many)) == ([n * 1000003 for n in range(7)], 8)
+    assert len(ValueCounts(rows, 2, max_bins=None).edges(held_out=1)[1]) == 5000
+
+
 def test_blocks_survive_the_loss_of_their_cache(spark):
     def lose_caches() -> None:
         for rdd in spark.sparkContext._jsc.getPersistentRDDs().values():
@@ -188,6 +216,21 @@ def test_training_from_single_files_with_other_features(spark, tmp_path):
     assert spark.read.parquet(str(out / "features_quarantine")).count() == 2
 
 
+def test_the_command_line_trains_on_fractions_with_its_own_grid(spark, tmp_path):
+    for split in ("train", "test"):
+        cells = [f"{n},{n / 400}" for n in range(400)]
+        (tmp_path / f"X_{split}.csv").write_text("\n".join(["idx,share", *cells]))
+        labels = [f"{n},{int(n % 200 > 100)}" for n in range(400)]
+        (tmp_path / f"y_{split}.csv").write_text("\n".join(["idx,label", *labels]))
+    options = "--fractional --trees 3 2 --depths 3 --rates 0.5 --folds 2 --seed 7".split()
+    cli.main(["train", str(tmp_path), f"{tmp_path}/out", *options])
+    candidates = spark.read.parquet(f"{tmp_path}/out/candidates")
+    assert [row[:4] for row in rows_of(candidates)] == [(0, 0.5, 3, 2), (1, 0.5, 3, 3)]
+    assert candidates.columns[4:-2] == ["accuracy_0", "accuracy_1"]
+    wrong = spark.read.parquet(f"{tmp_path}/out/predictions").where("prediction != label")
+    assert wrong.count() < 10
+
+
 def test_a_converted_pipeline_gives_the_probabilities_of_mllib(spark, tmp_path):
     rows = spark.createDataFrame(some_examples(), EXAMPLE)
     pipeline = fit_pipeline(rows, BoostParams(trees=4, depth=3))
@@ -198,12 +241,28 @@ def test_a_converted_pipeline_gives_the_probabilities_of_mllib(spark, tmp_path):
     assert found == [(idx, pytest.approx(both[1], abs=1e-12)) for idx, both in expected]
 
 
+@pytest.fixture(scope="module")
+def output_dir(tmp_path_factory) -> str:
+    return str(tmp_path_factory.mktemp("trained"))
+
+
+@pytest.fixture(scope="module")
+def trained(spark, small_tables, output_dir):
+    """The full-size jobs by name. They mostly wait for short passes, so they run side by side."""
+    names = ["train_tune_export", "train_with_spend", "train_pipeline", "train_and_serve"]
+    names += ["tune_grid", "compare_learners", "train_boosted", "train_forest"]
+    with ThreadPoolExecutor(len(names)) as pool:
+        running = {
+            name: pool.submit(getattr(training, name), spark, small_tables, f"{output_dir}/{name}")
+            for name in names
+        }
+        yield lambda name: running[name].result()
+
+
 @pytest.mark.slow
-@pytest.mark.parametrize(
-    "job", [training.train_boosted, training.train_forest, training.train_pipeline]
-)
-def test_trained_models_predict_all_test_customers_well(spark, small_tables, job):
-    predictions = job(spark, small_tables)
+@pytest.mark.parametrize("job", ["train_boosted", "train_forest", "train_pipeline"])
+def test_trained_models_predict_all_test_customers_well(spark, small_tables, trained, job):
+    predictions = trained(job)
     assert rows_of(predictions, "idx") == rows_of(customers(spark, small_tables, "test"), "idx")
     for _, probability, prediction in predictions.collect():
         assert 0 <= probability <= 1
@@ -212,17 +271,16 @@ def test_trained_models_predict_all_test_customers_well(spark, small_tables, job
 
 
 @pytest.mark.slow
-def test_both_learners_beat_the_majority(spark, small_tables, tmp_path):
-    compared = training.compare_learners(spark, small_tables, str(tmp_path))
-    boosted, forest, majority = sorted(compared.collect())
+def test_both_learners_beat_the_majority(spark, trained, output_dir):
+    boosted, forest, majority = sorted(trained("compare_learners").collect())
     assert min(boosted.accuracy, forest.accuracy) >= 0.66 > majority.accuracy
     assert min(majority.tp, majority.tn) == 0
-    assert spark.read.parquet(str(tmp_path / "reports")).count() == 2 * 5
+    assert spark.read.parquet(f"{output_dir}/compare_learners/reports").count() == 2 * 5
 
 
 @pytest.mark.slow
-def test_the_whole_grid_is_scored(spark, small_tables):
-    scores = sorted(training.tune_grid(spark, small_tables).collect())
+def test_the_whole_grid_is_scored(trained):
+    scores = sorted(trained("tune_grid").collect())
     settings = [(rate, depth, n) for rate in (0.05, 0.1) for depth in (4, 6) for n in (100, 200)]
     assert [row[:4] for row in scores] == [(number, *own) for number, own in enumerate(settings)]
     assert [row.mean_accuracy for row in scores] == pytest.approx([fmean(r[4:7]) for r in scores])
@@ -231,14 +289,42 @@ def test_the_whole_grid_is_scored(spark, small_tables):
 
 
 @pytest.mark.slow
-def test_the_tuned_export_predicts_the_test_files_well(spark, small_tables):
-    predictions = training.train_tune_export(spark, small_tables)
+def test_the_tuned_export_predicts_every_test_example_well(small_tables, trained):
+    predictions = trained("train_tune_export")
+    features, labels = (expected_table(f"read_{n}", small_tables) for n in ("features", "labels"))
+    matched = labels.join(features, ["split", "idx"], join_type="left semi").to_pylist()
+    expected = [(r["idx"], r["label"]) for r in matched if r["split"] == "test"]
+    assert rows_of(predictions, "idx", "label") == sorted(e for e in expected if e[1] in (0, 1))
     assert predictions.select("trees", "depth", "rate").distinct().count() == 1
     assert predictions.selectExpr("avg(int(prediction = label))").first()[0] >= 0.65
 
 
 @pytest.mark.slow
-def test_a_trained_model_decides_well_on_the_live_topics(spark, small_tables):
-    decisions = training.train_and_serve(spark, small_tables)
+def test_spend_keeps_its_cents_through_the_files_and_the_export(small_tables, trained):
+    statement = """
+        WITH spent AS (
+            SELECT uuid AS idx, sum(amount)::DOUBLE AS total
+            FROM (SELECT DISTINCT * FROM purchases) GROUP BY uuid
+        ), examples AS (
+            SELECT DISTINCT idx, split, label, coalesce(total, 0) AS spend
+            FROM session_features JOIN session_labels USING (idx) LEFT JOIN spent USING (idx)
+            WHERE label IN (0, 1)
+        ), scaler AS (
+            SELECT avg(spend) AS mean, stddev_pop(spend) AS scale
+            FROM examples WHERE split = 'train'
+        )
+        SELECT idx, label, spend, (spend - mean) / scale AS scaled_spend
+        FROM examples, scaler WHERE split = 'test'"""
+    expected = connect(small_tables).sql(statement).to_arrow_table()
+    predictions = trained("train_with_spend")
+    assert_same_table(predictions.select(expected.column_names).toArrow(), expected)
+    assert predictions.selectExpr("avg(int(prediction = label))").first()[0] >= 0.65
+
+
+@pytest.mark.slow
+def test_a_trained_model_decides_well_on_every_live_pair(spark, small_tables, trained):
+    decisions = trained("train_and_serve")
+    pairs, expected = decisions.drop("value"), expected_table("pair_streams", small_tables)
+    assert_same_table(pairs.toArrow(), expected.select(pairs.columns))
     predictions = decisions.selectExpr("uuid AS idx", "value AS prediction")
     assert accuracy_on_test_split(spark, predictions, small_tables) >= 0.64
