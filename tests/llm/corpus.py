@@ -5,9 +5,9 @@ import random
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, connect, final_plan
+from tests.support import assert_same_table, connect, executed_plans
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c ", "one", "İSTANBUL ΣΟΦΟΣ 茶器 🙂 x y", "\x00 \x1f"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c ", "one", "İSTANBUL ΣΟΦΟΣ 茶器 🙂\xa0x\u2003y", "\x00 \x1f"]
 # Names that the operators use inside or return.
 CLASHING = (
     "key id row_key bucket band bands size digest words spans start end position score counts "
@@ -39,16 +39,7 @@ def assert_matches_statement(result: DataFrame, statement: str, data_dir: str) -
 
 def runs_without_python(spark: SparkSession, build) -> bool:
     """Whether no plan that ``build`` runs, nor the one it returns, has a step in Python."""
-    store = spark._jsparkSession.sharedState().statusStore()
-    bus = spark.sparkContext._jsc.sc().listenerBus()
-    spark.sparkContext.setJobDescription("watched")
-    try:
-        plans = [final_plan(build())]
-    finally:
-        spark.sparkContext.setJobDescription(None)
-    bus.waitUntilEmpty()
-    runs = store.executionsList().reverseIterator()
-    while runs.hasNext() and (run := runs.next()).description() == "watched":
-        plans.append(run.physicalPlanDescription())
+    with executed_plans(spark) as plans:
+        build().collect()
     assert len(plans) > 2
     return not any(word in plan for plan in plans for word in ("Python", "Pandas", "Arrow"))

@@ -56,7 +56,8 @@ def test_monotonous_texts_and_items_of_every_length(spark, window, broadcast):
     items = [(n, ", ".join(chance.choices("Abc", [4, 4, 1], k=n % 16))) for n in range(48)]
     docs, budget = documents(spark, texts), (1 << 20) * broadcast
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        found = find_contamination(docs, benchmark(spark, items), window, max_broadcast_bytes=budget)
+        table = benchmark(spark, items)
+        found = find_contamination(docs, table, window, max_broadcast_bytes=budget)
         assert ("Broadcast" in final_plan(found)) == broadcast
         assert rows_of(found) == [(n, *brute_force(t, items, window)) for n, t in enumerate(texts)]
 
@@ -70,7 +71,7 @@ def test_odd_rows(spark):
     docs = with_clashes(documents(spark, [*enumerate(texts), (3, "one"), (None, passage)]))
     expected = [(n, *brute_force(t, items, 10)) for n, t in [*enumerate(texts), (None, passage)]]
     assert [row[2] for row in expected] == [0, 0, 0, 1, 2, 0, 10, 0, 10, 2, 30]
-    items = with_clashes(benchmark(spark, items)).drop("item_id").join(benchmark(spark, items), "text")
+    items = with_clashes(documents(spark, items)).withColumn("item_id", F.col("doc_id"))
     assert rows_of(find_contamination(docs, items)) == expected
 
     kept = drop_contaminated(docs, items)

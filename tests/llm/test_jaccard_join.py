@@ -34,8 +34,8 @@ def brute_force(texts: dict[int, str]) -> list[tuple]:
         key: {tuple(own[at : at + 5]) for at in range(max(len(own) - 4, 1))}
         for key, own in worded.items()
     }
-    pairs = combinations(texts, 2)
-    links = [(a, b) for a, b in pairs if 9 * len(sets[a] & sets[b]) >= 4 * (len(sets[a]) + len(sets[b]))]
+    pairs = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(texts, 2))
+    links = [(a, b) for a, b, n in pairs if 5 * n >= 4 * (len(sets[a]) + len(sets[b]) - n)]
     roots, ends = plain_roots(texts, links), [end for link in links for end in link]
     return [(key, roots[key], ends.count(key)) for key in sorted(texts)]
 

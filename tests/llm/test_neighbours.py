@@ -1,6 +1,7 @@
 """The sharded graphs find what brute force finds, and score it exactly."""
 
 import math
+from itertools import product
 
 import numpy as np
 import pytest
@@ -30,7 +31,7 @@ def test_the_job_finds_the_nearest_with_exact_scores(spark, small_tables):
     vectors = np.array([row[1] for row in sorted(stored_rows(small_tables, "embeddings"))])
     expected, cosines = brute_force(vectors, 50)
     found = rows_of(jobs.nearest_embeddings(spark, small_tables))
-    assert [row[:2] for row in found] == [(n, rank) for n in range(0, 500, 50) for rank in range(1, 6)]
+    assert [row[:2] for row in found] == list(product(range(0, 500, 50), range(1, 6)))
     assert found == sorted(found, key=lambda row: (row[0], -row[3]))
     assert all(score == pytest.approx(cosines[n, other], abs=1e-14) for n, _, other, score in found)
     assert len({(row[0], row[2]) for row in found} & expected) >= 0.98 * len(expected)
@@ -60,7 +61,7 @@ def test_a_stored_index_with_a_crowd_of_copies_serves_blocks(spark, tmp_path, mo
     found, exact = nearest_neighbours(index, queries), exact_neighbours(index, queries)
     assert set(rows_of(exact, "query_id", "vec_id")) == brute_force(vectors, 10)[0]
     assert neighbours.recall(found, exact) >= 0.98
-    assert rows_of(found.where("query_id = 30"), "rank", "vec_id") == [*enumerate(range(0, 15, 3), 1)]
+    assert [row[2] for row in rows_of(found.where("query_id = 30"))] == [0, 3, 6, 9, 12]
 
 
 def test_odd_rows(spark):

@@ -32,8 +32,8 @@ def test_held_out_labels_have_no_say(spark, tiny_tables, tmp_path):
     flipped = F.expr("if(crc32(binary(string(doc_id))) % 4 = 2, 1 - quality, quality)")
     labels = jobs.read_table(spark, tiny_tables, "labels").withColumn("quality", flipped)
     labels.repartition(3).write.parquet(str(tmp_path / "labels.parquet"))
-    scores = [rows_of(jobs.quality_scores(spark, folder)) for folder in (tiny_tables, str(tmp_path))]
-    assert scores[0] == scores[1]
+    given, changed = (jobs.quality_scores(spark, str(path)) for path in (tiny_tables, tmp_path))
+    assert rows_of(changed) == rows_of(given)
 
 
 def test_blocks_vote_like_a_plain_loop(spark, small_tables):

@@ -7,7 +7,14 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, prose, runs_without_python, with_clashes
+from tests.llm.corpus import (
+    CLASHING,
+    ODD_TEXTS,
+    documents,
+    prose,
+    runs_without_python,
+    with_clashes,
+)
 from tests.support import rows_of, stored_rows
 from vitrine.llm import jobs, sharding
 

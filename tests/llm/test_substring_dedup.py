@@ -65,7 +65,8 @@ def test_a_passage_that_most_documents_share_stays_in_the_first(spark):
 
 def test_edges_of_the_window_and_very_long_texts(spark):
     first, long = prose(120, 1), prose(100_000, 2)
-    texts = [first + first, first[:49], first[:50], ["x"] * 5000, ["x"] * 50, long, long[-60:] + first]
+    texts = [first + first, first[:49], first[:50], ["x"] * 5000, ["x"] * 50]
+    texts += [long, long[-60:] + first]
     found = deduplicated(spark, texts)
     assert found == brute_force(texts, 50)
     assert [removed for _, removed, _ in found] == [0, 0, 50, 0, 50, 0, 180]

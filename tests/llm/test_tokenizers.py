@@ -18,7 +18,8 @@ def greedy_pieces(word: str, vocabulary: set[str]) -> int:
     start = count = 0
     while start < len(word):
         prefix = "##" if start else ""
-        ends = [end for end in range(start + 1, len(word) + 1) if prefix + word[start:end] in vocabulary]
+        later = range(start + 1, len(word) + 1)
+        ends = [end for end in later if prefix + word[start:end] in vocabulary]
         if not ends:
             return 0
         start, count = ends[-1], count + 1
@@ -107,8 +108,9 @@ def test_the_corpus_encodes_as_in_the_library_and_comes_back(spark, small_tables
 
 def test_odd_texts_encode_as_in_the_library_and_come_back(spark, byte_pairs):
     ours, library = byte_pairs
-    spaces = [" ", " ", " ", "\n", "\t", "\x1c", "\x85", "\xa0", " ", " ", "　"]
-    parts = [*spaces, "a", "The", "'s", ".", "'", "1", "é", "茶", "🙂", "՘", "!", "<|endoftext|>", "<|"]
+    spaces = [" ", " ", " ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u1680", "\u2028", "\u3000"]
+    parts = [*spaces, "a", "The", "'s", ".", "'", "1", "é", "茶", "🙂", "\u0558", "!"]
+    parts += ["<|endoftext|>", "<|"]
     chance = random.Random(0)
     jumbles = ["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(3000)]
     texts = [*ODD_TEXTS, *jumbles, "a" * 100_001, " " * 5000, " ".join(prose(60_000, 0))]
@@ -134,7 +136,8 @@ def test_broken_ids_decode_as_in_the_library(spark, byte_pairs):
     ours, library = byte_pairs
     chance = random.Random(1)
     lists = [chance.choices([*range(94, 256), 50256, 60000], k=6) for _ in range(500)]
-    rows = spark.createDataFrame([(ids,) for ids in [*lists, None, [None, -1, 64]]], "ids array<int>")
+    lists += [None, [None, -1, 64]]
+    rows = spark.createDataFrame([(ids,) for ids in lists], "ids array<int>")
     for row in bpe.decode(rows, ours, ids_col="ids").collect():
         ids = [number for number in row.ids or [] if number is not None and number >= 0]
         assert row.text == library.decode(ids, skip_special_tokens=False)

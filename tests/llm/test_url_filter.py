@@ -51,7 +51,8 @@ def test_scores_and_calibration_equal_a_plain_implementation(spark, small_tables
     for row in judged:
         score = allowed(urls[row.page_id]) - blocked(urls[row.page_id])
         odds = math.exp(slope * (score - fmean([fmean(high), fmean(low)])))
-        assert (row.score, row.allow_probability) == pytest.approx((score, odds / (1 + odds)), abs=1e-6)
+        assert row.score == pytest.approx(score, abs=1e-6)
+        assert row.allow_probability == pytest.approx(odds / (1 + odds), abs=1e-6)
         assert row.rule or row.verdict == (ALLOW if odds >= 1 else BLOCK)
     assert runs_without_python(spark, lambda: jobs.url_verdicts(spark, small_tables))
 
@@ -68,6 +69,7 @@ def test_the_models_carry_verdicts_over_to_hosts_without_a_rule(spark):
 
 
 def test_hosts_paths_and_rules_of_odd_urls(spark):
+    long_path = "/de/" + "x" * 100_000
     cases = {
         None: ("", "", None),
         "": ("", "", None),
@@ -79,7 +81,7 @@ def test_hosts_paths_and_rules_of_odd_urls(spark):
         "http://a.net?to=http://b.org/fr/": ("a.net", "", None),
         "http://a.net:80/": ("a.net:80", "/", None),
         "://É.org/fr/茶\n🙂#": ("É.org", "/fr/茶\n🙂", "org/fr/"),
-        "http://example.com/de/" + "x" * 100_000: ("example.com", "/de/" + "x" * 100_000, "example.com/de/"),
+        "http://example.com" + long_path: ("example.com", long_path, "example.com/de/"),
     }
     rows = [*enumerate(cases), (0, None), (None, "")]
     judged = judge_urls(with_clashes(pages(spark, rows)), jobs.URL_RULES).collect()

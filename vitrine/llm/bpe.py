@@ -81,8 +81,8 @@ def load_tokenizer(path: str) -> BytePairTokenizer:
     byte_of = {chr(byte): byte for byte in _PRINTABLE}
     byte_of |= {chr(256 + place): byte for place, byte in enumerate(unprintable)}
 
-    ids = file["model"]["vocab"]
-    merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in file["model"]["merges"]]
+    ids, listed = file["model"]["vocab"], file["model"]["merges"]
+    merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in listed]
     special_ids = {token["content"]: token["id"] for token in file["added_tokens"]}
     spelled = {number: bytes(map(byte_of.get, token)) for token, number in ids.items()}
     spelled |= {number: token.encode() for token, number in special_ids.items()}
@@ -172,7 +172,10 @@ def _run_encoder(tokenizer: BytePairTokenizer) -> Callable[[bytes], tuple[int, .
 
 
 def encode(
-    docs: DataFrame, tokenizer: BytePairTokenizer, text_col: str = "text", ids_col: str = "token_ids"
+    docs: DataFrame,
+    tokenizer: BytePairTokenizer,
+    text_col: str = "text",
+    ids_col: str = "token_ids",
 ) -> DataFrame:
     """Add the token ids of each whole text, without a shuffle.
 
@@ -196,7 +199,10 @@ def encode(
 
 
 def decode(
-    rows: DataFrame, tokenizer: BytePairTokenizer, ids_col: str = "token_ids", text_col: str = "text"
+    rows: DataFrame,
+    tokenizer: BytePairTokenizer,
+    ids_col: str = "token_ids",
+    text_col: str = "text",
 ) -> DataFrame:
     """Add the text that each row's ids spell, special tokens included, without a shuffle.
 

@@ -38,7 +38,7 @@ def _words(text_col: str) -> Column:
 
 
 def _stretch(length: int, window: int) -> int:
-    """The stretch that finds windows of ``length`` words. Halving keeps the kinds of stretch few."""
+    """The stretch that finds windows of ``length`` words. Halving keeps the stretches few."""
     while window > length:
         window //= 2
     return window
@@ -117,8 +117,9 @@ def _document_fingerprints(worded: DataFrame, stretches: Sequence[int], window:
     marks = F.concat(F.array(F.lit(None)), *(winnow(words, stretch) for stretch in stretches))
     position = _position(F.col("mark"))
     first = F.greatest(position - window // 2, F.lit(0))
+    n_words = F.size(words).cast("long").alias("n_words")
     return (
-        worded.select("key", F.size(words).cast("long").alias("n_words"), segments.alias("segments"))
+        worded.select("key", n_words, segments.alias("segments"))
         .select("key", "n_words", F.inline_outer("segments"))
         .withColumn("marks", marks)
         .withColumn("mark", F.explode_outer("marks"))

@@ -62,7 +62,7 @@ class JaccardParams:
 
 
 def _ngrams(
-    values: np.ndarray, offsets: np.ndarray, n: int, combine: Callable[[np.ndarray, int], np.ndarray]
+    values: np.ndarray, offsets: np.ndarray, n: int, combine: Callable[..., np.ndarray]
 ) -> tuple[np.ndarray, np.ndarray]:
     """All texts' n-grams end to end, and how many each has. Zeros fill up a text that is short."""
     lengths = np.diff(offsets)
@@ -119,9 +119,8 @@ def _seats(distinct: DataFrame, block_rows: int) -> DataFrame:
         members.join(distinct, "key")
         .select("key", "bands", F.inline("shared"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            "key", tile.alias("tile"), block.alias("block"), F.slice("bands", 1, "band").alias("earlier")
-        )
+        .select("key", tile, block, F.slice("bands", 1, "band"))
+        .toDF("key", "tile", "block", "earlier")
     )
 
 
@@ -137,7 +136,8 @@ def _with_new_partners(seats: DataFrame) -> DataFrame:
             for tile, (first, end) in zip(batch["tile"].to_pylist(), bounds):
                 earlier = hashes[places[first] : places[end]].reshape(end - first, tile["band"])
                 left, right, new = _new_pairs(blocks[first:end], earlier, tile["low"], tile["high"])
-                wanted[first + left[new.any(axis=1)]] = wanted[first + right[new.any(axis=0)]] = True
+                wanted[first + left[new.any(axis=1)]] = True
+                wanted[first + right[new.any(axis=0)]] = True
             yield rows.filter(wanted)
 
     tiles = seats.groupBy("tile").agg(F.collect_list(F.struct(*seats.columns)).alias("seats"))
@@ -145,7 +145,7 @@ def _with_new_partners(seats: DataFrame) -> DataFrame:
 
 
 def _similarities(texts: pa.Array, left: np.ndarray, right: np.ndarray, n: int) -> np.ndarray:
-    """The exact Jaccard similarity of each ``left`` text to each ``right`` text other than itself."""
+    """The exact Jaccard similarity of each ``left`` text to each other ``right`` text."""
     words = split_words(texts).lower()
     grams, counts = _ngrams(words.codes + 1, words.offsets, n, window_ranks)
     entries = np.sort(grams << 32 | np.repeat(np.arange(len(texts)), counts))

@@ -92,8 +92,10 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode and decode every document: its number of tokens, and digests of ids and decoded text."""
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode and decode every document: its number of tokens, and digests of ids and text."""
     tokenizer = bpe.load_tokenizer(tokenizer_path(BYTE_PAIR_FILE, tokenizer_dir))
     decoded = bpe.decode(bpe.encode(_texts(spark, data_dir), tokenizer), tokenizer)
     return decoded.select(
@@ -105,7 +107,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, how many words repeat an earlier one's passages, and a digest of the rest."""
+    """For each document, how many words repeat earlier passages, and a digest of the rest."""
     return remove_repeats(_texts(spark, data_dir)).select(
         "doc_id",
         "repeats.n_words",

@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by cosine, from one HNSW graph per shard.
 
-Vectors are dealt to shards by the hash of their id, so no crowd of similar vectors can overfill one.
-The index is a table with a row of flat arrays per shard, which can be stored as Parquet. Queries are
-packed into blocks, each block searches each shard, and the shards' results are merged.
+Vectors are dealt to shards by the hash of their id, so no crowd of similar vectors can overfill
+one. The index is a table with a row of flat arrays per shard, which can be stored as Parquet.
+Queries are packed into blocks, each block searches each shard, and the shards' results are merged.
 """
 
 import math
@@ -118,15 +118,20 @@ def _search_shard(task: pa.StructScalar, k: int, find_nodes: NodeFinder) -> pa.R
     # The k smallest ids of a node, and one more in case the query is among them, are enough.
     taken = np.where(found != hnsw.NO_NODE, np.minimum(copies[found], k + 1), 0).ravel()
     candidates = ids[ranges(offsets_of(copies)[found.ravel()], taken)]
-    askers, scores = np.repeat(query_ids, found.shape[1]).repeat(taken), cosines.ravel().repeat(taken)
+    askers, scores = query_ids.repeat(found.shape[1]).repeat(taken), cosines.repeat(taken)
     order = np.lexsort([candidates, -scores, askers])
     order = order[candidates[order] != askers[order]]
     best = order[np.arange(len(order)) - np.searchsorted(askers[order], askers[order]) < k]
-    return pa.record_batch([askers[best], candidates[best], scores[best]], ["query_id", "id", "score"])
+    return pa.record_batch({"query_id": askers, "id": candidates, "score": scores}).take(best)
 
 
 def _search(
-    index: DataFrame, queries: DataFrame, k: int, find_nodes: NodeFinder, id_col: str, vector_col: str
+    index: DataFrame,
+    queries: DataFrame,
+    k: int,
+    find_nodes: NodeFinder,
+    id_col: str,
+    vector_col: str,
 ) -> DataFrame:
     use_small_batches(index.sparkSession)
     asked = materialize(_usable(queries, id_col, vector_col).distinct())

@@ -1,8 +1,9 @@
 """Score the quality of texts by a vote of their nearest labelled neighbours.
 
 A text becomes TF-IDF weights of its terms, and latent semantic analysis (Deerwester et al., 1990)
-reduces these to a short vector. The labelled examples' vectors are broadcast. Every text is compared
-with all of them, in blocks of exact cosine products, and the nearest vote with their similarity.
+reduces these to a short vector. The labelled examples' vectors are broadcast. Every text is
+compared with all of them, in blocks of exact cosine products, and the nearest vote with their
+similarity.
 
 Terms are not only words. Each word also counts under its shape, its length and how recently it
 occurred, since junk differs from prose more in form than in vocabulary.

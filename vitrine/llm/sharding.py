@@ -12,7 +12,6 @@ a shard is listed in the map, and those copies are dealt by id.
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -48,7 +47,10 @@ def _slot(record_id: Column, text_hash: Column, scattered: Sequence[int], n_slot
 
 
 def balance(
-    slot_bytes: Sequence[int], n_shards: int, before: Sequence[int] = (), tolerance: float = TOLERANCE
+    slot_bytes: Sequence[int],
+    n_shards: int,
+    before: Sequence[int] = (),
+    tolerance: float = TOLERANCE,
 ) -> list[int]:
     """A shard for each slot, as in ``before`` wherever the balance allows.
 
@@ -113,7 +115,8 @@ def plan_shards(
     # Fewer than n_shards texts can each exceed a fair share.
     overfills = ((F.sum("size") > fair) & (F.count("*") > 1)).alias("overfills")
     heavy = records.groupBy("text_hash").agg(overfills).where("overfills").collect()
-    scattered = sorted({row.text_hash for row in heavy}.union(previous.scattered if previous else []))
+    known = previous.scattered if previous else []
+    scattered = sorted({*known, *(row.text_hash for row in heavy)})
 
     slot = _slot(F.col("id"), F.col("text_hash"), scattered, n_slots)
     filled = dict(records.groupBy(slot).agg(F.sum("size")).collect())
@@ -124,9 +127,8 @@ def plan_shards(
 
 def save_map(spark: SparkSession, shard_map: ShardMap, folder: str) -> None:
     """Publish a map whole under its version. A version that exists is never replaced."""
-    draft = f"{folder}/.draft-{uuid4().hex}"
-    files.write_text(spark, draft, json.dumps(asdict(shard_map)))
-    files.move(spark, draft, f"{folder}/v{shard_map.version:08d}.json")
+    path = f"{folder}/v{shard_map.version:08d}.json"
+    files.publish_text(spark, path, json.dumps(asdict(shard_map)))
 
 
 def load_map(spark: SparkSession, folder: str, version: int | None = None) -> ShardMap | None:

@@ -61,10 +61,12 @@ WITH worded AS (
            place + 50 <= n_words AND min(doc_id) OVER (PARTITION BY passage) < doc_id AS repeated
     FROM windows
 ), covered AS (
-    SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS removed
+    SELECT *, bool_or(repeated) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS removed
     FROM judged
 )
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 """

@@ -58,13 +58,13 @@ def _windows(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 
 def _runs(begins: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Of runs of consecutive windows: the first window of each, and the word that it ends before."""
+    """Of runs of consecutive windows: each one's first window, and the word it ends before."""
     heads = np.flatnonzero(begins)
     return heads, (starts[heads] + np.diff(heads, append=len(begins)) + window - 1).astype(np.int32)
 
 
 def _locate_super_kmers(texts: DataFrame, window: int) -> DataFrame:
-    """Rows of key, minimiser, start and end. Even in monotonous text none spans two windows' words."""
+    """Rows of key, minimiser, start and end. Even in monotonous text none is two windows long."""
     gram = max(window // 3, 1)
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

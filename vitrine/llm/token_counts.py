@@ -1,7 +1,7 @@
 """Count greedy word-piece tokens in linear time, without building the pieces.
 
-The vocabulary is a trie with failure links (Song et al., "Fast WordPiece Tokenization", 2021). Where
-that paper keeps the tokens that a failure pops, each node here keeps only how many they are.
+The vocabulary is a trie with failure links (Song et al., "Fast WordPiece Tokenization", 2021).
+Where that paper keeps the tokens that a failure pops, each node here keeps only how many they are.
 """
 
 import json

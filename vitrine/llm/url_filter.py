@@ -33,25 +33,30 @@ class Rule(NamedTuple):
     host: str
     path: str
 
+    @property
+    def name(self) -> str:
+        """How results refer to the rule."""
+        return self.host + self.path
+
 
 def _fitting_rule(rules: Sequence[Rule]) -> Column:
     """Name and verdict of the longest rule that fits. On a tie the longer host wins, then block."""
     host, path = F.concat(F.lit("."), "host"), F.col("path")
     if unknown := {rule.verdict for rule in rules} - set(VERDICTS):
         raise ValueError(f"unknown verdicts: {sorted(unknown)}")
-    ranked = sorted(rules, key=lambda r: (len(r.host + r.path), len(r.host), r.verdict), reverse=True)
+    ranked = sorted(rules, key=lambda rule: (len(rule.name), len(rule.host), rule.verdict))
     fits = (
         F.when(
             host.endswith(f".{rule.host}") & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("ruled")),
+            F.struct(F.lit(rule.name).alias("rule"), F.lit(rule.verdict).alias("ruled")),
         )
-        for rule in ranked
+        for rule in reversed(ranked)
     )
     return F.coalesce(*fits, F.lit(None).cast("struct<rule string, ruled string>"))
 
 
 def _grams(urls: DataFrame, order: int, *kept: str) -> DataFrame:
-    """A row for each character of a URL and for its end: ``gram``, that and the ``order`` before."""
+    """A ``gram`` for each character of a URL and for its end, with the ``order`` before it."""
     padded = F.concat(F.lit(_START * order), "url", F.lit(_END))
     grams = each_window(F.split(padded, ""), order + 1, lambda gram, _: F.array_join(gram, ""))
     return urls.select(*kept, F.explode(grams).alias("gram"))
@@ -79,7 +84,7 @@ def _log_ratios(urls: DataFrame, order: int) -> DataFrame:
 
     def probability(verdict: str) -> Column:
         def refine(shorter: Column, level: Column) -> Column:
-            count, total, kinds = (level[f"{verdict}_{name}"] for name in ("seen", "total", "kinds"))
+            count, total, kinds = (level[f"{verdict}_{of}"] for of in ("seen", "total", "kinds"))
             return F.when(total > 0, (count + kinds * shorter) / (total + kinds)).otherwise(shorter)
 
         return F.aggregate(F.sort_array(F.collect_list(level)), F.lit(_UNSEEN_CHARACTER), refine)

@@ -39,7 +39,7 @@ def payload_digest(payload: bytes) -> str:
 
 
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
-    """A record as a gzip member of its own, so that it can be read alone. Null fields are left out."""
+    """A record as a gzip member, so that it can be read alone. Null fields are left out."""
     lines = (f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
     header = f"WARC/1.1\r\n{''.join(lines)}Content-Length: {len(block)}".encode()
     return gzip.compress(header + _BLANK_LINE + block + _BLANK_LINE, _GZIP_LEVEL, mtime=0)

@@ -129,7 +129,8 @@ def _row(record: warc.Record) -> dict:
 def read_records(locations: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Fetch the ``RECORDS`` at these locations. A revisit's payload is null.
 
-    Each ``split_bytes`` of a package are read together, with one request for records that lie close.
+    Each ``split_bytes`` of a package are read together, with one request for records that lie
+    close.
     """
     schema = to_arrow_schema(StructType.fromDDL(RECORDS))
 
@@ -159,8 +160,9 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     """
     records = materialize(records)
     is_revisit = F.col("record_type").eqNullSafe(warc.REVISIT)
-    response = F.struct("page_id", *columns).alias("response")
-    responses = records.where(~is_revisit).select(F.col("record_id").alias("refers_to_id"), response)
+    responses = records.where(~is_revisit).select(
+        F.col("record_id").alias("refers_to_id"), F.struct("page_id", *columns).alias("response")
+    )
     # Stored, so that the join below is between two plain shuffles, whose hot keys Spark splits.
     responses = materialize(responses.dropDuplicates(["refers_to_id"]))
     inherited = {"refers_to": F.col("response.page_id")}

@@ -26,7 +26,9 @@ UNKNOWN_TIME = datetime(1970, 1, 1, tzinfo=UTC)
 
 _ARCHIVE_NAME, _INDEX_NAME = "data.warc.gz", "index.cdxj"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEADER = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 
 def _uri(url: str | None) -> str:
@@ -62,11 +64,16 @@ def _format_page(page: dict, captured_at: datetime) -> tuple[bytes, dict]:
         fields["WARC-Refers-To"] = _record_id(original["identity"])
         fields["WARC-Refers-To-Target-URI"] = _uri(original["url"])
         fields["WARC-Refers-To-Date"] = date
-    record = warc.format_record(fields, _HTTP_HEADER % len(payload) + (b"" if original else payload))
+    block = _HTTP_HEADER % len(payload) + (b"" if original else payload)
+    record = warc.format_record(fields, block)
     mime = "warc/revisit" if original else "text/html"
     return record, {"url": uri, "mime": mime, "status": 200, "digest": digest}
 
 
+def _resource(path: str, size: int, sha256: str) -> dict:
+    return {"name": path.split("/")[-1], "path": path, "bytes": size, "hash": f"sha256:{sha256}"}
+
+
 def _write_package(out: pa.NativeFile, pages: Iterator[dict], captured_at: datetime) -> int:
     """Stream pages into one package and return how many they were. Only the index is buffered."""
     lines, size, digest = [], 0, hashlib.sha256()
@@ -82,10 +89,9 @@ def _write_package(out: pa.NativeFile, pages: Iterator[dict], captured_at: datet
                 digest.update(record)
         index = b"".join(sorted(lines))
         package.writestr(zipfile.ZipInfo(index_path), index, zipfile.ZIP_DEFLATED)
-        contents = ((archive_path, size, digest), (index_path, len(index), hashlib.sha256(index)))
         resources = [
-            {"name": path.split("/")[-1], "path": path, "bytes": n, "hash": f"sha256:{h.hexdigest()}"}
-            for path, n, h in contents
+            _resource(archive_path, size, digest.hexdigest()),
+            _resource(index_path, len(index), hashlib.sha256(index).hexdigest()),
         ]
         manifest = {"profile": "data-package", "wacz_version": "1.1.1", "resources": resources}
         package.writestr(zipfile.ZipInfo("datapackage.json"), json.dumps(manifest))
@@ -93,7 +99,7 @@ def _write_package(out: pa.NativeFile, pages: Iterator[dict], captured_at: datet
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Add ``identity``, a digest of the row, and for revisits the ``original`` that they refer to."""
+    """Add ``identity``, a digest of the row, and for a revisit the ``original`` it refers to."""
     described = pages.withColumn("digest", F.sha2("payload", 256))
     identity = F.sha2(F.to_json(F.struct("page_id", "url", "digest")), 256)
     described = described.withColumn("identity", identity)
@@ -115,7 +121,7 @@ def write_packages(
     captured_at: datetime = UNKNOWN_TIME,
     package_records: int = PACKAGE_RECORDS,
 ) -> DataFrame:
-    """Archive page_id, url and html in a new shared folder, and return each package and its records.
+    """Archive page_id, url and html in a new shared folder; return each package's record count.
 
     Of pages whose payloads are equal and at least ``min_revisit_bytes`` long, the one with the
     smallest id is a response, and the others are revisits of it. A package gets its name only when
