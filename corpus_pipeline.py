@@ -34,7 +34,8 @@ def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document has, and renew ``n_chars``.
 
-    A document that loses all its words goes. One that loses none, even if it has none, is unchanged.
+    A document that loses all its words goes. One that loses none, even if it has none, is
+    unchanged.
     """
     name = unused_name(docs, "repeats")
     cut, report = remove_repeats(docs, report_col=name), F.col(name)
@@ -46,7 +47,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that shares ten consecutive words with a benchmark item, or all of a shorter."""
+    """Drop every row that has ten consecutive words of a benchmark item, or all of a shorter."""
     return drop_contaminated(docs, jobs.read_table(spark, sf_dir, "benchmark"))
 
 
@@ -67,7 +68,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is stored as Parquet under the stage's name."""
+    """Apply all stages to ``documents``. Each result is stored as Parquet under its name."""
     folder = job_folder(spark, output_dir)
     docs = jobs.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
