@@ -112,7 +112,8 @@ def test_small_batches_read_and_rewrite_only_their_bucket(spark, totals, tmp_pat
     assert (rows_of(looked_up), set(looked_up.inputFiles())) == ([(7, 7)], after - before)
     assert rows_of(totals.read(before=6).agg(F.sum("n"))) == [(205,)]
     assert totals.unused_folders() == []
-    assert len(list(tmp_path.glob("manifests/*.json"))) == 2
+    with pytest.raises(LookupError, match="does not keep batch 4"):
+        totals.read(before=5)
 
 
 def test_a_weekly_run_reads_one_partition(spark, tiny_tables, tmp_path):

@@ -88,7 +88,8 @@ def pair_incremental(
     folder = job_folder(spark, output_dir)
     waiting = waiting_table(spark, folder)
     for monday, messages in logged_weeks(spark, data_dir, folder):
-        run = monday.toordinal()
+        if waiting.has_passed(run := monday.toordinal()):
+            continue
         ended = pair_increment(messages, equal_segments(messages, "seq"), waiting, run)
         append_batch(pairing.completed_pairs(ended), f"{folder}/pairs", run)
     return read_batches(spark, f"{folder}/pairs", _STORED_PAIR).select(

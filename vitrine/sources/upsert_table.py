@@ -61,14 +61,10 @@ class UpsertTable:
     _made: dict[str, int] = field(default_factory=dict, init=False, repr=False)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Merge a batch into the table and return it as stored.
-
-        A batch that the table has passed is ignored, and is returned empty once it has expired.
-        """
+        """Merge a batch into the table and return it as stored. A repeated batch is ignored."""
         batches = self._batches()
         if batches and batches[-1] >= batch_id:
-            changes = self._manifest(batch_id)["changes"] if batch_id in batches else []
-            return self._scan(changes).drop("batch")
+            return self._scan(self._manifest(batch_id)["changes"]).drop("batch")
 
         buckets = self._buckets(batches) or [[] for _ in range(shuffle_width(self.spark))]
         changes = self._write(rows, batch_id, len(buckets))
@@ -80,7 +76,7 @@ class UpsertTable:
             for number in full:
                 buckets[number] = [compacted[number]] if number in compacted else []
 
-        manifest = {"changes": list(changes.values()), "buckets": buckets}
+        manifest = {"follows": batches[-1:], "changes": list(changes.values()), "buckets": buckets}
         name = self._manifest_name(batch_id)
         files.publish_text(self.spark, f"{self.path}/{name}", json.dumps(manifest))
         self._made.update(dict.fromkeys([name, *self._made.keys() & _listed(manifest)], batch_id))
@@ -92,7 +88,9 @@ class UpsertTable:
 
         With ``keys``, a stored table of key columns, only their buckets are read.
         """
-        buckets = self._buckets([n for n in self._batches() if before is None or n < before])
+        batches = self._batches()
+        later = [batch for batch in batches if before is not None and batch >= before]
+        buckets = self._buckets(self._manifest(later[0])["follows"] if later else batches)
         if not buckets:
             return empty_table(self.spark, self.schema)
         if keys is None:
@@ -103,6 +101,10 @@ class UpsertTable:
             rows = rows.join(hint_if_small(keys, sum(wanted.values())), keys.columns, "left_semi")
         return self.merge(rows).select(empty_table(self.spark, self.schema).columns)
 
+    def has_passed(self, batch_id: int) -> bool:
+        """Whether a later batch is in the table, so that this one needs no repeating."""
+        return any(batch > batch_id for batch in self._batches())
+
     def unused_folders(self) -> list[str]:
         """The data folders that no kept batch needs, as failed or stopped writers leave them."""
         kept = map(self._manifest, self._batches()[-self.kept_batches :])
@@ -123,6 +125,8 @@ class UpsertTable:
 
     def _manifest(self, batch_id: int) -> dict:
         path = f"{self.path}/{self._manifest_name(batch_id)}"
+        if not files.exists(self.spark, path):
+            raise LookupError(f"{self.path} does not keep batch {batch_id}")
         return json.loads(files.read_bytes(self.spark, path, _MAX_MANIFEST_BYTES))
 
     def _buckets(self, batches: list[int]) -> list[list[str]]:

@@ -67,6 +67,8 @@ def rescore_week(messages: DataFrame, week: date, model: TreeEnsemble, work_dir:
     """Merge a week's valid messages into the profiles, and decide anew for their customers only."""
     spark, run = messages.sparkSession, week.toordinal()
     profiles, decisions = profile_table(spark, work_dir), standing_decisions(spark, work_dir)
+    if decisions.has_passed(run):
+        return
     changed = profiles.upsert(latest_profiles(messages), run).select("uuid")
     scored = complete(profiles.read(keys=changed)).select(
         "uuid", predicted_class(margin(model, PairFeatures())).alias("new_value")
