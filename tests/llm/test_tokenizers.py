@@ -103,7 +103,9 @@ def test_the_corpus_encodes_as_in_the_library_and_comes_back(spark, small_tables
 
     texts = sorted(row[:2] for row in stored_rows(small_tables, "documents"))
     expected = [(key, *digests(text)) for key, text in texts]
-    assert rows_of(jobs.bpe_round_trip(spark, small_tables)) == expected
+    result = jobs.bpe_round_trip(spark, small_tables)
+    assert rows_of(result) == expected
+    assert final_plan(result).count("both_ways") == 1
 
 
 def test_odd_texts_encode_as_in_the_library_and_come_back(spark, byte_pairs):

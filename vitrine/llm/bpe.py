@@ -23,6 +23,7 @@ from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
 from vitrine.llm.batches import offsets_of, use_small_batches
+from vitrine.llm.columns import unused_name
 
 # The words of a byte-level tokenizer. No merge reaches from one into the next.
 _WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -171,6 +172,30 @@ def _run_encoder(tokenizer: BytePairTokenizer) -> Callable[[bytes], tuple[int, .
     return encode_run
 
 
+def _encoded(batches: Iterator[pa.Array], tokenizer: BytePairTokenizer) -> Iterator[pa.Array]:
+    encode_run = _run_encoder(tokenizer)
+    for texts in batches:
+        runs, first_runs = _split_runs(texts, tokenizer)
+        runs = runs.dictionary_encode()
+        distinct = map(encode_run, runs.dictionary.to_numpy(zero_copy_only=False))
+        ids = pa.array(list(distinct), pa.list_(pa.int32())).take(runs.indices)
+        yield pa.ListArray.from_arrays(ids.offsets.take(first_runs), ids.values)
+
+
+def _batch_decoder(tokenizer: BytePairTokenizer) -> Callable[[pa.Array], pa.Array]:
+    nothing = len(tokenizer.spellings)
+    spellings = pa.array([*tokenizer.spellings, b""], pa.large_binary())
+
+    def decode_batch(lists: pa.Array) -> pa.Array:
+        ids = lists.flatten().fill_null(nothing).to_numpy()
+        known = np.where((ids >= 0) & (ids < nothing), ids, nothing)
+        data, offsets = _contents(spellings.take(known))
+        joined = _cut(data, offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())])
+        return pa.array([raw.decode(errors="replace") for raw in joined.to_pylist()], pa.string())
+
+    return decode_batch
+
+
 def encode(
     docs: DataFrame,
     tokenizer: BytePairTokenizer,
@@ -187,13 +212,7 @@ def encode(
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode_run = _run_encoder(tokenizer)
-        for texts in batches:
-            runs, first_runs = _split_runs(texts, tokenizer)
-            runs = runs.dictionary_encode()
-            distinct = map(encode_run, runs.dictionary.to_numpy(zero_copy_only=False))
-            ids = pa.array(list(distinct), pa.list_(pa.int32())).take(runs.indices)
-            yield pa.ListArray.from_arrays(ids.offsets.take(first_runs), ids.values)
+        return _encoded(batches, tokenizer)
 
     return docs.withColumn(ids_col, token_ids(text_col))
 
@@ -210,15 +229,19 @@ def decode(
     U+FFFD. A column named ``text_col`` is replaced, and all others are kept.
     """
     use_small_batches(rows.sparkSession)
-    nothing = len(tokenizer.spellings)
-    spellings = pa.array([*tokenizer.spellings, b""], pa.large_binary())
+    return rows.withColumn(text_col, F.arrow_udf(_batch_decoder(tokenizer), "string")(ids_col))
 
-    @F.arrow_udf("string")
-    def text(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(nothing).to_numpy()
-        known = np.where((ids >= 0) & (ids < nothing), ids, nothing)
-        data, offsets = _contents(spellings.take(known))
-        joined = _cut(data, offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())])
-        return pa.array([raw.decode(errors="replace") for raw in joined.to_pylist()], pa.string())
 
-    return rows.withColumn(text_col, text(ids_col))
+def round_trip(docs: DataFrame, tokenizer: BytePairTokenizer, text_col: str = "text") -> DataFrame:
+    """``encode`` into ``token_ids`` and ``decode`` into ``decoded``, in one worker per task."""
+    use_small_batches(docs.sparkSession)
+    names, decode_batch = ("token_ids", "decoded"), _batch_decoder(tokenizer)
+
+    @F.arrow_udf("token_ids array<int>, decoded string")
+    def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in _encoded(batches, tokenizer):
+            yield pa.StructArray.from_arrays([ids, decode_batch(ids)], names)
+
+    found = unused_name(docs, "round_trip")
+    both = docs.withColumn(found, both_ways(text_col))
+    return both.withColumns({name: F.col(found)[name] for name in names}).drop(found)

@@ -97,12 +97,11 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode and decode every document: its number of tokens, and digests of ids and text."""
     tokenizer = bpe.load_tokenizer(tokenizer_path(BYTE_PAIR_FILE, tokenizer_dir))
-    decoded = bpe.decode(bpe.encode(_texts(spark, data_dir), tokenizer), tokenizer)
-    return decoded.select(
+    return bpe.round_trip(_texts(spark, data_dir), tokenizer).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         _list_digest(F.col("token_ids").cast("array<string>"), ",").alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
