@@ -42,19 +42,22 @@ def test_one_graph_has_levels_and_high_recall(clusters):
     chance = np.random.default_rng(0)
     centres = chance.normal(size=(clusters + 1, 48)) * (4 if clusters else 0)
     vectors = unit(chance.choice(centres, 3200) + chance.normal(size=(3200, 48)))
-    graph = hnsw.build(vectors[:3000], m=16, beam=64)
+    graph, beam, measured = hnsw.build(vectors[:3000], m=16, beam=64, recall=0.97)
     assert graph.levels.max() >= 2 and graph.neighbours.ndim == 1
     exact = np.argsort(-vectors[3000:] @ vectors[:3000].T, axis=1)[:, :5]
-    found = hnsw.search(graph, vectors[3000:], beam=96)[:, :5]
+    found = hnsw.search(graph, vectors[3000:], beam)[:, :5]
     assert np.mean([np.isin(wanted, own) for wanted, own in zip(exact, found)]) >= 0.95
+    assert measured >= 0.97 and (beam == 32) == bool(clusters)
 
 
 def test_a_stored_index_with_a_crowd_of_copies_serves_blocks(spark, tmp_path, monkeypatch):
     vectors = np.random.default_rng(1).normal(size=(1500, 16))
     vectors[::3] = vectors[0]
     rows = embeddings(spark, enumerate(vectors.tolist()))
-    build_index(rows, IndexParams(shard_rows=500, min_shards=1)).write.parquet(f"{tmp_path}/index")
+    params = IndexParams(shard_bytes=128_000, min_shards=1)
+    build_index(rows, params).write.parquet(f"{tmp_path}/index")
     index, queries = spark.read.parquet(f"{tmp_path}/index"), rows.where("vec_id % 10 = 0")
+    assert index.count() == 3
     assert sorted(key for row in index.collect() for key in row.ids) == list(range(1500))
 
     monkeypatch.setattr(neighbours, "QUERY_BLOCK_ROWS", 64)

@@ -13,7 +13,9 @@ from vitrine.llm.batches import offsets_of
 NO_NODE = -1
 
 _MAX_BATCH = 256
-_VISITED_CELLS = 1 << 25
+_VISITED_CELLS = 1 << 24
+_SEARCH_BEAMS = (32, 48, 64, 96, 128, 192, 256, 384, 512, 768, 1024)
+_MEASURED_NEIGHBOURS = 10
 
 
 class Graph(NamedTuple):
@@ -134,13 +136,36 @@ def _insert(graph: Graph, batch: np.ndarray, beam: int) -> None:
             _link_back(graph, new, level)
 
 
-def build(vectors: np.ndarray, m: int, beam: int) -> Graph:
-    """The graph of one or more unit vectors. The same vectors always give the same graph."""
+def _insert_range(graph: Graph, first: int, end: int, beam: int) -> None:
+    for start in range(first, end, graph.batch_size()):
+        _insert(graph, np.arange(start, min(start + graph.batch_size(), end)), beam)
+
+
+def _sufficient_beam(graph: Graph, probes: np.ndarray, target: float) -> tuple[int, float]:
+    """The narrowest beam with which these queries reach the target recall, and their recall."""
+    k = min(_MEASURED_NEIGHBOURS, len(graph.levels))
+    worst_wanted = np.partition(probes @ graph.vectors.T, -k, axis=1)[:, [-k]] - 1e-6
+    for beam in _SEARCH_BEAMS:
+        found = _nearness(graph, probes, search(graph, probes, beam)[:, :k])
+        if (recall := float((found >= worst_wanted).mean())) >= target:
+            break
+    return beam, recall
+
+
+def build(vectors: np.ndarray, m: int, beam: int, recall: float) -> tuple[Graph, int, float]:
+    """The graph of one or more unit vectors, the beam to search it with, and the recall of that.
+
+    How wide a beam must be depends on the data and on their number. So the last vectors serve as
+    queries against brute force before they are inserted. The same vectors give the same graph.
+    """
     levels = np.random.default_rng(0).geometric(1 - 1 / m, len(vectors)) - 1
     graph = Graph.of(vectors, levels, np.full(m * (levels + 2).sum(), NO_NODE, np.int32))
-    for first in range(1, len(vectors), graph.batch_size()):
-        _insert(graph, np.arange(first, min(first + graph.batch_size(), len(vectors))), beam)
-    return graph
+    most = len(vectors) - min(graph.batch_size(), len(vectors) // 8 + 1) or 1
+    _insert_range(graph, 1, most, beam)
+    so_far = graph._replace(vectors=graph.vectors[:most], levels=levels[:most])
+    measured = _sufficient_beam(so_far, graph.vectors[min(most, len(vectors) - 1) :], recall)
+    _insert_range(graph, most, len(vectors), beam)
+    return graph, *measured
 
 
 def search(graph: Graph, queries: np.ndarray, beam: int) -> np.ndarray:

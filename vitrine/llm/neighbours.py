@@ -19,24 +19,28 @@ from vitrine.llm.batches import offsets_of, ranges, use_small_batches
 from vitrine.workspace import materialize
 
 # Equal vectors are one node. ``copies`` says how many of the ``ids`` belong to each node in turn.
+# ``recall`` is what a search with ``beam`` was measured to reach.
 INDEX = (
     "shard int, dimension int, ids array<long>, copies array<long>, vectors array<double>, "
-    "levels array<long>, neighbours array<int>"
+    "levels array<long>, neighbours array<int>, beam long, recall double"
 )
 QUERY_BLOCK_ROWS = 4096
 
+NodeFinder = Callable[[hnsw.Graph, np.ndarray, int], np.ndarray]
+
 
 @dataclass(frozen=True)
 class IndexParams:
     """A node has ``m`` links on each level and 2m on the lowest, found with a beam of ``beam``.
 
-    A shard has about ``shard_rows`` vectors and must fit in a task's memory. Larger shards take
-    longer to build and make searches cheaper.
+    A shard has about ``shard_bytes``, and building it takes several times that. Each shard measures
+    how wide a search it needs to find the share ``recall`` of the true neighbours.
     """
 
     m: int = 16
     beam: int = 64
-    shard_rows: int = 4096
+    recall: float = 0.97
+    shard_bytes: int = 32 << 20
     min_shards: int = 4
 
 
@@ -69,7 +73,7 @@ def _build_shard(rows: pa.Table, params: IndexParams) -> pa.Table:
     order = np.random.default_rng(0).permutation(len(vectors))
     vectors, nodes = vectors[order], np.argsort(order)[nodes]
     nodes, ids = np.unique(np.stack([nodes, ids]), axis=1)
-    graph = hnsw.build(_unit(vectors), params.m, params.beam)
+    graph, beam, measured = hnsw.build(_unit(vectors), params.m, params.beam, params.recall)
     arrays = {
         "ids": ids,
         "copies": np.bincount(nodes),
@@ -78,7 +82,8 @@ def _build_shard(rows: pa.Table, params: IndexParams) -> pa.Table:
         "neighbours": graph.neighbours,
     }
     lists = {name: pa.ListArray.from_arrays([0, len(flat)], flat) for name, flat in arrays.items()}
-    return pa.table({"shard": rows["shard"][:1], "dimension": rows["dimension"][:1], **lists})
+    keys = {name: rows[name][:1] for name in ("shard", "dimension")}
+    return pa.table(keys | lists | {"beam": [beam], "recall": [measured]})
 
 
 def build_index(
@@ -94,15 +99,13 @@ def build_index(
     own. An empty table gives an empty index, and other columns are ignored.
     """
     vectors = _usable(rows, id_col, vector_col)
-    shards = max(math.ceil(rows.count() / params.shard_rows), params.min_shards)
+    total = rows.agg(F.sum(8 * (F.array_size(vector_col) + params.m))).first()[0] or 0
+    shards = max(math.ceil(total / params.shard_bytes), params.min_shards)
     dealt = vectors.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
     groups = dealt.repartitionById(shards, "shard").groupBy("shard", "dimension")
     return materialize(groups.applyInArrow(lambda shard: _build_shard(shard, params), INDEX))
 
 
-NodeFinder = Callable[[hnsw.Graph, np.ndarray], np.ndarray]
-
-
 def _search_shard(task: pa.StructScalar, k: int, find_nodes: NodeFinder) -> pa.RecordBatch:
     """The k best rows of one shard for each query of one block, with their exact cosines."""
     names = ("ids", "copies", "vectors", "levels", "neighbours")
@@ -111,7 +114,10 @@ def _search_shard(task: pa.StructScalar, k: int, find_nodes: NodeFinder) -> pa.R
     query_ids = block.field("id").to_numpy()
     queries = _rescaled(block.field("vector").flatten().to_numpy().reshape(len(block), -1))
 
-    found = find_nodes(hnsw.Graph.of(_unit(vectors), levels, neighbours), _unit(queries))
+    graph = hnsw.Graph.of(_unit(vectors), levels, neighbours)
+    # The graph ranks in single precision, so more than k of its nodes get the exact measure.
+    shortlist = 4 * (k + 1)
+    found = find_nodes(graph, _unit(queries), max(task["beam"].as_py(), shortlist))[:, :shortlist]
     products = np.column_stack([(queries * vectors[nodes]).sum(axis=1) for nodes in found.T])
     cosines = products / (_norms(queries)[:, None] * _norms(vectors)[found])
 
@@ -165,22 +171,18 @@ def nearest_neighbours(
     index: DataFrame,
     queries: DataFrame,
     k: int = 5,
-    beam: int = 96,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
     """Each query's ``k`` nearest indexed rows found: query_id, rank from 1, the id and score.
 
     The score is the cosine of the original vectors in double precision, and ties go to the smaller
-    id. A row with the query's own id is no candidate. A wider ``beam`` finds more and takes longer.
+    id. A row with the query's own id is no candidate.
 
     Queries take part by the rules of ``build_index``, and meet only vectors of their own length.
     With fewer than ``k`` candidates, all are returned.
     """
-    width = max(beam, k + 1)
-    return _search(
-        index, queries, k, lambda graph, block: hnsw.search(graph, block, width), id_col, vector_col
-    )
+    return _search(index, queries, k, hnsw.search, id_col, vector_col)
 
 
 def exact_neighbours(
@@ -192,8 +194,8 @@ def exact_neighbours(
 ) -> DataFrame:
     """What ``nearest_neighbours`` aims at, by comparing each query with every indexed vector."""
 
-    def scan(graph: hnsw.Graph, block: np.ndarray) -> np.ndarray:
-        return np.stack([np.argsort(-(graph.vectors @ query))[: 4 * (k + 1)] for query in block])
+    def scan(graph: hnsw.Graph, block: np.ndarray, count: int) -> np.ndarray:
+        return np.stack([np.argsort(-(graph.vectors @ query))[:count].copy() for query in block])
 
     return _search(index, queries, k, scan, id_col, vector_col)
 
