@@ -1,6 +1,7 @@
 """All ways of pairing give what the plain loop gives, wherever segments and batches are cut."""
 
 from collections import Counter
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -116,6 +117,17 @@ def test_repeating_an_increment_changes_nothing(spark, tmp_path):
     assert sorted(first[0] + second[0]) == plain_pairs(arrivals)
 
 
+def test_compaction_brings_no_used_message_back(spark, tmp_path):
+    arrivals, found = busy_log(300), []
+    messages = accepted(parse(as_log(spark, arrivals), *INPUT_TOPICS))
+    waiting = replace(increments.waiting_table(spark, str(tmp_path)), compact_at=2, kept_batches=2)
+    for number in range(4):
+        own = messages.where(f"seq DIV 75 = {number}")
+        ended = increments.pair_increment(own, F.lit(0), waiting, number)
+        found += rows_of(pairing.completed_pairs(ended), *PAIR_KEY, "age", "products.cat1")
+    assert sorted(found) == with_content(plain_pairs(arrivals))
+
+
 def test_one_message_writes_only_the_state_of_its_customer(spark, tmp_path):
     waiting = increments.waiting_table(spark, str(tmp_path))
     batches = [[Arrival(uuid, HISTORY, uuid) for uuid in range(100)], [Arrival(100, HISTORY, 5)]]

@@ -116,6 +116,16 @@ def test_small_batches_read_and_rewrite_only_their_bucket(spark, totals, tmp_pat
         totals.read(before=5)
 
 
+def test_batches_that_touch_every_bucket_spare_a_much_larger_table(spark, totals):
+    totals.upsert(spark.range(400_000).selectExpr("id AS key", "1L AS n"), 0)
+    large = set(totals.read().inputFiles())
+    for batch_id in range(1, 4):
+        totals.upsert(spark.range(100).selectExpr("id AS key", "1L AS n"), batch_id)
+    after = set(totals.read().inputFiles())
+    assert large < after and len(after) == 2 * 8
+    assert rows_of(totals.read().groupBy("n").count()) == [(1, 399_900), (4, 100)]
+
+
 def test_a_weekly_run_reads_one_partition(spark, tiny_tables, tmp_path):
     weeks = dict(logged_weeks(spark, tiny_tables, str(tmp_path)))
     assert len(weeks) == 4

@@ -30,6 +30,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Publish a finished file or folder under a name that is not yet taken."""
     system, origin = _locate(spark, source)

@@ -15,6 +15,8 @@ from vitrine.workspace import hint_if_small, shuffle_width
 Merge = Callable[[DataFrame], DataFrame]
 
 _MAX_MANIFEST_BYTES = 256 << 20
+# A folder is rewritten only once the newer ones of its bucket have this share of its bytes.
+_REWRITE_SHARE = 0.25
 
 
 def newest_wins(*keys: str) -> Merge:
@@ -43,8 +45,8 @@ class UpsertTable:
 
     A batch writes only its own rows, and then a manifest that lists each bucket's folders. So
     readers see whole batches, and a repeated batch changes nothing. Reading applies ``merge`` to
-    the wanted buckets' rows, which it sees with their ``batch`` number. A bucket that has gathered
-    ``compact_at`` folders is merged into one, and no other is rewritten.
+    the wanted buckets' rows, which it sees with their ``batch`` number. Only a bucket that has
+    gathered ``compact_at`` folders is compacted.
 
     The table gets a bucket per shuffle task when it is first written. The last ``kept_batches``
     stay readable. A writer removes its own older files; ``unused_folders`` lists those of others.
@@ -67,14 +69,11 @@ class UpsertTable:
             return self._scan(self._manifest(batch_id)["changes"]).drop("batch")
 
         buckets = self._buckets(batches) or [[] for _ in range(shuffle_width(self.spark))]
-        changes = self._write(rows, batch_id, len(buckets))
+        changes = self._write(_numbered(rows, batch_id), batch_id, len(buckets))
         for number, folder in changes.items():
             buckets[number].append(folder)
-        if full := {number for number in changes if len(buckets[number]) >= self.compact_at}:
-            merged = self.merge(self._scan(folder for n in full for folder in buckets[n]))
-            compacted = self._write(merged, batch_id, len(buckets))
-            for number in full:
-                buckets[number] = [compacted[number]] if number in compacted else []
+        if full := [number for number in changes if len(buckets[number]) >= self.compact_at]:
+            self._compact(buckets, full, batch_id)
 
         manifest = {"follows": batches[-1:], "changes": list(changes.values()), "buckets": buckets}
         name = self._manifest_name(batch_id)
@@ -142,8 +141,7 @@ class UpsertTable:
     def _write(self, rows: DataFrame, batch_id: int, buckets: int) -> dict[int, str]:
         """Write rows into a new folder, and return the subfolder of each bucket that got any."""
         folder = f"data/{batch_id:012d}-{uuid4().hex[:12]}"
-        marks = {"batch": F.lit(batch_id).cast("bigint"), "bucket": self._bucket(buckets)}
-        dealt = rows.withColumns(marks).hint("rebalance", "bucket")
+        dealt = rows.withColumn("bucket", self._bucket(buckets)).hint("rebalance", "bucket")
         dealt.write.partitionBy("bucket").parquet(f"{self.path}/{folder}")
         written = {
             int(name.removeprefix("bucket=")): f"{folder}/{name}"
@@ -153,12 +151,35 @@ class UpsertTable:
         self._made.update(dict.fromkeys([folder, *written.values()], batch_id))
         return written
 
+    def _compact(self, buckets: list[list[str]], full: list[int], batch_id: int) -> None:
+        """Make one folder of each full bucket's newer ones. Old and large folders are spared.
+
+        Rows are merged only where none is spared, since a deletion must outlive what it deletes.
+        """
+        spared = {number: self._spared(buckets[number]) for number in full}
+        whole = self._scan(name for n in full if not spared[n] for name in buckets[n])
+        newer = self._scan(name for n in full if spared[n] for name in buckets[n][spared[n] :])
+        rows = _numbered(self.merge(whole), batch_id).unionByName(newer)
+        written = self._write(rows, batch_id, len(buckets))
+        for number in full:
+            buckets[number][spared[number] :] = [written[number]] if number in written else []
+
+    def _spared(self, folders: list[str]) -> int:
+        sizes, count = [files.size(self.spark, f"{self.path}/{name}") for name in folders], 0
+        while count < len(sizes) - 2 and sum(sizes[count + 1 :]) < _REWRITE_SHARE * sizes[count]:
+            count += 1
+        return count
+
     def _expire(self, before: int) -> None:
         for name in [name for name, last_needed in self._made.items() if last_needed < before]:
             files.remove(self.spark, f"{self.path}/{name}")
             del self._made[name]
 
 
+def _numbered(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn("batch", F.lit(batch_id).cast("bigint"))
+
+
 def _listed(manifest: dict) -> set[str]:
     """The bucket folders that a manifest names, and the folders around them."""
     folders = {*manifest["changes"], *(name for names in manifest["buckets"] for name in names)}
