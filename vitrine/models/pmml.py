@@ -66,7 +66,7 @@ def read_document(text: str | bytes) -> ModelDocument:
         element[:] = [child for child in element if child.tag != "Extension"]
     try:
         return _read_chain(root)
-    except (LookupError, TypeError, ValueError) as error:
+    except (ArithmeticError, LookupError, RecursionError, TypeError, ValueError) as error:
         detail = f"{error} is missing or unknown" if isinstance(error, KeyError) else str(error)
         raise ModelFileError("unsupported", detail) from error
 
