@@ -54,7 +54,7 @@ def test_a_stored_index_with_a_crowd_of_copies_serves_blocks(spark, tmp_path, mo
     vectors = np.random.default_rng(1).normal(size=(1500, 16))
     vectors[::3] = vectors[0]
     rows = embeddings(spark, enumerate(vectors.tolist()))
-    params = IndexParams(shard_bytes=128_000, min_shards=1)
+    params = IndexParams(shard_rows=500, min_shards=1)
     build_index(rows, params).write.parquet(f"{tmp_path}/index")
     index, queries = spark.read.parquet(f"{tmp_path}/index"), rows.where("vec_id % 10 = 0")
     assert index.count() == 3

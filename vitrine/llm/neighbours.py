@@ -33,14 +33,15 @@ NodeFinder = Callable[[hnsw.Graph, np.ndarray, int], np.ndarray]
 class IndexParams:
     """A node has ``m`` links on each level and 2m on the lowest, found with a beam of ``beam``.
 
-    A shard has about ``shard_bytes``, and building it takes several times that. Each shard measures
-    how wide a search it needs to find the share ``recall`` of the true neighbours.
+    A shard has about ``shard_rows`` vectors and must fit in a task's memory. Larger shards cost
+    more per vector to build, and a query has fewer to search. Each shard measures how wide a search
+    it needs to find the share ``recall`` of the true neighbours.
     """
 
     m: int = 16
     beam: int = 64
     recall: float = 0.97
-    shard_bytes: int = 32 << 20
+    shard_rows: int = 4096
     min_shards: int = 4
 
 
@@ -99,8 +100,7 @@ def build_index(
     own. An empty table gives an empty index, and other columns are ignored.
     """
     vectors = _usable(rows, id_col, vector_col)
-    total = rows.agg(F.sum(8 * (F.array_size(vector_col) + params.m))).first()[0] or 0
-    shards = max(math.ceil(total / params.shard_bytes), params.min_shards)
+    shards = max(math.ceil(rows.count() / params.shard_rows), params.min_shards)
     dealt = vectors.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
     groups = dealt.repartitionById(shards, "shard").groupBy("shard", "dimension")
     return materialize(groups.applyInArrow(lambda shard: _build_shard(shard, params), INDEX))
