@@ -9,14 +9,16 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import rows_of, stored_rows
-from vitrine.llm import jobs
+from vitrine.llm import jaccard_join, jobs
 from vitrine.llm.components import connected_components
+from vitrine.llm.crowds import all_connected, all_linked
 from vitrine.llm.jaccard_join import (
     JaccardParams,
     band_hashes,
     drop_near_duplicates,
     similarity_classes,
 )
+from vitrine.llm.ngram_sets import NgramSets
 
 
 def plain_roots(nodes, edges) -> dict:
@@ -40,6 +42,13 @@ def brute_force(texts: dict[int, str]) -> list[tuple]:
     return [(key, roots[key], ends.count(key)) for key in sorted(texts)]
 
 
+def variants(base: list[str], count: int, changed: float, seed: int = 0) -> list[list[str]]:
+    """Different near copies, in each of which about this share of the words is changed."""
+    chance = random.Random(seed)
+    edited = ([w if chance.random() > changed else f"{w}{n}" for w in base] for n in range(count))
+    return [[*own, str(number)] for number, own in enumerate(edited)]
+
+
 def test_the_job_matches_brute_force(spark, small_tables):
     expected = brute_force({row[0]: row[1] for row in stored_rows(small_tables, "documents")})
     found = rows_of(jobs.near_duplicates(spark, small_tables))
@@ -57,6 +66,35 @@ def test_a_crowd_of_near_copies_loses_no_link(spark, block_rows):
     assert rows_of(found.drop("copy_of")) == brute_force(dict(enumerate(map(" ".join, texts))))
 
 
+@pytest.mark.parametrize("changed", [0.002, 0.01, 0.02])
+def test_each_rule_keeps_its_promise_about_a_core(changed):
+    texts = [" ".join(own) for own in variants(prose(150, 5), 150, changed)]
+    sets = NgramSets.of(pa.array(texts[:20] + texts), 5)
+    linked, connected = (
+        brute_force({key: texts[key] for key in np.flatnonzero(rule(sets, 20, 0.8))})
+        for rule in (all_linked, all_connected)
+    )
+    assert 20 < len(linked) <= len(connected)
+    assert {n_links for _, _, n_links in linked} == {len(linked) - 1}
+    assert len({root for _, root, _ in connected}) == 1
+
+
+def test_a_tight_crowd_is_counted_without_comparing_any_pair(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_new_pairs", None)
+    texts = variants(prose(120, 6), 3000, changed=0)
+    found = similarity_classes(documents(spark, texts + texts[:5]))
+    assert rows_of(found.drop("copy_of")) == [(key, 0, 3004) for key in range(3005)]
+
+
+def test_overlapping_crowds_keep_the_first_of_each_class(spark):
+    base = prose(150, 7)
+    texts = variants(base[:120], 90, 0.02) + variants(base[30:], 90, 0.005, seed=1)
+    random.Random(0).shuffle(texts)
+    kept = drop_near_duplicates(documents(spark, texts), JaccardParams(block_rows=16))
+    classes = brute_force(dict(enumerate(map(" ".join, texts))))
+    assert rows_of(kept, "doc_id") == [(key,) for key, root, _ in classes if key == root]
+
+
 def test_odd_rows_and_the_very_threshold(spark):
     edge, other, long = prose(104, 2), prose(104, 3), prose(80_000, 4)
     rows = [(10, edge), (11, edge[:84]), (12, other), (13, other[:83]), (14, long), (15, long[9:])]

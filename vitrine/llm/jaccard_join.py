@@ -6,11 +6,11 @@ made: a bucket returns a row per text, with its number of links and one edge of
 
 A pair belongs to the first band in which it meets. So it is counted once, and a text travels only
 to the buckets where it has a new partner. A large bucket is cut into blocks, and each two blocks
-form a *tile* that one task compares as a matrix product. No candidate is left out.
+form a *tile* that one task compares as a matrix product. Only the pairs within the core of a crowd
+are not compared, because ``crowds`` has proved what they would give.
 """
 
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -19,22 +19,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.batches import (
-    offsets_of,
-    ranges,
-    scramble,
-    split_words,
-    use_small_batches,
-    window_hashes,
-    window_ranks,
-)
+from vitrine.llm.batches import offsets_of, scramble, split_words, use_small_batches, window_hashes
 from vitrine.llm.columns import keyed_schema, row_key, unused_name
 from vitrine.llm.components import connected_components
+from vitrine.llm.crowds import (
+    CoreRule,
+    all_connected,
+    all_linked,
+    block_count,
+    core_links,
+    find_cores,
+)
+from vitrine.llm.ngram_sets import NgramSets, ngrams
 from vitrine.workspace import materialize
 
-_BLOCK_BYTES = 2 << 20
-_MATRIX_CELLS = 1 << 22
-
 
 @dataclass(frozen=True)
 class JaccardParams:
@@ -61,23 +59,11 @@ class JaccardParams:
         raise ValueError(f"{self.max_hashes} hashes cannot reach a recall of {self.recall}")
 
 
-def _ngrams(
-    values: np.ndarray, offsets: np.ndarray, n: int, combine: Callable[..., np.ndarray]
-) -> tuple[np.ndarray, np.ndarray]:
-    """All texts' n-grams end to end, and how many each has. Zeros fill up a text that is short."""
-    lengths = np.diff(offsets)
-    counts = np.where(lengths > 0, np.maximum(lengths - n + 1, 1), 0)
-    starts = offsets_of(np.maximum(lengths, n))
-    filled = np.zeros(starts[-1], values.dtype)
-    filled[ranges(starts[:-1], lengths)] = values
-    return combine(filled, n)[ranges(starts[:-1], counts)], counts
-
-
 def band_hashes(texts: pa.Array, params: JaccardParams) -> pa.Array:
     """For each text, one hash per band of its MinHash signature; none for a text without words."""
     bands, rows = params.banding()
     words = split_words(texts).lower()
-    grams, counts = _ngrams(words.hashes(), words.offsets, params.n, window_hashes)
+    grams, counts = ngrams(words.hashes(), words.offsets, params.n, window_hashes)
     grams, starts = grams.astype(np.uint32), offsets_of(counts)[:-1][counts > 0]
     # Multiplying by an odd number permutes the 32-bit values.
     multipliers = scramble(np.arange(1, bands * rows + 1, dtype=np.uint64)).astype(np.uint32) | 1
@@ -90,36 +76,63 @@ def band_hashes(texts: pa.Array, params: JaccardParams) -> pa.Array:
 
 
 def _new_pairs(blocks: np.ndarray, earlier: np.ndarray, low: int, high: int) -> tuple:
-    """A tile's rows of either block, and which pairs of them have met in no earlier band."""
+    """A tile's rows of either block, and which pairs of them share no core or earlier band."""
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
     new = (earlier[left, None] != earlier[None, right]).all(axis=2)
     return left, right, new & (left[:, None] < right) if low == high else new
 
 
-def _seats(distinct: DataFrame, block_rows: int) -> DataFrame:
-    """One row per text and tile of a shared bucket: key, tile, block and the ``earlier`` hashes."""
-    entries = distinct.select("key", "size", F.posexplode("bands").alias("band", "bucket"))
-    blocks = F.ceil(F.greatest(F.count("*") / block_rows, F.sum("size") / _BLOCK_BYTES))
-    census = entries.groupBy("bucket").agg(
-        F.count("*").alias("texts"), F.least(blocks, F.count("*")).cast("int").alias("blocks")
+def _entries(distinct: DataFrame, *columns: str) -> DataFrame:
+    return distinct.select(*columns, F.posexplode("bands").alias("band", "bucket"))
+
+
+def _census(distinct: DataFrame, *by: str) -> DataFrame:
+    """The number of ``texts`` and their total ``size``, per bucket and whatever else is given."""
+    groups = _entries(distinct, "size", *by).groupBy("bucket", *by)
+    return groups.agg(F.count("*").alias("texts"), F.sum("size").alias("size"))
+
+
+def _layouts(
+    distinct: DataFrame, shared: DataFrame, cores: DataFrame, block_rows: int
+) -> DataFrame:
+    """For each bucket with pairs to compare: the blocks of its ``main_core``, and of the rest."""
+    per_core = _census(distinct.join(cores.drop("copies"), "key"), "core")
+    largest = per_core.groupBy("bucket").agg(F.max(F.struct("texts", "size", "core")).alias("main"))
+    texts, size = F.zeroifnull("main.texts"), F.zeroifnull("main.size")
+    layouts = shared.join(largest, "bucket", "left").select(
+        "bucket",
+        F.col("main.core").alias("main_core"),
+        block_count(texts, size, block_rows).alias("core_blocks"),
+        block_count(F.col("texts") - texts, F.col("size") - size, block_rows).alias("loose_blocks"),
     )
-    # Stored, so that the join below is between two plain shuffles, whose hot keys Spark splits.
-    shared = materialize(census.where("texts > 1").drop("texts"))
-    memberships = entries.join(shared, "bucket").groupBy("key")
-    members = memberships.agg(F.collect_list(F.struct("band", "blocks")).alias("shared"))
+    return layouts.where("loose_blocks > 0")
 
-    block, other = F.pmod(F.hash("key"), F.col("blocks")), F.col("other")
+
+def _seats(distinct: DataFrame, layouts: DataFrame, cores: DataFrame) -> DataFrame:
+    """One row per text and tile: key, tile, block, and as ``earlier`` its core and earlier hashes.
+
+    A bucket's loose blocks are numbered first. Two blocks of its main core form no tile.
+    """
+    memberships = _entries(distinct, "key").join(layouts, "bucket").groupBy("key")
+    layout = F.struct("band", "main_core", "core_blocks", "loose_blocks")
+    members = memberships.agg(F.collect_list(layout).alias("layouts"))
+
+    in_core, loose = F.col("core") == F.col("main_core"), F.col("loose_blocks")
+    core_block = loose + F.pmod(F.hash("key"), "core_blocks")
+    block = F.when(in_core, core_block).otherwise(F.pmod(F.hash("key"), loose))
+    partners, other = F.when(in_core, loose).otherwise(loose + F.col("core_blocks")), F.col("other")
     tile = F.struct(
         F.get("bands", "band").alias("bucket"),
         F.least(block, other).alias("low"),
         F.greatest(block, other).alias("high"),
-        "band",
     )
+    earlier = F.array_prepend(F.slice("bands", 1, "band"), F.coalesce("core", F.xxhash64("key")))
     return (
         members.join(distinct, "key")
-        .select("key", "bands", F.inline("shared"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("key", tile, block, F.slice("bands", 1, "band"))
+        .join(cores, "key", "left")
+        .select("key", "bands", "core", F.inline("layouts"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .select("key", tile, block, earlier)
         .toDF("key", "tile", "block", "earlier")
     )
 
@@ -134,7 +147,7 @@ def _with_new_partners(seats: DataFrame) -> DataFrame:
             hashes, places = rows["earlier"].values.to_numpy(), rows["earlier"].offsets.to_numpy()
             bounds = pairwise(offsets_of(batch["seats"].value_lengths().to_numpy()))
             for tile, (first, end) in zip(batch["tile"].to_pylist(), bounds):
-                earlier = hashes[places[first] : places[end]].reshape(end - first, tile["band"])
+                earlier = hashes[places[first] : places[end]].reshape(end - first, -1)
                 left, right, new = _new_pairs(blocks[first:end], earlier, tile["low"], tile["high"])
                 wanted[first + left[new.any(axis=1)]] = True
                 wanted[first + right[new.any(axis=0)]] = True
@@ -144,25 +157,6 @@ def _with_new_partners(seats: DataFrame) -> DataFrame:
     return tiles.mapInArrow(prune, seats.schema)
 
 
-def _similarities(texts: pa.Array, left: np.ndarray, right: np.ndarray, n: int) -> np.ndarray:
-    """The exact Jaccard similarity of each ``left`` text to each other ``right`` text."""
-    words = split_words(texts).lower()
-    grams, counts = _ngrams(words.codes + 1, words.offsets, n, window_ranks)
-    entries = np.sort(grams << 32 | np.repeat(np.arange(len(texts)), counts))
-    grams, owners = np.divmod(entries[np.diff(entries, prepend=-1) > 0], 1 << 32)
-    sizes, is_common = np.bincount(owners), np.bincount(grams) > 1
-    columns, owners = offsets_of(is_common)[grams[is_common[grams]]], owners[is_common[grams]]
-
-    common, total = np.zeros((len(left), len(right))), is_common.sum()
-    width = math.ceil(_MATRIX_CELLS / len(texts))
-    for first in range(0, total, width):
-        part = slice(*np.searchsorted(columns, [first, first + width]))
-        matrix = np.zeros((len(texts), min(width, total - first)), np.float32)
-        matrix[owners[part], columns[part] - first] = 1
-        common += matrix[left] @ matrix[right].T
-    return common / (sizes[left, None] + sizes[right] - common)
-
-
 def _least_reachable(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """For each of ``count`` nodes, a node that all of its component agrees on."""
     labels = np.arange(count)
@@ -178,9 +172,10 @@ def _verify_tile(seats: pa.Table, params: JaccardParams) -> pa.Table:
     """For each text with links in this tile: how many documents they reach, and a ``parent``."""
     seats = seats.sort_by("key").combine_chunks().to_batches()[0]
     tile, copies = seats["tile"][0].as_py(), seats["copies"].to_numpy()
-    earlier = seats["earlier"].flatten().to_numpy().reshape(len(seats), tile["band"])
+    earlier = seats["earlier"].flatten().to_numpy().reshape(len(seats), -1)
     left, right, new = _new_pairs(seats["block"].to_numpy(), earlier, tile["low"], tile["high"])
-    linked = new & (_similarities(seats["text"], left, right, params.n) >= params.threshold)
+    similarities = NgramSets.of(seats["text"], params.n).similarities(left, right)
+    linked = new & (similarities >= params.threshold)
 
     links = np.zeros(len(seats), np.int64)
     links[left] += linked @ copies[right]
@@ -190,9 +185,10 @@ def _verify_tile(seats: pa.Table, params: JaccardParams) -> pa.Table:
     return pa.table({"key": seats["key"], "links": links, "parent": parents}).filter(links > 0)
 
 
-def _verified(texts: DataFrame, distinct: DataFrame, params: JaccardParams) -> DataFrame:
+def _verified(
+    texts: DataFrame, distinct: DataFrame, seats: DataFrame, params: JaccardParams
+) -> DataFrame:
     """Bring each text to its tiles and verify them."""
-    seats = _with_new_partners(_seats(distinct, params.block_rows))
     seat = F.struct("tile", "block", "earlier")
     tickets = seats.groupBy("key").agg(F.collect_list(seat).alias("seats"))
     loaded = texts.join(tickets.join(distinct.select("key", "copies"), "key"), "key")
@@ -201,8 +197,25 @@ def _verified(texts: DataFrame, distinct: DataFrame, params: JaccardParams) -> D
     return seated.groupBy("tile").applyInArrow(lambda tile: _verify_tile(tile, params), schema)
 
 
-def _classes(docs: DataFrame, params: JaccardParams, id_col: str, text_col: str) -> DataFrame:
-    """One row per distinct key, with the keys ``root`` and ``original``, and ``n_links``."""
+def _links(
+    texts: DataFrame, distinct: DataFrame, params: JaccardParams, rule: CoreRule
+) -> DataFrame:
+    """Rows of key, links and parent, one for each core and each tile in which a text has links."""
+    shared = materialize(_census(distinct).where("texts > 1"))
+    cores = find_cores(texts, distinct, shared, rule, params.n, params.threshold, params.block_rows)
+    # Stored, so that they are joined between two plain shuffles, whose hot keys Spark splits.
+    layouts = materialize(_layouts(distinct, shared, cores, params.block_rows))
+    seats = _with_new_partners(_seats(distinct, layouts, cores))
+    return _verified(texts, distinct, seats, params).unionByName(core_links(cores))
+
+
+def _classes(
+    docs: DataFrame, params: JaccardParams, rule: CoreRule, id_col: str, text_col: str
+) -> DataFrame:
+    """One row per distinct key, with the keys ``root`` and ``original``, and ``n_links``.
+
+    All pairs of a core count as links, so ``n_links`` is exact only under the rule ``all_linked``.
+    """
     params.banding()
     use_small_batches(docs.sparkSession)
 
@@ -217,7 +230,7 @@ def _classes(docs: DataFrame, params: JaccardParams, id_col: str, text_col: str)
     copies = signed.where(F.size("bands") > 0).groupBy("digest", "size", "bands")
     distinct = materialize(copies.agg(F.min("key").alias("key"), F.count("*").alias("copies")))
 
-    verified = materialize(_verified(texts, distinct, params))
+    verified = materialize(_links(texts, distinct, params, rule))
     roots = connected_components(verified.select("key", "parent")).toDF("key", "root")
     links = verified.groupBy("key").agg(F.sum("links").alias("links"))
     per_text = distinct.join(roots, "key", "left").join(links, "key", "left")
@@ -245,7 +258,7 @@ def similarity_classes(
     equal in id and text are one document, and a null id is the smallest. An empty table gives no
     rows, and other columns are ignored.
     """
-    return _classes(docs, params, id_col, text_col).select(
+    return _classes(docs, params, all_linked, id_col, text_col).select(
         F.col("key.id").alias(id_col),
         F.col("root.id").alias("class_id"),
         "n_links",
@@ -259,8 +272,12 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """One row of each of the ``similarity_classes``: that with the smallest id, unchanged."""
+    """One row of each of the ``similarity_classes``: that with the smallest id, unchanged.
+
+    Links are not counted, so texts of a crowd that are known to be connected are not compared.
+    """
     key = unused_name(docs, "row_key")
-    firsts = _classes(docs, params, id_col, text_col).where("key = root").select("key").toDF(key)
+    classes = _classes(docs, params, all_connected, id_col, text_col)
+    firsts = classes.where("key = root").select("key").toDF(key)
     kept = docs.withColumn(key, row_key(id_col, text_col)).join(firsts, key, "left_semi")
     return kept.dropDuplicates([key]).drop(key)
