@@ -67,6 +67,25 @@ def test_a_stored_index_with_a_crowd_of_copies_serves_blocks(spark, tmp_path, mo
     assert [row[2] for row in rows_of(found.where("query_id = 30"))] == [0, 3, 6, 9, 12]
 
 
+def test_shards_grow_with_the_index_as_far_as_a_task_can_hold_them():
+    counts = [neighbours.part_count(rows, 512 * rows, 4096) for rows in (0, 2**14, 2**20, 2**22)]
+    assert counts == [1, 4, 64, 128]
+    for rows, row_bytes in ((2**34, 512), (2**12, 2**20)):
+        shards = neighbours.part_count(rows, rows * row_bytes, 4096)
+        assert rows * row_bytes == shards * neighbours.MAX_PART_BYTES
+
+
+def test_grown_shards_and_blocks_answer_every_query(spark, monkeypatch):
+    vectors = np.random.default_rng(2).normal(size=(600, 8))
+    rows = embeddings(spark, enumerate(vectors.tolist()))
+    monkeypatch.setattr(neighbours, "_FEW_PARTS", 1)
+    monkeypatch.setattr(neighbours, "QUERY_BLOCK_ROWS", 40)
+    index = build_index(rows, IndexParams(shard_rows=24))
+    assert index.count() == 5
+    found = set(rows_of(nearest_neighbours(index, rows), "query_id", "vec_id"))
+    assert len(found) == 3000 and len(found & brute_force(vectors, 1)[0]) >= 0.98 * 3000
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     usable = [(10, [1.0, 0.0]), (10, [1.0, 0.0]), (11, [0.0, 1e-200]), (12, [0.0, -1e200])]

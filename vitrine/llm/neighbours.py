@@ -25,6 +25,9 @@ INDEX = (
     "levels array<long>, neighbours array<int>, beam long, recall double"
 )
 QUERY_BLOCK_ROWS = 4096
+MAX_PART_BYTES = 64 << 20
+
+_FEW_PARTS = 16
 
 NodeFinder = Callable[[hnsw.Graph, np.ndarray, int], np.ndarray]
 
@@ -33,9 +36,9 @@ NodeFinder = Callable[[hnsw.Graph, np.ndarray, int], np.ndarray]
 class IndexParams:
     """A node has ``m`` links on each level and 2m on the lowest, found with a beam of ``beam``.
 
-    A shard has about ``shard_rows`` vectors and must fit in a task's memory. Larger shards cost
-    more per vector to build, and a query has fewer to search. Each shard measures how wide a search
-    it needs to find the share ``recall`` of the true neighbours.
+    The shards of a small index have about ``shard_rows`` vectors, and those of a large one more;
+    see ``part_count``. Each shard measures how wide a search it needs to find the share ``recall``
+    of the true neighbours.
     """
 
     m: int = 16
@@ -45,6 +48,22 @@ class IndexParams:
     min_shards: int = 4
 
 
+def part_count(rows: int, size: int, part_rows: int) -> int:
+    """Into how many shards, or blocks of queries, so many vectors of this total size are dealt.
+
+    Larger shards cost more per vector to build, but every block has to meet every shard. So beyond
+    a few parts of ``part_rows``, their number and their size both grow with the square root of the
+    rows, until a part has the ``MAX_PART_BYTES`` that a task can hold.
+    """
+    parts = rows / part_rows
+    return math.ceil(max(min(parts, math.sqrt(_FEW_PARTS * parts)), size / MAX_PART_BYTES, 1))
+
+
+def _parts_of(vectors: DataFrame, part_rows: int, links: int = 0) -> int:
+    size = F.zeroifnull(F.sum(8 * F.col("dimension") + 4 * links))
+    return part_count(*vectors.agg(F.count("*"), size).first(), part_rows)
+
+
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """Rows of id, vector and dimension, without those that have no id or no direction."""
     vectors = rows.select(F.col(id_col).cast("long"), F.col(vector_col).cast("array<double>"))
@@ -100,35 +119,40 @@ def build_index(
     own. An empty table gives an empty index, and other columns are ignored.
     """
     vectors = _usable(rows, id_col, vector_col)
-    shards = max(math.ceil(rows.count() / params.shard_rows), params.min_shards)
+    shards = max(_parts_of(vectors, params.shard_rows, 2 * params.m), params.min_shards)
     dealt = vectors.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
     groups = dealt.repartitionById(shards, "shard").groupBy("shard", "dimension")
     return materialize(groups.applyInArrow(lambda shard: _build_shard(shard, params), INDEX))
 
 
-def _search_shard(task: pa.StructScalar, k: int, find_nodes: NodeFinder) -> pa.RecordBatch:
+def _search_shard(
+    task: pa.StructScalar, k: int, find_nodes: NodeFinder
+) -> Iterator[pa.RecordBatch]:
     """The k best rows of one shard for each query of one block, with their exact cosines."""
     names = ("ids", "copies", "vectors", "levels", "neighbours")
     ids, copies, vectors, levels, neighbours = (task[name].values.to_numpy() for name in names)
     block, vectors = task["queries"].values, vectors.reshape(len(levels), -1)
-    query_ids = block.field("id").to_numpy()
-    queries = _rescaled(block.field("vector").flatten().to_numpy().reshape(len(block), -1))
-
-    graph = hnsw.Graph.of(_unit(vectors), levels, neighbours)
+    graph, norms = hnsw.Graph.of(_unit(vectors), levels, neighbours), _norms(vectors)
     # The graph ranks in single precision, so more than k of its nodes get the exact measure.
     shortlist = 4 * (k + 1)
-    found = find_nodes(graph, _unit(queries), max(task["beam"].as_py(), shortlist))[:, :shortlist]
-    products = np.column_stack([(queries * vectors[nodes]).sum(axis=1) for nodes in found.T])
-    cosines = products / (_norms(queries)[:, None] * _norms(vectors)[found])
-
-    # The k smallest ids of a node, and one more in case the query is among them, are enough.
-    taken = np.where(found != hnsw.NO_NODE, np.minimum(copies[found], k + 1), 0).ravel()
-    candidates = ids[ranges(offsets_of(copies)[found.ravel()], taken)]
-    askers, scores = query_ids.repeat(found.shape[1]).repeat(taken), cosines.repeat(taken)
-    order = np.lexsort([candidates, -scores, askers])
-    order = order[candidates[order] != askers[order]]
-    best = order[np.arange(len(order)) - np.searchsorted(askers[order], askers[order]) < k]
-    return pa.record_batch({"query_id": askers, "id": candidates, "score": scores}).take(best)
+    beam = max(task["beam"].as_py(), shortlist)
+
+    for first in range(0, len(block), QUERY_BLOCK_ROWS):
+        query_ids, given = block.slice(first, QUERY_BLOCK_ROWS).flatten()
+        queries = _rescaled(given.flatten().to_numpy().reshape(len(given), -1))
+        found = find_nodes(graph, _unit(queries), beam)[:, :shortlist]
+        products = np.column_stack([(queries * vectors[nodes]).sum(axis=1) for nodes in found.T])
+        cosines = products / (_norms(queries)[:, None] * norms[found])
+
+        # The k smallest ids of a node, and one more in case the query is among them, are enough.
+        taken = np.where(found != hnsw.NO_NODE, np.minimum(copies[found], k + 1), 0).ravel()
+        candidates = ids[ranges(offsets_of(copies)[found.ravel()], taken)]
+        askers = query_ids.to_numpy().repeat(found.shape[1]).repeat(taken)
+        scores = cosines.repeat(taken)
+        order = np.lexsort([candidates, -scores, askers])
+        order = order[candidates[order] != askers[order]]
+        best = order[np.arange(len(order)) - np.searchsorted(askers[order], askers[order]) < k]
+        yield pa.record_batch({"query_id": askers, "id": candidates, "score": scores}).take(best)
 
 
 def _search(
@@ -141,7 +165,7 @@ def _search(
 ) -> DataFrame:
     use_small_batches(index.sparkSession)
     asked = materialize(_usable(queries, id_col, vector_col).distinct())
-    blocks = asked.count() // QUERY_BLOCK_ROWS + 1
+    blocks = _parts_of(asked, QUERY_BLOCK_ROWS)
     shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
 
     def every(name: str, count: int, rows: DataFrame) -> DataFrame:
@@ -158,8 +182,8 @@ def _search(
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from (_search_shard(task, k, find_nodes) for task in batch.to_struct_array())
+        for task in (row for batch in batches for row in batch.to_struct_array()):
+            yield from _search_shard(task, k, find_nodes)
 
     found = tasks.mapInArrow(search, "query_id long, id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
