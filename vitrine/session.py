@@ -28,4 +28,6 @@ def local_settings(cores: int, memory: str = "4g") -> dict[str, str]:
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.showConsoleProgress": "false",
+        # A Python task takes tens of milliseconds less than over TCP, and boosting runs thousands.
+        "spark.python.unix.domain.socket.enabled": "true",
     }
