@@ -13,7 +13,7 @@ STORED, DEFLATED = 0, 8
 _END = b"PK\x05\x06", "<4x H 4x H I I H"
 _ZIP64_LOCATOR = b"PK\x06\x07", "<4x 4x Q 4x"
 _ZIP64_END = b"PK\x06\x06", "<4x 12x I 12x Q Q Q"
-_CENTRAL_HEADER = b"PK\x01\x02", "<4x 4x H H 8x I I H H H 8x I"
+_CENTRAL_HEADER = b"PK\x01\x02", "<4x 4x H H 4x I I I H H H 8x I"
 _LOCAL_HEADER = b"PK\x03\x04", "<4x 22x H H"
 
 _ZIP64_EXTRA = 1
@@ -30,6 +30,7 @@ class Member(NamedTuple):
     method: int
     offset: int
     size: int
+    crc: int
 
 
 def _parse(record: tuple[bytes, str], data: bytes, at: int = 0) -> tuple:
@@ -80,7 +81,7 @@ def list_members(file: pa.NativeFile) -> list[Member]:
     count, size, offset = _find_directory(file)
     directory, members, at = file.read_at(size, offset), [], 0
     for _ in range(count):
-        flags, method, packed, plain, *lengths, header = _parse(_CENTRAL_HEADER, directory, at)
+        flags, method, crc, packed, plain, *lengths, header = _parse(_CENTRAL_HEADER, directory, at)
         name_at = at + _size(_CENTRAL_HEADER)
         extra_at, at = name_at + lengths[0], name_at + sum(lengths)
         name = directory[name_at:extra_at].decode("utf-8" if flags & _UTF8_NAME else "cp437")
@@ -90,7 +91,7 @@ def list_members(file: pa.NativeFile) -> list[Member]:
         _, packed, header = _widen((plain, packed, header), extra)
         local_lengths = _parse(_LOCAL_HEADER, file.read_at(_size(_LOCAL_HEADER), header))
         content = header + _size(_LOCAL_HEADER) + sum(local_lengths)
-        members.append(Member(name, method, content, packed))
+        members.append(Member(name, method, content, packed, crc))
     return members
 
 
@@ -99,17 +100,24 @@ def inflate(chunks: Iterator[bytes], window_bits: int) -> Iterator[bytes]:
     stream = zlib.decompressobj(window_bits)
     for chunk in chunks:
         while chunk:
-            yield stream.decompress(chunk)
-            chunk = stream.unused_data
             if stream.eof:
                 stream = zlib.decompressobj(window_bits)
+            yield stream.decompress(chunk)
+            chunk = stream.unused_data
+    if not stream.eof:
+        raise ValueError("a compressed stream is cut off")
 
 
 def read_member(file: pa.NativeFile, member: Member) -> Iterator[bytes]:
-    """The content of a stored or deflated member, in pieces."""
+    """The content of a stored or deflated member, in pieces. Its checksum is tested at the end."""
     if member.method not in (STORED, DEFLATED):
         raise ValueError(f"{member.name} uses the unsupported compression method {member.method}")
     end = member.offset + member.size
     starts = range(member.offset, end, _CHUNK_BYTES)
     chunks = (file.read_at(min(_CHUNK_BYTES, end - start), start) for start in starts)
-    return inflate(chunks, -zlib.MAX_WBITS) if member.method == DEFLATED else chunks
+    crc = 0
+    for piece in inflate(chunks, -zlib.MAX_WBITS) if member.method == DEFLATED else chunks:
+        crc = zlib.crc32(piece, crc)
+        yield piece
+    if crc != member.crc:
+        raise ValueError(f"damaged ZIP file: {member.name} fails its checksum")
