@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
-from tests.support import rows_of, stored_rows
+from tests.support import rows_of, settings, stored_rows
 from vitrine.llm import jaccard_join, jobs
 from vitrine.llm.components import connected_components
 from vitrine.llm.crowds import all_connected, all_linked
@@ -86,6 +86,34 @@ def test_a_tight_crowd_is_counted_without_comparing_any_pair(spark, monkeypatch)
     assert rows_of(found.drop("copy_of")) == [(key, 0, 3004) for key in range(3005)]
 
 
+def test_texts_that_share_only_boilerplate_meet_only_by_chance(spark, monkeypatch):
+    new_pairs = jaccard_join._new_pairs
+
+    def single_pair(blocks, *tile):
+        # Two of these texts do meet, because the 32-bit hashes of two of their n-grams collide.
+        assert len(blocks) == 2
+        return new_pairs(blocks, *tile)
+
+    monkeypatch.setattr(jaccard_join, "_new_pairs", single_pair)
+    boilerplate = prose(100, 8)
+    own = ([f"{key}.{place}" for place in range(30)] for key in range(3000))
+    docs = documents(spark, [boilerplate + words for words in own])
+    found = similarity_classes(docs.union(docs), JaccardParams(block_rows=16))
+    assert rows_of(found) == [(key, key, 0, key) for key in range(3000)]
+
+
+def test_links_among_texts_with_boilerplate_are_kept(spark):
+    boilerplate = prose(84, 9)
+    # With 20 words of its own, a text is right at the threshold to the bare boilerplate.
+    texts = [boilerplate + prose(key % 50, 100 + key) for key in range(300)]
+    texts += [own[:-1] for own in texts[40:50]] + [own[20:] for own in texts[90:100]]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "64"}):
+        found = similarity_classes(documents(spark, texts), JaccardParams(block_rows=32))
+    expected = brute_force(dict(enumerate(map(" ".join, texts))))
+    assert rows_of(found.drop("copy_of")) == expected
+    assert [expected[key][2] for key in (20, 21, 49, 99)] == [6, 0, 1, 1]
+
+
 def test_overlapping_crowds_keep_the_first_of_each_class(spark):
     base = prose(150, 7)
     texts = variants(base[:120], 90, 0.02) + variants(base[30:], 90, 0.005, seed=1)

@@ -54,6 +54,11 @@ def block_count(texts: Column, size: Column, block_rows: int) -> Column:
     return F.least(F.ceil(F.greatest(texts / block_rows, size / _BLOCK_BYTES)), texts).cast("int")
 
 
+def crowded_buckets(buckets: DataFrame, block_rows: int) -> DataFrame:
+    """The buckets whose number of ``texts`` or whose ``size`` overflows one block."""
+    return buckets.where(block_count(F.col("texts"), F.col("size"), block_rows) > 1)
+
+
 def _members(distinct: DataFrame, crowded: DataFrame, count: int, block_rows: int) -> DataFrame:
     """The key, copies, crowd and block of each text in any of ``count`` crowded buckets.
 
@@ -106,7 +111,7 @@ def find_cores(
     and ``buckets`` has the number of ``texts`` and the ``size`` of each bucket.
     """
     schema = keyed_schema(texts, "copies long, core long")
-    crowded = buckets.where(block_count(F.col("texts"), F.col("size"), block_rows) > 1)
+    crowded = crowded_buckets(buckets, block_rows)
     if not (count := crowded.count()):
         return empty_table(texts.sparkSession, schema)
 

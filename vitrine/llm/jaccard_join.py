@@ -6,8 +6,9 @@ made: a bucket returns a row per text, with its number of links and one edge of
 
 A pair belongs to the first band in which it meets. So it is counted once, and a text travels only
 to the buckets where it has a new partner. A large bucket is cut into blocks, and each two blocks
-form a *tile* that one task compares as a matrix product. Only the pairs within the core of a crowd
-are not compared, because ``crowds`` has proved what they would give.
+form a *tile* that one task compares as a matrix product. Only pairs whose outcome is proved are not
+compared: ``loners`` finds texts of large buckets that have no link there, and ``crowds`` finds
+texts that are all linked.
 """
 
 from collections.abc import Iterator
@@ -28,8 +29,10 @@ from vitrine.llm.crowds import (
     all_linked,
     block_count,
     core_links,
+    crowded_buckets,
     find_cores,
 )
+from vitrine.llm.loners import crowded_texts, dismiss_loners
 from vitrine.llm.ngram_sets import NgramSets, ngrams
 from vitrine.workspace import materialize
 
@@ -92,6 +95,10 @@ def _census(distinct: DataFrame, *by: str) -> DataFrame:
     return groups.agg(F.count("*").alias("texts"), F.sum("size").alias("size"))
 
 
+def _shared_buckets(distinct: DataFrame) -> DataFrame:
+    return materialize(_census(distinct).where("texts > 1"))
+
+
 def _layouts(
     distinct: DataFrame, shared: DataFrame, cores: DataFrame, block_rows: int
 ) -> DataFrame:
@@ -201,8 +208,13 @@ def _links(
     texts: DataFrame, distinct: DataFrame, params: JaccardParams, rule: CoreRule
 ) -> DataFrame:
     """Rows of key, links and parent, one for each core and each tile in which a text has links."""
-    shared = materialize(_census(distinct).where("texts > 1"))
-    cores = find_cores(texts, distinct, shared, rule, params.n, params.threshold, params.block_rows)
+    crowd_rows = params.block_rows
+    shared, members = _shared_buckets(distinct), texts
+    if not (crowded := crowded_buckets(shared, crowd_rows)).isEmpty():
+        members = crowded_texts(texts, distinct, crowded)
+        distinct = dismiss_loners(distinct, members, params.n, params.threshold)
+        shared = _shared_buckets(distinct)
+    cores = find_cores(members, distinct, shared, rule, params.n, params.threshold, crowd_rows)
     # Stored, so that they are joined between two plain shuffles, whose hot keys Spark splits.
     layouts = materialize(_layouts(distinct, shared, cores, params.block_rows))
     seats = _with_new_partners(_seats(distinct, layouts, cores))
