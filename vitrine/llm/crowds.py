@@ -27,6 +27,9 @@ _BLOCK_BYTES = 2 << 20
 _PANEL_ROWS = 64
 _ROUNDING = 1e-9
 
+# Beyond so many texts, meeting a panel costs far less than meeting one another in every band.
+CROWD_ROWS = 4 * _PANEL_ROWS
+
 
 def all_linked(sets: NgramSets, panel: int, threshold: float) -> np.ndarray:
     """Admit texts so close to the panel's consensus that any two of them reach the threshold.

@@ -24,6 +24,7 @@ from vitrine.llm.batches import offsets_of, scramble, split_words, use_small_bat
 from vitrine.llm.columns import keyed_schema, row_key, unused_name
 from vitrine.llm.components import connected_components
 from vitrine.llm.crowds import (
+    CROWD_ROWS,
     CoreRule,
     all_connected,
     all_linked,
@@ -208,7 +209,7 @@ def _links(
     texts: DataFrame, distinct: DataFrame, params: JaccardParams, rule: CoreRule
 ) -> DataFrame:
     """Rows of key, links and parent, one for each core and each tile in which a text has links."""
-    crowd_rows = params.block_rows
+    crowd_rows = min(params.block_rows, CROWD_ROWS)
     shared, members = _shared_buckets(distinct), texts
     if not (crowded := crowded_buckets(shared, crowd_rows)).isEmpty():
         members = crowded_texts(texts, distinct, crowded)
