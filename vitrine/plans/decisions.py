@@ -32,7 +32,9 @@ def write_predictions(
     """
     path = f"{job_folder(spark, output_dir)}/predictions"
     treated = participants(spark, data_dir).where("arm = 'treatment'")
-    described = treated.join(customers(spark, data_dir).withColumnRenamed("idx", "uuid"), "uuid")
+    vectors = customers(spark, data_dir).withColumnRenamed("idx", "uuid")
+    # Spark sizes an array as if it had one element, and would broadcast millions of vectors.
+    described = treated.join(vectors.hint("merge"), "uuid")
     scored = score(described, stored_model(spark, data_dir, model_name))
     message = to_message(PREDICTION).alias("message")
     messages = scored.withColumnRenamed("prediction", "value").select("experiment_id", message)
