@@ -71,3 +71,17 @@ def test_a_fit_that_holds_all_rows_out_has_leaves_of_zero(spark):
     empty, other = run_fits(rows, [Fit(BoostParams(2, 2), INPUTS, fold) for fold in range(2)])
     assert [node.leaf for node in empty.nodes] == [0, 0]
     assert len(other.nodes) > 2
+
+
+def test_a_single_fit_collects_only_splits(spark, collected):
+    fit_boosted(noisy_examples(spark), NAMES, BoostParams(2, 3))
+    assert 0 < sum(collected) < 5_000
+
+
+def test_trees_are_the_same_wherever_their_splits_are_chosen(spark, monkeypatch):
+    rows = noisy_examples(spark)
+    fits = [Fit(BoostParams(3, 4), INPUTS, 0), Fit(BoostParams(2, 2), INPUTS, 1)]
+    expected = run_fits(rows, fits)
+    monkeypatch.setattr("vitrine.training.tally.MAX_COLLECTED_BYTES", 0)
+    monkeypatch.setattr("vitrine.training.tally._TASKS_PER_REDUCER", 1)
+    assert run_fits(rows, fits) == expected
