@@ -1,7 +1,7 @@
 """Sending a whole batch of rows down a model's trees inside a task."""
 
 import operator
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 
 import numpy as np
@@ -15,6 +15,19 @@ _OPPOSITE = {"<": ">=", "<=": ">"}
 Branch = int | tuple
 
 
+def _reach(branch: Branch, holds: Callable[[int], np.ndarray]) -> np.ndarray | int:
+    """The leaf that each row reaches below ``branch``.
+
+    As a nested function this would refer to itself, and that cycle would keep every batch's arrays
+    alive until the garbage collector happens to run.
+    """
+    if isinstance(branch, int):
+        return branch
+    chosen, otherwise = _reach(branch[1], holds), _reach(branch[2], holds)
+    # np.where without its branch per element, which is ten times slower.
+    return otherwise ^ (holds(branch[0]) * (chosen ^ otherwise))
+
+
 class TreeWalker:
     """A model as nested two-way branches over a list of distinct ``tests``.
 
@@ -68,15 +81,8 @@ class TreeWalker:
             input_no, op, threshold = self.tests[test]
             return COMPARISONS[op](scaled[input_no], threshold).astype(dtype)
 
-        def reach(branch: Branch) -> np.ndarray | int:
-            if isinstance(branch, int):
-                return branch
-            chosen, otherwise = reach(branch[1]), reach(branch[2])
-            # np.where without its branch per element, which is ten times slower.
-            return otherwise ^ (holds(branch[0]) * (chosen ^ otherwise))
-
         for tree in range(len(self.roots)) if trees is None else trees:
-            yield np.broadcast_to(reach(self.roots[tree]), scaled.shape[1])
+            yield np.broadcast_to(_reach(self.roots[tree], holds), scaled.shape[1])
 
     def staged_margins(self, raw: np.ndarray) -> Iterator[np.ndarray]:
         """Every row's margin after each tree."""
