@@ -11,11 +11,15 @@ from vitrine.plans.inputs import replayed_purchases, stored_model, valid_message
 from vitrine.schemas import DEMOGRAPHIC, DEMOGRAPHIC_FEATURES, HISTORY
 from vitrine.sources.tables import read_table
 from vitrine.streaming.customers import count_table, maintain_counts
-from vitrine.workspace import job_folder, materialize
+from vitrine.workspace import job_folder, materialize, tasks_to_hold
 
 
-def _counted(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def _counted(
+    spark: SparkSession, data_dir: str, *columns: str, tasks: int | None = None
+) -> DataFrame:
     deliveries = purchases.countable(read_table(spark, data_dir, "purchases"))
+    if tasks:
+        deliveries = deliveries.repartition(tasks, "purchase_id")
     return purchases.distinct_purchases(deliveries, "uuid", "category", *columns)
 
 
@@ -80,7 +84,9 @@ def score_at_visit(spark: SparkSession, data_dir: str, model_name: str = "champi
     loads = read_table(spark, data_dir, "purchases").select("uuid", "loaded_at")
     events = loads.union(visits.select("uuid", "arrived_at"))
     segment = hot_key_segments(events, "uuid", "loaded_at")
-    known = purchases.known_at_visit(visits, _counted(spark, data_dir, "loaded_at"), segment)
+    tasks = tasks_to_hold(events)
+    bought = _counted(spark, data_dir, "loaded_at", tasks=tasks)
+    known = purchases.known_at_visit(visits, bought, segment, tasks=tasks)
     described = known.withColumn("features", F.concat(F.array(*DEMOGRAPHIC_FEATURES), "counts"))
     return score(described, stored_model(spark, data_dir, model_name)).selectExpr(
         "seq", "uuid", "n_purchases", "n_categories", "margin", "prediction AS value"
