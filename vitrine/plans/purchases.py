@@ -69,7 +69,9 @@ def export_feature_files(
     """
     path = f"{job_folder(spark, output_dir)}/features"
     demographics = valid_messages(spark, data_dir, DEMOGRAPHIC)
-    features = purchases.wide_features(demographics, _counted(spark, data_dir))
+    tasks = tasks_to_hold(read_table(spark, data_dir, "purchases"))
+    bought = _counted(spark, data_dir, tasks=tasks)
+    features = purchases.wide_features(demographics, bought, tasks=tasks)
     features.write.csv(path, mode="overwrite", header=True)
     return spark.read.csv(path, features.schema, header=True)
 
