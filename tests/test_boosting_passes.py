@@ -73,6 +73,12 @@ def test_a_fit_that_holds_all_rows_out_has_leaves_of_zero(spark):
     assert len(other.nodes) > 2
 
 
+def test_histograms_of_fractional_features_stay_on_the_executors(spark, collected):
+    rows = noisy_examples(spark).withColumn("features", F.expr("transform(features, x -> x / 7)"))
+    run_fits(rows, [Fit(BoostParams(2, 3, max_bins=256), INPUTS, fold) for fold in range(3)])
+    assert 0 < sum(collected) < 20_000
+
+
 def test_a_single_fit_collects_only_splits(spark, collected):
     fit_boosted(noisy_examples(spark), NAMES, BoostParams(2, 3))
     assert 0 < sum(collected) < 5_000
