@@ -79,6 +79,11 @@ def test_histograms_of_fractional_features_stay_on_the_executors(spark, collecte
     assert 0 < sum(collected) < 20_000
 
 
+def test_a_grid_search_collects_only_splits(spark, collected):
+    cross_validate(noisy_examples(spark), NAMES, make_grid((1, 2), (2, 3), (0.1,)))
+    assert 0 < sum(collected) < 20_000
+
+
 def test_a_single_fit_collects_only_splits(spark, collected):
     fit_boosted(noisy_examples(spark), NAMES, BoostParams(2, 3))
     assert 0 < sum(collected) < 5_000
