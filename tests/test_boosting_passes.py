@@ -96,3 +96,8 @@ def test_trees_are_the_same_wherever_their_splits_are_chosen(spark, monkeypatch)
     monkeypatch.setattr("vitrine.training.tally.MAX_COLLECTED_BYTES", 0)
     monkeypatch.setattr("vitrine.training.tally._TASKS_PER_REDUCER", 1)
     assert run_fits(rows, fits) == expected
+
+
+def test_comparing_learners_collects_no_histograms(spark, tmp_path, collected):
+    JOBS["compare_learners"](spark, noisy_tables(spark, tmp_path), params=BoostParams(2, 3))
+    assert 0 < sum(collected) < 5_000
