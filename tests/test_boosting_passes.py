@@ -101,3 +101,8 @@ def test_trees_are_the_same_wherever_their_splits_are_chosen(spark, monkeypatch)
 def test_comparing_learners_collects_no_histograms(spark, tmp_path, collected):
     JOBS["compare_learners"](spark, noisy_tables(spark, tmp_path), params=BoostParams(2, 3))
     assert 0 < sum(collected) < 5_000
+
+
+def test_training_for_serving_collects_no_histograms(spark, tmp_path, collected):
+    JOBS["train_and_serve"](spark, noisy_tables(spark, tmp_path), params=BoostParams(2, 3))
+    assert 0 < sum(collected) < 5_000
