@@ -7,8 +7,10 @@ from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import write_tables
+from tests.support import executed_plans, random_model, write_tables
 from vitrine.models.ensemble import Input
+from vitrine.models.pmml import read_document
+from vitrine.models.store import SAMPLE_RECORDS, export_model
 from vitrine.plans.catalog import JOBS
 from vitrine.training.blocks import Blocks
 from vitrine.training.boosting import BoostParams, Fit, fit_boosted, run_fits
@@ -106,3 +108,11 @@ def test_comparing_learners_collects_no_histograms(spark, tmp_path, collected):
 def test_training_for_serving_collects_no_histograms(spark, tmp_path, collected):
     JOBS["train_and_serve"](spark, noisy_tables(spark, tmp_path), params=BoostParams(2, 3))
     assert 0 < sum(collected) < 5_000
+
+
+def test_an_export_picks_its_sample_records_without_sorting_all_examples(spark, tmp_path):
+    path = tmp_path / "model.pmml"
+    with executed_plans(spark) as plans:
+        export_model(random_model(NAMES, 20, 4), noisy_examples(spark), str(path))
+    assert "rangepartitioning" not in "".join(plans)
+    assert len(read_document(path.read_text()).samples) == SAMPLE_RECORDS

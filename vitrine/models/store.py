@@ -22,6 +22,7 @@ from vitrine.models.scoring import score
 from vitrine.schemas import TABLES
 from vitrine.sources import files
 from vitrine.sources.tables import save_texts, spread
+from vitrine.workspace import materialize
 
 MAX_DOCUMENT_BYTES = 256 * 2**20
 SAMPLE_RECORDS = 32
@@ -118,7 +119,8 @@ def export_documents(models: DataFrame, folder: str) -> DataFrame:
 def export_model(model: TreeEnsemble, examples: DataFrame, path: str) -> None:
     """Write a model file whose sample records are some of its training examples, as scored now."""
     layout = FeatureVector(tuple(model.input_names))
-    chosen = examples.orderBy(F.xxhash64("idx")).limit(SAMPLE_RECORDS)
+    # Scoring in the same plan would slip below the limit, and Spark would then sort all examples.
+    chosen = materialize(examples.orderBy(F.xxhash64("idx")).limit(SAMPLE_RECORDS))
     samples = [
         Sample({n: v for n, v in zip(layout.names, row.features) if v is not None}, row.prediction)
         for row in score(chosen, model, layout).collect()
