@@ -116,3 +116,12 @@ def test_an_export_picks_its_sample_records_without_sorting_all_examples(spark,
         export_model(random_model(NAMES, 20, 4), noisy_examples(spark), str(path))
     assert "rangepartitioning" not in "".join(plans)
     assert len(read_document(path.read_text()).samples) == SAMPLE_RECORDS
+
+
+def test_spend_is_not_broadcast_to_the_predictions(spark, tmp_path):
+    grid = make_grid((1,), (1,), (0.1,), max_bins=256)
+    predictions = JOBS["train_with_spend"](spark, noisy_tables(spark, tmp_path), grid=grid, folds=2)
+    with executed_plans(spark) as plans:
+        rows = predictions.collect()
+    assert "BroadcastExchange" not in "".join(plans)
+    assert sorted((row.idx, row.spend) for row in rows) == [(n, 0) for n in range(0, EXAMPLES, 3)]
