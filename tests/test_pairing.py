@@ -7,12 +7,20 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.pairing_rule import Arrival, all_orders, as_log, busy_log, plain_pairs, plain_waits
+from tests.pairing_rule import (
+    SHARED_ACCOUNT,
+    Arrival,
+    all_orders,
+    as_log,
+    busy_log,
+    plain_pairs,
+    plain_waits,
+)
 from tests.support import executed_plans, final_plan, raw_log, rows_of
 from vitrine.operators import pairing
 from vitrine.operators.messages import accepted, parse
 from vitrine.operators.pairing import PAIR_KEY
-from vitrine.operators.skew import equal_segments
+from vitrine.operators.skew import UNSPLIT, equal_segments, is_busy
 from vitrine.plans.inputs import logged_pairs
 from vitrine.schemas import DEMOGRAPHIC, HISTORY, INPUT_TOPICS
 from vitrine.sources.tables import read_batches
@@ -21,10 +29,11 @@ from vitrine.streaming.intake import subscribe
 from vitrine.streaming.replay import Replay
 
 
-def traced(spark, arrivals, segments=None):
+def traced(spark, arrivals, segments=None, **options):
     log = as_log(spark, arrivals)
     messages = accepted(parse(log, *INPUT_TOPICS))
-    return pairing.trace_waits(messages.withColumn("segment", equal_segments(log, "seq", segments)))
+    cut = messages.withColumn("segment", equal_segments(log, "seq", segments))
+    return pairing.trace_waits(cut, **options)
 
 
 def replayed(log, folder):
@@ -33,6 +42,11 @@ def replayed(log, folder):
     return replay, subscribe(log.sparkSession, sources, str(folder))
 
 
+def fates(waits) -> list[tuple]:
+    partner = F.expr("if(outcome = 'paired', next_seq, NULL)")
+    return rows_of(waits.select("topic", "seq", "uuid", "outcome", partner))
+
+
 def with_content(pairs: list[tuple]) -> list[tuple]:
     return [(*pair, pair[0], pair[1]) for pair in pairs]
 
@@ -52,6 +66,62 @@ def test_every_order_of_arrival(spark, segments):
     assert rows_of(waits) == plain_waits(arrivals)
 
 
+@pytest.mark.parametrize(
+    "segments, split", [(1, "true"), (3, "true"), (50, "true"), (3, "uuid % 2 = 0")]
+)
+def test_every_order_of_arrival_whoever_is_split(spark, segments, split):
+    arrivals = all_orders(8)
+    assert fates(traced(spark, arrivals, segments, split=F.expr(split))) == plain_waits(arrivals)
+
+
+def test_a_busy_account_is_split_but_hardly_anyone_else(spark):
+    arrivals = [
+        Arrival(seq, INPUT_TOPICS[seq % 2], 100 + seq % 2003 if seq % 3 else SHARED_ACCOUNT)
+        for seq in range(8000)
+    ]
+    waits = traced(spark, arrivals)
+    assert fates(waits) == plain_waits(arrivals)
+    sizes = Counter(rows_of(waits, "uuid", "segment"))
+    split = {uuid for uuid, segment in sizes if segment != UNSPLIT}
+    assert SHARED_ACCOUNT in split and len(split) < 60
+    assert max(sizes.values()) < sizes.total() / 16
+
+
+def test_without_busy_accounts_the_shuffled_messages_are_read_once(spark):
+    arrivals = busy_log(300)
+    pairs = pairing.completed_pairs(traced(spark, arrivals, split=F.col("uuid").isin([])))
+    assert final_plan(pairs).count("Exchange") == 1
+    assert rows_of(pairs, *PAIR_KEY) == plain_pairs(arrivals)
+
+
+def test_finding_busy_accounts_parses_only_the_sample(spark):
+    messages = accepted(parse(as_log(spark, busy_log(300)), *INPUT_TOPICS))
+    with executed_plans(spark) as plans:
+        busy = is_busy(messages, "uuid", "seq")
+    (plan,) = plans
+    assert plan.index("xxhash64") < plan.index("from_json")
+    # So small a sample cannot rule anyone out.
+    assert messages.where(~busy).isEmpty()
+
+
+def test_odd_messages_fare_alike_split_or_not(spark):
+    # Made-up messages: without a customer, without a seq, tied, and delivered twice.
+    rows = [
+        (seq, None, topic, uuid, (seq or 0) // 2)
+        for uuid in (None, 1)
+        for seq, topic in zip([None, 1, 2, 2, 3, 3, 4], [*INPUT_TOPICS * 2, *[HISTORY] * 3])
+    ]
+    schema = "seq bigint, arrived_at timestamp_ntz, topic string, uuid bigint, segment int"
+    messages = spark.createDataFrame(rows, schema)
+    whole, split = (
+        Counter(pairing.trace_waits(messages, split=chosen).drop("segment").collect())
+        for chosen in (F.lit(False), F.lit(True))
+    )
+    assert whole == split
+    assert Counter(row.outcome for row in whole.elements()) == dict(paired=4, replaced=4, pending=2)
+    assert pairing.trace_waits(messages.where("seq < 0")).collect() == []
+
+
 def test_pairs_of_a_shared_account_keep_their_content_and_order(spark):
     arrivals = busy_log(1500)
     pairs = pairing.number_pairs(pairing.completed_pairs(traced(spark, arrivals)))

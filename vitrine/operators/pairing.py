feature_drift: split only busy customers when pairing

Symptom: feature_drift wrote 223 MB of shuffle and read 311 MB for 44 MB of input.
Evidence: Pairing cut every customer's messages into segments, so 556,000 of 1.23 million messages ended a segment and were shuffled again with their content (52 MB), and 60,000 were then carried on (5 MB).
Fix: Only customers with over a twentieth of a task's share keep their segments; they are found by parsing one message in 200. Everyone else is paired in one piece, with nothing to carry. Streams, increments and logs too small to sample split as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 789 -> 708 s, shuffle 2.40 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.72 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 151 -> 118 MB; at 6 GB of input CPU 2670 -> 2328 s, shuffle 14.34 -> 6.04 GB, spill 0.00 -> 0.00 GB, read 2.59 -> 4.32 GB, longest task 102 -> 26 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 820 -> 734 s, shuffle 2.40 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.72 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 151 -> 118 MB.

@@ -10,14 +10,15 @@ others complete a pair. So windows only have to find the topic of the latest ope
 The windows run per customer and segment (see ``operators.skew``), so that a shared account is
 spread over many tasks. A message that is left waiting at the end of a segment is *carried*: a copy
 of it leads the customer's next segment, which can then be paired without looking at any other.
+Ordinary customers are left UNSPLIT: cut up, their few messages would mostly end a segment.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.operators.skew import hot_key_segments, running_sums
+from vitrine.operators.skew import UNSPLIT, hot_key_segments, is_busy, running_sums
 from vitrine.schemas import DEMOGRAPHIC, DEMOGRAPHIC_FEATURES
 from vitrine.workspace import shuffle_width
 
@@ -55,12 +56,14 @@ def _with_opener(messages: DataFrame, max_wait: timedelta | None, ahead: list[st
 
 
 def _left_waiting(messages: DataFrame, max_wait: timedelta | None) -> DataFrame:
-    """The messages waiting at the end of their segment, with the customer's ``next_segment``."""
+    """The messages waiting at the end of a split customer's segment, with the ``next_segment``."""
     first_opens = _opens("first_topic", "first_arrived_at", _ACROSS_SEGMENTS, max_wait)
     opening = f"coalesce(opener, if({first_opens} IS NOT false, first_topic, NULL))"
+    # Filtered ahead of the windows, the messages would be parsed and shuffled a second time.
+    marked = messages.withColumn("is_split", F.col("segment") != UNSPLIT)
     return (
-        _with_opener(messages, max_wait, ["topic"])
-        .where("next_topic IS NULL")
+        _with_opener(marked, max_wait, ["topic"])
+        .where("is_split AND next_topic IS NULL")
         .selectExpr(*messages.columns, f"{opening} AS opening")
         .selectExpr(
             *messages.columns,
@@ -76,30 +79,41 @@ def settle_segments(messages: DataFrame, max_wait: timedelta | None = None) -> D
     """The waits that end inside segments which already begin with their ``carried`` message.
 
     A row is the message that waited, its ``outcome`` ('paired', 'replaced' or 'expired'), and in
-    ``next_...`` columns the customer's next message.
+    ``next_...`` columns the customer's next message. No segment follows an UNSPLIT one, so the
+    message that waits at its end is listed too, as 'pending'.
     """
     ahead = ["topic", "seq", "arrived_at", *(n for n in _CONTENT if n in messages.columns)]
     outcome = f"""CASE
+        WHEN next_topic IS NULL THEN 'pending'
         WHEN {_too_late("arrived_at", "next_arrived_at", max_wait)} THEN 'expired'
         WHEN next_topic = topic THEN 'replaced'
         ELSE 'paired'
     END AS outcome"""
     return (
         _with_opener(messages, max_wait, ahead)
-        .where("next_topic IS NOT NULL AND topic = coalesce(opener, first_topic)")
+        .where(f"next_topic IS NOT NULL OR segment = {UNSPLIT}")
+        .where("topic = coalesce(opener, first_topic)")
         .selectExpr("* EXCEPT (carried, first_topic, first_arrived_at, opening, opener)", outcome)
     )
 
 
-def trace_waits(messages: DataFrame, max_wait: timedelta | None = None) -> DataFrame:
+def trace_waits(
+    messages: DataFrame, max_wait: timedelta | None = None, split: Column | None = None
+) -> DataFrame:
     """One row per message that had to wait, as from ``settle_segments`` or with outcome 'pending'.
 
     ``messages`` are valid messages with a ``segment`` that never falls as seq rises. With
     ``max_wait``, a message expires if its customer's next one comes later than that. The messages
     are shuffled once: both passes read that shuffle, and carried copies are partitioned to match.
+
+    ``split`` is a condition on uuid that says which customers keep their segments; by default the
+    busy ones do. All others become UNSPLIT, and nothing of theirs needs to be carried.
     """
+    if split is None:
+        split = is_busy(messages, "uuid", "seq")
+    cut = messages.withColumn("segment", F.when(split, F.col("segment")).otherwise(UNSPLIT))
     partitioning = (shuffle_width(messages.sparkSession), "uuid", "segment")
-    placed = messages.repartition(*partitioning).selectExpr("*", "false AS carried")
+    placed = cut.repartition(*partitioning).selectExpr("*", "false AS carried")
     waiting = _left_waiting(placed, max_wait)
     carried = waiting.where("next_segment IS NOT NULL").selectExpr(
         "* EXCEPT (segment, next_segment)", "next_segment AS segment", "true AS carried"

@@ -4,8 +4,8 @@ A window partitioned by key alone sends all of that key's rows to one task. Here
 cut into *segments* of about equal size. Windows run per key and segment, and one summary row per
 segment carries the result across the cuts.
 
-Cuts and hot keys are found in a sample whose size depends on the number of tasks, not of rows.
-They only decide where rows are processed: results are exact whatever the sample holds.
+Cuts and hot keys are found in a sample. What is collected depends on the number of tasks, not of
+rows. They only decide where rows are processed: results are exact whatever the sample holds.
 """
 
 from collections import Counter
@@ -22,6 +22,8 @@ UNSPLIT = -(2**31)
 _PIECES_PER_TASK = 4
 _SAMPLE_ROWS_PER_TASK = 100
 _MAX_SAMPLE_ROWS = 1_000_000
+_ROWS_PER_DRAW = 200
+_BUSY_KEYS_PER_TASK = 20
 
 
 def _sample(rows: DataFrame, *columns: str) -> list[tuple]:
@@ -73,6 +75,20 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return sorted(_frequent(rows, _sample(rows, key)))
 
 
+def is_busy(rows: DataFrame, key: str, row_id: str) -> Column:
+    """Whether a key has over a twentieth of one task's share of rows; true if too few are drawn.
+
+    Unlike ``hot_keys`` it suits a key that must first be parsed. Rows are not counted, and are
+    drawn by a hash of ``row_id``, which Spark tests in the scan: only the sample is parsed.
+    """
+    width = shuffle_width(rows.sparkSession)
+    counts = rows.where(F.pmod(F.xxhash64(row_id), _ROWS_PER_DRAW) == 0).groupBy(key).count()
+    busy = F.col("count") * _BUSY_KEYS_PER_TASK * width > counts.agg(F.sum("count")).scalar()
+    marked = counts.withColumn("busy_key", F.when(busy, F.col(key)))
+    drawn, keys = marked.agg(F.sum("count"), F.collect_list("busy_key")).first()
+    return F.col(key).isin(keys) if (drawn or 0) >= _PIECES_PER_TASK * width else F.lit(True)
+
+
 def salted_join(
     large: DataFrame, other: DataFrame, keys: Sequence[str], hot: Sequence, spread_by: str
 ) -> DataFrame:

@@ -51,7 +51,8 @@ def pair_increment(
     senders = messages.select("uuid") if max_wait is None else None
     held = waiting.read(before=batch_id, keys=senders).withColumn("segment", F.lit(-1))
     arriving = messages.withColumns({"waiting": F.lit(False), "segment": segment})
-    waits = trace_waits(arriving.unionByName(held), max_wait)
+    # Every customer keeps their segments, which put a held message first whatever its seq.
+    waits = trace_waits(arriving.unionByName(held), max_wait, split=F.lit(True))
     if max_wait is not None and (now := messages.agg(F.max("arrived_at")).first()[0]):
         overdue = (F.col("outcome") == "pending") & (F.col("arrived_at") < moment(now - max_wait))
         waits = waits.withColumn("outcome", F.when(overdue, "expired").otherwise(F.col("outcome")))
