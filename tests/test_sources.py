@@ -1,8 +1,11 @@
 """CSV folders, stored tables, replays and shared storage."""
 
+from collections import Counter
 from dataclasses import replace
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +15,7 @@ from vitrine.operators.training_files import check_lines, invalid_lines, last_ro
 from vitrine.plans.ingestion import validate_strict
 from vitrine.plans.inputs import logged_weeks
 from vitrine.sources import csv_files
-from vitrine.sources.tables import save_partitions
+from vitrine.sources.tables import save_partitions, spread
 from vitrine.sources.upsert_table import UpsertTable, summed
 from vitrine.streaming.replay import Replay
 
@@ -179,3 +182,19 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize(
+    "file_rows, shuffled",
+    [([500] * 8, False), ([4000], True), ([4000, *[10] * 7], True), ([0], True)],
+)
+def test_a_scan_is_spread_only_if_its_files_leave_cores_idle(spark, tmp_path, file_rows, shuffled):
+    folder = tmp_path / "100% of the log"
+    folder.mkdir()
+    for number, count in enumerate(file_rows):
+        seqs = pa.array([seq // 2 if seq % 10 else None for seq in range(count)], pa.int64())
+        pq.write_table(pa.table({"seq": seqs}), folder / f"{number}.parquet")
+    scan = spark.read.schema("seq bigint").parquet(str(folder))
+    shared = spread(scan, "seq")
+    assert (not shared.sameSemantics(scan)) == shuffled
+    assert Counter(shared.collect()) == Counter(scan.collect())

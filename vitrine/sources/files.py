score_missing_policies: parse well-spread logs where they are read

Symptom: score_missing_policies wrote 149 MB of shuffle and read 237 MB for 0.04 GB of input.
Evidence: All raw messages (61 MB) were shuffled before parsing, from a scan of 12 tasks into only 6.
Fix: spread leaves a scan alone if it has a task for every core and no file holds more than one core's share. Few or uneven files are still spread, and very large scans never were.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 758 -> 642 s, shuffle 2.23 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.64 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 151 -> 36 MB; at 6 GB of input CPU 2826 -> 2232 s, shuffle 13.33 -> 5.03 GB, spill 0.00 -> 0.00 GB, read 2.13 -> 3.86 GB, longest task 94 -> 24 s, peak JVM execution memory of a task 185 -> 151 MB; with hot keys, at 1 GB of input CPU 815 -> 517 s, shuffle 2.23 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.64 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 151 -> 36 MB.

@@ -1,5 +1,6 @@
 """Single files and folders on any file system that Spark can reach."""
 
+from collections.abc import Iterable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -36,6 +37,19 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def sizes(spark: SparkSession, paths: Iterable[str]) -> list[int]:
+    """The bytes of each of many files, from one listing per folder."""
+    listed, found = {}, []
+    for path in paths:
+        folder, _, name = path.rpartition("/")
+        if folder not in listed:
+            system, location = _locate(spark, f"{folder}/")
+            statuses = system.listStatus(location)
+            listed[folder] = {status.getPath().getName(): status.getLen() for status in statuses}
+        found.append(listed[folder][name])
+    return found
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Publish a finished file or folder under a name that is not yet taken."""
     system, origin = _locate(spark, source)

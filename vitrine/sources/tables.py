@@ -1,6 +1,7 @@
 """Reading the shop's Parquet tables and writing result tables."""
 
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +25,23 @@ def read_log(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
     return reduce(DataFrame.unionByName, logs)
 
 
+def _has_even_files(rows: DataFrame, cores: int) -> bool:
+    """Whether ``rows`` come from files of which none holds more than one core's share."""
+    sizes = files.sizes(rows.sparkSession, map(unquote, rows.inputFiles()))
+    return bool(sizes) and max(sizes) * cores <= sum(sizes)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share a small scan among all cores ahead of costly per-row work. Large scans are left be."""
+    """Share a small scan among all cores ahead of costly per-row work.
+
+    Large scans are left be, and so are those whose files already keep every core busy. A task for
+    each core does not show that: of all the tasks that split one row group, only one gets rows.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() > 4 * cores else rows.repartition(cores, *keys)
+    tasks = rows.rdd.getNumPartitions()
+    if tasks > 4 * cores or (tasks >= cores and _has_even_files(rows, cores)):
+        return rows
+    return rows.repartition(cores, *keys)
 
 
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
