@@ -21,6 +21,7 @@ from vitrine.operators import pairing
 from vitrine.operators.messages import accepted, parse
 from vitrine.operators.pairing import PAIR_KEY
 from vitrine.operators.skew import UNSPLIT, equal_segments, is_busy
+from vitrine.plans.features import assemble_features
 from vitrine.plans.inputs import logged_pairs
 from vitrine.schemas import DEMOGRAPHIC, HISTORY, INPUT_TOPICS
 from vitrine.sources.tables import read_batches
@@ -139,6 +140,26 @@ def test_batch_pairing_parses_once_and_stays_in_the_jvm(spark, tiny_tables):
     assert not any(word in plan for word in ("Python", "Pandas", "Join", "SinglePartition"))
 
 
+def test_features_are_assembled_without_shuffling_raw_messages(spark, tmp_path):
+    arrivals = busy_log(3000)
+    arrivals += arrivals[:100]
+    # Made-up broken messages, without a payload and without a customer.
+    broken = raw_log(spark, [(HISTORY, -1, None), (DEMOGRAPHIC, -2, '{"uuid":null}')])
+    log = as_log(spark, arrivals).union(broken)
+    for topic in INPUT_TOPICS:
+        own = log.where(F.col("topic") == topic).drop("topic")
+        own.repartition(8).write.parquet(f"{tmp_path}/{topic}_messages.parquet")
+    features = assemble_features(spark, str(tmp_path))
+    plan = final_plan(features)
+    assert "hashpartitioning(seq" not in plan
+    assert plan.count("Generate inline") == 1
+    assert rows_of(features) == sorted(
+        (*pair, *feature)
+        for pair in plain_pairs(arrivals)
+        for feature in dict(age=pair[0], man=0, woman=1, cat1=pair[1]).items()
+    )
+
+
 def test_streams_pair_across_restarts(spark, tmp_path):
     arrivals, found = busy_log(900), []
     # Made-up broken messages of a busy customer, which must neither pair nor replace.
